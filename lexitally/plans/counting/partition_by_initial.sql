@@ -1,0 +1,8 @@
+-- Occurrences of each word, with its bucket.
+WITH tokens AS (
+    SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
+    FROM text_lines
+),
+words AS (SELECT * FROM tokens WHERE regexp_matches(word, '^[m-qM-Q]')),
+counts AS (SELECT word, count(*) AS cnt FROM words GROUP BY word)
+SELECT CAST(strpos('mnopq', lower(left(word, 1))) - 1 AS INTEGER) AS bucket, word, cnt FROM counts
