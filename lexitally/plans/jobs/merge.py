@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,15 @@ from lexitally.letters import DEFAULT_LETTERS
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import top_per_group
 from lexitally.plans.jobs.count import as_written
-from lexitally.sources.count_files import new_output, parse_count_lines, write_letter_files
+from lexitally.sources.count_files import (
+    SUCCESS_MARKER,
+    new_output,
+    parse_count_lines,
+    write_letter_files,
+)
+from lexitally.sources.filesystem import Location
 from lexitally.sources.tables import read_table
+from lexitally.sources.text_files import read_lines
 from lexitally.sources.workspace import materialize, scratch_path
 
 QUARANTINE = "_quarantine"
@@ -41,6 +50,17 @@ def merge_count_lines(
     return totals
 
 
+def merge_results(
+    spark: SparkSession, results: Sequence[str], path: str, letters: str = DEFAULT_LETTERS
+) -> None:
+    """Add up the output folders of earlier runs, all of which must be marked as complete."""
+    folders = [Location(spark, result) for result in results]
+    if unfinished := [folder.uri for folder in folders if not (folder / SUCCESS_MARKER).exists()]:
+        raise FileNotFoundError(f"Not a complete result: {', '.join(unfinished)}")
+    lines = read_lines(spark, [folder.pattern for folder in folders])
+    merge_count_lines(lines, "file", path, letters)
+
+
 def latest_good_runs(runs: DataFrame) -> DataFrame:
     """(run_id, corpus) of the newest successful run of each corpus."""
     newest_first = [F.desc("started_at"), F.desc("run_id")]

@@ -41,9 +41,9 @@ def file_name(uri: Column | str) -> Column:
     return unescape(F.substring_index(uri, "/", -1))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One (file, line) row for each line of a file, a folder or a glob."""
-    return _scan(spark, path).drop(SLICE)
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One (file, line) row for each line of the given files, folders or globs."""
+    return _scan(spark, paths).drop(SLICE)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
