@@ -1,9 +1,7 @@
-"""Expressions over arrays that take time in proportion to the array, however long it is."""
+"""Expressions over arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,42 +11,10 @@ def length(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
-def evaluate_once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row.
+def computed_once(items: Column) -> Column:
+    """Select this in place of a costly array that later steps use more than once.
 
-    Catalyst would otherwise inline it into each lambda and compute it again for every element.
+    Catalyst copies a plain column's expression into each filter that it pushes down or infers. It
+    cannot see through a generator, so the array is passed through one that yields a single row.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def frequencies(items: Column) -> Column:
-    """Each distinct item with the number of times it occurs: an array of (item, cnt)."""
-
-    def count_runs(ordered: Column) -> Column:
-        def run_end(item: Column, index: Column) -> Column:
-            return F.when(~item.eqNullSafe(F.get(ordered, index + 1)), index)
-
-        def measure(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    F.get(ordered, end).alias("item"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).cast("long").alias("cnt"),
-                ),
-            )
-
-        return evaluate_once(F.array_compact(F.transform(ordered, run_end)), measure)
-
-    return evaluate_once(F.sort_array(items), count_runs)
-
-
-def sliding(items: Column, names: Sequence[str]) -> Column:
-    """For each item, a struct of it and those after it, named by ``names``; null past the end."""
-
-    def shifted(bound: Column) -> Column:
-        return F.arrays_zip(
-            *(F.slice(bound, start, length(bound)) for start in range(1, len(names) + 1))
-        )
-
-    fields = ", ".join(f"{name}: string" for name in names)
-    return evaluate_once(items, shifted).cast(f"array<struct<{fields}>>")
+    return F.explode(F.array(items))

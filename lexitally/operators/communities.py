@@ -6,61 +6,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import overall
-from lexitally.operators.joins import join_lookup
+from lexitally.operators.joins import edge_lookup, join_lookup
 from lexitally.sources.workspace import materialize
 
 # One node in this many sits out each pass. If all moved at once, neighbours could swap for ever.
 _RESTING = 4
+# Scales a 64-bit hash down to where it only decides between equal gains.
+_TIE_BREAK = 1e-9 / 2**63
 
 
 def detect_communities(links: DataFrame, passes: int = 8) -> DataFrame:
-    """(node, community, strength) for distinct undirected (a, b, weight) links.
+    """(node, community, strength) for distinct undirected (a, b, weight) links between integers.
 
     Each node starts alone. In each pass it joins the neighbouring community to which its links
     most exceed what that community's size would predict, so hubs do not swallow the graph.
     ``strength`` is the node's total weight; integer weights make the result repeatable.
     """
-    edges = _edges(materialize(links))
-    members = edges.where(F.col("node") == F.col("neighbour")).select(
-        "node", F.col("node").alias("community"), "strength", "n_edges"
+    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"), "weight")
+    nodes = materialize(
+        both_ways.groupBy("node")
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("n_edges"))
+        .withColumn("share", F.col("strength") / overall(both_ways, F.sum("weight")))
     )
-    for seed in range(passes):
-        members = materialize(_move(edges, members, seed))
-    return members.drop("n_edges")
+    # A weightless loop lets each node see its own community among those of its neighbours.
+    looped = both_ways.union(nodes.select("node", "node", F.lit(0)))
+    edges = materialize(join_lookup(looped, nodes, "node", rows_per_key="n_edges"))
 
-
-def _edges(links: DataFrame) -> DataFrame:
-    """Each link from both ends, and a weightless loop by which a node sees its own community."""
-    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"), "weight")
-    nodes = both_ways.groupBy("node").agg(
-        F.sum("weight").alias("strength"), F.count("*").alias("n_edges")
-    )
-    edges = both_ways.union(nodes.select("node", "node", F.lit(0)))
-    described = join_lookup(edges, nodes, "node", rows_per_key="n_edges")
-    share = F.col("strength") / (2 * overall(links, F.sum("weight")))
-    return materialize(described.withColumn("share", share))
+    members = nodes.withColumn("community", F.col("node"))
+    with edge_lookup(edges, nodes, "other", "node") as along_edges:
+        for seed in range(passes):
+            labelled = along_edges(members.select(F.col("node").alias("other"), "community"))
+            members = materialize(_move(labelled, members, seed))
+    return members.select("node", "community", "strength")
 
 
 def _move(edges: DataFrame, members: DataFrame, seed: int) -> DataFrame:
-    labels = members.select(F.col("node").alias("neighbour"), "community", F.col("n_edges").alias("n"))
+    """The best community for each node, given ``edges`` with the community of their far end."""
     volumes = members.groupBy("community").agg(
-        F.sum("strength").alias("volume"), F.sum("n_edges").alias("n")
+        F.sum("strength").alias("volume"), F.sum("n_edges").alias("n_offers")
     )
     node = ["node", "strength", "n_edges"]
+    may_move = F.pmod(F.xxhash64("node", F.lit(str(seed))), F.lit(_RESTING)) != 0
     offers = (
-        join_lookup(edges, labels, "neighbour", rows_per_key="n")
-        .groupBy(*node, "share", "community")
+        edges.groupBy(*node, "share", "community")
         .agg(
             F.sum("weight").alias("weight"),
-            F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own"),
+            F.bool_or(F.col("node") == F.col("other")).alias("is_own"),
         )
+        .where(may_move | F.col("is_own"))
     )
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("share") * others
-    may_move = F.pmod(F.xxhash64("node", F.lit(str(seed))), F.lit(_RESTING)) != 0
+    gain = F.col("weight") - F.col("share") * others + F.xxhash64("community") * _TIE_BREAK
     return (
-        join_lookup(offers.where(may_move | F.col("is_own")), volumes, "community", rows_per_key="n")
+        join_lookup(offers, volumes, "community", rows_per_key="n_offers")
         .groupBy(*node)
-        .agg(F.max(F.struct(gain, "is_own", "community"))["community"].alias("community"))
-        .select(*members.columns)
+        .agg(F.max_by("community", gain).alias("community"))
     )

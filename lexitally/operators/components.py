@@ -2,60 +2,56 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import join_lookup
 from lexitally.sources.workspace import materialize
+from lexitally.tasks.graphs import local_roots
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(id, component) for every node of the undirected (a, b) ``links`` between integer ids.
+    """(id, component) for every node that undirected (a, b) links join to another integer id.
 
-    In each pass every node merges into whichever of itself and its neighbours has the lowest
-    hash. The graph shrinks by a constant factor each time, so even a long chain takes only
-    logarithmically many passes, and no component is ever gathered in one place.
+    In each pass, every task finds what its own links connect, and each node merges into the one of
+    lowest hash that any task connected it to. That is never worse than its best neighbour, so the
+    graph shrinks by a constant factor and even a long chain takes logarithmically many passes. No
+    component has to be gathered in one place.
     """
-    edges = materialize(_both_ways(links))
-    merges = []
-    for seed in count():
-        merges.append(materialize(_choose_parents(edges, seed)))
-        edges = materialize(_both_ways(_contract(edges, merges[-1])))
-        if edges.isEmpty():
-            break
+    links = materialize(_simplify(links))
+    merges: list[DataFrame] = []
+    while not merges or not links.isEmpty():
+        merges.append(materialize(_choose_parents(links, seed=len(merges))))
+        links = materialize(_simplify(_contract(links, merges[-1])))
 
     components = merges.pop().select("id", F.col("parent").alias("component"))
     for parents in reversed(merges):
-        later = components.withColumnRenamed("id", "parent")
-        components = materialize(
-            join_lookup(parents, later, "parent", "left").select(
-                "id", F.coalesce("component", "parent").alias("component")
-            )
-        )
+        merged = join_lookup(parents, components.withColumnRenamed("id", "parent"), "parent", "left")
+        components = merged.select("id", F.coalesce("component", "parent").alias("component"))
     return components
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    edges = links.where(F.col("a") != F.col("b")).select(F.stack(F.lit(2), "a", "b", "b", "a"))
-    return edges.toDF("a", "b").distinct()
+def _simplify(links: DataFrame) -> DataFrame:
+    proper = links.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
-
-    nearest = edges.groupBy(F.col("a").alias("id")).agg(
-        F.min_by("b", priority("b")).alias("b"), F.count("*").alias("degree")
+        # One-to-one on 64-bit integers, so no two nodes tie.
+        return F.xxhash64(F.lit(str(seed)), node).alias(f"{node}_priority")
+
+    return (
+        links.select("a", "b", priority("a"), priority("b"))
+        .mapInArrow(local_roots, "id bigint, root bigint, n_links bigint")
+        .groupBy("id")
+        .agg(F.min_by("root", priority("root")).alias("parent"), F.sum("n_links").alias("n_links"))
     )
-    parent = F.when(priority("b") < priority("id"), F.col("b")).otherwise(F.col("id"))
-    return nearest.select("id", parent.alias("parent"), "degree")
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    links = edges.where(F.col("a") < F.col("b"))
+def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        joined = join_lookup(links, parents.withColumnRenamed("id", end), end, rows_per_key="degree")
+        lookup = parents.withColumnRenamed("id", end)
+        joined = join_lookup(links, lookup, end, rows_per_key="n_links")
         links = joined.withColumn(end, F.col("parent")).select("a", "b")
     return links

@@ -38,8 +38,13 @@ def tally_per_row(
     rows: DataFrame, text_col: str, id_cols: Sequence[str] = (), letters: str = DEFAULT_LETTERS
 ) -> DataFrame:
     """(*id_cols, word, cnt) within each row. Nothing is shuffled, and equal rows stay apart."""
-    tally = arrays.frequencies(text.words(text_col, letters))
-    return rows.select(*id_cols, F.inline(tally).alias("word", "cnt"))
+    # Sorted and with a space after each, equal words form runs such as "map map map ". Cutting
+    # those out takes linear time and, unlike a lambda, stays in generated code.
+    in_order = F.concat(F.array_join(F.sort_array(text.words(text_col, letters)), " "), F.lit(" "))
+    runs = F.explode(F.regexp_extract_all(in_order, F.lit(r"([^ ]++ )\1*+"), 0)).alias("run")
+    word = F.substring_index("run", " ", 1)
+    repeats = F.call_function("div", F.octet_length("run"), F.octet_length(word) + 1)
+    return rows.select(*id_cols, runs).select(*id_cols, word.alias("word"), repeats.alias("cnt"))
 
 
 def tally_per_line(
@@ -79,11 +84,10 @@ def measured_tally(
     null word. There, ``cnt`` is the number of lines, ``n_tokens`` that of all tokens, and
     ``n_line_words`` the sum of each line's distinct words.
     """
-    # Exploding a one-element array evaluates the words once for all their uses below.
     parsed = lines.select(
         *shard_cols,
         arrays.length(text.tokens(line_col)).alias("n_tokens"),
-        F.explode(F.array(F.coalesce(text.words(line_col, letters), F.array()))).alias("words"),
+        arrays.computed_once(F.coalesce(text.words(line_col, letters), F.array())).alias("words"),
     )
     entries = parsed.withColumn("n_line_words", F.size(F.array_distinct("words"))).select(
         *shard_cols,

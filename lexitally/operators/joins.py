@@ -1,16 +1,26 @@
-"""Looking values up by key when one key may hold a third of all rows."""
+"""Looking values up by key when one key may hold a third of all rows.
+
+A lookup within the session's broadcast threshold is broadcast, and the rows stay where they are.
+Beyond it the join shuffles, and each hot key is split into as many *pieces* as its share of the
+rows calls for, with a copy of its lookup rows for each piece.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import overall
-from lexitally.sources.sizes import fits_broadcast, shuffle_partitions
-from lexitally.sources.workspace import materialize
+from lexitally.sources.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
+from lexitally.sources.workspace import materialize, pinned
 
 # No piece of a hot key is larger than this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# Up to this many stored bytes per partition, a lookup is hashed and neither side is sorted.
+_MAX_HASHED_BYTES = 8 * 2**20
 
 
 def join_lookup(
@@ -24,47 +34,69 @@ def join_lookup(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` with few rows per key: inner, left, semi or anti.
 
-    A lookup within the session's broadcast threshold is broadcast, so ``rows`` stay where they
-    are. One that only might be larger is written out and measured first. Beyond the threshold the
-    join shuffles, and each hot key is split over as many tasks as its share of the rows calls for.
-
-    Finding the hot keys takes a pass over ``rows``, unless ``rows_per_key`` names a column of
-    ``lookup`` that already says how many rows each key has. With ``match_nulls``, null is a key
-    like any other.
+    A lookup that might be too large to broadcast is written out and measured first. Finding the
+    hot keys takes a pass over ``rows``, unless ``rows_per_key`` names a column of ``lookup`` that
+    says how many rows each key has. With ``match_nulls``, null is a key like any other.
     """
+    lookup = lookup.withColumnRenamed(on, "_key")
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
-    renamed = lookup.withColumnRenamed(on, "_key")
     same_key = F.col(on).eqNullSafe(F.col("_key")) if match_nulls else F.col(on) == F.col("_key")
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(renamed), same_key, how).drop("_key")
+        return rows.join(F.broadcast(lookup), same_key, how).drop("_key")
 
-    hot = _hot_keys(lookup, on, F.col(rows_per_key)) if rows_per_key else _hot_keys(rows, on, F.lit(1))
-    # The partition number is the same when a lost task runs again, and it tells copies apart.
-    salted = _with_pieces(rows, on, hot).withColumn("_salt", F.spark_partition_id() % F.col("_n"))
-    copied = _with_pieces(renamed, "_key", hot).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    )
-    same_piece = same_key & (F.col("_salt") == F.col("_copy"))
-    return salted.drop("_n").join(copied.drop("_n"), same_piece, how).drop("_key", "_salt", "_copy")
+    hot = _hot_keys(lookup, "_key", F.col(rows_per_key)) if rows_per_key else _hot_keys(rows, on)
+    copies = _copy_for_pieces(lookup, "_key", hot).withColumnRenamed("_piece", "_copy")
+    if estimated_bytes(lookup) <= _MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession):
+        copies = copies.hint("shuffle_hash")
+    same_piece = same_key & (F.col("_piece") == F.col("_copy"))
+    return _split(rows, on, hot).join(copies, same_piece, how).drop("_key", "_piece", "_copy")
 
 
-def pieces_for(spark: SparkSession, share: Column) -> Column:
-    """Into how many pieces to split a key that holds this share of all rows."""
-    return F.ceil(share * (shuffle_partitions(spark) * _PIECES_PER_PARTITION)).cast("int")
+@contextmanager
+def edge_lookup(
+    edges: DataFrame, nodes: DataFrame, on: str, other_end: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins one value per node to the end ``on`` of distinct, stored ``edges``.
+
+    For iterations: the edges are arranged once and only the values travel. ``nodes`` is a stored
+    table as large as the values will be. Results are to be summed up by ``other_end``.
+    """
+    if fits_broadcast(nodes):
+        # Now the sums need no shuffle either, and no node has more edges than there are nodes.
+        with pinned(edges, [other_end]) as fixed:
+            yield lambda values: fixed.join(F.broadcast(values), on)
+    else:
+        hot, key = _hot_keys(edges, on), [on, "_piece"]
+        with pinned(_split(edges, on, hot), key) as fixed:
+            yield lambda values: fixed.join(_copy_for_pieces(values, on, hot).hint("merge"), key)
 
 
-def _hot_keys(rows: DataFrame, key: str, weight: Column) -> DataFrame:
-    """(_hash, _n): the keys too heavy for one piece, and how many pieces each needs.
+def _hot_keys(rows: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
+    """(_hash, _pieces): the keys too heavy for one piece, and how many pieces each needs.
 
-    Each outweighs one piece, so there are fewer of them than pieces, whatever the data. Keys are
+    Each outweighs a piece, so there are fewer of them than pieces, whatever the data. Keys are
     hashed to bound their width as well; a collision merely splits a key that could stay whole.
     """
-    loads = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.sum(weight).alias("load"))
-    pieces = pieces_for(rows.sparkSession, F.col("load") / overall(loads, F.sum("load")))
-    return materialize(loads.select("_hash", pieces.alias("_n")).where(F.col("_n") > 1))
+    load = F.count("*") if weight is None else F.sum(weight)
+    loads = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(load.alias("load"))
+    share = F.col("load") / overall(loads, F.sum("load"))
+    pieces = F.ceil(share * shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION)
+    return materialize(loads.where(pieces > 1).select("_hash", pieces.cast("int").alias("_pieces")))
 
 
-def _with_pieces(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def _split(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    # Unlike a random number, the partition is the same when a lost task runs again. Unlike a hash
+    # of the row, it tells copies apart.
+    return _with_piece(rows, key, hot, lambda pieces: F.spark_partition_id() % pieces)
+
+
+def _copy_for_pieces(lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    return _with_piece(lookup, key, hot, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
+def _with_piece(
+    rows: DataFrame, key: str, hot: DataFrame, choose: Callable[[Column], Column]
+) -> DataFrame:
     marked = rows.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hash"), "left")
-    return marked.withColumn("_n", F.coalesce("_n", F.lit(1))).drop("_hash")
+    return marked.select(*rows.columns, choose(F.coalesce("_pieces", F.lit(1))).alias("_piece"))

@@ -2,96 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import or_zero, overall
-from lexitally.operators.joins import join_lookup, pieces_for
-from lexitally.sources.sizes import shuffle_partitions_for
+from lexitally.operators.joins import edge_lookup, join_lookup
+from lexitally.sources.tables import literal_table
 from lexitally.sources.workspace import materialize
 
 # An extra node that holds the score shared evenly by all: teleports and what dead ends give up.
 _POOL = -1
-_ITERATIONS_PER_TABLE = 5
+_ITERATIONS_PER_TABLE = 4
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """(node, score) for distinct (node, target, weight) links; the scores add up to 1.
 
-    Every node must appear as ``node``, if need be with a null target. Routing the evenly shared
-    score through a pool node makes each iteration one join and one sum, with no global total to
-    wait for. The links are partitioned once and stay put; only scores travel.
+    Every node must appear as ``node``, if need be with a null target. A node's score is what it
+    holds plus an equal part of the pool. That makes each iteration one join and one sum, with no
+    global total to wait for.
     """
     links = materialize(links)
     nodes = materialize(_nodes(links))
-    stored_edges = materialize(_edges(links, nodes))
-    partitions = shuffle_partitions_for(stored_edges)
-    edges = stored_edges.repartition(partitions, "id", "piece").sortWithinPartitions("id", "piece")
-    edges.persist()
-    try:
-        held = _pool(links).withColumn("amount", F.lit(1.0))
+    held = literal_table(links.sparkSession, [(_POOL, 1.0)], "id bigint, amount double")
+    teleports = F.when(F.col("to") == _POOL, 1 - damping).otherwise(0.0)
+    received = damping * F.sum(F.col("amount") * F.col("share")) + teleports
+    with edge_lookup(_edges(links, nodes), nodes, "id", "to") as along_edges:
         for done in range(1, iterations + 1):
-            held = _pass_on(held, edges, partitions, damping)
+            held = along_edges(held).groupBy("to").agg(received).toDF("id", "amount")
             if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
                 held = materialize(held)
-    finally:
-        edges.unpersist()
     pooled = overall(held.where(F.col("id") == _POOL), F.sum("amount"))
     score = or_zero("amount") + pooled / overall(nodes, F.count("*"))
     return nodes.join(held, "id", "left").select("node", score.alias("score"))
 
 
 def _nodes(links: DataFrame) -> DataFrame:
-    """(node, id, out_weight, n_pieces). The links of a hub are split into several pieces."""
-    share_of_links = F.col("n_links") / overall(links, F.count("*"))
-    return (
-        links.groupBy("node")
-        .agg(
-            F.sum(F.when(F.col("target").isNotNull(), F.col("weight"))).alias("out_weight"),
-            F.count("*").alias("n_links"),
-        )
-        .withColumn("n_pieces", pieces_for(links.sparkSession, share_of_links))
-        .select("node", F.monotonically_increasing_id().alias("id"), "out_weight", "n_pieces")
-    )
-
-
-def _pool(links: DataFrame) -> DataFrame:
-    return links.sparkSession.range(1, numPartitions=1).select(*_pool_columns(links))
-
-
-def _pool_columns(links: DataFrame) -> list[Column]:
-    pieces = pieces_for(links.sparkSession, F.lit(1.0))
-    return [F.lit(_POOL).cast("long").alias("id"), pieces.alias("n_pieces")]
+    out_weight = F.sum(F.when(F.col("target").isNotNull(), F.col("weight")))
+    nodes = links.groupBy("node").agg(out_weight.alias("out_weight"), F.count("*").alias("n_links"))
+    return nodes.withColumn("id", F.monotonically_increasing_id())
 
 
 def _edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(id, piece, to, share), with edges into the pool from dead ends and out of it to all."""
-    address = F.struct("id", "n_pieces")
-    pool = F.struct(*_pool_columns(links))
-    targets = nodes.select(F.col("node").alias("target"), address.alias("to"))
-    linked = join_lookup(join_lookup(links, targets, "target"), nodes, "node").select(
-        address.alias("origin"), "to", (F.col("weight") / F.col("out_weight")).alias("share")
-    )
-    dead_ends = nodes.where(F.col("out_weight").isNull()).select(address, pool, F.lit(1.0))
-    direct = materialize(linked.union(dead_ends))
-    # Every node has an equal part of the pool, and passes it on along its own edges.
-    from_pool = (
-        direct.union(_pool(links).select(pool, pool, F.lit(0.0)))
-        .groupBy("to")
-        .agg(F.sum("share").alias("share"))
-        .select(pool, "to", F.try_divide("share", overall(nodes, F.count("*"))))
-    )
-    piece = F.pmod(F.hash("to.id"), F.col("origin.n_pieces"))
-    return direct.union(from_pool).select("origin.id", piece.alias("piece"), "to", "share")
-
-
-def _pass_on(held: DataFrame, edges: DataFrame, partitions: int, damping: float) -> DataFrame:
-    pieces = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("piece")
-    offers = held.select("id", pieces, "amount").repartition(partitions, "id", "piece")
-    teleports = F.when(F.col("id") == _POOL, 1 - damping).otherwise(0.0)
-    return (
-        edges.join(offers.hint("merge"), ["id", "piece"])
-        .select("to.*", (F.col("amount") * F.col("share")).alias("amount"))
-        .groupBy("id", "n_pieces")
-        .agg((damping * F.sum("amount") + teleports).alias("amount"))
+    """(id, to, share): the links, those of dead ends into the pool, and the pool's own."""
+    linked = join_lookup(links, nodes.select("node", "id").toDF("target", "to"), "target")
+    shares = join_lookup(linked, nodes, "node", rows_per_key="n_links").select(
+        "id", "to", (F.col("weight") / F.col("out_weight")).alias("share")
     )
+    dead_ends = nodes.where(F.col("out_weight").isNull()).select("id", F.lit(_POOL), F.lit(1.0))
+    # This loop keeps the pool in being when there are no dead ends.
+    loop = literal_table(links.sparkSession, [(_POOL, _POOL, 0.0)], shares.schema.toDDL())
+    direct = materialize(shares.union(dead_ends).union(loop))
+    # Each node passes its part of the pool along its own edges.
+    pool_share = F.try_divide(F.sum("share"), F.lit(nodes.count()))
+    from_pool = direct.groupBy("to").agg(pool_share.alias("share"))
+    return direct.unionByName(from_pool.withColumn("id", F.lit(_POOL)))

@@ -32,19 +32,22 @@ def with_bucket(rows: DataFrame, letters: str = DEFAULT_LETTERS) -> DataFrame:
     return rows.withColumn("bucket", text.bucket("word", letters))
 
 
-def tokens_in_context(rows: DataFrame, text_col: str, id_cols: Sequence[str]) -> DataFrame:
-    """(*id_cols, tokens, pos, token): one row per token that can still see its whole line.
+def tokens_in_context(rows: DataFrame, tokens: Column, id_cols: Sequence[str] = ()) -> DataFrame:
+    """(*id_cols, tokens, pos, token): one row per item of ``tokens`` that can still see them all.
 
     Use ``tokens`` and drop it before any shuffle. Until then it is shared, not copied.
     """
-    # Exploding a one-element array keeps Catalyst from tokenizing again for each use.
-    lines = rows.select(*id_cols, F.explode(F.array(text.tokens(text_col))).alias("tokens"))
+    lines = rows.select(*id_cols, arrays.computed_once(tokens).alias("tokens"))
     return lines.select("*", F.posexplode("tokens").alias("pos", "token"))
 
 
 def token_runs(rows: DataFrame, tokens: Column, names: Sequence[str]) -> DataFrame:
     """One row per item of ``tokens``: it and those after it, as ``names``; null past the end."""
-    return rows.select(F.inline(arrays.sliding(tokens, names)))
+    first, *following = names
+    return tokens_in_context(rows, tokens).select(
+        F.col("token").alias(first),
+        *(F.get("tokens", F.col("pos") + n).alias(name) for n, name in enumerate(following, 1)),
+    )
 
 
 def _others(rows: DataFrame, column: str) -> list[str]:

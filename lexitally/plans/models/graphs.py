@@ -13,6 +13,7 @@ from lexitally.operators.joins import join_lookup
 from lexitally.operators.pagerank import pagerank
 from lexitally.operators.tokens import token_runs
 from lexitally.plans.corpus import corpus_lines
+from lexitally.sources.workspace import materialize
 
 
 def central_words(lines: DataFrame) -> DataFrame:
@@ -37,13 +38,16 @@ def themed_word_lists(
     and a community is named after its strongest word.
     """
     pairs = nearby_word_pairs(lines, text.words("line"), reach, min_count)
-    links = pairs.where(F.col("cnt") >= min_lift * F.col("chance"))
-    members = detect_communities(links.select("a", "b", F.col("cnt").alias("weight")))
+    links = materialize(pairs.where(F.col("cnt") >= min_lift * F.col("chance")))
+    # Two words of equal hash would merely share a community.
+    numbered = links.select(F.xxhash64("a"), F.xxhash64("b"), "cnt").toDF("a", "b", "weight")
+    words = links.select(F.explode(F.array("a", "b")).alias("word")).distinct()
+    members = materialize(words.join(detect_communities(numbered), F.xxhash64("word") == F.col("node")))
     names = members.groupBy("community").agg(
-        most_frequent("node", "strength").alias("name"), F.count("*").alias("n_members")
+        most_frequent("word", "strength").alias("name"), F.count("*").alias("n_members")
     )
     return join_lookup(members, names, "community", rows_per_key="n_members").select(
-        F.col("name").alias("community"), "n_members", F.col("node").alias("word"), "strength"
+        F.col("name").alias("community"), "n_members", "word", "strength"
     )
 
 

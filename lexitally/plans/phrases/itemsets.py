@@ -42,12 +42,8 @@ def frequent_sets(lines: DataFrame, min_support: int, max_size: int = 4) -> Data
 
 def _baskets(lines: DataFrame, min_support: int) -> DataFrame:
     """(prefix, rest, n_rows): the frequent words of the lines, rarest first, with no prefix yet."""
-    held = materialize(
-        lines.select(
-            F.monotonically_increasing_id().alias("row_id"),
-            F.array_distinct(text.words("line")).alias("words"),
-        )
-    ).select("row_id", F.explode("words").alias("word"))
+    numbered = lines.select(F.monotonically_increasing_id().alias("row_id"), "line")
+    held = numbered.select("row_id", F.explode(F.array_distinct(text.words("line"))).alias("word"))
     supports = held.groupBy("word").agg(F.count("*").alias("support"))
     frequent = supports.where(F.col("support") >= min_support)
     return materialize(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions import text
+from lexitally.functions import arrays, text
+from lexitally.functions.numbers import overall
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import total_before
 from lexitally.operators.tokens import tokens_in_context
@@ -13,57 +14,69 @@ from lexitally.plans.corpus import corpus_lines
 from lexitally.sources.tables import read_table
 from lexitally.sources.workspace import materialize
 
+_LINE = ["file_id", "byte_offset"]
+
 
 def find_phrases(lines: DataFrame, searches: DataFrame, block_bits: int = 20) -> DataFrame:
     """(search_id, file_id, n_matches, first_offset) for each (search_id, terms) row.
 
-    An occurrence of a phrase's n-th token speaks for a match that starts n tokens earlier. A match
-    is a start for which all of the phrase's tokens speak. Only tokens of some phrase are shuffled.
+    Each line is searched where it lies, for whole phrases and for *fragments* that its edges cut
+    off. Fragments that imply the same start in their file, and together have the length of the
+    phrase, are a match across lines. The text itself is never shuffled.
     """
-    phrases = tokens_in_context(searches, "terms", ["search_id"]).select(
-        "search_id", "token", F.col("pos").alias("nth"), F.size("tokens").alias("phrase_length")
+    found = materialize(_find_in_lines(lines, searches).distinct())
+    complete = F.col("n_found") == F.col("phrase_length")
+    start = F.col("tokens_before") + F.col("pos") - F.col("nth")
+    across_lines = (
+        found.where(~complete)
+        .join(_tokens_before(lines, block_bits), _LINE)
+        .groupBy("search_id", "file_id", "phrase_length", start)
+        .agg(F.sum("n_found").alias("n_found"), F.min("byte_offset").alias("byte_offset"))
+    )
+    within, across = (rows.where(complete).select("search_id", *_LINE) for rows in (found, across_lines))
+    return (
+        within.union(across)
+        .groupBy("search_id", "file_id")
+        .agg(F.count("*").alias("n_matches"), F.min("byte_offset").alias("first_offset"))
     )
-    places = _locate(lines, phrases.select("token").distinct(), block_bits)
-    start = F.col("position") - F.col("nth")
-    matches = (
-        join_lookup(places, phrases, "token")
-        .groupBy("search_id", "phrase_length", "file_id", start)
-        .agg(F.count("*").alias("n_found"), F.min("byte_offset").alias("byte_offset"))
-        .where(F.col("n_found") == F.col("phrase_length"))
+
+
+def _find_in_lines(lines: DataFrame, searches: DataFrame) -> DataFrame:
+    """Where a line from ``pos`` agrees with a phrase from its ``nth`` token until either ends."""
+    n_tokens, pos = F.size("tokens"), F.col("pos")
+    endings = tokens_in_context(searches, text.tokens("terms"), ["search_id"]).select(
+        "search_id",
+        "token",
+        pos.alias("nth"),
+        n_tokens.alias("phrase_length"),
+        F.slice("tokens", pos + 1, n_tokens).alias("expected"),
     )
-    return matches.groupBy("search_id", "file_id").agg(
-        F.count("*").alias("n_matches"), F.min("byte_offset").alias("first_offset")
+    longest = overall(endings, F.max("phrase_length"))
+    places = tokens_in_context(lines, text.tokens("line"), _LINE).select(
+        *_LINE, "pos", "token", F.slice("tokens", pos + 1, longest).alias("upcoming")
+    )
+    n_found = F.least(F.size("upcoming"), F.size("expected"))
+    return (
+        join_lookup(places, endings, "token")
+        .where((F.col("nth") == 0) | (pos == 0))
+        .where(F.slice("upcoming", 1, n_found) == F.slice("expected", 1, n_found))
+        .select("search_id", *_LINE, "pos", "nth", "phrase_length", n_found.alias("n_found"))
     )
 
 
-def _locate(lines: DataFrame, wanted: DataFrame, block_bits: int) -> DataFrame:
-    """(file_id, byte_offset, token, position) of the wanted tokens among all those of their file.
+def _tokens_before(lines: DataFrame, block_bits: int) -> DataFrame:
+    """(file_id, byte_offset, tokens_before): how far into its file's tokens each line starts.
 
     Tokens are counted within blocks of ``2 ** block_bits`` bytes and then across the blocks, so a
     huge file is shared among many tasks.
     """
-    # The last token of each line is kept as well, to carry the length of the line.
-    line_length = F.when(F.col("pos") + 1 == F.size("tokens"), F.col("pos") + 1).otherwise(0)
-    tokens = tokens_in_context(lines, "line", ["file_id", "byte_offset"]).select(
-        "file_id", "byte_offset", "pos", F.col("token").alias("any"), line_length.alias("length")
-    )
-    marks = materialize(
-        join_lookup(tokens, wanted.withColumn("any", F.col("token")), "any", "left")
-        .where(F.col("token").isNotNull() | (F.col("length") > 0))
-        .drop("any")
-        .distinct()
-    ).withColumn("block", F.shiftright("byte_offset", block_bits))
-
+    lengths = lines.select(*_LINE, arrays.length(text.tokens("line")).alias("length")).distinct()
+    lengths = materialize(lengths).withColumn("block", F.shiftright("byte_offset", block_bits))
     block = ["file_id", "block"]
-    sizes = marks.groupBy(*block).agg(F.sum("length").alias("length"))
+    sizes = lengths.groupBy(*block).agg(F.sum("length").alias("length"))
     starts = sizes.select(*block, total_before("length", ["file_id"], ["block"]).alias("start"))
-    in_block = total_before("length", block, ["byte_offset", "pos"]) + F.col("pos")
-    return (
-        marks.withColumn("in_block", in_block)
-        .where(F.col("token").isNotNull())
-        .join(starts, block)
-        .select("file_id", "byte_offset", "token", F.expr("start + in_block").alias("position"))
-    )
+    before = F.col("start") + total_before("length", block, ["byte_offset"])
+    return lengths.join(starts, block).select(*_LINE, before.alias("tokens_before"))
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:

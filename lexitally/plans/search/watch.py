@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions import text
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.tokens import tokenize, tokens_in_context
 from lexitally.plans.corpus import corpus_lines, word_list
@@ -38,7 +39,7 @@ def keywords_in_context(lines: DataFrame, watched: DataFrame, width: int = 5) ->
     pos = F.col("pos")
     n_left = F.least(pos, F.lit(width))
     # Generated code puts off building the contexts until a token has found its match.
-    occurrences = tokens_in_context(lines, "line", ["file_id", "byte_offset"]).select(
+    occurrences = tokens_in_context(lines, text.tokens("line"), ["file_id", "byte_offset"]).select(
         "file_id",
         "byte_offset",
         "pos",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 GLOB_CHARACTER = r"[\\*?\[\]{}]"
@@ -15,7 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()

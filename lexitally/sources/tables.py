@@ -33,8 +33,7 @@ SCHEMAS = {
     "conversations": "conv_id bigint, text string",
 }
 
-_ROW_GROUP_BYTES = 128 * 2**20
-_WORTH_SPREADING_BYTES = 4 * 2**20
+_SIZES_WORTH_SPREADING = range(4 * 2**20, 64 * 2**20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,6 +55,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     the cores first. Larger tables split by themselves and are never shuffled.
     """
     documents = read_table(spark, data_dir, "documents")
-    if _WORTH_SPREADING_BYTES < estimated_bytes(documents) < _ROW_GROUP_BYTES:
+    if estimated_bytes(documents) in _SIZES_WORTH_SPREADING:
         return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
     return documents

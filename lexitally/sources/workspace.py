@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.sources.filesystem import Location, TemporaryFolder
+from lexitally.sources.sizes import shuffle_partitions_for
 
 _workspaces: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -70,3 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     skip the columns it has no use for.
     """
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def pinned(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """``rows`` cached on the executors, partitioned and sorted by ``key``, until the block ends.
+
+    A partition that is lost with its executor is computed again from the stored input.
+    """
+    arranged = rows.repartition(shuffle_partitions_for(rows), *key).sortWithinPartitions(*key)
+    try:
+        yield arranged.persist()
+    finally:
+        arranged.unpersist()

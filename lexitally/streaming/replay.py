@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lexitally.sources.sizes import shuffle_partitions_for
+from lexitally.sources.sizes import estimated_bytes, shuffle_partitions_for
 from lexitally.sources.store import Store
 from lexitally.sources.tables import read_table
 from lexitally.sources.text_files import stream_lines, write_folder
@@ -19,6 +19,8 @@ from lexitally.streaming.runner import catch_up, stream_session
 
 StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
 
+_FITS_MEMORY_BYTES = 4 * 2**20
+
 
 def replay_feed(spark: SparkSession, data_dir: str, job: StreamJob, n_batches: int = 3) -> Store:
     """Deliver the recorded feed in batches, stopping and resuming ``job`` between them."""
@@ -51,6 +53,7 @@ def time_slices(rows: DataFrame, time_col: str, n_slices: int) -> list[DataFrame
 
 def _prepare(recorded: DataFrame) -> tuple[SparkSession, str, Store]:
     spark = recorded.sparkSession
+    session = stream_session(spark, state_on_disk=estimated_bytes(recorded) > _FITS_MEMORY_BYTES)
     # Each state partition commits files for every batch, which a short recording does not repay.
-    session = stream_session(spark, shuffle_partitions_for(recorded))
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions_for(recorded))
     return session, scratch_path(spark, "inbox"), Store(spark, scratch_path(spark, "stream"))

@@ -10,25 +10,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from lexitally.sources.store import Commit, Store, Table
 from lexitally.sources.workspace import scratch_scope
 
-# Applied only where the session has not chosen a value. State can outgrow memory, so it is on disk.
-_STATE_DEFAULTS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A copy of the session set up for large state; the original keeps its settings."""
+def stream_session(spark: SparkSession, state_on_disk: bool = True) -> SparkSession:
+    """A copy of the session with defaults for streams. Its own settings take precedence."""
+    # Left alone, Spark starts one task for each new file just to look up its size.
+    defaults = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    if state_on_disk:
+        defaults |= _STATE_ON_DISK
     session = spark.newSession()
-    for key, value in (_STATE_DEFAULTS | spark.conf.getAll).items():
-        if session.conf.isModifiable(key) or key == "spark.checkpoint.dir":
-            if session.conf.get(key, None) != value:
-                session.conf.set(key, value)
-    if state_partitions:
-        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    for key, value in (defaults | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     return session
 
 
