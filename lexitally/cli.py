@@ -19,7 +19,7 @@ from lexitally.plans.maintenance.ingest import ingest
 from lexitally.session import build_session
 from lexitally.sources.count_files import write_counts
 from lexitally.sources.store import Store
-from lexitally.sources.text_files import stream_lines
+from lexitally.sources.text_files import stream_files
 from lexitally.streaming.counts import FOLDER_COUNTS, keep_folder_counts
 from lexitally.streaming.runner import catch_up, stream_session
 
@@ -64,8 +64,8 @@ def _watch(arguments: argparse.Namespace) -> None:
     """keep stored counts current as files land in a folder"""
     spark = build_session()
     store = Store(spark, arguments.store)
-    lines = stream_lines(stream_session(spark), arguments.folder)
-    writer = keep_folder_counts(lines, store, arguments.letters)
+    files = stream_files(stream_session(spark), arguments.folder)
+    writer = keep_folder_counts(files, store, arguments.letters)
     if arguments.publish:
         catch_up(writer)
         write_counts(store.read(FOLDER_COUNTS), arguments.publish, arguments.letters)

@@ -29,6 +29,13 @@ def merge_counts(*tallies: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, weighted).groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
+def add_counts(counts: DataFrame, added: DataFrame) -> DataFrame:
+    """The new ``cnt`` of just the keys in ``added``; the key is all other columns."""
+    key = [name for name in added.columns if name != "cnt"]
+    joined = added.join(counts.select(*key, F.col("cnt").alias("before")), key, "left")
+    return joined.select(*key, (or_zero("before") + F.col("cnt")).alias("cnt"))
+
+
 def split_lines(rows: DataFrame, text_col: str, id_cols: Sequence[str] = ()) -> DataFrame:
     """(*id_cols, line_no, line) for every line of a multi-line text, numbered from 0."""
     return rows.select(*id_cols, F.posexplode(text.lines(text_col)).alias("line_no", "line"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.numbers import or_zero
-from lexitally.operators.counts import word_counts
+from lexitally.operators.counts import add_counts, word_counts
 from lexitally.operators.ordering import top_per_group
 from lexitally.operators.tokens import extract_words
 from lexitally.plans.corpus import corpus_lines
@@ -56,12 +55,10 @@ def apply_edits(store: Store, edits: DataFrame) -> None:
     differences = (
         extract_words(signed.toDF("sign", "line"), "line")
         .groupBy("word")
-        .agg(F.sum("sign").alias("difference"))
-        .where(F.col("difference") != 0)
-    )
-    corrected = differences.join(store.read(COUNTS), "word", "left").select(
-        "word", (or_zero("cnt") + F.col("difference")).alias("cnt")
+        .agg(F.sum("sign").alias("cnt"))
+        .where(F.col("cnt") != 0)
     )
+    corrected = add_counts(store.read(COUNTS), differences)
     with store.commit() as commit:
         commit.upsert(LINES, changes)
         commit.upsert(COUNTS, corrected, delete_if=F.col("cnt") == 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.plans.jobs.count import input_folder
 from lexitally.sources.store import Store, Table
-from lexitally.sources.text_files import file_name, list_files, read_numbered_lines
+from lexitally.sources.text_files import file_name, list_files, paths_to_read, read_numbered_lines
 from lexitally.sources.workspace import scratch_path
 
 LINES = Table("lines", "file_name string, line_no bigint, line string")
@@ -22,8 +22,7 @@ def ingest(store: Store, folder: str) -> int:
     spark = store.spark
     first_run = store.last_commit() < 0
     new_files = list_files(spark, folder).join(store.read(LOADED), "file_name", "anti")
-    # Spark lists the files of a scan in this same process, so their paths add no new limit.
-    paths = [row.pattern for row in new_files.select("pattern").collect()]
+    paths = paths_to_read(new_files)
     if paths:
         lines = read_numbered_lines(spark, folder if first_run else paths)
         with store.commit() as commit:

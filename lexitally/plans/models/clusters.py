@@ -68,11 +68,14 @@ def unit_tf_idf(lines: DataFrame, min_files: int = 5) -> DataFrame:
 def _first_grouping(cells: DataFrame, k: int) -> DataFrame:
     """Find too many clusters and merge the closest, which seldom misses a true group."""
     hashed = F.xxhash64("word")
+    # MLlib fails if two of its starting points coincide, so copies are nudged apart.
+    nudge = 1 + 1e-6 * F.xxhash64("file_id") / 2.0**63
     sketches = cells.groupBy("file_id", F.pmod(hashed, F.lit(_SKETCH_WIDTH)).alias("index")).agg(
-        F.sum(F.signum(hashed) * F.col("value")).alias("value")
+        (nudge * F.sum(F.signum(hashed) * F.col("value"))).alias("value")
     )
     vectors = feature_vectors(sketches, "file_id", _SKETCH_WIDTH)
-    model = KMeans(k=k * _SEEDS_PER_CLUSTER, initMode="random", maxIter=12, seed=0).fit(vectors)
+    n_seeds = min(k * _SEEDS_PER_CLUSTER, vectors.count())
+    model = KMeans(k=n_seeds, initMode="random", maxIter=12, seed=0).fit(vectors)
     merged = merge_closest(model.clusterCenters(), model.summary.clusterSizes, k)
     cluster = F.get(F.lit(merged), "prediction")
     return materialize(model.transform(vectors).select("file_id", cluster.alias("cluster")))
@@ -80,7 +83,7 @@ def _first_grouping(cells: DataFrame, k: int) -> DataFrame:
 
 def merge_closest(centres: list[np.ndarray], sizes: list[int], k: int) -> list[int]:
     """The group, below ``k``, of each centre after the merges that add least distance (Ward)."""
-    points, weights = np.array(centres), np.maximum(sizes[: len(centres)], _EPSILON)
+    points, weights = np.array(centres), np.maximum(sizes, _EPSILON)
     groups = [[number] for number in range(len(points))]
 
     def added_distance(pair: tuple[list[int], list[int]]) -> float:

@@ -8,7 +8,10 @@ from uuid import uuid4
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
-GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
+def escape_glob(path: str) -> str:
+    """A glob that matches ``path`` only. Spark's readers take every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Location:
@@ -30,8 +33,7 @@ class Location:
 
     @property
     def pattern(self) -> str:
-        """A glob that matches this location only. Spark's readers take every path as a glob."""
-        return re.sub(GLOB_CHARACTER, r"\\\g<0>", self.uri)
+        return escape_glob(self.uri)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.ordering import ROW, SLICE, number_slices
-from lexitally.sources.filesystem import GLOB_CHARACTER, Location
+from lexitally.sources.filesystem import Location, escape_glob
 from lexitally.sources.workspace import materialize
 from lexitally.tasks.archives import find_damaged_bzip2
 from lexitally.tasks.files import write_files
@@ -24,6 +24,7 @@ BZIP2_UNPACK_LIMIT = 64 * 2**20
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # A file stream would otherwise pass over files dated a week before the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_skipped(file_name: Column) -> Column:
@@ -46,11 +47,6 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return _scan(spark, paths).drop(SLICE)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_lines` as a stream of the files that land in ``folder``."""
-    return _scan(spark, folder, streaming=True).drop(SLICE)
-
-
 def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(file, line_no, line), numbered from 0 in each file; large files are read in parallel."""
     scanned = _scan(spark, paths).withColumn(ROW, F.monotonically_increasing_id())
@@ -58,12 +54,24 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     return numbered.select("file", "line_no", "line")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that a scan would read, unopened: ``file_name`` and a ``pattern`` to read it by."""
-    return _load(spark, "binaryFile", path).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.regexp_replace("path", GLOB_CHARACTER, r"\\$0").alias("pattern"),
-    )
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """(file_name, path, length) of the non-empty files that a scan would read, unopened."""
+    return _describe(spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(paths))
+
+
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`list_files` as a stream of the files that land in ``folder``.
+
+    Names are streamed rather than lines because Spark 4.1 repeats all files of a micro-batch if one
+    has a glob character in its name. A repeated name is easily dropped; a repeated line is not.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**ANY_FILE_AGE)
+    return _describe(reader.load(folder))
+
+
+def paths_to_read(files: DataFrame) -> list[str]:
+    """Listed files as the argument of a scan, which keeps its list of files in this process."""
+    return sorted({escape_glob(row.path) for row in files.select("path").collect()})
 
 
 def write_folder(files: DataFrame, folder: str) -> str:
@@ -77,8 +85,8 @@ def write_folder(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _scan(spark: SparkSession, paths: str | list[str], streaming: bool = False) -> DataFrame:
-    lines = _load(spark, "text", paths, streaming).select(
+def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    lines = _not_skipped(spark.read.options(**_STRICT).text(paths)).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias(SLICE),
         F.make_valid_utf8("value").alias("line"),
@@ -86,24 +94,18 @@ def _scan(spark: SparkSession, paths: str | list[str], streaming: bool = False)
     # Spark's bzip2 reader passes over anything that is not a block, so an archive cut off between
     # blocks would go unnoticed. This branch has no rows for a sound input and fails for any other.
     damaged = (
-        _load(spark, "binaryFile", paths, streaming, pathGlobFilter="*.bz2")
-        .where(F.col("length") > 0)
-        .select("path", "length")
+        list_files(spark, paths)
+        .where(F.col("_metadata.file_name").endswith(".bz2"))
         .mapInArrow(partial(find_damaged_bzip2, BZIP2_UNPACK_LIMIT), "path string")
         .where(F.raise_error(F.concat(F.lit("Damaged archive: "), "path")).isNotNull())
-        .select(F.col("path").alias("file"))
     )
-    return lines.unionByName(damaged, allowMissingColumns=True)
+    return lines.unionByName(damaged.toDF("file"), allowMissingColumns=True)
 
 
-def _load(
-    spark: SparkSession, source: str, paths: str | list[str], streaming: bool = False, **options: str
-) -> DataFrame:
-    reader = spark.readStream.options(**ANY_FILE_AGE) if streaming else spark.read
-    schema = (
-        "value string"
-        if source == "text"
-        else "path string, modificationTime timestamp, length bigint, content binary"
-    )
-    files = reader.format(source).schema(schema).options(**_STRICT, **options).load(paths)
+def _describe(files: DataFrame) -> DataFrame:
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return _not_skipped(files).where(F.col("length") > 0).select(name, "path", "length")
+
+
+def _not_skipped(files: DataFrame) -> DataFrame:
     return files.where(~is_skipped(F.col("_metadata.file_name")))

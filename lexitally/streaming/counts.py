@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from lexitally.functions.numbers import or_zero
 from lexitally.functions.times import HOUR, utc_hour
 from lexitally.letters import DEFAULT_LETTERS
-from lexitally.operators.counts import tally_per_shard, word_counts
+from lexitally.operators.counts import add_counts, tally_per_shard, word_counts
 from lexitally.operators.tokens import extract_words, with_bucket
 from lexitally.sources.count_files import read_counts, write_counts
 from lexitally.sources.store import Commit, Store, Table
 from lexitally.sources.tables import SCHEMAS
+from lexitally.sources.text_files import paths_to_read, read_lines
 from lexitally.sources.workspace import materialize, scratch_path
 from lexitally.streaming.feed import first_deliveries, since_earliest
 from lexitally.streaming.replay import replay_feed, replay_folder
@@ -34,10 +35,17 @@ SET_ASIDE = Table("set_aside", f"{SCHEMAS['line_feed']}, reason string")
 
 
 def keep_folder_counts(
-    lines: DataFrame, store: Store, letters: str = DEFAULT_LETTERS
+    files: DataFrame, store: Store, letters: str = DEFAULT_LETTERS
 ) -> DataStreamWriter:
-    """Keep ``counts`` equal to a count of all lines so far."""
-    return upsert_batches(word_counts(lines, "line", letters), store, FOLDER_COUNTS)
+    """Keep ``counts`` equal to a count of all the files that have landed so far."""
+
+    def add_files(batch: DataFrame, commit: Commit) -> None:
+        if paths := paths_to_read(batch):
+            added = materialize(word_counts(read_lines(batch.sparkSession, paths), "line", letters))
+            stored = store.read(FOLDER_COUNTS, matching=added.select("word"))
+            commit.upsert(FOLDER_COUNTS, add_counts(stored, added))
+
+    return write_batches(files, store, add_files)
 
 
 def stream_folder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +93,9 @@ def _add_hours(batch: DataFrame, commit: Commit) -> None:
     batch = materialize(batch)
     commit.append(SET_ASIDE, batch.where(F.col("reason").isNotNull()))
     on_time = batch.where(F.col("reason").isNull())
-    added = tally_per_shard(on_time, "line", ["window_start"]).withColumnRenamed("cnt", "added")
+    added = tally_per_shard(on_time, "line", ["window_start"])
     stored = commit.store.read(HOURLY_COUNTS).where(since_earliest(on_time, "window_start"))
-    totals = added.join(stored, list(HOURLY_COUNTS.key), "left")
-    commit.upsert(HOURLY_COUNTS, with_bucket(totals.withColumn("cnt", or_zero("cnt") + F.col("added"))))
+    commit.upsert(HOURLY_COUNTS, with_bucket(add_counts(stored, added)))
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

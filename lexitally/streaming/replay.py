@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lexitally.sources.sizes import estimated_bytes, shuffle_partitions_for
 from lexitally.sources.store import Store
 from lexitally.sources.tables import read_table
-from lexitally.sources.text_files import stream_lines, write_folder
+from lexitally.sources.text_files import stream_files, write_folder
 from lexitally.sources.workspace import scratch_path
 from lexitally.streaming.feed import read_feed
 from lexitally.streaming.runner import catch_up, stream_session
@@ -37,7 +37,7 @@ def replay_folder(spark: SparkSession, data_dir: str, job: StreamJob, n_batches:
     recorded = read_table(spark, data_dir, "raw_files")
     session, inbox, store = _prepare(recorded)
     for batch in time_slices(recorded, "modified_at", n_batches):
-        catch_up(job(stream_lines(session, write_folder(batch, inbox)), store))
+        catch_up(job(stream_files(session, write_folder(batch, inbox)), store))
     return store
 
 

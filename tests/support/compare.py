@@ -8,9 +8,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.sources.tables import SCHEMAS
+from lexitally.sources.tables import SCHEMAS, literal_table
+
+
+def table_of(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """A DataFrame of ``rows``; ``schema`` may also be the name of an input table."""
+    return literal_table(spark, rows, SCHEMAS.get(schema, schema))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -26,8 +26,8 @@ TOKENS = [
     *["of"] * 24,
     *"map Map MAP map, (map) .map note Never quiz Quiz pear the the and zebra 42 -- kilo".split(),
     *"mountain mountains fountain mauntain Mountain mountain, moumtains nountain mop maps".split(),
-    *['m"x', "m\\y", "m'z", "m\x01", "ma\x0bmb", "mc\xa0md", "p q", "o\x85", "﻿mark"],
-    *["mé", "mé", "ñu", "Öl", "ｍa", "m～", "m😀", "😀m", "mountai😀", "İl", "Kilo", "mΟΣ"],
+    *['m"x', "m\\y", "m'z", "m\x01", "ma\x0bmb", "mc\xa0md", "p\u2028q", "o\x85", "\ufeffmark"],
+    *["mé", "me\u0301", "ñu", "Öl", "ｍa", "m～", "m😀", "😀m", "mountai😀", "İl", "\u212ailo", "mΟΣ"],
     *[_LONG_WORD, _LONG_WORD[:48] + _LONG_WORD[49:], _LONG_WORD[:-1] + "x"],
 ]
 _SEPARATORS = [" "] * 12 + ["  ", "\t", "\f", "\r", "\n", "\r\n", " \t "]
