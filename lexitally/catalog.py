@@ -14,7 +14,15 @@ from lexitally.plans.estimates import frequencies, line_lengths, vocabulary
 from lexitally.plans.frequency import rankings, trends
 from lexitally.plans.jobs import count, export, letter_sets, merge
 from lexitally.plans.maintenance import backfill, edits, incremental, ingest
-from lexitally.plans.models import classifier, clusters, embeddings, graphs, next_token, topics, zipf
+from lexitally.plans.models import (
+    classifier,
+    clusters,
+    embeddings,
+    graphs,
+    next_token,
+    topics,
+    zipf,
+)
 from lexitally.plans.phrases import itemsets, neighbours
 from lexitally.plans.profiles import files, sources
 from lexitally.plans.search import index, phrases, relevance, watch

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = merges.pop().select("id", F.col("parent").alias("component"))
     for parents in reversed(merges):
-        merged = join_lookup(parents, components.withColumnRenamed("id", "parent"), "parent", "left")
+        merged = join_lookup(parents, components.toDF("parent", "component"), "parent", "left")
         components = merged.select("id", F.coalesce("component", "parent").alias("component"))
     return components
 

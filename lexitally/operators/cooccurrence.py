@@ -38,9 +38,11 @@ def count_pairs(meetings: DataFrame) -> DataFrame:
 def with_chance(chosen: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``chance`` to chosen pairs: their count if all ``pairs`` had met at random."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("item"), "cnt")
-    totals = materialize(ends.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n")))
+    totals = materialize(
+        ends.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_pairs"))
+    )
     for end in ("a", "b"):
-        lookup = totals.toDF(end, f"total_{end}", "n")
-        chosen = join_lookup(chosen, lookup, end, rows_per_key="n").drop("n")
+        lookup = totals.toDF(end, f"total_{end}", "n_pairs")
+        chosen = join_lookup(chosen, lookup, end, rows_per_key="n_pairs").drop("n_pairs")
     chance = F.col("total_a") * (F.col("total_b") / overall(totals, F.sum("cnt")))
     return chosen.select("a", "b", "cnt", chance.alias("chance"))

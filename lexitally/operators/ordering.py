@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lexitally.sources.workspace import materialize
@@ -60,6 +60,11 @@ def number_slices(sliced: DataFrame, group: Sequence[str], name: str) -> DataFra
     return shifted.withColumn(name, F.col(ROW) + F.col("_shift")).drop(SLICE, ROW, "_shift")
 
 
+def rows_above(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """A window of the rows before each row. For groups of bounded size only."""
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def running_total(
     value: Column | str, group: Sequence[str], order: Sequence[Column | str]
 ) -> Column:

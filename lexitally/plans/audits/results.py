@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions import text
 from lexitally.functions.numbers import narrow, or_zero, wide
 from lexitally.operators.joins import join_lookup
-from lexitally.operators.ordering import number_rows
+from lexitally.operators.ordering import number_rows, rows_above
 from lexitally.sources.count_files import parse_count_lines
 from lexitally.sources.tables import read_table
 from lexitally.sources.workspace import materialize, scratch_path
@@ -65,8 +65,7 @@ def _audit_blocks(parsed: DataFrame) -> DataFrame:
 
 def _descends(word: str, earlier_word: str, group: list[str], order: str) -> Column:
     """Whether ``word`` sorts before the nearest non-null ``earlier_word`` above it."""
-    above = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.col(word) < F.last(earlier_word, ignorenulls=True).over(above)
+    return F.col(word) < F.last(earlier_word, ignorenulls=True).over(rows_above(group, [order]))
 
 
 def stored_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions import text
 from lexitally.functions.numbers import overall
 from lexitally.functions.times import utc_day
 from lexitally.operators.counts import count_words, tally_per_shard, word_counts
 from lexitally.operators.joins import join_lookup
-from lexitally.operators.tokens import tokenize
+from lexitally.operators.tokens import extract_words, tokenize
+from lexitally.sources.sizes import fits_broadcast
 from lexitally.sources.tables import read_table
 
 
@@ -28,15 +30,28 @@ def corpus_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_words(tokenize(corpus_lines(spark, data_dir), "line"))
 
 
-def lines_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus lines with their file's ``source``, which is null for an unlisted file."""
-    sources = read_table(spark, data_dir, "text_files").select("file_id", "source")
-    return join_lookup(corpus_lines(spark, data_dir), sources, "file_id", "left")
+def file_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(file_id, source) of the listed files."""
+    return read_table(spark, data_dir, "text_files").select("file_id", "source")
+
+
+def corpus_words_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(file_id, source, word) for every occurrence; an unlisted file has the null source."""
+    return words_with(corpus_lines(spark, data_dir), file_sources(spark, data_dir), "left")
 
 
 def corpus_source_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """(source, word, cnt) over the corpus."""
-    return tally_per_shard(lines_with_source(spark, data_dir), "line", ["source"])
+    return count_words(corpus_words_by_source(spark, data_dir), ["source"])
+
+
+def words_with(lines: DataFrame, attributes: DataFrame, how: str = "inner") -> DataFrame:
+    """One row for each occurrence of a ``word``, with the ``attributes`` of its ``file_id``."""
+    lines = lines.select("file_id", "line")
+    if not fits_broadcast(attributes):
+        # The lines will have to be shuffled, so they are first cut down to their words.
+        lines = lines.withColumn("line", F.array_join(text.words("line"), " "))
+    return extract_words(join_lookup(lines, attributes, "file_id", how), "line")
 
 
 def file_tally(lines: DataFrame) -> DataFrame:

@@ -4,4 +4,5 @@ WITH tokens AS (
     FROM text_lines
 ),
 words AS (SELECT * FROM tokens WHERE regexp_matches(word, '^[m-qM-Q]'))
-SELECT DISTINCT word, CAST(strpos('mnopq', lower(left(word, 1))) - 1 AS INTEGER) AS bucket FROM words
+SELECT DISTINCT word, CAST(strpos('mnopq', lower(left(word, 1))) - 1 AS INTEGER) AS bucket
+FROM words

@@ -6,7 +6,8 @@ WITH tokens AS (
 words AS (SELECT * FROM tokens WHERE regexp_matches(word, '^[m-qM-Q]')),
 counts AS (SELECT word, count(*) AS cnt FROM words GROUP BY word),
 bucketed AS (
-    SELECT CAST(strpos('mnopq', lower(left(word, 1))) - 1 AS INTEGER) AS bucket, word, cnt FROM counts
+    SELECT CAST(strpos('mnopq', lower(left(word, 1))) - 1 AS INTEGER) AS bucket, word, cnt
+    FROM counts
 )
 SELECT bucket, word, cnt, row_number() OVER (PARTITION BY bucket ORDER BY word) AS pos
 FROM bucketed

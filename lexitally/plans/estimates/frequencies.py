@@ -81,8 +81,9 @@ def preview_letter_totals(lines: DataFrame, one_in: int = 10, seed: int = 0) ->
     words = with_bucket(extract_words(lines.where(chosen).distinct(), "line"))
     totals = words.groupBy("bucket").agg(F.count("*").alias("sample_cnt"))
     letters = lines.sparkSession.range(len(DEFAULT_LETTERS), numPartitions=1)
-    every_letter = letters.select(F.col("id").cast("int").alias("bucket")).join(totals, "bucket", "left")
-    return every_letter.fillna(0).withColumn("est_cnt", F.col("sample_cnt") * one_in)
+    buckets = letters.select(F.col("id").cast("int").alias("bucket"))
+    complete = buckets.join(totals, "bucket", "left").fillna(0)
+    return complete.withColumn("est_cnt", F.col("sample_cnt") * one_in)
 
 
 def sampled_counts(spark: SparkSession, data_dir: str) -> DataFrame:

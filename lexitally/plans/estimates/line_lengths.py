@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions import arrays, text
+from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import running_total
-from lexitally.plans.corpus import lines_with_source
+from lexitally.plans.corpus import corpus_lines, file_sources
 
 
-def length_quantiles(lines: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def length_quantiles(
+    lines: DataFrame, sources: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Per source: its lines, the longest, and percentiles of line length in tokens.
 
     Lengths are small integers, and T tokens allow no more than sqrt(2T) + 1 different ones. Their
     histogram is therefore as compact as a quantile sketch, cheaper to fill, and exact.
     """
-    length = arrays.length(text.tokens("line")).alias("length")
-    histogram = lines.groupBy("source", length).agg(F.count("*").alias("n"))
+    lengths = lines.select("file_id", arrays.length(text.tokens("line")).alias("length"))
+    sourced = join_lookup(lengths, sources, "file_id", "left")
+    histogram = sourced.groupBy("source", "length").agg(F.count("*").alias("n"))
     cumulative = histogram.withColumns(
         {
             "up_to": running_total("n", ["source"], ["length"]),
@@ -37,4 +41,5 @@ def length_quantiles(lines: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
 
 def approx_line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme line lengths for each source of the corpus."""
-    return length_quantiles(lines_with_source(spark, data_dir))
+    lines, sources = corpus_lines(spark, data_dir), file_sources(spark, data_dir)
+    return length_quantiles(lines, sources)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.times import utc_day
 from lexitally.operators.tokens import extract_words, with_bucket
-from lexitally.plans.corpus import lines_with_source
+from lexitally.plans.corpus import corpus_words_by_source
 from lexitally.sources.tables import read_table
 from lexitally.sources.workspace import scratch_path, write_table
 
@@ -19,17 +19,18 @@ def _word_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("word"), _REGISTER_BITS)
 
 
-def estimate_vocabularies(lines: DataFrame) -> DataFrame:
-    """Exact occurrences and estimated distinct words by source and letter; only sketches shuffle."""
-    words = with_bucket(extract_words(lines.select("source", "line"), "line"))
-    return words.groupBy("source", "bucket").agg(
-        F.count("*").alias("cnt"), F.hll_sketch_estimate(_word_sketch()).alias("est_words")
+def estimate_vocabularies(words: DataFrame) -> DataFrame:
+    """Occurrences and estimated distinct words by source and letter. Only sketches are shuffled."""
+    return (
+        with_bucket(words)
+        .groupBy("source", "bucket")
+        .agg(F.count("*").alias("cnt"), F.hll_sketch_estimate(_word_sketch()).alias("est_words"))
     )
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many lines each letter's file would have for each source of the corpus."""
-    return estimate_vocabularies(lines_with_source(spark, data_dir))
+    return estimate_vocabularies(corpus_words_by_source(spark, data_dir))
 
 
 def daily_sketches(feed: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def rolling_estimates(sketches: DataFrame) -> DataFrame:
     by_day = Window.orderBy(F.unix_date("day"))
 
     def since(days_back: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(days_back, 0)))
+        merged = F.hll_union_agg("sketch").over(by_day.rangeBetween(days_back, Window.currentRow))
+        return F.hll_sketch_estimate(merged)
 
     return sketches.select(
         "day",

@@ -104,7 +104,7 @@ def top_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_prefixes(counts: DataFrame, max_length: int = 4, k: int = 5) -> DataFrame:
-    """For each prefix of up to ``max_length`` characters: its size and its ``k`` commonest words."""
+    """The size and the ``k`` commonest words of each prefix of up to ``max_length`` characters."""
     lengths = F.explode(F.sequence(F.lit(1), F.least(F.length("word"), F.lit(max_length))))
     prefixed = counts.withColumn("length", lengths).select(
         F.left("word", "length").alias("prefix"), "word", "cnt"

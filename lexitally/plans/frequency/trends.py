@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import or_zero
 from lexitally.functions.times import utc_day
-from lexitally.operators.counts import tally_per_shard
-from lexitally.operators.joins import join_lookup
+from lexitally.operators.counts import count_words, tally_per_shard
 from lexitally.operators.ordering import running_total, top_per_group
-from lexitally.plans.corpus import corpus_lines, load_days
+from lexitally.plans.corpus import corpus_lines, load_days, words_with
 from lexitally.sources.tables import read_table
 
 
 def growth_by_day(lines: DataFrame, files: DataFrame) -> DataFrame:
     """For each day of loading: its occurrences, its words, the new ones, and totals so far."""
     days = load_days(files)
-    daily = tally_per_shard(join_lookup(lines, days, "file_id"), "line", ["day"])
+    daily = count_words(words_with(lines, days), ["day"])
     # Both windows below see at most one row per calendar day.
     is_new = F.col("day") == F.min("day").over(Window.partitionBy("word"))
     totals = (

@@ -66,7 +66,7 @@ def apply_edits(store: Store, edits: DataFrame) -> None:
 
 
 def _changes(store: Store, edits: DataFrame) -> DataFrame:
-    """The last edit of each line, if it is newer than the stored line, with the text it replaces."""
+    """Each line's last edit, if it is newer than the stored line, with the text it replaces."""
     latest = top_per_group(edits, _LINE_KEY, [F.desc("edited_at"), F.desc("edit_id")], 1)
     stored = store.read(LINES, matching=edits.select(*_LINE_KEY).distinct()).select(
         *_LINE_KEY,

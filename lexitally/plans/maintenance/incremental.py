@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.operators.joins import join_lookup
-from lexitally.operators.tokens import extract_words, with_bucket
-from lexitally.plans.corpus import corpus_lines, load_days
+from lexitally.functions.numbers import or_zero
+from lexitally.operators.tokens import with_bucket
+from lexitally.plans.corpus import corpus_lines, load_days, words_with
 from lexitally.plans.maintenance.ledger import pending_days, record_days
 from lexitally.sources.store import Store, Table
 from lexitally.sources.tables import read_table
@@ -26,22 +26,21 @@ def apply_loads(
     """Add the loads that the store has not seen, oldest first, and return their days.
 
     A load is all the files loaded on one UTC day, so offer a day only once it is complete. With
-    ``max_loads`` the run stops early and leaves the rest to the next. Only new files are
-    tokenized, and only the words in them are written.
+    ``max_loads`` the run stops early and leaves the rest to the next. ``lines`` need only hold the
+    new loads; others are not counted again, and only the words of the new ones are written.
     """
     files = load_days(files)
     days = pending_days(store, files.select("day"))[:max_loads]
     if not days:
         return []
-    new_lines = join_lookup(lines, files.where(F.col("day").isin(days)), "file_id")
     added = (
-        extract_words(new_lines.select("day", "line"), "line")
+        words_with(lines, files.where(F.col("day").isin(days)))
         .groupBy("word")
         .agg(F.count("*").alias("added"), F.min("day").alias("first"), F.max("day").alias("last"))
     )
     updated = added.join(store.read(COUNTS), "word", "left").select(
         "word",
-        (F.col("added") + F.coalesce("cnt", F.lit(0))).alias("cnt"),
+        (F.col("added") + or_zero("cnt")).alias("cnt"),
         F.least("first", "first_day").alias("first_day"),
         F.greatest("last", "last_day").alias("last_day"),
     )

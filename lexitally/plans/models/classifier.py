@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import or_zero, overall, to_six_decimals
-from lexitally.operators.counts import tally_per_shard
+from lexitally.operators.counts import count_words
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import top_per_group
-from lexitally.plans.corpus import corpus_lines
+from lexitally.plans.corpus import corpus_lines, words_with
 from lexitally.sources.tables import read_table
 from lexitally.sources.workspace import materialize
 
@@ -21,36 +21,45 @@ def classify(lines: DataFrame, files: DataFrame, smoothing: float = 0.1) -> Data
     adds a bonus to the topics that did see it. So the model is a sparse table that is joined like
     any other, and it never has to fit in one place.
     """
-    unlabelled = F.col("topic").isNull()
+    labelled = F.col("topic").isNotNull()
     # One pass tallies the labelled files by topic and the others by file.
-    listed = join_lookup(lines, files.select("file_id", "topic"), "file_id")
-    scoped = listed.withColumn("file_id", F.when(unlabelled, F.col("file_id")))
-    tally = materialize(tally_per_shard(scoped, "line", ["topic", "file_id"]))
-    training = tally.where(~unlabelled)
+    words = words_with(lines, files.select("file_id", "topic"))
+    scoped = words.withColumn("file_id", F.when(~labelled, F.col("file_id")))
+    tally = materialize(count_words(scoped, ["topic", "file_id"]))
+    training = tally.where(labelled)
 
-    bonus = F.struct("topic", F.log1p(F.col("cnt") / smoothing).alias("bonus"))
-    # The entry without a topic counts a file's occurrences of known words.
-    known = F.struct(F.lit(None).cast("string").alias("topic"), F.lit(1.0).alias("bonus"))
-    model = training.groupBy("word").agg(F.array_append(F.collect_list(bonus), known).alias("model"))
-    evidence = (
-        join_lookup(tally.where(unlabelled), model, "word")
-        .select("file_id", "cnt", F.inline("model"))
-        .select("file_id", "topic", (F.col("cnt") * F.col("bonus")).alias("amount"))
-        .unionByName(files.where(unlabelled).select("file_id", "topic", F.lit(0.0).alias("amount")))
-        .groupBy("file_id", "topic")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    by_file = evidence.groupBy("file_id").agg(
-        F.sum(F.when(unlabelled, F.col("amount"))).alias("n_known"),
-        F.map_from_entries(F.collect_list(F.when(~unlabelled, F.struct("topic", "amount")))).alias("bonuses"),
+    evidence = _evidence(tally.where(~labelled), training, smoothing)
+    baseline = F.col("log_prior") + or_zero(F.col("n_known") * F.col("log_unseen"))
+    scored = (
+        files.where(~labelled)
+        .join(evidence, "file_id", "left")
+        .withColumn("topics", _topics(training, files.where(labelled), smoothing))
+        .select("file_id", "n_known", "bonuses", F.inline("topics"))
+        .select("file_id", "topic", baseline + or_zero(F.try_element_at("bonuses", "topic")))
+        .toDF("file_id", "topic", "score")
     )
-    candidates = by_file.withColumn("topics", _topics(training, files.where(~unlabelled), smoothing))
-    baseline = F.col("log_prior") + F.col("n_known") * F.col("log_unseen")
-    scored = candidates.select("file_id", "n_known", "bonuses", F.inline("topics")).withColumn(
-        "score", baseline + or_zero(F.try_element_at("bonuses", "topic"))
+    best_first = [to_six_decimals("score").desc(), "topic"]
+    return top_per_group(scored, ["file_id"], best_first, 1).drop("rank")
+
+
+def _evidence(tally: DataFrame, training: DataFrame, smoothing: float) -> DataFrame:
+    """Per file: its occurrences of words known from training, and a map from topic to bonus."""
+    bonus = F.struct("topic", F.log1p(F.col("cnt") / smoothing).alias("bonus"))
+    model = training.groupBy("word").agg(F.collect_list(bonus).alias("seen_by"))
+    return (
+        join_lookup(tally, model, "word")
+        .select("file_id", "cnt", F.posexplode("seen_by").alias("nth", "seen"))
+        .groupBy("file_id", "seen.topic")
+        .agg(
+            F.sum(F.when(F.col("nth") == 0, F.col("cnt"))).alias("n_known"),
+            F.sum(F.col("cnt") * F.col("seen.bonus")).alias("bonus"),
+        )
+        .groupBy("file_id")
+        .agg(
+            F.sum("n_known").alias("n_known"),
+            F.map_from_entries(F.collect_list(F.struct("topic", "bonus"))).alias("bonuses"),
+        )
     )
-    best = top_per_group(scored, ["file_id"], [to_six_decimals("score").desc(), "topic"], 1)
-    return best.select("file_id", "topic", "score")
 
 
 def _topics(training: DataFrame, labelled: DataFrame, smoothing: float) -> Column:
@@ -61,7 +70,7 @@ def _topics(training: DataFrame, labelled: DataFrame, smoothing: float) -> Colum
     topics = sizes.join(volumes, "topic", "left").select(
         "topic",
         F.ln(F.col("n_files") / overall(labelled, F.count("*"))).alias("log_prior"),
-        or_zero(F.ln(F.try_divide(F.lit(smoothing), mass))).alias("log_unseen"),
+        F.ln(F.try_divide(F.lit(smoothing), mass)).alias("log_unseen"),
     )
     return overall(topics, F.collect_list(F.struct(*topics.columns)))
 

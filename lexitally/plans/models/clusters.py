@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.numbers import overall
+from lexitally.functions.numbers import or_zero, overall
 from lexitally.operators.joins import join_lookup
-from lexitally.operators.vectors import feature_vectors
+from lexitally.operators.vectors import feature_vectors, merge_closest
 from lexitally.plans.corpus import corpus_lines, file_frequencies, file_tally, number_of_files
 from lexitally.sources.workspace import materialize
 
@@ -81,56 +78,38 @@ def _first_grouping(cells: DataFrame, k: int) -> DataFrame:
     return materialize(model.transform(vectors).select("file_id", cluster.alias("cluster")))
 
 
-def merge_closest(centres: list[np.ndarray], sizes: list[int], k: int) -> list[int]:
-    """The group, below ``k``, of each centre after the merges that add least distance (Ward)."""
-    points, weights = np.array(centres), np.maximum(sizes, _EPSILON)
-    groups = [[number] for number in range(len(points))]
-
-    def added_distance(pair: tuple[list[int], list[int]]) -> float:
-        one, other = (np.average(points[group], axis=0, weights=weights[group]) for group in pair)
-        return np.sum((one - other) ** 2) / sum(1 / weights[group].sum() for group in pair)
-
-    while len(groups) > k:
-        kept, absorbed = min(combinations(groups, 2), key=added_distance)
-        groups.remove(absorbed)
-        kept += absorbed
-    group_of = {centre: number for number, group in enumerate(groups) for centre in group}
-    return [group_of[centre] for centre in range(len(points))]
+def _means(cells: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """(word, n_files, means): the word's entry in the mean vector of each cluster."""
+    within = [F.col("cluster") == cluster for cluster in range(k)]
+    sizes = overall(members, F.array(*map(F.count_if, within)))
+    means = F.array(*(or_zero(F.sum(F.when(member, F.col("part")))) for member in within))
+    return (
+        join_lookup(cells, members, "file_id")
+        .withColumn("part", F.col("value") / F.get(sizes, "cluster"))
+        .groupBy("word")
+        .agg(F.count("*").alias("n_files"), means.alias("means"))
+    )
 
 
 def _measure(cells: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each file's ``distance`` to the mean of its ``cluster``, and the ``nearest`` cluster."""
-    clusters = range(k)
-    sizes = overall(members, F.array(*(F.count_if(F.col("cluster") == c) for c in clusters)))
-    part = F.col("value") / F.get(sizes, "cluster")
-    means = materialize(
-        join_lookup(cells, members, "file_id")
-        .withColumn("part", part)
-        .groupBy("word")
-        .agg(
-            F.count("*").alias("n_files"),
-            *(F.sum(F.when(F.col("cluster") == c, F.col("part")).otherwise(0)).alias(f"mean_{c}") for c in clusters),
-        )
-    )
-    squares = overall(means, F.array(*(F.sum(F.pow(f"mean_{c}", 2)) for c in clusters)))
-    products = (
-        join_lookup(cells, means, "word", rows_per_key="n_files")
-        .groupBy("file_id")
-        .agg(F.array(*(F.sum(F.col("value") * F.col(f"mean_{c}")) for c in clusters)).alias("products"))
-    )
+    means = materialize(_means(cells, members, k))
+    entries = [F.col("means")[cluster] for cluster in range(k)]
+    squares = overall(means, F.array(*(F.sum(entry * entry) for entry in entries)))
+    products = F.array(*(F.sum(F.col("value") * entry) for entry in entries))
+    # |x - mean|^2 = 1 - 2 x.mean + |mean|^2, so only the words of the file itself are visited.
     distances = F.zip_with("products", "squares", lambda dot, square: F.abs(1 - 2 * dot + square))
     own, least = F.get("distances", "cluster"), F.array_min("distances")
-    nearest = F.when(least < own - _EPSILON, F.array_position("distances", least) - 1)
+    nearer = F.when(least < own - _EPSILON, F.array_position("distances", least).cast("int") - 1)
     return (
-        products.join(members, "file_id")
+        join_lookup(cells, means, "word", rows_per_key="n_files")
+        .groupBy("file_id")
+        .agg(products.alias("products"))
+        .join(members, "file_id")
         .withColumn("squares", squares)
         .withColumn("distances", distances)
-        .select(
-            "file_id",
-            "cluster",
-            own.alias("distance"),
-            F.coalesce(nearest.cast("int"), "cluster").alias("nearest"),
-        )
+        .withColumns({"distance": own, "nearest": F.coalesce(nearer, "cluster")})
+        .select("file_id", "cluster", "distance", "nearest")
     )
 
 

@@ -19,13 +19,13 @@ from lexitally.operators.counts import count_words
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import number_rows
 from lexitally.operators.tokens import tokenize
-from lexitally.operators.vectors import sparse_rows
+from lexitally.operators.vectors import dense_matrix, shared, sparse_rows
 from lexitally.plans.corpus import corpus_lines
 from lexitally.sources.workspace import materialize
 from lexitally.tasks.matrices import multiply_rows, nearest_rows
 
 # A frequent token makes up one in this many occurrences, so there cannot be more of them than
-# this. That bounds the dense matrices below: at 48 dimensions, to 40 MB.
+# this. That bounds what is broadcast below: at 48 dimensions, to 40 MB.
 MAX_FREQUENT_TOKENS = 200_000
 _POWER_ITERATIONS = 3
 
@@ -42,14 +42,15 @@ def similar_words(
     vocabulary = materialize(_frequent_tokens(lines, min_count))
     n_tokens, n_words = vocabulary.agg(F.count("*"), F.count_if(text.is_word("word"))).first()
     matrix = materialize(_association_rows(lines, vocabulary, reach))
-    vectors = spark.sparkContext.broadcast(_factorize(matrix, n_tokens, dimensions)[:n_words])
+    vectors = _factorize(matrix, n_tokens, dimensions)[:n_words].astype(np.float32)
+    with shared(spark, vectors) as candidates:
+        found = spark.range(n_words).mapInArrow(
+            partial(nearest_rows, candidates, k),
+            "id bigint, vector array<float>, others array<bigint>, products array<float>",
+        )
+        with_context = materialize(found.where(F.exists("vector", lambda entry: entry != 0)))
 
-    found = spark.range(n_words).mapInArrow(
-        partial(nearest_rows, vectors, k),
-        "id bigint, vector array<float>, others array<bigint>, products array<float>",
-    )
     names = vocabulary.select(F.col("id").alias("other"), F.col("word").alias("name"))
-    with_context = materialize(found.where(F.exists("vector", lambda entry: entry != 0)))
     listed = with_context.select("id", F.posexplode("others").alias("place", "other"))
     named = (
         join_lookup(listed, names, "other")
@@ -97,15 +98,11 @@ def _factorize(matrix: DataFrame, size: int, dimensions: int) -> np.ndarray:
 
     The executors multiply the large sparse matrix; only the thin product is orthogonalized here.
     """
-    product = np.random.default_rng(0).standard_normal((size, dimensions), dtype=np.float32)
+    product = np.random.default_rng(0).standard_normal((size, min(size, dimensions)))
     for _ in range(_POWER_ITERATIONS):
-        basis = np.linalg.qr(product).Q
-        shared = matrix.sparkSession.sparkContext.broadcast(basis)
-        rows = matrix.mapInArrow(partial(multiply_rows, shared), "id bigint, product array<float>").toArrow()
-        shared.destroy()
-        product = np.zeros_like(basis)
-        entries = rows["product"].combine_chunks().flatten().to_numpy()
-        product[rows["id"].to_numpy()] = entries.reshape(len(rows), basis.shape[1])
+        with shared(matrix.sparkSession, np.linalg.qr(product).Q.astype(np.float32)) as basis:
+            rows = matrix.mapInArrow(partial(multiply_rows, basis), "id bigint, row array<float>")
+            product = dense_matrix(rows, *product.shape)
     _, strengths, axes = np.linalg.svd(product, full_matrices=False)
     tiny = np.finfo(np.float32).eps
     vectors = product @ axes.T / np.sqrt(strengths + tiny)

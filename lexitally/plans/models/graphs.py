@@ -42,7 +42,8 @@ def themed_word_lists(
     # Two words of equal hash would merely share a community.
     numbered = links.select(F.xxhash64("a"), F.xxhash64("b"), "cnt").toDF("a", "b", "weight")
     words = links.select(F.explode(F.array("a", "b")).alias("word")).distinct()
-    members = materialize(words.join(detect_communities(numbered), F.xxhash64("word") == F.col("node")))
+    nodes = words.withColumn("node", F.xxhash64("word"))
+    members = materialize(nodes.join(detect_communities(numbered), "node"))
     names = members.groupBy("community").agg(
         most_frequent("word", "strength").alias("name"), F.count("*").alias("n_members")
     )

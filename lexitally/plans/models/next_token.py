@@ -15,8 +15,10 @@ from lexitally.operators.tokens import token_runs
 from lexitally.plans.corpus import corpus_lines
 from lexitally.sources.workspace import materialize
 
+DISCOUNT = Fraction(3, 4)
 
-def likely_followers(lines: DataFrame, k: int = 3, discount: Fraction = Fraction(3, 4)) -> DataFrame:
+
+def likely_followers(lines: DataFrame, k: int = 3, discount: Fraction = DISCOUNT) -> DataFrame:
     """(word, next_token, rank, probability) for the ``k`` likeliest seen followers of each word.
 
     ``discount`` is taken off every pair's count and shared out among all tokens by the number of

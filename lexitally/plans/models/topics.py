@@ -1,76 +1,109 @@
-"""Finding the topics of a corpus by latent Dirichlet allocation."""
+"""Finding the topics of a corpus by probabilistic latent semantic analysis.
+
+Most words of any file are common to all, so a fixed share of the text is put down to the overall
+word frequencies and the topics explain only the rest (Zhai, Velivelli and Yu, 2004).
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.numbers import overall
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import number_rows
-from lexitally.operators.vectors import feature_vectors
-from lexitally.plans.corpus import corpus_lines, file_frequencies, file_tally, number_of_files
+from lexitally.operators.vectors import dense_matrix, merge_closest, shared, sparse_rows
+from lexitally.plans.corpus import corpus_lines, file_tally
 from lexitally.sources.tables import literal_table
 from lexitally.sources.workspace import materialize
+from lexitally.tasks.mixtures import topic_counts, topic_shares
 
 SCHEMA = "file_id bigint, topic int, share double, leading_words array<string>"
 
-_FILES_PER_UPDATE = 1024
+# A word must make up one in this many rows of the tally, so no more words than this can qualify.
+# That bounds the model: for eight topics, to 10 MB.
+MAX_WORDS = 100_000
+_BACKGROUND = 0.8
+_PRIOR_OCCURRENCES = 0.01
+_CANDIDATES_PER_TOPIC = 3
+_PASSES_BEFORE_MERGING, _PASSES_AFTER_MERGING = 7, 4
 
 
 def model_topics(
-    tally: DataFrame,
-    k: int = 8,
-    n_leading: int = 10,
-    min_files: int = 5,
-    max_words: int = 2**16,
-    updates: int = 20,
+    tally: DataFrame, k: int = 8, n_leading: int = 10, min_files: int = 5
 ) -> DataFrame:
     """One row per file of a tally and topic: the topic's ``share`` of the file, and its words.
 
-    The model covers the ``max_words`` most widespread words among those in ``min_files`` files and
-    in no more than half of all; others say little about topics. It is fitted by online variational
-    Bayes (Hoffman, Blei and Bach, 2010) and applied to every file. A file with none of its words
-    has equal shares.
+    Rare words say little about topics and are not modelled; a file with no others has equal shares.
     """
     tally = materialize(tally)
-    telling = F.col("n_files").between(min_files, number_of_files(tally) / 2)
-    ranked = number_rows(file_frequencies(tally).where(telling), [], [F.desc("n_files"), "word"], "index")
-    vocabulary = materialize(ranked.where(F.col("index") < max_words))
-    width = vocabulary.count()
-    if not width:
+    vocabulary = materialize(_vocabulary(tally, min_files))
+    if not (n_words := vocabulary.count()):
         return literal_table(tally.sparkSession, [], SCHEMA)
-
+    word_counts = dense_matrix(vocabulary.select("index", F.array("word_cnt")), n_words, 1)
     cells = join_lookup(tally, vocabulary, "word", rows_per_key="n_files")
-    vectors = feature_vectors(cells.withColumnRenamed("cnt", "value"), "file_id", width)
-    batch_share = min(1.0, _FILES_PER_UPDATE / vectors.count())
-    model = LDA(k=k, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(vectors)
+    files = materialize(sparse_rows(cells.withColumnRenamed("cnt", "value"), "file_id"))
 
-    mixtures = model.transform(vectors).select(
-        "file_id", vector_to_array("topicDistribution").alias("shares")
-    )
-    shares = F.coalesce("shares", F.array_repeat(F.lit(1 / k), k))
-    return (
-        tally.select("file_id")
-        .distinct()
-        .join(mixtures, "file_id", "left")
-        .select("file_id", F.posexplode(shares).alias("topic", "share"))
-        .withColumn("leading_words", F.element_at(_leading_words(model, vocabulary, n_leading), F.col("topic")))
+    counts = _learn(files, word_counts, k)
+    with shared(tally.sparkSession, _model(counts, word_counts)) as model:
+        mixtures = materialize(
+            files.mapInArrow(partial(topic_shares, model), "file_id bigint, shares array<double>")
+        )
+    every_file = tally.select("file_id").distinct().join(mixtures, "file_id", "left")
+    shares = F.posexplode(F.coalesce("shares", F.array_repeat(F.lit(1 / k), k)))
+    return every_file.select("file_id", shares.alias("topic", "share")).withColumn(
+        "leading_words", F.get(_leading_words(counts, vocabulary, n_leading), "topic")
     )
 
 
-def _leading_words(model: LDAModel, vocabulary: DataFrame, n_leading: int) -> Column:
-    """A map from each topic to its likeliest words."""
-    leaders = (
-        model.describeTopics(n_leading)
-        .select("topic", F.posexplode("termIndices").alias("place", "index"))
-        .join(vocabulary, "index")
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
-    )
-    return overall(leaders, F.map_from_entries(F.collect_list(F.struct("topic", "words"))))
+def _vocabulary(tally: DataFrame, min_files: int) -> DataFrame:
+    words = tally.groupBy("word").agg(F.count("*").alias("n_files"), F.sum("cnt").alias("word_cnt"))
+    widespread = words.where(F.col("n_files") >= max(min_files, tally.count() / MAX_WORDS))
+    return number_rows(widespread, [], ["word"], "index")
+
+
+def _learn(files: DataFrame, word_counts: np.ndarray, k: int) -> np.ndarray:
+    """The occurrences of each word under each topic, by expectation maximization.
+
+    Starting from too many topics and merging the closest keeps two themes from sharing one.
+    """
+    shape = len(word_counts), k * _CANDIDATES_PER_TOPIC
+    counts = word_counts * np.random.default_rng(0).exponential(size=shape)
+    for _ in range(_PASSES_BEFORE_MERGING):
+        counts = _reestimate(files, _model(counts, word_counts))
+    groups = merge_closest(np.sqrt(_distributions(counts)).T, counts.sum(axis=0), k)
+    counts = counts @ np.eye(k)[groups]
+    for _ in range(_PASSES_AFTER_MERGING):
+        counts = _reestimate(files, _model(counts, word_counts))
+    return counts
+
+
+def _reestimate(files: DataFrame, probabilities: np.ndarray) -> np.ndarray:
+    n_words, n_topics = probabilities[:, :-1].shape
+    total = F.array(*(F.expr(f"sum(row[{topic}])") for topic in range(n_topics)))
+    with shared(files.sparkSession, probabilities) as model:
+        partials = files.mapInArrow(partial(topic_counts, model), "id bigint, row array<double>")
+        return dense_matrix(partials.groupBy("id").agg(total), n_words, n_topics)
+
+
+def _model(counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    topics, background = _distributions(counts), _distributions(word_counts)
+    return np.hstack([(1 - _BACKGROUND) * topics, _BACKGROUND * background], dtype=np.float32)
+
+
+def _distributions(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + _PRIOR_OCCURRENCES
+    return smoothed / smoothed.sum(axis=0)
+
+
+def _leading_words(counts: np.ndarray, vocabulary: DataFrame, n_leading: int) -> Column:
+    """The likeliest words of each topic, as an array of arrays."""
+    leaders = np.argsort(-counts, axis=0)[:n_leading].T
+    named = vocabulary.where(F.col("index").isin(leaders.ravel().tolist())).select("index", "word")
+    words = dict(named.collect())
+    return F.lit([[words[index] for index in topic] for topic in leaders])
 
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lexitally.plans.corpus import corpus_lines
 
 
 def count_ngrams(lines: DataFrame, max_tokens: int = 3, min_count: int = 2) -> DataFrame:
-    """Phrases of 2 to ``max_tokens`` tokens that start with a word and occur ``min_count`` times."""
+    """Runs of 2 to ``max_tokens`` tokens that start with a word and occur ``min_count`` times."""
     names = [f"token_{n}" for n in range(max_tokens)]
     spaced = [part for name in names for part in (F.lit(" "), F.col(name))][1:]
     # A phrase that would run past the end of its line concatenates to null.

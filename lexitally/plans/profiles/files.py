@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import most_frequent, or_zero, overall
-from lexitally.operators.counts import measured_tally, tally_per_shard
+from lexitally.operators.counts import count_words, measured_tally
 from lexitally.operators.joins import join_lookup
-from lexitally.plans.corpus import corpus_lines, file_tally
+from lexitally.plans.corpus import corpus_lines, file_tally, words_with
 from lexitally.sources.tables import read_table
 from lexitally.sources.workspace import materialize
 
@@ -75,7 +75,7 @@ def roll_up_folders(lines: DataFrame, files: DataFrame) -> DataFrame:
     homes = files.select("file_id", F.regexp_extract("path", r"(?s)\A.*/", 0).alias("home"))
     sizes = _with_ancestors(homes).groupBy("folder").agg(F.count("*").alias("n_files"))
     # Tallying by a file's own folder first means that only tallies are repeated up the tree.
-    tally = tally_per_shard(join_lookup(lines, homes, "file_id"), "line", ["home"])
+    tally = count_words(words_with(lines, homes), ["home"])
     vocabularies = (
         _with_ancestors(tally)
         .groupBy("folder", "word")

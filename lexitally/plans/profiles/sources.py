@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lexitally.functions.numbers import overall, to_six_decimals, wide
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import top_per_group
-from lexitally.operators.tokens import extract_words, with_bucket
-from lexitally.plans.corpus import corpus_source_tally, lines_with_source
+from lexitally.operators.tokens import with_bucket
+from lexitally.plans.corpus import corpus_source_tally, corpus_words_by_source
 from lexitally.sources.workspace import materialize
 from lexitally.tasks.matrices import column_products
 
@@ -17,7 +17,7 @@ from lexitally.tasks.matrices import column_products
 _LEVELS = ["source_letter", "source", "letter", "total"]
 
 
-def cube_by_source_and_letter(lines: DataFrame) -> DataFrame:
+def cube_by_source_and_letter(words: DataFrame) -> DataFrame:
     """Occurrences, distinct words and distinct files by source, by letter, by both and in all.
 
     A plain cube with two distinct counts would copy every occurrence twelve times. Here the text
@@ -25,7 +25,7 @@ def cube_by_source_and_letter(lines: DataFrame) -> DataFrame:
     """
     cell = ["source", "bucket"]
     members = (
-        with_bucket(extract_words(lines.select("source", "file_id", "line"), "line"))
+        with_bucket(words)
         .groupingSets([[*cell, "word"], [*cell, "file_id"]], *cell, "word", "file_id")
         .agg(F.count("*").alias("cnt"))
     )
@@ -47,7 +47,7 @@ def cube_by_source_and_letter(lines: DataFrame) -> DataFrame:
 
 def source_letter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the corpus by source and letter, with subtotals and the grand total."""
-    return cube_by_source_and_letter(lines_with_source(spark, data_dir))
+    return cube_by_source_and_letter(corpus_words_by_source(spark, data_dir))
 
 
 def key_words(tally: DataFrame, k: int = 20) -> DataFrame:

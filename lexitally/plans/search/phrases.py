@@ -30,12 +30,12 @@ def find_phrases(lines: DataFrame, searches: DataFrame, block_bits: int = 20) ->
     across_lines = (
         found.where(~complete)
         .join(_tokens_before(lines, block_bits), _LINE)
-        .groupBy("search_id", "file_id", "phrase_length", start)
+        .groupBy("search_id", "file_id", "phrase_length", start.alias("start"))
         .agg(F.sum("n_found").alias("n_found"), F.min("byte_offset").alias("byte_offset"))
     )
-    within, across = (rows.where(complete).select("search_id", *_LINE) for rows in (found, across_lines))
     return (
-        within.union(across)
+        found.unionByName(across_lines, allowMissingColumns=True)
+        .where(complete)
         .groupBy("search_id", "file_id")
         .agg(F.count("*").alias("n_matches"), F.min("byte_offset").alias("first_offset"))
     )

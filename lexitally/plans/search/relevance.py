@@ -46,10 +46,10 @@ def rank_files(lines: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
     entries = join_lookup(hits, file_frequencies(hits), "word", rows_per_key="n_files")
     entries = join_lookup(entries, lengths, "file_id", rows_per_key="n_terms")
 
-    corpus = overall(lengths, F.struct(F.count("*").alias("n_files"), F.avg("length").alias("mean")))
+    all_files, mean_length = overall(lengths, F.count("*")), overall(lengths, F.avg("length"))
     n_files, cnt = F.col("n_files"), F.col("cnt")
-    rarity = F.log1p((corpus["n_files"] - n_files + 0.5) / (n_files + 0.5))
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / corpus["mean"])
+    rarity = F.log1p((all_files - n_files + 0.5) / (n_files + 0.5))
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
     weight = rarity * (BM25_K1 + 1) * cnt / (cnt + damping)
     weights = materialize(entries.select("file_id", "word", weight.alias("weight")))
 

@@ -35,7 +35,7 @@ def watch_list_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keywords_in_context(lines: DataFrame, watched: DataFrame, width: int = 5) -> DataFrame:
-    """Every occurrence of a watched ``word`` with up to ``width`` tokens of its line either side."""
+    """Each occurrence of a watched ``word``, with up to ``width`` tokens on either side of it."""
     pos = F.col("pos")
     n_left = F.least(pos, F.lit(width))
     # Generated code puts off building the contexts until a token has found its match.

@@ -26,9 +26,9 @@ def count_terms(lines: DataFrame) -> DataFrame:
     """
     punctuation = f"[{text.TOKEN_CHAR}&&[^{_LETTER_MARK_OR_NUMBER}]]"
     pattern = f"(?<!{text.TOKEN_CHAR}){punctuation}*+{text.initials_pattern()}{text.TOKEN_CHAR}*"
-    spellings = lines.select(F.explode(F.regexp_extract_all("line", F.lit(pattern), 0)).alias("word"))
+    spellings = F.explode(F.regexp_extract_all("line", F.lit(pattern), 0))
     return (
-        count_words(spellings)
+        count_words(lines.select(spellings.alias("word")))
         .groupBy(term("word").alias("term"))
         .agg(
             F.sum("cnt").alias("cnt"),

@@ -105,8 +105,8 @@ class Store:
             return self._load(table.schema, folders)
         rows = self._load(f"{table.schema}, {_DELETED} boolean, {_COMMIT} bigint", folders)
         if matching is not None:
-            same = [rows[name].eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
-            rows = rows.join(matching.toDF(*(f"_{name}" for name in matching.columns)), same, "semi")
+            same = [rows[name].eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
+            rows = rows.join(matching.alias("wanted"), same, "semi")
         if len(folders) > 1:
             values = [name for name in rows.columns if name not in (*table.key, _COMMIT)]
             rows = rows.groupBy(*table.key).agg(*(F.max_by(v, _COMMIT).alias(v) for v in values))

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.ordering import ROW, SLICE, number_slices
 from lexitally.sources.filesystem import Location, escape_glob
+from lexitally.sources.sizes import estimated_bytes, shuffle_partitions
 from lexitally.sources.workspace import materialize
 from lexitally.tasks.archives import find_damaged_bzip2
 from lexitally.tasks.files import write_files
 
+# Up to these sizes, a bzip2 file is checked by unpacking it and a gzip file is left to one task.
 BZIP2_UNPACK_LIMIT = 64 * 2**20
+GZIP_SPREAD_LIMIT = 4 * 2**20
+_TEXT_BYTES_PER_GZIP_BYTE = 3
+_DEALT_LINES_BITS = 10
+_SLICE_LINES_BITS = 20
 
 # A count over part of the input is a wrong count, whatever the session would tolerate.
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
@@ -43,15 +49,32 @@ def file_name(uri: Column | str) -> Column:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One (file, line) row for each line of the given files, folders or globs."""
-    return _scan(spark, paths).drop(SLICE)
+    """One (file, line) row for each line of the given files, folders or globs.
+
+    Only one task can unpack a gzip file. If one is large enough to hold up the job, its lines are
+    dealt out to all tasks, so that at least the far costlier work on them is shared.
+    """
+    scan = _scan(spark, paths)
+    fair_share = estimated_bytes(scan) // (shuffle_partitions(spark) * _TEXT_BYTES_PER_GZIP_BYTE)
+    oversized = F.col("_metadata.file_name").endswith(".gz") & (
+        F.col("_metadata.file_size") > max(fair_share, GZIP_SPREAD_LIMIT)
+    )
+    dealt_out = (
+        _lines(scan.where(oversized), F.monotonically_increasing_id().alias(ROW))
+        .repartition(shuffle_partitions(spark), F.shiftright(ROW, _DEALT_LINES_BITS))
+        .drop(ROW)
+    )
+    return _with_bzip2_check(_lines(scan.where(~oversized)).union(dealt_out), paths)
 
 
 def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(file, line_no, line), numbered from 0 in each file; large files are read in parallel."""
-    scanned = _scan(spark, paths).withColumn(ROW, F.monotonically_increasing_id())
-    numbered = number_slices(materialize(scanned), ["file"], "line_no")
-    return numbered.select("file", "line_no", "line")
+    split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    scanned = _lines(_scan(spark, paths), split.alias(SLICE), row.alias(ROW))
+    lines = materialize(_with_bzip2_check(scanned, paths))
+    # A gzip file is a single split however long it is, so splits are cut up further.
+    sliced = lines.withColumn(SLICE, F.struct(SLICE, F.shiftright(ROW, _SLICE_LINES_BITS)))
+    return number_slices(sliced, ["file"], "line_no").select("file", "line_no", "line")
 
 
 def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -86,15 +109,22 @@ def write_folder(files: DataFrame, folder: str) -> str:
 
 
 def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    lines = _not_skipped(spark.read.options(**_STRICT).text(paths)).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    # Spark's bzip2 reader passes over anything that is not a block, so an archive cut off between
-    # blocks would go unnoticed. This branch has no rows for a sound input and fails for any other.
+    return _not_skipped(spark.read.options(**_STRICT).text(paths))
+
+
+def _lines(scan: DataFrame, *extra: Column) -> DataFrame:
+    file, line = F.col("_metadata.file_path"), F.make_valid_utf8("value")
+    return scan.select(file.alias("file"), line.alias("line"), *extra)
+
+
+def _with_bzip2_check(lines: DataFrame, paths: str | list[str]) -> DataFrame:
+    """Add a branch that has no rows if all bzip2 archives are whole, and otherwise fails.
+
+    Spark's own reader passes over anything that is not a block, so an archive that was cut off
+    between two blocks would go unnoticed.
+    """
     damaged = (
-        list_files(spark, paths)
+        list_files(lines.sparkSession, paths)
         .where(F.col("_metadata.file_name").endswith(".bz2"))
         .mapInArrow(partial(find_damaged_bzip2, BZIP2_UNPACK_LIMIT), "path string")
         .where(F.raise_error(F.concat(F.lit("Damaged archive: "), "path")).isNotNull())

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep the tables of a :class:`~lexitally.sources.store.Store` current.
+"""Structured Streaming jobs that keep the tables of a store current.
 
 Each ``keep_...`` function returns a stream writer. Start it with any trigger, or hand it to
 :func:`~lexitally.streaming.runner.catch_up`. A stream may be stopped at any moment and started

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lexitally.functions.numbers import or_zero
 from lexitally.functions.times import HOUR, utc_hour
 from lexitally.letters import DEFAULT_LETTERS
 from lexitally.operators.counts import add_counts, tally_per_shard, word_counts

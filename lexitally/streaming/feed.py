@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.sources.tables import SCHEMAS
 from lexitally.sources.text_files import ANY_FILE_AGE
+from lexitally.tasks.rows import drop_nearby_copies
 
 
 def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
@@ -21,9 +24,13 @@ def first_deliveries(feed: DataFrame, max_disorder: str | None = None) -> DataFr
     first delivered more than ``max_disorder`` (such as "2 hours") behind the newest ``arrived_at``,
     only that span is remembered. An older delivery can then only be a repeat, and is dropped.
     """
+    # A stream has no partial step before it shuffles to drop duplicates. Without this one, all
+    # copies of a message that is stuck in a retry loop would be sent to a single task.
+    thinned = feed.mapInArrow(partial(drop_nearby_copies, "message_id"), feed.schema)
     if max_disorder is None:
-        return feed.dropDuplicates(["message_id"])
-    return feed.withWatermark("arrived_at", max_disorder).dropDuplicates(["message_id", "arrived_at"])
+        return thinned.dropDuplicates(["message_id"])
+    bounded = thinned.withWatermark("arrived_at", max_disorder)
+    return bounded.dropDuplicates(["message_id", "arrived_at"])
 
 
 def since_earliest(batch: DataFrame, column: str) -> Column:

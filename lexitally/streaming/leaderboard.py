@@ -43,11 +43,14 @@ def keep_leaderboard(
         .agg(F.count("*").alias("cnt"))
     )
 
+    def leaders(entrants: DataFrame) -> DataFrame:
+        return top_per_group(entrants, _BOARD, by_frequency(), places)
+
     def revise(changed: DataFrame, commit: Commit) -> None:
-        challengers = materialize(top_per_group(with_bucket(changed), _BOARD, by_frequency(), places))
+        challengers = materialize(leaders(with_bucket(changed)))
         holders = store.read(LEADERBOARD, matching=challengers.select(*_BOARD))
-        field = challengers.unionByName(holders).groupBy(*_BOARD, "word").agg(F.max("cnt").alias("cnt"))
-        commit.upsert(LEADERBOARD, top_per_group(field, _BOARD, by_frequency(), places))
+        entrants = challengers.unionByName(holders).groupBy(*_BOARD, "word")
+        commit.upsert(LEADERBOARD, leaders(entrants.agg(F.max("cnt").alias("cnt"))))
 
     return write_batches(counts, store, revise)
 

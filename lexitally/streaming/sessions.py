@@ -8,14 +8,14 @@ however much they write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lexitally.functions import arrays, text
 from lexitally.functions.times import MINUTE, period_number
 from lexitally.operators.joins import join_lookup
-from lexitally.operators.ordering import running_total
+from lexitally.operators.ordering import rows_above, running_total
 from lexitally.operators.tokens import extract_words
 from lexitally.sources.store import Commit, Store, Table
 from lexitally.sources.workspace import materialize
@@ -48,7 +48,8 @@ def keep_sessions(
         sessions = materialize(_merge_spells(stored, _sum_up_slots(batch), gap))
         # A stored session that now starts earlier must give up its old key.
         absorbed = sessions.select("writer_id", F.explode("absorbed").alias("first_at"))
-        rows = _with_vocabulary(sessions, slot_words, gap).unionByName(absorbed, True)
+        complete = _with_vocabulary(sessions, slot_words, gap)
+        rows = complete.unionByName(absorbed, allowMissingColumns=True)
         commit.upsert(SESSIONS, rows, delete_if=F.col("last_at").isNull())
 
     attributable = feed.where(F.col("writer_id").isNotNull() & F.col("written_at").isNotNull())
@@ -73,8 +74,8 @@ def _merge_spells(stored: DataFrame, slots: DataFrame, gap: int) -> DataFrame:
     spells = stored.unionByName(slots, allowMissingColumns=True)
     is_stored = F.col("slot").isNull()
     in_order = ["first_at", "slot"]
-    before = Window.partitionBy("writer_id").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
-    pause = F.unix_micros("first_at") - F.unix_micros(F.max("last_at").over(before))
+    active_until = F.max("last_at").over(rows_above(["writer_id"], in_order))
+    pause = F.unix_micros("first_at") - F.unix_micros(active_until)
     return (
         spells.withColumn("opens", F.when(pause > gap, 1).otherwise(0))
         .withColumn("session", running_total("opens", ["writer_id"], in_order))

@@ -22,7 +22,9 @@ from lexitally.streaming.runner import write_batches
 _HOUR_AND_ENTRY = ["window_start", "entry"]
 
 NEW_WORDS = Table(
-    "new_words", "word string, message_id bigint, arrived_at timestamp, source string", key=("word",)
+    "new_words",
+    "word string, message_id bigint, arrived_at timestamp, source string",
+    key=("word",),
 )
 WATCH_HITS = Table(
     "watch_hits",

@@ -5,7 +5,9 @@ WITH messages AS (
     WHERE writer_id IS NOT NULL AND written_at IS NOT NULL
 ),
 pauses AS (
-    SELECT *, written_at - lag(written_at) OVER (PARTITION BY writer_id ORDER BY written_at) AS pause
+    SELECT
+        *,
+        written_at - lag(written_at) OVER (PARTITION BY writer_id ORDER BY written_at) AS pause
     FROM messages
 ),
 spells AS (

@@ -1,4 +1,4 @@
-"""Matrix products over the rows that one task holds."""
+"""Matrix arithmetic over the rows that one task holds."""
 
 from __future__ import annotations
 
@@ -9,10 +9,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-# How many similarities a task holds at a time.
+# How many entries of a dense intermediate matrix a task holds at a time.
 _MAX_CELLS = 2**22
 
 
+def each_sparse_row(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``indices`` and ``values`` of each row of a batch."""
+    ends = np.cumsum(batch["indices"].value_lengths())[:-1]
+    indices = np.split(batch["indices"].flatten().to_numpy(), ends)
+    values = np.split(batch["values"].flatten().to_numpy().astype(np.float32), ends)
+    return zip(indices, values, strict=True)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One list for each row of a matrix."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def column_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Multiply the columns of a sparse matrix whose rows are lists of (column name, value).
 
@@ -41,14 +55,11 @@ def column_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def multiply_rows(dense: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, product): each non-empty sparse (id, indices, values) row times a shared matrix."""
+def multiply_rows(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, row): each sparse (id, indices, values) row times a shared matrix."""
     for batch in batches:
-        ends = np.cumsum(batch["indices"].value_lengths())[:-1]
-        indices = np.split(batch["indices"].flatten().to_numpy(), ends)
-        values = np.split(batch["values"].flatten().to_numpy().astype(np.float32), ends)
-        products = [row @ dense.value[at] for at, row in zip(indices, values, strict=True)]
-        yield pa.record_batch({"id": batch["id"], "product": _as_lists(np.stack(products))})
+        products = [values @ shared.value[indices] for indices, values in each_sparse_row(batch)]
+        yield pa.record_batch({"id": batch["id"], "row": as_lists(np.stack(products))})
 
 
 def nearest_rows(
@@ -69,13 +80,8 @@ def nearest_rows(
             yield pa.record_batch(
                 {
                     "id": ids,
-                    "vector": _as_lists(matrix[ids]),
-                    "others": _as_lists(nearest),
-                    "products": _as_lists(-np.take_along_axis(distances, nearest, axis=1)),
+                    "vector": as_lists(matrix[ids]),
+                    "others": as_lists(nearest),
+                    "products": as_lists(-np.take_along_axis(distances, nearest, axis=1)),
                 }
             )
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -22,7 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -57,10 +57,10 @@ def _plain(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else field.type)
-        for field in table.schema
-    ]
+    def spelled(kind: pa.DataType) -> str:
+        return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
+
+    return [(field.name, spelled(field.type)) for field in table.schema]
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

@@ -27,7 +27,8 @@ TOKENS = [
     *"map Map MAP map, (map) .map note Never quiz Quiz pear the the and zebra 42 -- kilo".split(),
     *"mountain mountains fountain mauntain Mountain mountain, moumtains nountain mop maps".split(),
     *['m"x', "m\\y", "m'z", "m\x01", "ma\x0bmb", "mc\xa0md", "p\u2028q", "o\x85", "\ufeffmark"],
-    *["mé", "me\u0301", "ñu", "Öl", "ｍa", "m～", "m😀", "😀m", "mountai😀", "İl", "\u212ailo", "mΟΣ"],
+    *["mé", "me\u0301", "ñu", "Öl", "ｍa", "m～", "m😀", "😀m", "mountai😀"],
+    *["İl", "\u212ailo", "mΟΣ", "mİ"],
     *[_LONG_WORD, _LONG_WORD[:48] + _LONG_WORD[49:], _LONG_WORD[:-1] + "x"],
 ]
 _SEPARATORS = [" "] * 12 + ["  ", "\t", "\f", "\r", "\n", "\r\n", " \t "]
@@ -86,7 +87,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "word_lists": [
             *(("stop", entry) for entry in ["OF", "OF", " note", "MÉ", "", None]),
-            *(("watch", entry) for entry in ["of", "of", "the", "m😀", "absent", "of of", "", None]),
+            *(("watch", entry) for entry in ["of", "of", "the", "m😀", "no", "of of", "", None]),
             *(("lexicon", entry) for entry in ["mop", "mop", "mip", "Map", "ma", "m p", "", None]),
             *(("lexicon", entry) for entry in ["mountai😀", "fountain", "notes", _LONG_WORD]),
         ],
@@ -179,8 +180,9 @@ def _raw_files(random: Random) -> list[tuple]:
 def _line_edits(random: Random, lines: list[tuple]) -> list[tuple]:
     keys = [line[:2] for line in random.sample(lines, 30)] + [(26, 0), (500, 0), (500, 7)]
     kinds = ["put", "put", "put", "delete", "delete", "PUT", "move", None]
+    times = [at(hours=hour) for hour in range(3)]
     edits = [
-        (n, *random.choice(keys), at(hours=random.randrange(3)), random.choice(kinds), odd_line(random))
+        (n, *random.choice(keys), random.choice(times), random.choice(kinds), odd_line(random))
         for n in range(100)
     ]
     return _with_copies(random, [*edits, (100, 26, 0, at(hours=9), "delete", "meaningless")])
@@ -189,15 +191,18 @@ def _line_edits(random: Random, lines: list[tuple]) -> list[tuple]:
 def _stored_runs(random: Random) -> tuple[list[tuple], list[tuple]]:
     spoiled = [None, "", "word\tcount", "map 1", "map\t0", "map\t01", "map\t-1", "map\t1\r"]
     spoiled += ["map\t1\n", "map\t1\t1", "\t3", "map\t" + "9" * 19, "map\t١", "zebra\t1", "m x\t1"]
+    statuses = [0, 0, 0, 1, None]
     runs = [
-        (n, random.choice("aaaAb"), at(hours=random.randrange(3)), random.choice([0, 0, 0, 1, None]))
+        (n, random.choice("aaaAb"), at(hours=random.randrange(3)), random.choice(statuses))
         for n in range(24)
     ]
     runs += [(n, "rerun", at(hours=0), 0) for n in (30, 31, 32, 33)]
-    lines = [(n, 0, k, line) for n in (32, 33) for k, line in enumerate(["Map\t2", "map\t" + "9" * 18])]
+    repeated = ["Map\t2", "map\t" + "9" * 18]
+    lines = [(n, 0, *line) for n in (32, 33) for line in enumerate(repeated)]
     for run_id in [*range(20), 77]:
         for file_no in range(5):
             for line_no in random.sample([*range(8), 2**14, 2**15, 2**15 + 1, 2**33], k=6):
                 line = f"{random.choice(TOKENS[20:])}\t{random.choice([1, 2, 2**31])}"
-                lines.append((run_id, file_no, line_no, random.choice([line] * 2 + [random.choice(spoiled)])))
+                line = random.choice([line, line, random.choice(spoiled)])
+                lines.append((run_id, file_no, line_no, line))
     return runs, lines

@@ -116,6 +116,16 @@ def test_a_large_bzip2_archive_is_checked_by_its_ends(spark, folder, monkeypatch
         lexitally.read_lines(spark, str(folder)).count()
 
 
+def test_the_lines_of_an_oversized_gzip_file_are_shared_out(spark, folder, monkeypatch):
+    monkeypatch.setattr(text_files, "GZIP_SPREAD_LIMIT", 0)
+    (folder / "dump.txt.gz").write_bytes(gzip.compress(MANY_LINES))
+    (folder / "small.txt.gz").write_bytes(gzip.compress(b"map"))
+    lines = lexitally.read_lines(spark, str(folder))
+    assert_rows(lines.select("line"), zip([*plain.lines(MANY_LINES), "map"]))
+    loads = Counter(lines.selectExpr("spark_partition_id()").collect())
+    assert max(loads.values()) < loads.total() / 3
+
+
 def test_a_word_without_a_bucket_fails_the_job(spark, output):
     counts = table_of(spark, "word string, cnt bigint", ("map", 1), ("zebra", 1))
     with pytest.raises(Exception, match="No bucket for the word zebra"):
@@ -123,7 +133,7 @@ def test_a_word_without_a_bucket_fails_the_job(spark, output):
     assert not output.exists()
 
 
-def test_a_common_letter_is_sorted_by_many_tasks_that_may_fail(spark, as_if_large, configure, output):
+def test_a_common_letter_is_shared_by_tasks_that_may_fail(spark, as_if_large, configure, output):
     configure({"spark.sql.files.maxRecordsPerFile": 40})
     random = Random(1)
     counts = Counter(random.choice("OoooooooM") + str(random.randrange(900)) for _ in range(2000))
@@ -141,7 +151,8 @@ def test_a_common_letter_is_sorted_by_many_tasks_that_may_fail(spark, as_if_larg
     assert written == "".join(f"{word}\t{cnt}\n" for word, _, _, cnt in plain.published(counts))
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, folder):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, folder, monkeypatch):
+    monkeypatch.setattr(text_files, "_SLICE_LINES_BITS", 9)
     configure({"spark.sql.files.maxPartitionBytes": 20_000})
     contents = {"a.txt": MANY_LINES.replace(b"\n", b"\r\n"), "b.bz2": bz2.compress(MANY_LINES, 1)}
     for name, content in contents.items():

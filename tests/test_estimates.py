@@ -81,7 +81,8 @@ def test_heavy_words_among_far_more_words_than_the_sketch_holds(spark):
 def test_count_lookup(spark, data_dir, lines):
     counts = Counter(token for *_, line in lines for token in plain.tokens(line))
     total = counts.total()
-    lexicon = {entry for name, entry in plain.read_rows(data_dir, "word_lists") if name == "lexicon"}
+    lists = plain.read_rows(data_dir, "word_lists")
+    lexicon = {entry for name, entry in lists if name == "lexicon"}
     result = rows_of(QUERIES["approx_count_lookup"](spark, data_dir))
     assert [entry for entry, _, _ in result] == sorted(lexicon - {None})
     assert all(counts[entry] <= estimate <= total == sum_ for entry, estimate, sum_ in result)

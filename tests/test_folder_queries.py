@@ -24,7 +24,8 @@ def files(data_dir):
 
 def counts_and_spread(texts):
     spread = Counter(word for text in texts for word in set(plain.words(text)))
-    return [(word, plain.bucket(word), cnt, spread[word]) for word, cnt in plain.count(texts).items()]
+    counts = plain.count(texts)
+    return [(word, plain.bucket(word), counts[word], spread[word]) for word in counts]
 
 
 def test_text_scan(spark, data_dir, files):

@@ -126,8 +126,9 @@ def test_topics_recover_the_themes(spark, themed_dir):
     assert set(mixtures) == {*range(160), 201, 202, 203}
     assert all(sum(shares.values()) == pytest.approx(1) for shares in mixtures.values())
     main_topics = {n: max(mixtures[n], key=mixtures[n].get) for n in range(160)}
-    assert purity([(topic, n % N_THEMES) for n, topic in main_topics.items()]) > 0.7
-    assert np.mean([n % N_THEMES in map(theme_of, leading[t]) for n, t in main_topics.items()]) > 0.7
+    assert purity([(topic, n % N_THEMES) for n, topic in main_topics.items()]) > 0.95
+    fitting = [theme_of(w) == n % N_THEMES for n, t in main_topics.items() for w in leading[t]]
+    assert np.mean(fitting) > 0.95
 
 
 def test_similar_words_share_a_theme_and_are_the_nearest(spark, themed_dir):

@@ -37,7 +37,7 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, configure, skewe
 def test_rows_of_a_hot_group_are_numbered_across_tasks(spark, as_if_large):
     rows = [("hot", n * n) for n in range(500)] + [(f"cold {n // 2}", -n) for n in range(100)]
     table = table_of(spark, "name string, value int", *Random(0).sample(rows, len(rows)))
-    expected = [(name, value, sum(n == name and v < value for n, v in rows)) for name, value in rows]
+    expected = [(*row, sum(other[0] == row[0] and other < row for other in rows)) for row in rows]
     assert_rows(number_rows(table, ["name"], ["value"], "position"), expected)
 
 

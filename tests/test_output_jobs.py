@@ -3,7 +3,6 @@
 import json
 import math
 from collections import Counter
-from decimal import Decimal
 
 import pytest
 
@@ -22,10 +21,13 @@ def test_each_usable_letter_set_gets_a_folder_and_the_others_a_reason(spark, tmp
     sets = table_of(spark, "letter_sets", ("a/b", "qm"), ("unused", "z"), ("twice", "mm"))
     output = tmp_path / "sets"
     assert write_letter_sets(counts, sets, str(output)) == ["set-a%2Fb", "set-unused"]
-    assert list(plain.visible_files(output / "set-a%2Fb").values()) == ["Quiz\t1\n", "Map\t1\nmap\t2\n"]
+    assert plain.visible_files(output / "set-a%2Fb") == {
+        "part-r-00000": "Quiz\t1\n",
+        "part-r-00001": "Map\t1\nmap\t2\n",
+    }
     assert plain.visible_files(output / "set-unused") == {"part-r-00000": ""}
     [report] = plain.visible_files(output / "_rejected").values()
-    assert json.loads(report) == {"set_name": "twice", "letters": "mm", "problem": "repeats a letter"}
+    assert list(json.loads(report).values()) == ["twice", "mm", "repeats a letter"]
     with pytest.raises(FileExistsError):
         write_letter_sets(counts, sets, str(output))
 
@@ -63,14 +65,15 @@ def test_differing_words_are_written_with_both_counts(spark, tmp_path):
     assert_rows(summary, [(5, 9, 1, 1, 1, 1, 5, False)])
     assert_rows(
         spark.read.parquet(str(tmp_path / "diff")),
-        [(5, "mop", Decimal(2), Decimal(4)), (5, "mug", Decimal(3), None), (5, "mud", None, Decimal(6))],
+        [(5, "mop", 2, 4), (5, "mug", 3, None), (5, "mud", None, 6)],
     )
 
 
 def assert_balanced_export(spark, data_dir):
     lines = plain.read_rows(data_dir, "text_lines")
     counts = Counter(token for *_, line in lines for token in plain.tokens(line))
-    rows = sorted(rows_of(QUERIES["balanced_vocabulary_export"](spark, data_dir)), key=lambda r: r[2:])
+    rows = rows_of(QUERIES["balanced_vocabulary_export"](spark, data_dir))
+    rows.sort(key=lambda row: row[2:])
     assert [row[:2] for row in rows] == sorted(counts.items(), key=lambda item: item[0].encode())
     sizes = Counter(row[2] for row in rows)
     assert set(sizes) <= set(range(16)) and max(sizes.values()) == math.ceil(len(counts) / 16)

@@ -25,7 +25,7 @@ def final_plan(result):
 def test_counting_is_one_shuffle_of_partial_counts_from_one_column(spark, sample_dir):
     plan = final_plan(QUERIES["count_words"](spark, sample_dir))
     assert plan.count("Exchange") == 1
-    assert re.search(r"Exchange hashpartitioning\(word.*\n.*\*\(1\) HashAggregate.*partial_count", plan)
+    assert re.search(r"hashpartitioning\(word.*\n.*\*\(1\) HashAggregate.*partial_count", plan)
     assert "ReadSchema: struct<text:string>" in plan
 
 

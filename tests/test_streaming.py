@@ -20,6 +20,8 @@ from tests.support import made_up, plain
 from tests.support.compare import assert_rows, assert_same_table, run_sql
 from tests.support.made_up import at
 
+FEED_QUERIES = [name for name in QUERIES if "stream" in name and name != "stream_folder_counts"]
+
 
 class Queue:
     """Delivers one batch at a time to a stream job, which is started anew for each."""
@@ -60,9 +62,7 @@ def jobs(spark, odd_dir):
     }
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in QUERIES if name.startswith("stream") and equivalent_sql(QUERIES[name])]
-)
+@pytest.mark.parametrize("name", FEED_QUERIES)
 def test_order_of_delivery_and_redeliveries_change_nothing(queue, jobs, odd_dir, name):
     job, table = jobs[name]
     feed = plain.read_rows(odd_dir, "line_feed")

@@ -4,6 +4,7 @@ import pytest
 
 import lexitally
 from lexitally.plans.counting.tallies import merge_submitted_tallies
+from lexitally.sources.tables import read_documents
 from lexitally.sources.text_files import file_name
 from tests.support.compare import assert_rows, table_of
 
@@ -38,6 +39,12 @@ def test_the_volume_report_counts_every_step(lines):
     assert_rows(lexitally.count_stats(lines, "line", ["file"]), [(4, 9, 8, 6, 5, 3)])
 
 
+def test_the_volume_report_of_multi_line_documents(spark, sample_dir):
+    lines = lexitally.split_lines(read_documents(spark, sample_dir), "text", ["source"])
+    report = lexitally.count_stats(lines, "line", ["source"])
+    assert_rows(report, [(1_829, 79_047, 12_149, 10_210, 7_312, 4_250)])
+
+
 def test_merged_counts_exceed_32_bits(spark):
     large, small = (table_of(spark, "word string, cnt int", ("m", n)) for n in (2**31 - 1, 1))
     assert_rows(lexitally.merge_counts(large, small), [("m", 2**31)])

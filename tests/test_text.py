@@ -40,7 +40,7 @@ def by_line(rows):
 @pytest.mark.parametrize("count", [step_by_step, by_shard, by_line])
 def test_edge_cases(spark, count):
     rows = table_of(spark, "id int, text string", *enumerate(EDGE_CASES))
-    expected = [(n, *pair) for n, counts in enumerate(EDGE_CASES.values()) for pair in counts.items()]
+    expected = [(n, *row) for n, case in enumerate(EDGE_CASES.values()) for row in case.items()]
     assert_rows(count(rows), expected)
 
 
@@ -62,8 +62,9 @@ def test_any_character_can_be_a_letter(spark):
 
 
 def test_other_initials_have_no_bucket(spark):
-    rows = table_of(spark, "word string", ("Quiz",), ("zebra",), ("",), (None,))
-    assert_rows(lexitally.with_bucket(rows), [("Quiz", 4), ("zebra", None), ("", None), (None, None)])
+    buckets = {"Quiz": 4, "zebra": None, "": None, None: None}
+    rows = table_of(spark, "word string", *zip(buckets))
+    assert_rows(lexitally.with_bucket(rows), buckets.items())
 
 
 @pytest.mark.parametrize("letters", [None, "", "mnm", "mN", "m n", "m\t", "ǅ"])
