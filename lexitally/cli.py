@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -15,10 +16,14 @@ from lexitally.letters import DEFAULT_LETTERS
 from lexitally.operators.counts import word_counts
 from lexitally.plans.jobs.count import TALLY_SCOPES, run
 from lexitally.plans.jobs.merge import merge_results
+from lexitally.plans.maintenance.backfill import backfill
+from lexitally.plans.maintenance.edits import apply_edits, load_corpus
+from lexitally.plans.maintenance.incremental import apply_loads
 from lexitally.plans.maintenance.ingest import ingest
 from lexitally.session import build_session
 from lexitally.sources.count_files import write_counts
 from lexitally.sources.store import Store
+from lexitally.sources.tables import read_table
 from lexitally.sources.text_files import stream_files
 from lexitally.streaming.counts import FOLDER_COUNTS, keep_folder_counts
 from lexitally.streaming.runner import catch_up, stream_session
@@ -73,6 +78,20 @@ def _watch(arguments: argparse.Namespace) -> None:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    """bring the counts in a store up to date with the tables of a data folder"""
+    store = Store(build_session(), arguments.store)
+    table = partial(read_table, store.spark, arguments.data_dir)
+    if arguments.job == "loads":
+        apply_loads(store, table("text_lines"), table("text_files"))
+    elif arguments.job == "arrivals":
+        backfill(store, table("line_feed"))
+    else:
+        if store.last_commit() < 0:
+            load_corpus(store, table("text_lines"))
+        apply_edits(store, table("line_edits"))
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """run a query on the tables of a data folder and write its result as Parquet"""
     if arguments.name not in QUERIES:
@@ -110,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     pace = watch.add_mutually_exclusive_group()
     pace.add_argument("--every", default="1 minute", help="how often to look for new files")
     pace.add_argument("--publish", metavar="OUTPUT", help="catch up, write the files and stop")
+    update = add("update", _update)
+    update.add_argument("job", choices=["loads", "arrivals", "edits"])
+    update.add_argument("data_dir")
+    update.add_argument("store", help="each job needs a store of its own")
     add("query", _query, "name", "data_dir", "output")
     add("list", _list)
     for subparser in (count, count_table, merge, watch):

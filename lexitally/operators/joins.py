@@ -86,9 +86,11 @@ def _hot_keys(rows: DataFrame, key: str, weight: Column | None = None) -> DataFr
 
 
 def _split(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    # Unlike a random number, the partition is the same when a lost task runs again. Unlike a hash
-    # of the row, it tells copies apart.
-    return _with_piece(rows, key, hot, lambda pieces: F.spark_partition_id() % pieces)
+    # A row must fall into the same piece when a lost task runs again, which rules out random
+    # numbers and floating-point values. The partition number tells copies of a row apart.
+    exact = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")]
+    salt = F.hash(*exact, F.spark_partition_id())
+    return _with_piece(rows, key, hot, lambda pieces: F.pmod(salt, pieces))
 
 
 def _copy_for_pieces(lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:

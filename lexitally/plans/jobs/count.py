@@ -9,12 +9,7 @@ from lexitally.letters import DEFAULT_LETTERS
 from lexitally.operators.counts import count_words, tally_per_row, tally_per_shard, word_counts
 from lexitally.operators.tokens import extract_words
 from lexitally.plans.corpus import corpus_word_counts
-from lexitally.sources.count_files import (
-    file_names,
-    read_counts,
-    read_numbered_counts,
-    write_counts,
-)
+from lexitally.sources.count_files import read_counts, write_counts
 from lexitally.sources.tables import read_table
 from lexitally.sources.text_files import file_name, read_lines, write_folder
 from lexitally.sources.workspace import materialize, scratch_path
@@ -118,5 +113,5 @@ def _publish_with(counts: DataFrame, extra: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, path: str) -> DataFrame:
-    written = read_numbered_counts(spark, path, file_names(len(DEFAULT_LETTERS)))
+    written = read_counts(spark, path, numbered=True)
     return written.select("word", F.col("file_no").alias("bucket"), "line_no", "cnt")

@@ -9,12 +9,7 @@ from lexitally.functions.numbers import overall
 from lexitally.operators.layout import sort_within_buckets
 from lexitally.operators.ordering import number_slices, sort_into_slices
 from lexitally.plans.corpus import corpus_token_counts
-from lexitally.sources.count_files import (
-    file_names,
-    new_output,
-    read_numbered_counts,
-    write_bucket_files,
-)
+from lexitally.sources.count_files import file_names, new_output, read_counts, write_bucket_files
 from lexitally.sources.workspace import scratch_path
 
 EXPORT_FILES = 16
@@ -38,5 +33,5 @@ def balanced_vocabulary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the counts of all tokens of the corpus and return the lines of the files."""
     output = scratch_path(spark, "vocabulary")
     write_balanced(corpus_token_counts(spark, data_dir), output)
-    written = read_numbered_counts(spark, output, file_names(EXPORT_FILES))
+    written = read_counts(spark, output, numbered=True)
     return written.select(F.col("word").alias("token"), "cnt", "file_no", "line_no")

@@ -9,6 +9,7 @@ import codecs
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def write_counts(counts: DataFrame, path: str, letters: str = DEFAULT_LETTERS) -
 def new_output(spark: SparkSession, path: str) -> Iterator[Location]:
     """A hidden folder to fill, which becomes ``path`` only if the block succeeds.
 
-    An existing ``path`` is refused before any work is done. A run that fails or is killed leaves
-    nothing there, so it can simply be started again.
+    An existing ``path`` is refused before any work is done. A run that fails leaves nothing there,
+    so it can simply be started again. The success marker is written last of all.
     """
     target = Location(spark, path)
     if target.exists():
@@ -100,31 +101,23 @@ def _join(spark: SparkSession, pieces: dict[int, list[str]]) -> dict[int, str]:
     return whole
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """(file, file_no, word, cnt) from the count files in a folder or glob."""
-    return _split_lines(read_lines(spark, path))
-
-
-def read_numbered_counts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """(file, file_no, line_no, word, cnt) from the files ``names`` under ``path``."""
-    files = [Location(spark, path) / name for name in names]
-    lines = read_numbered_lines(spark, [file.pattern for file in files])
+def read_counts(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """(file, file_no, word, cnt) from a folder or glob of count files; ``line_no`` on request."""
     # A first word that starts with U+FEFF looks like a byte-order mark, which the scan drops.
-    if marked := [file.uri for file in files if file.head(3) == codecs.BOM_UTF8]:
+    files = (Location(spark, unquote(uri)) for uri in spark.read.text(path).inputFiles())
+    marked = [file.uri for file in files if file.head(3) == codecs.BOM_UTF8]
+    lines = read_numbered_lines(spark, path) if numbered or marked else read_lines(spark, path)
+    word = F.substring_index("line", "\t", 1)
+    if marked:
         lost = (F.col("line_no") == 0) & unescape(F.col("file")).isin(marked)
-        mark = F.when(lost, "\N{ZERO WIDTH NO-BREAK SPACE}").otherwise("")
-        lines = lines.withColumn("line", F.concat(mark, "line"))
-    return _split_lines(lines)
-
-
-def _split_lines(lines: DataFrame) -> DataFrame:
-    return lines.withColumns(
-        {
-            "file_no": F.substring_index("file", "-", -1).cast("int"),
-            "word": F.substring_index("line", "\t", 1),
-            "cnt": F.substring_index("line", "\t", -1).cast("long"),
-        }
-    ).drop("line")
+        word = F.concat(F.when(lost, codecs.BOM_UTF8.decode()).otherwise(""), word)
+    return lines.select(
+        "file",
+        F.substring_index("file", "-", -1).cast("int").alias("file_no"),
+        word.alias("word"),
+        F.substring_index("line", "\t", -1).cast("long").alias("cnt"),
+        *(["line_no"] if numbered else []),
+    )
 
 
 def is_count_line(line: Column, letters: str = DEFAULT_LETTERS) -> Column:

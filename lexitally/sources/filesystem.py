@@ -19,7 +19,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        given = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(str(path))
+        given = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -42,7 +42,11 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Fetched as one string, "{uri,uri}", because each name would take JVM calls of its own.
+        statuses = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(path.rpartition("/")[2] for path in re.split(r",\w+:/", joined) if path)
 
     def head(self, n_bytes: int) -> bytes:
         """Up to ``n_bytes`` from the start of this file."""
@@ -67,6 +71,9 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return JavaClass(class_name, self._spark._jvm._gateway_client)
+
 
 class TemporaryFolder(Location):
     """A folder that this run creates under a unique name. Nothing else is ever removed."""

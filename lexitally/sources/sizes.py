@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# About the size of a task's own description, so never worth a shuffle of the other side.
+ALWAYS_BROADCAST_BYTES = 64 * 2**10
 _MIN_PARTITION_BYTES = 512 * 2**10
 
 
@@ -13,9 +15,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows`` are tiny, or within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

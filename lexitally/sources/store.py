@@ -62,11 +62,10 @@ class Store:
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Commit]:
         """Gather writes that become visible together if the block succeeds."""
-        previous = self.last_commit()
-        commit = Commit(self, previous + 1 if number is None else number)
+        commit = Commit(self, self.last_commit() + 1 if number is None else number)
+        self._require_newest(commit)
         yield commit
-        if commit.number <= previous or self.last_commit() != previous:
-            raise RuntimeError(f"Another run has already updated {self.root.uri}")
+        self._require_newest(commit)
         (self.root / "_commits" / commit.name).touch()
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
@@ -112,6 +111,10 @@ class Store:
             rows = rows.groupBy(*table.key).agg(*(F.max_by(v, _COMMIT).alias(v) for v in values))
         return rows.where(~F.col(_DELETED)).select(*table.columns)
 
+    def _require_newest(self, commit: Commit) -> None:
+        if commit.number <= self.last_commit():
+            raise RuntimeError(f"Another run has already updated {self.root.uri}")
+
     def _load(self, schema: str, folders: list[Location]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
 

@@ -49,22 +49,10 @@ def file_name(uri: Column | str) -> Column:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One (file, line) row for each line of the given files, folders or globs.
-
-    Only one task can unpack a gzip file. If one is large enough to hold up the job, its lines are
-    dealt out to all tasks, so that at least the far costlier work on them is shared.
-    """
+    """One (file, line) row for each line of the given files, folders or globs."""
     scan = _scan(spark, paths)
-    fair_share = estimated_bytes(scan) // (shuffle_partitions(spark) * _TEXT_BYTES_PER_GZIP_BYTE)
-    oversized = F.col("_metadata.file_name").endswith(".gz") & (
-        F.col("_metadata.file_size") > max(fair_share, GZIP_SPREAD_LIMIT)
-    )
-    dealt_out = (
-        _lines(scan.where(oversized), F.monotonically_increasing_id().alias(ROW))
-        .repartition(shuffle_partitions(spark), F.shiftright(ROW, _DEALT_LINES_BITS))
-        .drop(ROW)
-    )
-    return _with_bzip2_check(_lines(scan.where(~oversized)).union(dealt_out), paths)
+    lines = _lines(scan) if estimated_bytes(scan) <= GZIP_SPREAD_LIMIT else _balanced_lines(scan)
+    return _with_bzip2_check(lines, paths)
 
 
 def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -77,9 +65,9 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     return number_slices(sliced, ["file"], "line_no").select("file", "line_no", "line")
 
 
-def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def list_files(spark: SparkSession, paths: str | list[str], names: str = "*") -> DataFrame:
     """(file_name, path, length) of the non-empty files that a scan would read, unopened."""
-    return _describe(spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(paths))
+    return _describe(spark.read.load(paths, "binaryFile", _FILE_SCHEMA, pathGlobFilter=names))
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,19 +105,33 @@ def _lines(scan: DataFrame, *extra: Column) -> DataFrame:
     return scan.select(file.alias("file"), line.alias("line"), *extra)
 
 
+def _balanced_lines(scan: DataFrame) -> DataFrame:
+    """The lines of a scan, with those of any gzip file that would hold up the job dealt out.
+
+    Only one task can unpack such a file, but the far costlier work on its lines can be shared.
+    """
+    n_tasks = shuffle_partitions(scan.sparkSession)
+    fair_share = estimated_bytes(scan) // (n_tasks * _TEXT_BYTES_PER_GZIP_BYTE)
+    oversized = F.col("_metadata.file_name").endswith(".gz") & (
+        F.col("_metadata.file_size") > max(fair_share, GZIP_SPREAD_LIMIT)
+    )
+    numbered = _lines(scan.where(oversized), F.monotonically_increasing_id().alias(ROW))
+    dealt_out = numbered.repartition(n_tasks, F.shiftright(ROW, _DEALT_LINES_BITS)).drop(ROW)
+    return _lines(scan.where(~oversized)).union(dealt_out)
+
+
 def _with_bzip2_check(lines: DataFrame, paths: str | list[str]) -> DataFrame:
     """Add a branch that has no rows if all bzip2 archives are whole, and otherwise fails.
 
     Spark's own reader passes over anything that is not a block, so an archive that was cut off
     between two blocks would go unnoticed.
     """
-    damaged = (
-        list_files(lines.sparkSession, paths)
-        .where(F.col("_metadata.file_name").endswith(".bz2"))
-        .mapInArrow(partial(find_damaged_bzip2, BZIP2_UNPACK_LIMIT), "path string")
-        .where(F.raise_error(F.concat(F.lit("Damaged archive: "), "path")).isNotNull())
-    )
-    return lines.unionByName(damaged.toDF("file"), allowMissingColumns=True)
+    archives = list_files(lines.sparkSession, paths, "*.bz2")
+    if not archives.inputFiles():
+        return lines
+    damaged = archives.mapInArrow(partial(find_damaged_bzip2, BZIP2_UNPACK_LIMIT), "path string")
+    failure = F.raise_error(F.concat(F.lit("Damaged archive: "), "path")).isNotNull()
+    return lines.unionByName(damaged.where(failure).toDF("file"), allowMissingColumns=True)
 
 
 def _describe(files: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def topic_shares(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterato
     """(file_id, shares) for each sparse (file_id, indices, values) row."""
     for batch in batches:
         shares = [_explain(model.value[words], cnt)[0] for words, cnt in each_sparse_row(batch)]
-        yield pa.record_batch({"file_id": batch["file_id"], "shares": as_lists(np.stack(shares))})
+        precise = np.array(shares, dtype=np.float64)
+        precise /= precise.sum(axis=1, keepdims=True)
+        yield pa.record_batch({"file_id": batch["file_id"], "shares": as_lists(precise)})
 
 
 def topic_counts(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lexitally import build_session
+from lexitally.sources import sizes
 from tests.support import made_up
 
+Configure = Callable[[dict[str, object]], None]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -32,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
+def configure(spark: SparkSession) -> Iterator[Configure]:
     """Change session settings for the length of one test."""
     before: dict[str, str | None] = {}
 
@@ -50,8 +53,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict[str, object]], None]) -> None:
-    """Make small data take the paths of large data: nothing is broadcast or gathered."""
+def as_if_large(configure: Configure, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make small data take the paths of large data: no lookup is broadcast, no shuffle merged."""
+    monkeypatch.setattr(sizes, "ALWAYS_BROADCAST_BYTES", -1)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -107,3 +107,9 @@ def test_edits_may_come_late_or_again(spark, store):
     assert_rows(store.read(edits.QUARANTINE).select("edit_id", "kind"), [(7, "PUT")])
     with pytest.raises(RuntimeError, match="Another run"):
         edits.load_corpus(store, lines)
+
+
+@pytest.mark.parametrize(("job", "n_commits"), [("loads", 1), ("arrivals", 1), ("edits", 2)])
+def test_each_job_runs_from_the_command_line(store, odd_dir, job, n_commits):
+    assert main(["update", job, odd_dir, store.root.uri]) == 0
+    assert store.last_commit() == n_commits - 1
