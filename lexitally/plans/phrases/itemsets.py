@@ -1,42 +1,37 @@
-"""Sets of words that often share a line, found one size after another."""
+"""Sets of words that often share a line, found one size after another.
+
+A line is first cut down to its frequent words, rarest first. It then becomes one *branch* for each
+frequent set that it holds: the set as ``prefix``, and the ``rest`` of the words that may still
+extend it, namely those that also extend the prefix without its last word. A line therefore costs
+work for the frequent sets in it, not for all its subsets (Agarwal, Aggarwal and Prasad, 2001).
+"""
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions import text
+from lexitally.functions import arrays, text
 from lexitally.operators.joins import join_lookup
 from lexitally.plans.corpus import corpus_lines
 from lexitally.sources.workspace import materialize
 
 
 def frequent_sets(lines: DataFrame, min_support: int, max_size: int = 4) -> DataFrame:
-    """(words, n_words, support) for the sets of 2 to ``max_size`` words in ``min_support`` rows.
-
-    A line is first cut down to its frequent words, rarest first. It then carries each frequent
-    set that it holds as a ``prefix``, with the ``rest`` of the words that may still extend it:
-    those that also extend the prefix without its last word. A long line therefore costs work for
-    the frequent sets in it, not for all its subsets.
-    """
-    branches = _baskets(lines, min_support)
-    found = []
-    for size in range(2, max_size + 1):
-        branches = _descend(branches)
-        frequent = materialize(
-            branches.select("prefix", F.explode("rest").alias("word"), "n_rows")
-            .groupBy("prefix", "word")
-            .agg(F.sum("n_rows").alias("support"))
-            .where(F.col("support") >= min_support)
-        )
-        found.append(frequent.withColumn("n_words", F.lit(size)))
-        if size < max_size:
-            branches = materialize(_prune(branches, frequent))
+    """(words, n_words, support) for the sets of 2 to ``max_size`` words in ``min_support`` rows."""
+    baskets = _baskets(lines, min_support)
+    found = [_frequent_pairs(baskets, min_support)]
+    branches, can_grow = _descend(baskets), F.size("rest") > 1
+    for _ in range(2, max_size):
+        pruned = _prune(branches.where(can_grow), found[-1]).where(can_grow)
+        branches = _descend(materialize(pruned))
+        found.append(_frequent_extensions(branches, min_support))
     members = F.sort_array(F.split(F.concat_ws(" ", "prefix", "word"), " "))
     return reduce(DataFrame.union, found).select(
-        F.array_join(members, " ").alias("words"), "n_words", "support"
+        F.array_join(members, " ").alias("words"), F.size(members).alias("n_words"), "support"
     )
 
 
@@ -57,6 +52,30 @@ def _baskets(lines: DataFrame, min_support: int) -> DataFrame:
     )
 
 
+def _frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
+    """The frequent sets of two words, without ever listing the pairs in the longest lines.
+
+    Those lines are too few to supply half the support of a pair. So they need only be checked for
+    the pairs that have the other half from the shorter lines.
+    """
+    allowance = min_support // 2
+    is_long = F.size("rest") > _length_beyond(baskets, allowance)
+    candidates = _frequent_extensions(_descend(baskets.where(~is_long)), min_support - allowance)
+    in_long_lines = _prune(_descend(baskets.where(is_long)), candidates)
+    in_short_lines = candidates.select("prefix", F.array("word"), "support")
+    return _frequent_extensions(in_long_lines.union(in_short_lines), min_support)
+
+
+def _length_beyond(baskets: DataFrame, n_rows: int) -> int:
+    """The least length that no more than ``n_rows`` exceed. T words allow sqrt(2T) lengths."""
+    histogram = baskets.groupBy(F.size("rest")).agg(F.sum("n_rows")).collect()
+    for length, n_of_length in sorted(histogram, reverse=True):
+        n_rows -= n_of_length
+        if n_rows < 0:
+            return length
+    return 0
+
+
 def _descend(branches: DataFrame) -> DataFrame:
     """Extend each prefix by each word of its rest, leaving the words after that one."""
     steps = branches.select("*", F.posexplode("rest").alias("nth", "word"))
@@ -67,15 +86,24 @@ def _descend(branches: DataFrame) -> DataFrame:
     )
 
 
+def _frequent_extensions(branches: DataFrame, min_support: int) -> DataFrame:
+    """(prefix, word, support) where the word follows the prefix in ``min_support`` rows."""
+    return materialize(
+        branches.select("prefix", F.explode("rest").alias("word"), "n_rows")
+        .groupBy("prefix", "word")
+        .agg(F.sum("n_rows").alias("support"))
+        .where(F.col("support") >= min_support)
+    )
+
+
 def _prune(branches: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Keep the words that form a frequent set with their prefix, where at least two remain."""
+    """Keep in each rest only the words that form a frequent set with its prefix."""
     extensions = frequent.groupBy("prefix").agg(F.collect_list("word").alias("extensions"))
-    candidates = join_lookup(branches.where(F.size("rest") > 1), extensions, "prefix")
-    pruned = candidates.withColumn("rest", F.array_intersect("rest", "extensions"))
-    return pruned.where(F.size("rest") > 1).drop("extensions")
+    rest = arrays.computed_once(F.array_intersect("rest", "extensions")).alias("rest")
+    return join_lookup(branches, extensions, "prefix").select("prefix", rest, "n_rows")
 
 
 def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four words that share five lines of the corpus, and one in 5,000."""
     lines = corpus_lines(spark, data_dir)
-    return frequent_sets(lines, min_support=max(5, -(-lines.count() // 5000)))
+    return frequent_sets(lines, min_support=max(5, math.ceil(lines.count() / 5000)))

@@ -72,10 +72,14 @@ def word_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_up_folders(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Files, word occurrences, distinct words and the commonest word beneath every folder."""
-    homes = files.select("file_id", F.regexp_extract("path", r"(?s)\A.*/", 0).alias("home"))
+    homes = files.where(F.col("path").contains("/")).select(
+        "file_id",
+        F.regexp_extract("path", r"(?s)\A.*/", 0).alias("home"),
+        F.regexp_count("path", F.lit("/")).alias("depth"),
+    )
     sizes = _with_ancestors(homes).groupBy("folder").agg(F.count("*").alias("n_files"))
     # Tallying by a file's own folder first means that only tallies are repeated up the tree.
-    tally = count_words(words_with(lines, homes), ["home"])
+    tally = count_words(words_with(lines, homes), ["home", "depth"])
     vocabularies = (
         _with_ancestors(tally)
         .groupBy("folder", "word")
@@ -92,9 +96,8 @@ def roll_up_folders(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _with_ancestors(rows: DataFrame) -> DataFrame:
     """One row for each ``folder`` from the root down to ``home``."""
-    slashes = F.posexplode(F.regexp_extract_all("home", F.lit("/"), 0)).alias("depth", "slash")
-    up_to_slash = F.call_function("substring_index", "home", F.lit("/"), F.col("depth") + 1)
-    return rows.select("*", slashes).withColumn("folder", F.concat(up_to_slash, "slash"))
+    levels = rows.withColumn("level", F.explode(F.sequence(F.lit(1), "depth")))
+    return levels.withColumn("folder", F.expr("concat(substring_index(home, '/', level), '/')"))
 
 
 def folder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

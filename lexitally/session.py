@@ -28,6 +28,8 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Streams and iterations run the same plans again and again.
+            "spark.sql.codegen.cache.maxEntries": "4000",
             **(settings or {}),
         }
     )

@@ -48,10 +48,13 @@ def keep_new_words(feed: DataFrame, store: Store, known: DataFrame) -> DataStrea
 
     def record(batch: DataFrame, commit: Commit) -> None:
         words = extract_words(batch.select(*arrival, "source", "line"), "line")
-        sightings = top_per_group(words, ["word"], arrival, 1).join(known, "word", "anti")
-        stored = store.read(NEW_WORDS).select("word", F.struct(*arrival).alias("seen"))
+        sightings = materialize(top_per_group(words, ["word"], arrival, 1))
+        # A small batch cuts both large tables down to its own words without shuffling them.
+        new = sightings.join(known.join(sightings, "word", "semi"), "word", "anti")
+        stored = store.read(NEW_WORDS, matching=sightings.select("word"))
+        seen = stored.select("word", F.struct(*arrival).alias("seen"))
         earlier = F.col("seen").isNull() | (F.struct(*arrival) < F.col("seen"))
-        commit.upsert(NEW_WORDS, sightings.join(stored, "word", "left").where(earlier))
+        commit.upsert(NEW_WORDS, new.join(seen, "word", "left").where(earlier))
 
     return write_batches(feed, store, record)
 
@@ -76,9 +79,8 @@ def keep_alerts(
     """
 
     def raise_alerts(batch: DataFrame, commit: Commit) -> None:
-        tokens = tokenize(materialize(batch), "line")
         hits = materialize(
-            join_lookup(tokens, watched, "word", "semi").select(
+            join_lookup(tokenize(batch, "line"), watched, "word", "semi").select(
                 utc_hour("written_at").alias("window_start"),
                 F.col("word").alias("entry"),
                 "written_at",

@@ -24,7 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Half an hour off UTC, to expose any day or hour that follows the session's zone.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the optimizing compiler.
+            # The rest cuts the fixed cost of a job, which is all that tiny inputs have.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
