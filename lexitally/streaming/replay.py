@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,36 +19,39 @@ from lexitally.streaming.runner import catch_up, stream_session
 
 StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
 
+# The state of a recording up to this size is kept in memory.
 _FITS_MEMORY_BYTES = 4 * 2**20
 
 
 def replay_feed(spark: SparkSession, data_dir: str, job: StreamJob, n_batches: int = 3) -> Store:
-    """Deliver the recorded feed in batches, stopping and resuming ``job`` between them."""
+    """Deliver the feed in batches, stopping and resuming ``job`` between them.
+
+    Rows keep the order in which their file recorded them, so a redelivery may well come in a later
+    batch than its original.
+    """
     recorded = read_table(spark, data_dir, "line_feed")
     session, inbox, store = _prepare(recorded)
-    for batch in time_slices(recorded, "arrived_at", n_batches):
+    for batch in _batches(recorded, F.col("_metadata.row_index"), n_batches):
         batch.write.mode("append").parquet(inbox)
         catch_up(job(read_feed(session, inbox), store))
     return store
 
 
 def replay_folder(spark: SparkSession, data_dir: str, job: StreamJob, n_batches: int = 3) -> Store:
-    """Let the recorded files land in batches, stopping and resuming ``job`` between them."""
+    """Let the files land in batches, oldest first, stopping and resuming ``job`` between them."""
     recorded = read_table(spark, data_dir, "raw_files")
     session, inbox, store = _prepare(recorded)
-    for batch in time_slices(recorded, "modified_at", n_batches):
+    for batch in _batches(recorded, F.unix_seconds("modified_at"), n_batches):
         catch_up(job(stream_files(session, write_folder(batch, inbox)), store))
     return store
 
 
-def time_slices(rows: DataFrame, time_col: str, n_slices: int) -> list[DataFrame]:
-    """All rows, in up to ``n_slices`` consecutive spans of time with about as many rows each."""
-    fractions = [n / n_slices for n in range(1, n_slices)]
-    micros = rows.select(F.unix_micros(time_col).alias(time_col))
-    cuts = sorted(set(micros.approxQuantile(time_col, fractions, 0.01)))
-    reached = [F.col(time_col) >= F.timestamp_micros(F.lit(int(cut))) for cut in cuts]
-    spans = pairwise([F.lit(True), *reached, F.lit(False)])
-    return [rows.where(start & ~end) for start, end in spans]
+def _batches(rows: DataFrame, position: Column, n_batches: int) -> list[DataFrame]:
+    """All rows, in up to ``n_batches`` consecutive ranges of ``position`` of similar size."""
+    fractions = [n / n_batches for n in range(1, n_batches)]
+    cuts = rows.select(position.alias("position")).approxQuantile("position", fractions, 0.01)
+    reached = [F.lit(True), *(position >= cut for cut in sorted(set(cuts))), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(reached)]
 
 
 def _prepare(recorded: DataFrame) -> tuple[SparkSession, str, Store]:
