@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from lexitally.operators.communities import detect_communities
 from lexitally.operators.components import connected_components
 from lexitally.operators.edits import one_edit_links, one_edit_matches
 from lexitally.operators.joins import join_lookup
@@ -75,3 +76,13 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, configure):
     assert len(members) == len({node for link in links for node in link})
     assert plain.components(members) == plain.components(links)
     assert len({component for _, component in members}) == len(plain.components(links))
+
+
+def test_communities_are_the_same_without_a_broadcast(spark, request):
+    cliques = [range(start, start + 6) for start in (0, 10, 20)]
+    links = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)]
+    table = table_of(spark, "a bigint, b bigint, weight bigint", *links, (0, 10, 1), (10, 20, 1))
+    members = rows_of(detect_communities(table))
+    assert plain.components(row[:2] for row in members) == set(map(frozenset, cliques))
+    request.getfixturevalue("as_if_large")
+    assert_rows(detect_communities(table), members)

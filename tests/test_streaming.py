@@ -16,6 +16,7 @@ from lexitally.sources.store import Store
 from lexitally.streaming import counts, leaderboard, sessions, sightings
 from lexitally.streaming.feed import read_feed
 from lexitally.streaming.runner import catch_up, stream_session
+from lexitally.tasks.rows import drop_nearby_copies
 from tests.support import made_up, plain
 from tests.support.compare import assert_rows, assert_same_table, run_sql
 from tests.support.made_up import at
@@ -97,6 +98,13 @@ def test_redeliveries_are_dropped_after_their_ids_are_forgotten(queue):
     assert_rows(queue.store.read(counts.SOURCE_COUNTS).select("word", "cnt"), [("map", 3)])
 
 
+def test_copies_of_a_message_are_thinned_out_before_the_shuffle():
+    deliveries = [message(1, "map"), message(2, "note")] * 500 + [message(3, None)]
+    batches = made_up.arrow_table("line_feed", deliveries).to_batches()
+    [thinned] = drop_nearby_copies("message_id", batches)
+    assert thinned["line"].to_pylist() == ["map", "note", None]
+
+
 def test_late_and_untimed_messages_are_set_aside_once(queue):
     late = (1, 1, None, at(), at(hours=1, microseconds=1), "map")
     in_time = (2, 1, None, at(), at(hours=1), "note")
