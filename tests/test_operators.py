@@ -30,9 +30,12 @@ def test_a_split_join_gives_the_rows_of_a_plain_one(spark, as_if_large, skewed,
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, configure, skewed):
     configure({"spark.sql.shuffle.partitions": 8})
-    joined = join_lookup(skewed, spark.range(1000).toDF("key"), "key", "left")
-    loads = joined.groupBy(F.spark_partition_id()).count()
-    assert loads.agg(F.max("count")).first()[0] < 8000 / 4
+    key = F.when(F.col("id") < 4000, 0).otherwise(F.col("id") % 1000)
+    in_one_partition = spark.range(8000, numPartitions=1).withColumn("key", key)
+    for rows in (skewed, in_one_partition):
+        joined = join_lookup(rows, spark.range(1000).toDF("key"), "key", "left")
+        loads = joined.groupBy(F.spark_partition_id()).count()
+        assert loads.agg(F.max("count")).first()[0] < 8000 / 4
 
 
 def test_rows_of_a_hot_group_are_numbered_across_tasks(spark, as_if_large):
