@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import join_lookup
+from lexitally.sources.sizes import estimated_bytes
 from lexitally.sources.workspace import materialize
 from lexitally.tasks.graphs import local_roots
 
+# The more links a task sees together, the fewer passes are needed.
+_LINK_BYTES_PER_TASK = 16 * 2**20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every node that undirected (a, b) links join to another integer id.
@@ -42,7 +46,8 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(str(seed)), node).alias(f"{node}_priority")
 
     return (
-        links.select("a", "b", priority("a"), priority("b"))
+        links.coalesce(1 + estimated_bytes(links) // _LINK_BYTES_PER_TASK)
+        .select("a", "b", priority("a"), priority("b"))
         .mapInArrow(local_roots, "id bigint, root bigint, n_links bigint")
         .groupBy("id")
         .agg(F.min_by("root", priority("root")).alias("parent"), F.sum("n_links").alias("n_links"))

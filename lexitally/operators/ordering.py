@@ -60,6 +60,17 @@ def number_slices(sliced: DataFrame, group: Sequence[str], name: str) -> DataFra
     return shifted.withColumn(name, F.col(ROW) + F.col("_shift")).drop(SLICE, ROW, "_shift")
 
 
+def accumulate(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, in groups of any size but not null."""
+    sliced, keys = sort_into_slices(rows, [*group, *order]), [*group, SLICE]
+    sums = sliced.groupBy(*keys).agg(F.sum(value).alias("_sum"))
+    carried = sums.select(*keys, total_before("_sum", group, [SLICE]).alias("_carried"))
+    total = F.col("_carried") + running_total(value, keys, [ROW])
+    return sliced.join(carried, keys).withColumn(name, total).drop(SLICE, ROW, "_carried")
+
+
 def rows_above(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """A window of the rows before each row. For groups of bounded size only."""
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

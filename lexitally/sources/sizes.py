@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # About the size of a task's own description, so never worth a shuffle of the other side.
 ALWAYS_BROADCAST_BYTES = 64 * 2**10
 _MIN_PARTITION_BYTES = 512 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,3 +29,14 @@ def shuffle_partitions_for(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer for small data, where Spark cannot adapt them."""
     needed = 1 + estimated_bytes(rows) // _MIN_PARTITION_BYTES
     return min(needed, shuffle_partitions(rows.sparkSession))
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """A Parquet ``table``, dealt out by ``key`` if reading it would leave most cores idle.
+
+    One task reads each row group, so a table splits into as many parts as it has files or full
+    row groups, whichever is more.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    splits = max(len(table.inputFiles()), estimated_bytes(table) // _ROW_GROUP_BYTES)
+    return table.repartition(cores, key) if 2 * splits <= cores else table

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lexitally.sources.sizes import estimated_bytes
+from lexitally.sources.sizes import spread
 
 SCHEMAS = {
     "text_lines": "file_id bigint, byte_offset bigint, line string",
@@ -33,8 +33,6 @@ SCHEMAS = {
     "conversations": "conv_id bigint, text string",
 }
 
-_SIZES_WORTH_SPREADING = range(4 * 2**20, 64 * 2**20)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
@@ -49,12 +47,5 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents table, ready to be tokenized on all cores.
-
-    One task reads each Parquet row group, so a table that fits in a single one is dealt out to
-    the cores first. Larger tables split by themselves and are never shuffled.
-    """
-    documents = read_table(spark, data_dir, "documents")
-    if estimated_bytes(documents) in _SIZES_WORTH_SPREADING:
-        return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
-    return documents
+    """The documents table, ready to be tokenized on all cores."""
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")

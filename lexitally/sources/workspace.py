@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.session import setting
 from lexitally.sources.filesystem import Location, TemporaryFolder
 from lexitally.sources.sizes import shuffle_partitions_for
 
@@ -58,9 +59,13 @@ def _workspace(spark: SparkSession) -> str:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table."""
+    """Write ``rows`` as a new Parquet table and return that table.
+
+    The shuffle files behind it are released at once, not at some later garbage collection.
+    """
     spark = rows.sparkSession
-    rows.write.parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(Location(spark, path).pattern)
 
 

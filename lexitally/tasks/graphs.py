@@ -21,10 +21,15 @@ def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
         a, b, a_priority, b_priority = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
         _, first, ends, n_links = np.unique(np.r_[a_priority, b_priority], True, True, True)
-        ids, ends = np.r_[a, b][first], ends.reshape(2, -1)
-        roots = np.arange(len(ids))
-        while not np.array_equal(*roots[ends]):
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while not np.array_equal(roots, roots[roots]):
-                roots = roots[roots]
+        ids = np.r_[a, b][first]
+        roots = merge_roots(np.arange(len(ids)), ends.reshape(2, -1))
         yield pa.record_batch({"id": ids, "root": ids[roots], "n_links": n_links})
+
+
+def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The lowest node connected to each node, once the two rows of ``ends`` are linked as well."""
+    while not np.array_equal(*roots[ends]):
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
