@@ -60,6 +60,14 @@ class Location:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"Could not create {self.uri}")
 
+    def write(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def touch(self) -> None:
         """Create an empty file, which must not exist yet."""
         self._fs.create(self._path, False).close()
