@@ -68,14 +68,25 @@ def as_if_large(configure: Configure, monkeypatch: pytest.MonkeyPatch) -> None:
     )
 
 
+def _stored_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _stored_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir() -> str:
+    return _stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
