@@ -13,11 +13,9 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from lexitally.llm.tasks.arrays import eight_bytes_at, flat_bytes, text_portions
+from lexitally.llm.tasks.arrays import GOLDEN_MULTIPLIER, eight_bytes_at, flat_bytes, text_portions
 
 _BYTES_AT_ONCE = 2**16
-# 2**64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -72,7 +70,7 @@ def _pieces(
 def _anchor_positions(data: np.ndarray, window: int, anchor_length: int) -> np.ndarray:
     """For the window at each position, where its anchor starts; the leftmost among equals."""
     heads = eight_bytes_at(data)[: len(data) - anchor_length + 1] >> 8 * max(0, 8 - anchor_length)
-    lowest = (heads * _MULTIPLIER) & ~_POSITION_BITS | np.arange(len(heads), dtype=np.uint64)
+    lowest = (heads * GOLDEN_MULTIPLIER) & ~_POSITION_BITS | np.arange(len(heads), dtype=np.uint64)
     covered, n_choices = 1, window - anchor_length + 1
     while covered < n_choices:
         step = min(covered, n_choices - covered)

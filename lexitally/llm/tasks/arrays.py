@@ -8,6 +8,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+# 2**64 divided by the golden ratio: an odd multiplier that spreads numbers evenly.
+GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between them. Null is empty."""
