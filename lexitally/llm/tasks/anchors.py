@@ -11,9 +11,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from lexitally.llm.tasks.arrays import GOLDEN_MULTIPLIER, eight_bytes_at, flat_bytes, text_portions
+from lexitally.llm.tasks.arrays import (
+    GOLDEN_MULTIPLIER,
+    eight_bytes_at,
+    flat_bytes,
+    hash_bytes,
+    text_portions,
+)
 
 _BYTES_AT_ONCE = 2**16
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -81,4 +86,4 @@ def _anchor_positions(data: np.ndarray, window: int, anchor_length: int) -> np.n
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     stretches = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    return np.fromiter(map(xxh3_64_intdigest, stretches), np.uint64).view(np.int64)
+    return hash_bytes(stretches).view(np.int64)

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads numbers evenly.
 GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -32,6 +33,11 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=(1,))
 
 
+def hash_bytes(values: Iterable[bytes]) -> np.ndarray:
+    """An unsigned 64-bit hash of each value."""
+    return np.fromiter(map(xxh3_64_intdigest, values), np.uint64)
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers mixed one-to-one, by the finalizer of SplitMix64."""
     numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

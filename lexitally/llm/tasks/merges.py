@@ -12,9 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, normalizers
-from xxhash import xxh3_64_intdigest
 
-from lexitally.llm.tasks.arrays import cut_bytes, flat_bytes, offsets_of, portions, scramble
+from lexitally.llm.tasks.arrays import (
+    cut_bytes,
+    flat_bytes,
+    hash_bytes,
+    offsets_of,
+    portions,
+    scramble,
+)
 from lexitally.llm.tasks.pieces import IDS, join_lists
 
 # The published split pattern of these vocabularies: contractions, letters, digits, signs, spaces.
@@ -32,7 +38,7 @@ class PerfectHash:
     """
 
     def __init__(self, keys: Sequence[bytes]) -> None:
-        hashes, self._n_slots = _hashes(keys), len(keys)
+        hashes, self._n_slots = hash_bytes(keys), len(keys)
         if len(np.unique(hashes)) < len(keys):
             raise ValueError("The keys of a perfect hash must have different hashes")
         buckets = (hashes % self._n_slots).astype(np.int64)
@@ -53,7 +59,7 @@ class PerfectHash:
 
     def slots(self, keys: Sequence[bytes]) -> np.ndarray:
         """The slot of each key. A key that the hash was not built on gets some other key's."""
-        return self._slots(_hashes(keys))
+        return self._slots(hash_bytes(keys))
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         seeds = self._seeds[hashes % self._n_slots]
@@ -61,10 +67,6 @@ class PerfectHash:
         return np.where(seeds < 0, ~seeds, displaced.view(np.int64))
 
 
-def _hashes(keys: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(keys))
-
-
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids left after merging, again and again, the leftmost neighbours of lowest rank.
 

@@ -10,21 +10,28 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from lexitally.llm.tasks.arrays import cut_bytes, flat_bytes, text_portions
+from lexitally.llm.tasks.arrays import cut_bytes, flat_bytes, hash_bytes, text_portions
 
 IDS = pa.list_(pa.int32())
 
-_BYTES_AT_ONCE = 4 * 2**20
+_BYTES_AT_ONCE = 2 * 2**20
 _MAX_REMEMBERED_BYTES = 48 * 2**20
+_N_SLOTS = 2**22
 
 
 class PieceEncoder:
-    """Encodes texts, calling ``encode_new`` only for the pieces that it does not remember."""
+    """Encodes texts, calling ``encode_new`` only for the pieces that it does not remember.
+
+    A piece is found again through the slot of its hash, until another piece takes that slot.
+    """
 
     def __init__(self, encode_new: Callable[[list[str]], pa.ListArray]) -> None:
         self._encode_new = encode_new
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], IDS)
+        # Unused slots point to the empty piece.
+        self._pieces, self._ids = pa.array([b""], pa.binary()), pa.array([[]], IDS)
+        self._slots = np.zeros(_N_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null one."""
@@ -40,18 +47,29 @@ class PieceEncoder:
                 yield batch[part], self._encode(batch["text"][part])
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        cuts = _cuts(data, offsets)
+        numbered = cut_bytes(data, cuts).dictionary_encode()
+        places = self._remember(numbered.dictionary.cast(pa.binary()))
+        ids_of_pieces = self._ids.take(places).take(numbered.indices)
+        return join_lists(ids_of_pieces, np.searchsorted(cuts, offsets))
+
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of these distinct pieces are kept, once the new ones have been added."""
         if self._pieces.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             # Frequent pieces are met first, so the later half is the one to forget.
-            half = len(self._pieces) // 2
+            half = len(self._pieces) // 2 + 1
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        data, offsets = flat_bytes(texts)
-        cuts, n_known = _cuts(data, offsets), len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, cut_bytes(data, cuts)]).dictionary_encode()
-        new = numbered.dictionary[n_known:].to_numpy(zero_copy_only=False)
-        new_ids = self._encode_new([piece.decode(errors="replace") for piece in new])
-        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        ids_of_pieces = self._ids.take(numbered.indices[n_known:])
-        return join_lists(ids_of_pieces, np.searchsorted(cuts, offsets))
+            self._slots[self._slots >= half] = 0
+        values = pieces.to_numpy(zero_copy_only=False)
+        slots = hash_bytes(values) % _N_SLOTS
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(places), pieces))
+        self._slots[slots[new]] = places[new] = len(self._pieces) + np.arange(len(new))
+        new_ids = self._encode_new([piece.decode(errors="replace") for piece in values[new]])
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return places
 
 
 def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:

@@ -19,26 +19,32 @@ INDEX = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_tokens", "<u4")])
 _MAGIC = b"TOKENS\x00\x01"
 _HEADER = "<8sqqq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+_GROUPS_AT_ONCE = 2**14
 _SHIFTS = np.arange(0, 8, 2, dtype=np.uint8)
 # For each control byte, which of the 16 bytes of its four 32-bit ranks are stored.
 _STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _SHIFTS & 3)[..., None]).reshape(256, 16)
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The control bytes and the data bytes for unsigned 32-bit numbers."""
-    groups = np.pad(ranks.astype("<u4", copy=False), (0, -len(ranks) % 4)).reshape(-1, 4)
-    extra_bytes = sum((groups >= 256**width).view(np.uint8) for width in (1, 2, 3))
-    control = sum(extra_bytes[:, place] << shift for place, shift in enumerate(_SHIFTS))
-    return control, groups.view(np.uint8).ravel()[_STORED.take(control, axis=0).ravel()]
+    """The control bytes and the data bytes for unsigned numbers of up to 32 bits."""
+    control, data = [np.empty(0, np.uint8)], [np.empty(0, np.uint8)]
+    for first in range(0, len(ranks), 4 * _GROUPS_AT_ONCE):
+        block = ranks[first : first + 4 * _GROUPS_AT_ONCE].astype("<u4")
+        groups = np.pad(block, (0, -len(block) % 4)).reshape(-1, 4)
+        extra_bytes = sum((groups >= 256**width).view(np.uint8) for width in (1, 2, 3))
+        control.append(sum(extra_bytes[:, place] << shift for place, shift in enumerate(_SHIFTS)))
+        data.append(groups.view(np.uint8).ravel()[_STORED.take(control[-1], axis=0).ravel()])
+    return np.concatenate(control), np.concatenate(data)
 
 
 def decode_ranks(control: np.ndarray, data: np.ndarray, n_ranks: int) -> np.ndarray:
     """Undo :func:`encode_ranks`, with one lookup in a table for each four numbers."""
-    stored = _STORED.take(control, axis=0).ravel()
-    if np.count_nonzero(stored) != len(data):
+    if _STORED.sum(axis=1, dtype=np.uint8)[control].sum() != len(data):
         raise ValueError("The data bytes do not match their control bytes")
-    widened = np.zeros(len(stored), np.uint8)
-    widened[stored] = data
+    widened = np.zeros(16 * len(control), np.uint8)
+    for first in range(0, len(control), _GROUPS_AT_ONCE):
+        places = np.flatnonzero(_STORED.take(control[first : first + _GROUPS_AT_ONCE], axis=0))
+        widened[16 * first :][places], data = np.split(data, [len(places)])
     return widened.view("<u4")[:n_ranks]
 
 

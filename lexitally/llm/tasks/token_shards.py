@@ -67,7 +67,7 @@ def count_ids(
 
 
 def pack_files(
-    rank_of: np.ndarray, id_type: np.dtype, file_tokens: int, batches: Iterable[pa.RecordBatch]
+    rank_of: np.ndarray, file_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """(file_name, content) for (doc_id, start, n_tokens, ids) rows. Names sort as the tokens do."""
     for rows in _consecutive_runs(batches, file_tokens):
@@ -75,7 +75,7 @@ def pack_files(
         index["doc_id"], index["no_id"] = rows["doc_id"].fill_null(0), rows["doc_id"].is_null()
         index["n_tokens"] = rows["n_tokens"]
         start = rows["start"][0].as_py()
-        content = pack_file(start, index, rank_of[flat_bytes(rows["ids"])[0].view(id_type)])
+        content = pack_file(start, index, rank_of[flat_bytes(rows["ids"])[0].view(rank_of.dtype)])
         yield pa.record_batch({"file_name": [f"tokens-{start:019}.bin"], "content": [content]})
 
 
@@ -107,6 +107,6 @@ def unpack_files(id_of: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterat
                 {
                     "doc_id": pa.array(entries["doc_id"].copy(), mask=entries["no_id"].copy()),
                     "start": start + bounds[:-1],
-                    "ids": pa.ListArray.from_arrays((bounds - bounds[0]).astype(np.int32), ids),
+                    "ids": cut_bytes(ids, (bounds - bounds[0]) * ids.itemsize).cast(pa.binary()),
                 }
             )

@@ -7,14 +7,11 @@ files named for the position of their first token (:mod:`lexitally.llm.tasks.tok
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
 from functools import partial
 from math import ceil
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from lexitally.llm.tables import read_texts, tokenizer_file
 from lexitally.llm.tasks.token_shards import count_ids, pack_files, tokenize, unpack_files
 from lexitally.operators.ordering import total_before
+from lexitally.session import setting
 from lexitally.sources.filesystem import Location, TemporaryFolder
 from lexitally.sources.sizes import estimated_bytes, shuffle_partitions_for
 from lexitally.sources.workspace import materialize, scratch_path, scratch_scope
@@ -33,6 +31,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _RANKS_FILE = "ranks.bin"
 # A task tokenizes each different word once, so few large tasks do less work than many small ones.
 _BYTES_PER_TASK = 64 * 2**20
+# Rows are whole documents, so batches and row groups of the usual size would crowd an executor.
+_BYTES_AT_ONCE = 4 * 2**20
 
 
 def write_token_files(
@@ -58,7 +58,12 @@ def write_token_files(
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1)
 
-    with scratch_scope(spark), TemporaryFolder(target.parent, "_staging") as staging:
+    with (
+        scratch_scope(spark),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_AT_ONCE)),
+        setting(spark, "parquet.block.size", str(_BYTES_AT_ONCE)),
+        TemporaryFolder(target.parent, "_staging") as staging,
+    ):
         encode = partial(tokenize, tokenizer.to_str(), end_id, id_type)
         encoded = _in_order(docs).mapInArrow(
             encode, "doc_id bigint, offset bigint, n_tokens bigint, ids binary"
@@ -68,21 +73,24 @@ def write_token_files(
 
         files = staging / "files"
         files.make_folder()
-        pack = partial(pack_files, np.argsort(id_of).astype("<u4"), id_type, file_tokens)
+        pack = partial(pack_files, np.argsort(id_of).astype(id_type), file_tokens)
         write = partial(write_files, files.uri)
         written = _with_starts(encoded).mapInArrow(lambda b: write(pack(b)), "file_name string")
         written.write.format("noop").mode("append").save()
-        (files / _RANKS_FILE).write(id_of.astype("<i4").tobytes())
+        (files / _RANKS_FILE).write(id_of.astype("<u4").tobytes())
         files.move_to(target)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, start, ids) for every document; ``start`` counts the tokens of those before it."""
+    """(doc_id, start, ids) for every document; ``start`` counts the tokens of those before it.
+
+    ``ids`` holds little-endian 32-bit integers, ready for ``numpy.frombuffer(ids, "<u4")``.
+    """
     location = Location(spark, folder)
-    id_of = np.frombuffer((location / _RANKS_FILE).head(2**31 - 1), "<i4")
+    id_of = np.frombuffer((location / _RANKS_FILE).head(2**31 - 1), "<u4")
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "tokens-*.bin")
     contents = reader.load(location.pattern).select("content")
-    schema = "doc_id bigint, start bigint, ids array<int>"
+    schema = "doc_id bigint, start bigint, ids binary"
     return contents.mapInArrow(partial(unpack_files, id_of), schema)
 
 
@@ -134,13 +142,6 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; then, from those, each one's place, size and checksum."""
     folder = scratch_path(spark, "tokens")
     write_token_files(read_texts(spark, data_dir), folder)
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
-            n_tokens = batch["ids"].value_lengths().cast(pa.int64())
-            sized = batch.drop_columns("ids").append_column("n_tokens", n_tokens)
-            yield sized.append_column("ids_crc32", pa.array(sums, pa.int64()))
-
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return read_token_files(spark, folder).mapInArrow(checksums, schema)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, folder).select("doc_id", "start", n_tokens, checksum)
