@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import count
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +12,18 @@ from lexitally.functions.numbers import overall
 from lexitally.operators.joins import edge_lookup, join_lookup
 from lexitally.sources.workspace import materialize
 
-# One node in this many sits out each pass. If all moved at once, neighbours could swap for ever.
-_RESTING = 4
-# Scales a 64-bit hash down to where it only decides between equal gains.
-_TIE_BREAK = 1e-9 / 2**63
+# The share of nodes that may move in a pass. If all moved at once, neighbours could swap for ever.
+_MOST_MOVING, _LEAST_MOVING = 0.75, 0.2
+# Small enough to decide only between equal gains.
+_TIE_BREAK = 1e-9
 
 
-def detect_communities(links: DataFrame, passes: int = 8) -> DataFrame:
+def detect_communities(links: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """(node, community, strength) for distinct undirected (a, b, weight) links between integers.
 
     Each node starts alone. In each pass it joins the neighbouring community to which its links
-    most exceed what that community's size would predict, so hubs do not swallow the graph.
+    most exceed what that community's size would predict, so hubs do not swallow the graph. It ends
+    when the best moves of all nodes together would add at most ``tolerance`` to the modularity.
     ``strength`` is the node's total weight; integer weights make the result repeatable.
     """
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"), "weight")
@@ -33,32 +37,44 @@ def detect_communities(links: DataFrame, passes: int = 8) -> DataFrame:
     edges = materialize(join_lookup(looped, nodes, "node", rows_per_key="n_edges"))
 
     members = nodes.withColumn("community", F.col("node"))
+    moving, before = _MOST_MOVING, inf
     with edge_lookup(edges, nodes, "other", "node") as along_edges:
-        for seed in range(passes):
+        for seed in count():
             labelled = along_edges(members.select(F.col("node").alias("other"), "community"))
-            members = materialize(_move(labelled, members, seed))
-    return members.select("node", "community", "strength")
+            members = materialize(_best_moves(labelled, members))
+            attainable = members.agg(2 * F.sum("gain") / F.sum("strength")).first()[0] or 0
+            if attainable <= tolerance + 4 * _TIE_BREAK:
+                return members.select("node", "community", "strength")
+            if attainable >= before:
+                # Moves that undo one another die out when fewer nodes move at a time.
+                moving = max(moving / 2, _LEAST_MOVING)
+            before = attainable
+            lot = F.pmod(F.xxhash64("node", F.lit(str(seed))), F.lit(100)) / 100
+            community = F.when(lot < moving, F.col("best")).otherwise(F.col("community"))
+            members = members.withColumn("community", community)
+
 
+def _best_moves(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Each node's ``community``, the ``best`` one, and the ``gain`` in weight from moving there.
 
-def _move(edges: DataFrame, members: DataFrame, seed: int) -> DataFrame:
-    """The best community for each node, given ``edges`` with the community of their far end."""
+    ``edges`` have the community of their far end.
+    """
     volumes = members.groupBy("community").agg(
         F.sum("strength").alias("volume"), F.sum("n_edges").alias("n_offers")
     )
-    node = ["node", "strength", "n_edges"]
-    may_move = F.pmod(F.xxhash64("node", F.lit(str(seed))), F.lit(_RESTING)) != 0
-    offers = (
-        edges.groupBy(*node, "share", "community")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.bool_or(F.col("node") == F.col("other")).alias("is_own"),
-        )
-        .where(may_move | F.col("is_own"))
+    node, is_own = ["node", "strength", "n_edges"], F.col("is_own")
+    offers = edges.groupBy(*node, "share", "community").agg(
+        F.sum("weight").alias("weight"), F.bool_or(F.col("node") == F.col("other")).alias("is_own")
     )
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("share") * others + F.xxhash64("community") * _TIE_BREAK
+    others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
+    tie_break = F.xxhash64("community") * (_TIE_BREAK / 2**63)
+    excess = F.col("weight") - F.col("share") * others + tie_break
     return (
         join_lookup(offers, volumes, "community", rows_per_key="n_offers")
         .groupBy(*node)
-        .agg(F.max_by("community", gain).alias("community"))
+        .agg(
+            F.max(F.when(is_own, F.col("community"))).alias("community"),
+            F.max_by("community", excess).alias("best"),
+            (F.max(excess) - F.max(F.when(is_own, excess))).alias("gain"),
+        )
     )

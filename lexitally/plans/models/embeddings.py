@@ -1,112 +1,120 @@
 """Word vectors from counts: a truncated SVD of positive pointwise mutual information.
 
 Levy, Goldberg and Dagan (2015) show that these rival trained embeddings. They take two passes over
-the text; all later work depends only on the number of frequent tokens.
+the text. The matrix and its factors are tables, and only square matrices of the vectors' width come
+back to this process, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions import text
-from lexitally.functions.numbers import overall
 from lexitally.operators.cooccurrence import count_pairs, nearby_tokens, with_chance
 from lexitally.operators.counts import count_words
 from lexitally.operators.joins import join_lookup
-from lexitally.operators.ordering import number_rows
 from lexitally.operators.tokens import tokenize
-from lexitally.operators.vectors import dense_matrix, shared, sparse_rows
+from lexitally.operators.vectors import (
+    gram_matrix,
+    has_levelled_off,
+    in_parts,
+    most_similar,
+    sum_arrays,
+    times,
+)
 from lexitally.plans.corpus import corpus_lines
+from lexitally.sources.sizes import shuffle_partitions_for
 from lexitally.sources.workspace import materialize
-from lexitally.tasks.matrices import multiply_rows, nearest_rows
+from lexitally.tasks.matrices import spread_rows
 
-# A frequent token makes up one in this many occurrences, so there cannot be more of them than
-# this. That bounds what is broadcast below: at 48 dimensions, to 40 MB.
-MAX_FREQUENT_TOKENS = 200_000
-_POWER_ITERATIONS = 3
+# Directions this much weaker than the strongest are rounding error.
+_NEGLIGIBLE = 1e-5
 
 
 def similar_words(
-    lines: DataFrame, k: int = 5, dimensions: int = 48, reach: int = 4, min_count: int = 10
+    lines: DataFrame,
+    k: int = 5,
+    dimensions: int = 48,
+    reach: int = 4,
+    min_count: int = 10,
+    tolerance: float = 0.1,
 ) -> DataFrame:
-    """(word, cnt, vector, similar_words, similarities) for each frequent word.
+    """(word, cnt, vector, similar_words, similarities) for each word of ``min_count`` occurrences.
 
-    A word's contexts are the frequent tokens, of any initial, within ``reach`` places of it.
-    Vectors have length 1, and the ``k`` words of highest cosine are listed, most similar first.
+    A word's contexts are the tokens as frequent, of any initial, within ``reach`` places of it; a
+    word without any has no vector. Vectors have length 1, and the ``k`` words of highest cosine
+    that :func:`most_similar` finds are listed in order. The factorization ends when an iteration
+    adds less than ``tolerance`` to the sum of the singular values.
     """
-    spark = lines.sparkSession
-    vocabulary = materialize(_frequent_tokens(lines, min_count))
-    n_tokens, n_words = vocabulary.agg(F.count("*"), F.count_if(text.is_word("word"))).first()
+    counts = count_words(tokenize(lines.select("line"), "line"))
+    # Hashes make a rerun give the same vectors. Two tokens of equal hash would merely share one.
+    frequent = counts.where(F.col("cnt") >= min_count).withColumn("id", F.xxhash64("word"))
+    vocabulary = materialize(frequent)
     matrix = materialize(_association_rows(lines, vocabulary, reach))
-    vectors = _factorize(matrix, n_tokens, dimensions)[:n_words].astype(np.float32)
-    with shared(spark, vectors) as candidates:
-        found = spark.range(n_words).mapInArrow(
-            partial(nearest_rows, candidates, k),
-            "id bigint, vector array<float>, others array<bigint>, products array<float>",
-        )
-        with_context = materialize(found.where(F.exists("vector", lambda entry: entry != 0)))
-
-    names = vocabulary.select(F.col("id").alias("other"), F.col("word").alias("name"))
-    listed = with_context.select("id", F.posexplode("others").alias("place", "other"))
-    named = (
-        join_lookup(listed, names, "other")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "name")))["name"].alias("names"))
+    factors = _factorize(matrix, vocabulary.select("id").distinct(), dimensions, tolerance)
+
+    norm = F.sqrt(F.aggregate("row", F.lit(0.0), lambda total, entry: total + entry * entry))
+    unit = F.transform("row", lambda entry: entry / F.col("norm")).cast("array<float>")
+    words = materialize(
+        vocabulary.where(text.is_word("word"))
+        .join(factors.withColumn("norm", norm).where(F.col("norm") > 0), "id")
+        .select("id", "word", "cnt", unit.alias("vector"))
     )
-    return (
-        vocabulary.join(with_context, "id")
-        .join(named, "id", "left")
-        .select(
-            "word",
-            "cnt",
-            "vector",
-            F.coalesce("names", F.array()).alias("similar_words"),
-            F.col("products").alias("similarities"),
-        )
+    listed = F.sort_array(F.collect_list(F.struct("rank", "other", "cosine"))).alias("listed")
+    neighbours = most_similar(words, "word", k).groupBy("word").agg(listed)
+    return words.join(neighbours, "word", "left").select(
+        "word",
+        "cnt",
+        "vector",
+        F.coalesce("listed.other", F.array()).alias("similar_words"),
+        F.coalesce("listed.cosine", F.array()).alias("similarities"),
     )
 
 
-def _frequent_tokens(lines: DataFrame, min_count: int) -> DataFrame:
-    """(word, cnt, id), numbered from 0 with the words ahead of the other tokens."""
-    counts = count_words(tokenize(lines.select("line"), "line"))
-    threshold = F.greatest(overall(counts, F.sum("cnt")) / MAX_FREQUENT_TOKENS, F.lit(min_count))
-    frequent = counts.where(F.col("cnt") >= threshold)
-    return number_rows(frequent, [], [text.is_word("word").desc(), "word"], "id")
-
-
 def _association_rows(lines: DataFrame, vocabulary: DataFrame, reach: int) -> DataFrame:
-    """The symmetric token-by-token matrix, as sparse (id, indices, values) rows."""
+    """The symmetric token-by-token matrix, as (id, others, values) parts of its sparse rows."""
     meetings = nearby_tokens(lines, text.tokens("line"), reach)
     for end in ("a", "b"):
         ids = vocabulary.select(F.col("word").alias(end), "id")
         meetings = join_lookup(meetings, ids, end).withColumn(end, F.col("id")).drop("id")
     pairs = materialize(count_pairs(meetings))
     # Adding one to both sides keeps a single meeting of two rare tokens from looking significant.
-    information = F.ln((F.col("cnt") + 1) / (F.col("chance") + 1))
-    cells = with_chance(pairs, pairs).select(
-        F.stack(F.lit(2), "a", "b", "b", "a").alias("id", "index"), information.alias("value")
+    information = F.ln((F.col("cnt") + 1) / (F.col("chance") + 1)).cast("float")
+    scored = with_chance(pairs, pairs).select("a", "b", information.alias("value"))
+    cells = materialize(scored.where(F.col("value") > 0)).select(
+        F.stack(F.lit(2), "a", "b", "b", "a").alias("id", "other"), "value"
+    )
+    return (
+        in_parts(cells, "id", "other")
+        .repartition(shuffle_partitions_for(pairs), "id", "part")
+        .groupBy("id", "part")
+        .agg(F.collect_list(F.struct("other", "value")).alias("cells"))
+        .select("id", F.col("cells.other").alias("others"), F.col("cells.value").alias("values"))
     )
-    return sparse_rows(cells.where(F.col("value") > 0), "id")
 
 
-def _factorize(matrix: DataFrame, size: int, dimensions: int) -> np.ndarray:
-    """Unit vectors from a randomized SVD (Halko, Martinsson and Tropp, 2011).
+def _factorize(matrix: DataFrame, ids: DataFrame, width: int, tolerance: float) -> DataFrame:
+    """(id, row) by randomized subspace iteration (Halko, Martinsson and Tropp, 2011).
 
-    The executors multiply the large sparse matrix; only the thin product is orthogonalized here.
+    The Gram matrix of a product gives the ``rotation`` that makes its columns orthonormal.
     """
-    product = np.random.default_rng(0).standard_normal((size, min(size, dimensions)))
-    for _ in range(_POWER_ITERATIONS):
-        with shared(matrix.sparkSession, np.linalg.qr(product).Q.astype(np.float32)) as basis:
-            rows = matrix.mapInArrow(partial(multiply_rows, basis), "id bigint, row array<float>")
-            product = dense_matrix(rows, *product.shape)
-    _, strengths, axes = np.linalg.svd(product, full_matrices=False)
-    tiny = np.finfo(np.float32).eps
-    vectors = product @ axes.T / np.sqrt(strengths + tiny)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), tiny)
+    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.xxhash64("id", n) / 2.0**63)
+    product, rotation, totals = ids.select("id", noise.alias("row")), np.eye(width), []
+    while True:
+        parts = join_lookup(matrix, times(product, rotation), "id")
+        partial_sums = parts.mapInArrow(spread_rows, "id bigint, row array<double>")
+        product = materialize(partial_sums.groupBy("id").agg(sum_arrays("row", width)))
+
+        squares, axes = np.linalg.eigh(gram_matrix(product, width))
+        strengths = np.sqrt(squares.clip(min=0))
+        # The first product is not of orthonormal columns, so its total says nothing.
+        totals.append(strengths.sum() if totals else 0)
+        strengths[strengths <= _NEGLIGIBLE * strengths.max()] = np.inf
+        if has_levelled_off(totals, tolerance):
+            return times(product, (axes / np.sqrt(strengths))[:, ::-1])
+        rotation = axes / strengths
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

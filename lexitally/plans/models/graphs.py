@@ -11,7 +11,7 @@ from lexitally.operators.communities import detect_communities
 from lexitally.operators.cooccurrence import nearby_word_pairs
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.pagerank import pagerank
-from lexitally.operators.tokens import token_runs
+from lexitally.operators.tokens import extract_words, token_runs
 from lexitally.plans.corpus import corpus_lines
 from lexitally.sources.workspace import materialize
 
@@ -31,7 +31,7 @@ def word_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def themed_word_lists(
     lines: DataFrame, reach: int = 5, min_count: int = 2, min_lift: float = 3.0
 ) -> DataFrame:
-    """(community, n_members, word, strength) for every word with a link to another.
+    """(community, n_members, word, strength) for every word; one without links stays alone.
 
     Two words are linked if they stand within ``reach`` words of each other ``min_count`` times,
     and ``min_lift`` times as often as by chance. ``strength`` counts those meetings for a word,
@@ -41,9 +41,13 @@ def themed_word_lists(
     links = materialize(pairs.where(F.col("cnt") >= min_lift * F.col("chance")))
     # Two words of equal hash would merely share a community.
     numbered = links.select(F.xxhash64("a"), F.xxhash64("b"), "cnt").toDF("a", "b", "weight")
-    words = links.select(F.explode(F.array("a", "b")).alias("word")).distinct()
-    nodes = words.withColumn("node", F.xxhash64("word"))
-    members = materialize(nodes.join(detect_communities(numbered), "node"))
+    words = extract_words(lines.select("line"), "line").distinct()
+    members = materialize(
+        words.withColumn("node", F.xxhash64("word"))
+        .join(detect_communities(numbered), "node", "left")
+        .withColumn("community", F.coalesce("community", "node"))
+        .fillna(0, ["strength"])
+    )
     names = members.groupBy("community").agg(
         most_frequent("word", "strength").alias("name"), F.count("*").alias("n_members")
     )

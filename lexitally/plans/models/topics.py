@@ -2,108 +2,144 @@
 
 Most words of any file are common to all, so a fixed share of the text is put down to the overall
 word frequencies and the topics explain only the rest (Zhai, Velivelli and Yu, 2004).
+
+The model is a table with a row for each word, which every pass joins to the tally. Only totals per
+topic come back to this process, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.numbers import overall
 from lexitally.operators.joins import join_lookup
-from lexitally.operators.ordering import number_rows
-from lexitally.operators.vectors import dense_matrix, merge_closest, shared, sparse_rows
+from lexitally.operators.ordering import top_per_group
+from lexitally.operators.vectors import (
+    gram_matrix,
+    has_levelled_off,
+    in_parts,
+    merge_closest,
+    sum_arrays,
+    times,
+)
 from lexitally.plans.corpus import corpus_lines, file_tally
+from lexitally.sources.sizes import shuffle_partitions_for
 from lexitally.sources.tables import literal_table
 from lexitally.sources.workspace import materialize
 from lexitally.tasks.mixtures import topic_counts, topic_shares
 
 SCHEMA = "file_id bigint, topic int, share double, leading_words array<string>"
 
-# A word must make up one in this many rows of the tally, so no more words than this can qualify.
-# That bounds the model: for eight topics, to 10 MB.
-MAX_WORDS = 100_000
 _BACKGROUND = 0.8
 _PRIOR_OCCURRENCES = 0.01
 _CANDIDATES_PER_TOPIC = 3
-_PASSES_BEFORE_MERGING, _PASSES_AFTER_MERGING = 7, 4
+_ROWS = "id bigint, row array<double>"
 
 
 def model_topics(
-    tally: DataFrame, k: int = 8, n_leading: int = 10, min_files: int = 5
+    tally: DataFrame, k: int = 8, n_leading: int = 10, min_files: int = 5, tolerance: float = 0.03
 ) -> DataFrame:
     """One row per file of a tally and topic: the topic's ``share`` of the file, and its words.
 
-    Rare words say little about topics and are not modelled; a file with no others has equal shares.
+    Every word of at least ``min_files`` files is modelled. A file with none of them has the shares
+    of the whole corpus. Learning ends when a pass adds less than ``tolerance`` to the
+    log-likelihood that the topics gain over the background.
     """
     tally = materialize(tally)
     vocabulary = materialize(_vocabulary(tally, min_files))
-    if not (n_words := vocabulary.count()):
+    if vocabulary.isEmpty():
         return literal_table(tally.sparkSession, [], SCHEMA)
-    word_counts = dense_matrix(vocabulary.select("index", F.array("word_cnt")), n_words, 1)
     cells = join_lookup(tally, vocabulary, "word", rows_per_key="n_files")
-    files = materialize(sparse_rows(cells.withColumnRenamed("cnt", "value"), "file_id"))
-
-    counts = _learn(files, word_counts, k)
-    with shared(tally.sparkSession, _model(counts, word_counts)) as model:
-        mixtures = materialize(
-            files.mapInArrow(partial(topic_shares, model), "file_id bigint, shares array<double>")
-        )
-    every_file = tally.select("file_id").distinct().join(mixtures, "file_id", "left")
-    shares = F.posexplode(F.coalesce("shares", F.array_repeat(F.lit(1 / k), k)))
-    return every_file.select("file_id", shares.alias("topic", "share")).withColumn(
-        "leading_words", F.get(_leading_words(counts, vocabulary, n_leading), "topic")
+    cells = materialize(in_parts(cells.select("file_id", "id", "cnt"), "file_id", "id"))
+
+    # Starting from too many topics and merging the closest keeps two themes from sharing one.
+    candidates = _Topics.at_random(vocabulary, k * _CANDIDATES_PER_TOPIC).fitted(cells, tolerance)
+    topics = candidates.merged(k).fitted(cells, tolerance)
+
+    mixtures = topics.beside(cells).mapInArrow(topic_shares, _ROWS)
+    mixtures = mixtures.groupBy(F.col("id").alias("file_id")).agg(sum_arrays("row", k))
+    return (
+        tally.select("file_id")
+        .distinct()
+        .join(mixtures, "file_id", "left")
+        .withColumn("row", F.coalesce("row", F.lit(topics.totals)))
+        .withColumn("size", F.aggregate("row", F.lit(0.0), lambda total, part: total + part))
+        .select("file_id", "size", F.posexplode("row").alias("topic", "part"))
+        .select("file_id", "topic", (F.col("part") / F.col("size")).alias("share"))
+        .withColumn("leading_words", F.get(topics.leading_words(n_leading), "topic"))
     )
 
 
 def _vocabulary(tally: DataFrame, min_files: int) -> DataFrame:
-    words = tally.groupBy("word").agg(F.count("*").alias("n_files"), F.sum("cnt").alias("word_cnt"))
-    widespread = words.where(F.col("n_files") >= max(min_files, tally.count() / MAX_WORDS))
-    return number_rows(widespread, [], ["word"], "index")
-
-
-def _learn(files: DataFrame, word_counts: np.ndarray, k: int) -> np.ndarray:
-    """The occurrences of each word under each topic, by expectation maximization.
-
-    Starting from too many topics and merging the closest keeps two themes from sharing one.
-    """
-    shape = len(word_counts), k * _CANDIDATES_PER_TOPIC
-    counts = word_counts * np.random.default_rng(0).exponential(size=shape)
-    for _ in range(_PASSES_BEFORE_MERGING):
-        counts = _reestimate(files, _model(counts, word_counts))
-    groups = merge_closest(np.sqrt(_distributions(counts)).T, counts.sum(axis=0), k)
-    counts = counts @ np.eye(k)[groups]
-    for _ in range(_PASSES_AFTER_MERGING):
-        counts = _reestimate(files, _model(counts, word_counts))
-    return counts
-
-
-def _reestimate(files: DataFrame, probabilities: np.ndarray) -> np.ndarray:
-    n_words, n_topics = probabilities[:, :-1].shape
-    total = F.array(*(F.expr(f"sum(row[{topic}])") for topic in range(n_topics)))
-    with shared(files.sparkSession, probabilities) as model:
-        partials = files.mapInArrow(partial(topic_counts, model), "id bigint, row array<double>")
-        return dense_matrix(partials.groupBy("id").agg(total), n_words, n_topics)
-
-
-def _model(counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-    topics, background = _distributions(counts), _distributions(word_counts)
-    return np.hstack([(1 - _BACKGROUND) * topics, _BACKGROUND * background], dtype=np.float32)
-
-
-def _distributions(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + _PRIOR_OCCURRENCES
-    return smoothed / smoothed.sum(axis=0)
-
-
-def _leading_words(counts: np.ndarray, vocabulary: DataFrame, n_leading: int) -> Column:
-    """The likeliest words of each topic, as an array of arrays."""
-    leaders = np.argsort(-counts, axis=0)[:n_leading].T
-    named = vocabulary.where(F.col("index").isin(leaders.ravel().tolist())).select("index", "word")
-    words = dict(named.collect())
-    return F.lit([[words[index] for index in topic] for topic in leaders])
+    """(id, word, n_files, frequency), the last being its share of the modelled occurrences."""
+    words = tally.groupBy("word").agg(F.count("*").alias("n_files"), F.sum("cnt").alias("cnt"))
+    words = words.where(F.col("n_files") >= min_files)
+    frequency = (F.col("cnt") / overall(words, F.sum("cnt"))).alias("frequency")
+    return words.select(F.monotonically_increasing_id().alias("id"), "word", "n_files", frequency)
+
+
+class _Topics:
+    """A stored (id, row) table of each word's occurrences under ``k`` topics, and their totals."""
+
+    def __init__(self, vocabulary: DataFrame, counts: DataFrame, k: int) -> None:
+        self._vocabulary, self._k = vocabulary, k
+        stored = materialize(counts)
+        smoothed = F.transform(F.slice("row", 1, k), lambda count: count + _PRIOR_OCCURRENCES)
+        self._counts = stored.select("id", smoothed.alias("row"), F.get("row", k).alias("gain"))
+        self.totals, self._gain = self._counts.agg(sum_arrays("row", k), F.sum("gain")).first()
+
+    @classmethod
+    def at_random(cls, vocabulary: DataFrame, k: int) -> _Topics:
+        def draw(topic: Column) -> Column:
+            uniform = (F.pmod(F.xxhash64("word", topic), F.lit(2**32)) + 1) / 2**32
+            return -F.ln(uniform) * F.col("n_files")
+
+        row = F.transform(F.sequence(F.lit(1), F.lit(k)), draw)
+        return cls(vocabulary, vocabulary.select("id", row.alias("row")), k)
+
+    def fitted(self, cells: DataFrame, tolerance: float) -> _Topics:
+        """These topics after expectation maximization, which is slow at first and at last."""
+        topics, gains = self, []
+        while True:
+            partial_sums = topics.beside(cells).mapInArrow(topic_counts, _ROWS)
+            counts = partial_sums.groupBy("id").agg(sum_arrays("row", self._k + 1))
+            topics = _Topics(self._vocabulary, counts, self._k)
+            gains.append(topics._gain)
+            if has_levelled_off(gains, tolerance):
+                return topics
+
+    def merged(self, k: int) -> _Topics:
+        """The ``k`` topics left after merging those closest in Hellinger distance."""
+        roots = F.transform(self._distributions(1), lambda probability: F.sqrt(probability))
+        # Any points with these dot products are as far apart as the topics are.
+        values, axes = np.linalg.eigh(gram_matrix(self._counts.withColumn("row", roots), self._k))
+        groups = merge_closest(axes * np.sqrt(values.clip(min=0)), self.totals, k)
+        return _Topics(self._vocabulary, times(self._counts, np.eye(k)[groups]), k)
+
+    def beside(self, cells: DataFrame) -> DataFrame:
+        """The cells part by part, each with the ``probabilities`` of its word."""
+        background = _BACKGROUND * F.col("frequency")
+        probabilities = F.array_append(self._distributions(1 - _BACKGROUND), background)
+        model = self._counts.join(self._vocabulary, "id").select(
+            "id", "n_files", probabilities.cast("array<float>").alias("probabilities")
+        )
+        joined = join_lookup(cells, model, "id", rows_per_key="n_files").drop("n_files")
+        n_tasks = shuffle_partitions_for(cells, growth=self._k)
+        return joined.repartition(n_tasks, "part").sortWithinPartitions("part")
+
+    def leading_words(self, n_leading: int) -> Column:
+        """The likeliest words of each topic, as an array of arrays."""
+        named = self._counts.join(self._vocabulary, "id")
+        weights = named.select("word", F.posexplode("row").alias("topic", "weight"))
+        leaders = top_per_group(weights, ["topic"], [F.desc("weight"), "word"], n_leading)
+        ranked = sorted(leaders.select("rank", "topic", "word").collect())
+        return F.lit([[word for _, topic, word in ranked if topic == n] for n in range(self._k)])
+
+    def _distributions(self, weight: float) -> Column:
+        scales = F.lit(weight / np.array(self.totals))
+        return F.zip_with("row", scales, lambda count, scale: count * scale)
 
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:

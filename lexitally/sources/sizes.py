@@ -21,13 +21,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of the input files one task reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shuffle_partitions_for(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer for small data, where Spark cannot adapt them."""
-    needed = 1 + estimated_bytes(rows) // _MIN_PARTITION_BYTES
+def shuffle_partitions_for(rows: DataFrame, growth: int = 1) -> int:
+    """The session's shuffle partitions, or fewer for small data, where Spark cannot adapt them.
+
+    ``growth`` says how many times larger the rows will be by the time that they are shuffled.
+    """
+    needed = 1 + growth * estimated_bytes(rows) // _MIN_PARTITION_BYTES
     return min(needed, shuffle_partitions(rows.sparkSession))
 
 

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 
-# How many entries of a dense intermediate matrix a task holds at a time.
-_MAX_CELLS = 2**22
+from lexitally.tasks.rows import run_offsets, whole_groups
 
+_ROWS_AT_ONCE = 512
 
-def each_sparse_row(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ``indices`` and ``values`` of each row of a batch."""
-    ends = np.cumsum(batch["indices"].value_lengths())[:-1]
-    indices = np.split(batch["indices"].flatten().to_numpy(), ends)
-    values = np.split(batch["values"].flatten().to_numpy().astype(np.float32), ends)
-    return zip(indices, values, strict=True)
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of equal length, at least one, as the rows of a matrix of doubles."""
+    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -55,33 +53,64 @@ def column_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def multiply_rows(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, row): each sparse (id, indices, values) row times a shared matrix."""
-    for batch in batches:
-        products = [values @ shared.value[indices] for indices, values in each_sparse_row(batch)]
-        yield pa.record_batch({"id": batch["id"], "row": as_lists(np.stack(products))})
+def sum_by_id(ids: pa.Array, columns: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """(id, row): for each different id, the sum of each column over its entries."""
+    numbered = ids.dictionary_encode()
+    numbers = numbered.indices.to_numpy().astype(np.intp)
+    sums = np.column_stack([np.bincount(numbers, column) for column in columns])
+    return pa.record_batch({"id": numbered.dictionary, "row": as_lists(sums)})
 
 
-def nearest_rows(
-    shared: Broadcast, k: int, batches: Iterable[pa.RecordBatch]
+def multiply_rows(
+    matrix: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each ``id``, its row of a shared matrix and the ``k`` others of highest dot product."""
-    matrix = shared.value
-    k = min(k, len(matrix) - 1)
-    step = max(1, _MAX_CELLS // max(1, len(matrix)))
+    """(id, row) times a small matrix."""
     for batch in batches:
-        for start in range(0, len(batch), step):
-            ids = batch["id"][start : start + step].to_numpy()
-            distances = -(matrix[ids] @ matrix.T)
-            distances[np.arange(len(ids)), ids] = np.inf
-            nearest = np.argpartition(distances, k, axis=1)[:, :k]
-            order = np.lexsort((nearest, np.take_along_axis(distances, nearest, axis=1)))
-            nearest = np.take_along_axis(nearest, order, axis=1)
-            yield pa.record_batch(
-                {
-                    "id": ids,
-                    "vector": as_lists(matrix[ids]),
-                    "others": as_lists(nearest),
-                    "products": as_lists(-np.take_along_axis(distances, nearest, axis=1)),
-                }
-            )
+        product = as_matrix(batch["row"]) @ matrix
+        yield pa.record_batch({"id": batch["id"], "row": as_lists(product)})
+
+
+def gram_rows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, row): the dot products between the columns that the task's ``row`` lists make up."""
+    gram = np.zeros((width, width))
+    for matrix in (as_matrix(batch["row"]) for batch in batches):
+        gram += matrix.T @ matrix
+    yield pa.record_batch({"id": np.arange(width), "row": as_lists(gram)})
+
+
+def spread_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, row): partial sums of each ``row``, sent to its ``others`` weighted by ``values``."""
+    for batch in _in_blocks(batches):
+        lengths = batch["others"].value_lengths().to_numpy()
+        values = batch["values"].flatten().to_numpy()
+        sent = (np.repeat(column, lengths) * values for column in as_matrix(batch["row"]).T)
+        yield sum_by_id(batch["others"].flatten(), sent)
+
+
+def bucket_by_pivots(
+    pivots: np.ndarray, n_buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each row once for every ``bucket``, the number of a pivot nearest to its ``vector``."""
+    n_buckets = min(n_buckets, len(pivots))
+    for batch in _in_blocks(batches):
+        cosines = as_matrix(batch["vector"]).astype(pivots.dtype) @ pivots.T
+        buckets = np.argpartition(cosines, -n_buckets, axis=1)[:, -n_buckets:]
+        copies = batch.take(np.repeat(np.arange(len(batch)), n_buckets))
+        yield copies.append_column("bucket", pa.array(buckets.ravel()))
+
+
+def nearest_in_tiles(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(name, other, cosine): the ``k`` best of its tile for each (tile, name, vector) row."""
+    for batch in whole_groups(batches, "tile"):
+        for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
+            names, vectors = batch["name"][start:end], as_matrix(batch["vector"][start:end])
+            cosines, n_best = vectors @ vectors.T, min(k, len(names) - 1)
+            np.fill_diagonal(cosines, -np.inf)
+            others = np.argpartition(-cosines, n_best, axis=1)[:, :n_best].ravel()
+            rows = np.repeat(np.arange(len(names)), n_best)
+            columns = [names.take(rows), names.take(others), cosines[rows, others].astype("f4")]
+            yield pa.record_batch(columns, ["name", "other", "cosine"])
+
+
+def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(n, _ROWS_AT_ONCE) for b in batches for n in range(0, len(b), _ROWS_AT_ONCE))

@@ -1,7 +1,7 @@
-"""Explaining the word counts of each file as a mixture of topics.
+"""Explaining word counts as mixtures of topics, a whole batch of file parts at a time.
 
-The shared model has one row per word: its probability under each topic and, last, under the
-background, all already scaled by the background's fixed weight.
+Rows are (part, file_id, id, cnt, probabilities), sorted by part. The probabilities are those of the
+word ``id`` under each topic and, last, under the background, already scaled by their fixed weights.
 """
 
 from __future__ import annotations
@@ -10,38 +10,49 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 
-from lexitally.tasks.matrices import as_lists, each_sparse_row
+from lexitally.tasks.matrices import as_lists, as_matrix, sum_by_id
+from lexitally.tasks.rows import run_offsets, whole_groups
 
-_REFINEMENTS = 8
 _PRIOR_OCCURRENCES = 0.01
-
-
-def topic_shares(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(file_id, shares) for each sparse (file_id, indices, values) row."""
-    for batch in batches:
-        shares = [_explain(model.value[words], cnt)[0] for words, cnt in each_sparse_row(batch)]
-        precise = np.array(shares, dtype=np.float64)
-        precise /= precise.sum(axis=1, keepdims=True)
-        yield pa.record_batch({"file_id": batch["file_id"], "shares": as_lists(precise)})
-
-
-def topic_counts(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, row): how many of a word's occurrences in this task's files each topic accounts for."""
-    totals = np.zeros(model.value[:, :-1].shape)
-    for batch in batches:
-        for words, counts in each_sparse_row(batch):
-            totals[words] += _explain(model.value[words], counts)[1]
-    seen = np.flatnonzero(totals.any(axis=1))
-    yield pa.record_batch({"id": seen, "row": as_lists(totals[seen])})
-
-
-def _explain(probabilities: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A file's topic shares, and each word's occurrences divided among the topics."""
-    topics, background = probabilities[:, :-1], probabilities[:, -1]
-    shares = np.full(topics.shape[1], 1 / topics.shape[1], dtype=topics.dtype)
-    for _ in range(_REFINEMENTS):
-        shares = shares * (counts / (topics @ shares + background) @ topics) + _PRIOR_OCCURRENCES
-        shares /= shares.sum()
-    return shares, np.outer(counts / (topics @ shares + background), shares) * topics
+# A part is settled once a refinement moves none of its shares by more than this.
+_TOLERANCE = 0.01
+
+
+def topic_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, row) for each part: its file, and its occurrences divided among the topics."""
+    for batch in whole_groups(batches, "part"):
+        shares, starts = _fit_shares(batch), run_offsets(batch["part"].to_numpy())[:-1]
+        sizes = np.add.reduceat(batch["cnt"].to_numpy(), starts)
+        rows = as_lists(shares * sizes[:, None])
+        yield pa.record_batch({"id": batch["file_id"].take(starts), "row": rows})
+
+
+def topic_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, row): a word's occurrences under each topic, then its gain over the background alone."""
+    for batch in whole_groups(batches, "part"):
+        model, counts = as_matrix(batch["probabilities"]), batch["cnt"].to_numpy()
+        sizes = np.diff(run_offsets(batch["part"].to_numpy()))
+        by_topic = model[:, :-1] * np.repeat(_fit_shares(batch), sizes, axis=0)
+        likelihood = by_topic.sum(axis=1) + model[:, -1]
+        gain = counts * np.log(likelihood / model[:, -1])
+        yield sum_by_id(batch["id"], [*(by_topic.T * (counts / likelihood)), gain])
+
+
+def _fit_shares(batch: pa.RecordBatch) -> np.ndarray:
+    """The likeliest shares for each part. Settled parts drop out of the refinements."""
+    model, counts = as_matrix(batch["probabilities"]), batch["cnt"].to_numpy()
+    sizes, n_topics = np.diff(run_offsets(batch["part"].to_numpy())), model.shape[1] - 1
+    shares, unsettled = np.full((len(sizes), n_topics), 1 / n_topics), np.arange(len(sizes))
+    while len(unsettled):
+        by_topic = model[:, :-1] * np.repeat(shares[unsettled], sizes, axis=0)
+        by_topic *= (counts / (by_topic.sum(axis=1) + model[:, -1]))[:, None]
+        refined = np.add.reduceat(by_topic, np.cumsum(sizes) - sizes) + _PRIOR_OCCURRENCES
+        refined /= refined.sum(axis=1, keepdims=True)
+        moved = np.abs(refined - shares[unsettled]).max(axis=1) > _TOLERANCE
+        shares[unsettled] = refined
+        if not moved.all():
+            rows = np.repeat(moved, sizes)
+            model, counts = model[rows], counts[rows]
+            unsettled, sizes = unsettled[moved], sizes[moved]
+    return shares

@@ -7,9 +7,15 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexitally.catalog import QUERIES
+from lexitally.operators import vectors as vector_tables
 from lexitally.operators.pagerank import pagerank
+from lexitally.plans.corpus import file_tally
+from lexitally.plans.models.embeddings import similar_words
+from lexitally.plans.models.topics import model_topics
+from lexitally.sources.workspace import materialize
 from tests.support import made_up, plain
 from tests.support.compare import assert_rows, rows_of, table_of
 
@@ -112,7 +118,8 @@ def test_communities_recover_the_themes(spark, themed_dir):
     rows = rows_of(QUERIES["word_communities"](spark, themed_dir))
     community_of = {word: community for community, _, word, _ in rows}
     sizes = Counter(community_of.values())
-    assert len(community_of) == len(rows)
+    counts = plain.count(line for *_, line in plain.read_rows(themed_dir, "text_lines"))
+    assert len(rows) == len(counts) and community_of.keys() == counts.keys()
     assert all(community_of[name] == name and sizes[name] == size for name, size, _, _ in rows)
     themed = [(name, theme_of(word)) for word, name in community_of.items() if "-" in word]
     assert len(themed) == 25 * N_THEMES
@@ -149,3 +156,40 @@ def test_similar_words_share_a_theme_and_are_the_nearest(spark, themed_dir):
 def test_odd_rows_give_complete_results(spark, odd_dir, name):
     rows = rows_of(QUERIES[name](spark, odd_dir))
     assert rows and all(value is not None for row in rows for value in row)
+
+
+def test_much_unrelated_text_removes_no_word_from_either_model(spark):
+    # Ten occurrences in five files, among over two million others in 600,000 rows of the tally.
+    rare = [(-n // 2, "mrare of") for n in range(1, 11)]
+    rare = table_of(spark, "file_id bigint, line string", *rare)
+    common = F.lit(" ".join(f"p{n}" for n in [*range(100)] * 4))
+    lines = materialize(rare.union(spark.range(6000).withColumn("line", common)))
+    assert similar_words(lines, dimensions=4, reach=1).where("word = 'mrare'").count() == 1
+    topics = model_topics(file_tally(lines), k=1, n_leading=200)
+    assert "mrare" in topics.first().leading_words
+
+
+def test_neighbours_are_found_among_a_fraction_of_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_tables, "_VECTORS_PER_HALF_TILE", 200)
+    points = np.random.default_rng(0).normal(size=(6000, 12))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(str(n), point) for n, point in enumerate(points.tolist())]
+    table = table_of(spark, "word string, vector array<float>", *rows)
+    found = {(int(a), int(b)) for a, b, *_ in rows_of(vector_tables.most_similar(table, "word", 5))}
+    truth = {(a, b) for a in range(0, 6000, 10) for b in np.argsort(-points @ points[a])[1:6]}
+    assert len(found) == 5 * 6000 and len(found & truth) >= 0.95 * len(truth)
+
+
+def test_a_long_row_is_cut_into_parts(spark):
+    cells = spark.range(30_000).withColumn("row", F.greatest(F.col("id") - 29_990, F.lit(0)))
+    sizes = rows_of(vector_tables.in_parts(cells, "row", "id").groupBy("part", "row").count())
+    assert len({part for part, *_ in sizes}) == len(sizes) == 8 + 9
+    assert max(size for *_, size in sizes) < 4096
+
+
+@pytest.mark.parametrize(
+    ("scores", "done"),
+    [([100, 101], False), ([100, 101, 103], False), ([100, 200, 250], False), ([1, 99, 100], True)],
+)
+def test_learning_ends_on_the_final_plateau_and_not_on_the_first(scores, done):
+    assert vector_tables.has_levelled_off(scores, 0.03) == done

@@ -1,5 +1,6 @@
 """The general operators, against brute force and under skew."""
 
+from collections import Counter
 from itertools import combinations, product
 from random import Random
 
@@ -89,3 +90,17 @@ def test_communities_are_the_same_without_a_broadcast(spark, request):
     assert plain.components(row[:2] for row in members) == set(map(frozenset, cliques))
     request.getfixturevalue("as_if_large")
     assert_rows(detect_communities(table), members)
+
+
+def test_communities_end_where_no_node_would_gain_by_moving(spark):
+    random = Random(2)
+    pairs = [(a, b) for a, b in combinations(range(60), 2) if random.random() < 0.5 ** abs(a - b)]
+    table = table_of(spark, "a bigint, b bigint, weight bigint", *((*pair, 1) for pair in pairs))
+    members = {node: rest for node, *rest in rows_of(detect_communities(table, tolerance=0))}
+    for node, (own, strength) in members.items():
+        around = [members[a + b - node][0] for a, b in pairs if node in (a, b)]
+        volumes = Counter()
+        for other, (community, volume) in members.items():
+            volumes[community] += volume * (other != node)
+        excess = {c: around.count(c) - strength * v / (2 * len(pairs)) for c, v in volumes.items()}
+        assert excess[own] >= max(excess[community] for community in around) - 1e-6
