@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.operators.ordering import rows_above
+
 # The stubs of a word of n characters would take n * n characters. Only the stretch around the
 # deletion is spelled out, and a digest stands for the text before and after it.
 _STRETCH = 48
@@ -19,13 +21,9 @@ _STRETCH = 48
 
 def stubs(words: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     """(*id_cols, stub, gap): ``word`` less its character at ``gap``, or whole if that is null."""
-    starts = F.explode(F.sequence(F.lit(0), F.length("word"), F.lit(_STRETCH)))
-    cut = words.withColumn("start", starts).select(
-        *id_cols,
-        *_around(_STRETCH, "stretch", "outside"),
-        # A word that is to equal a stub is cut as if a character were already missing.
-        *_around(_STRETCH - 1, "short_stretch", "short_outside"),
-    )
+    is_short = F.length("word") < _STRETCH
+    uncut = words.where(is_short).select(*id_cols, "word", F.lit(""), "word", F.lit(""))
+    cut = _stretches(words.where(~is_short), id_cols).union(uncut)
     gap = F.col("gap")
     gapped = F.concat("outside", F.left("stretch", gap - 1), F.substr("stretch", gap + 1))
     whole = F.concat("short_outside", "short_stretch")
@@ -36,14 +34,37 @@ def stubs(words: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def _around(width: int, stretch_name: str, outside_name: str) -> tuple[Column, Column]:
-    """The ``width`` characters from ``start``, and a digest of the others if there are any."""
-    start = F.col("start")
-    others = F.concat_ws(" ", start, F.left("word", start), F.substr("word", start + width + 1))
-    has_others = (start > 0) | (F.length("word") > width)
-    return (
-        F.substr("word", start + 1, F.lit(width)).alias(stretch_name),
-        F.when(has_others, F.sha2(others, 256)).otherwise("").alias(outside_name),
+def _stretches(words: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """(*id_cols, stretch, outside, short_stretch, short_outside) for each stretch of long words.
+
+    The short columns cut a word as if a character were already missing from the stretch, so that it
+    can equal a stub. Each stretch is hashed once, and a digest is the XOR of the others' hashes.
+    """
+    pattern = F.lit(f"(?s).{{1,{_STRETCH}}}")
+    cuts = F.arrays_zip(
+        F.regexp_extract_all("word", pattern, 0).alias("own"),
+        F.regexp_extract_all(F.concat(F.lit(" "), "word"), pattern, 0).alias("shifted"),
+    )
+    numbered = words.select(*id_cols, F.posexplode(cuts).alias("number", "cut"))
+
+    def digest(later_cut: str) -> Column:
+        halves = []
+        for half in ("high", "low"):
+            before, after = (
+                F.bit_xor(F.when(F.isnotnull(cut), F.xxhash64(F.lit(half), "number", cut))).over(
+                    rows_above(id_cols, [order])
+                )
+                for cut, order in (("cut.own", F.asc("number")), (later_cut, F.desc("number")))
+            )
+            halves += [F.hex(F.coalesce(before.bitwiseXOR(after), before, after)), F.lit(" ")]
+        return F.coalesce(F.concat(*halves), F.lit(""))
+
+    return numbered.select(
+        *id_cols,
+        F.coalesce("cut.own", F.lit("")).alias("stretch"),
+        digest("cut.own").alias("outside"),
+        F.substr("cut.shifted", F.lit(2)).alias("short_stretch"),
+        digest("cut.shifted").alias("short_outside"),
     )
 
 

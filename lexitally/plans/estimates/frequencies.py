@@ -17,6 +17,8 @@ from lexitally.sources.workspace import scratch_path, write_table
 # tokens with a probability below 0.05% (Cormode and Muthukrishnan, 2005).
 _SKETCH_ROWS = 3
 _SKETCH_BITS = 17
+# About the square root of the number of tasks in the largest scans.
+_MERGING_TASKS = 1024
 
 
 def heavy_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
@@ -24,11 +26,18 @@ def heavy_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
 
     Each task keeps a frequent-items sketch of fixed size. An estimate is never too low, and too
     high by less than half of ``share``, so no word is missed and none far below it is reported.
+    Sketches are merged in two levels, so that no task has to merge those of all others.
     """
-    tracked = F.lit(math.ceil(10 / share))
-    leaders = F.call_function("approx_top_k", "word", F.lit(math.ceil(2 / share)), tracked)
-    summary = extract_words(lines.select("line"), "line").agg(
-        leaders.alias("leaders"), F.count("*").alias("total")
+    tracked, listed = (F.lit(math.ceil(factor / share)) for factor in (10, 2))
+    sketch = F.call_function("approx_top_k_accumulate", "word", tracked).alias("sketch")
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
+    summary = (
+        extract_words(lines.select("line"), "line")
+        .groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .agg(sketch, F.count("*").alias("total"))
+        .agg(merged, F.sum("total").alias("total"))
+        .where(F.col("total") > 0)
+        .withColumn("leaders", F.call_function("approx_top_k_estimate", "sketch", listed))
     )
     estimates = summary.select(F.inline("leaders").alias("word", "est_cnt"), "total")
     return estimates.where(F.col("est_cnt") / F.col("total") >= share)
