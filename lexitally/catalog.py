@@ -12,8 +12,8 @@ from lexitally.plans.audits import inputs, results
 from lexitally.plans.counting import steps, tallies
 from lexitally.plans.estimates import frequencies, line_lengths, vocabulary
 from lexitally.plans.frequency import rankings, trends
-from lexitally.plans.jobs import count, export, letter_sets, merge
-from lexitally.plans.maintenance import backfill, edits, incremental, ingest
+from lexitally.plans.jobs import count, export, letter_sets, merge, report, tree
+from lexitally.plans.maintenance import backfill, edits, history, incremental, ingest
 from lexitally.plans.models import (
     classifier,
     clusters,
@@ -39,6 +39,8 @@ QUERIES: dict[str, Query] = {
         count.line_tally_count_job,
         count.file_tally_count_job,
         count.table_count_job,
+        report.count_run_report_job,
+        tree.folder_tree_count_job,
         letter_sets.letter_set_count_job,
         merge.merge_stored_results_job,
         export.balanced_vocabulary_export,
@@ -61,6 +63,7 @@ QUERIES: dict[str, Query] = {
         edits.edit_upsert_job,
         backfill.daily_backfill_job,
         ingest.ingest_text_folder,
+        history.result_history_job,
         inputs.input_folder_audit,
         results.stored_result_audit,
         results.stored_result_diff,

@@ -10,22 +10,25 @@ from functools import partial
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from lexitally.catalog import QUERIES
 from lexitally.letters import DEFAULT_LETTERS
 from lexitally.operators.counts import word_counts
 from lexitally.plans.jobs.count import TALLY_SCOPES, run
 from lexitally.plans.jobs.merge import merge_results
+from lexitally.plans.jobs.report import run_with_report
 from lexitally.plans.maintenance.backfill import backfill
 from lexitally.plans.maintenance.edits import apply_edits, load_corpus
+from lexitally.plans.maintenance.history import load_runs, restore
 from lexitally.plans.maintenance.incremental import apply_loads
 from lexitally.plans.maintenance.ingest import ingest
 from lexitally.session import build_session
 from lexitally.sources.count_files import write_counts
+from lexitally.sources.listing import stream_files
 from lexitally.sources.store import Store
 from lexitally.sources.tables import read_table
-from lexitally.sources.text_files import stream_files
-from lexitally.streaming.counts import FOLDER_COUNTS, keep_folder_counts
+from lexitally.streaming.counts import folder_totals, keep_folder_counts
 from lexitally.streaming.runner import catch_up, stream_session
 
 
@@ -43,8 +46,26 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _count(arguments: argparse.Namespace) -> None:
-    """count the words in text files and write one sorted file per letter"""
-    run(build_session(), arguments.input, arguments.output, arguments.letters, arguments.tally)
+    """count the words in text files, write one sorted file per letter and print record counts"""
+    spark, paths = build_session(), (arguments.input, arguments.output)
+    options = {"letters": arguments.letters, "recursive": arguments.recursive}
+    if not arguments.tally and not arguments.quiet:
+        _print_report(run_with_report(spark, *paths, **options))
+        return
+    run(spark, *paths, tally=arguments.tally or "task", **options)
+    if not arguments.quiet:
+        _stats(arguments)
+
+
+def _stats(arguments: argparse.Namespace) -> None:
+    """print the record counts of text files without writing anything"""
+    options = {"letters": arguments.letters, "recursive": arguments.recursive}
+    _print_report(run_with_report(build_session(), arguments.input, **options))
+
+
+def _print_report(report: DataFrame) -> None:
+    for name, value in report.first().asDict().items():
+        print(f"{name}\t{value}")
 
 
 def _count_table(arguments: argparse.Namespace) -> None:
@@ -69,11 +90,12 @@ def _watch(arguments: argparse.Namespace) -> None:
     """keep stored counts current as files land in a folder"""
     spark = build_session()
     store = Store(spark, arguments.store)
-    files = stream_files(stream_session(spark), arguments.folder)
+    files = stream_files(stream_session(spark), arguments.folder, arguments.recursive)
     writer = keep_folder_counts(files, store, arguments.letters)
     if arguments.publish:
         catch_up(writer)
-        write_counts(store.read(FOLDER_COUNTS), arguments.publish, arguments.letters)
+        totals = folder_totals(store, arguments.folder, arguments.letters, arguments.recursive)
+        write_counts(totals, arguments.publish, arguments.letters)
     else:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
 
@@ -86,12 +108,19 @@ def _update(arguments: argparse.Namespace) -> None:
         apply_loads(store, table("text_lines"), table("text_files"))
     elif arguments.job == "arrivals":
         backfill(store, table("line_feed"))
+    elif arguments.job == "history":
+        load_runs(store, table("stored_runs"), table("stored_lines"))
     else:
         if store.last_commit() < 0:
             load_corpus(store, table("text_lines"))
         apply_edits(store, table("line_edits"))
 
 
+def _restore(arguments: argparse.Namespace) -> None:
+    """write the files of an earlier run from a stored history"""
+    restore(Store(build_session(), arguments.store), int(arguments.run_id), arguments.output)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """run a query on the tables of a data folder and write its result as Parquet"""
     if arguments.name not in QUERIES:
@@ -117,9 +146,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     count = add("count", _count, "input", "output")
-    count.add_argument(
-        "--tally", choices=TALLY_SCOPES, default="task", help="where counts are first added up"
-    )
+    count.add_argument("--tally", choices=TALLY_SCOPES, help="where counts are first added up")
+    count.add_argument("--quiet", action="store_true", help="save the work of the record counts")
+    stats = add("stats", _stats, "input")
     count_table = add("count-table", _count_table, "table", "column", "output")
     merge = add("merge", _merge)
     merge.add_argument("results", nargs="+")
@@ -130,12 +159,15 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--every", default="1 minute", help="how often to look for new files")
     pace.add_argument("--publish", metavar="OUTPUT", help="catch up, write the files and stop")
     update = add("update", _update)
-    update.add_argument("job", choices=["loads", "arrivals", "edits"])
+    update.add_argument("job", choices=["loads", "arrivals", "edits", "history"])
     update.add_argument("data_dir")
     update.add_argument("store", help="each job needs a store of its own")
+    add("restore", _restore, "store", "run_id", "output")
     add("query", _query, "name", "data_dir", "output")
     add("list", _list)
-    for subparser in (count, count_table, merge, watch):
+    for subparser in (count, stats, watch):
+        subparser.add_argument("--recursive", action="store_true", help="read subfolders too")
+    for subparser in (count, stats, count_table, merge, watch):
         subparser.add_argument(
             "--letters", default=DEFAULT_LETTERS, help="the initials to keep, in file order"
         )

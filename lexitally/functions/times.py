@@ -24,3 +24,8 @@ def utc_day(timestamp: Column | str) -> Column:
 def utc_hour(timestamp: Column | str) -> Column:
     """The start of the UTC clock hour of a timestamp."""
     return F.timestamp_micros(period_number(timestamp, HOUR) * HOUR)
+
+
+def day_number_sql(timestamp: str) -> str:
+    """An SQL expression for the days from the epoch to the UTC date of a timestamp column."""
+    return f"floor(unix_seconds({timestamp}) / 86400)"

@@ -114,7 +114,14 @@ def count_stats(
     lines: DataFrame, line_col: str, shard_cols: Sequence[str], letters: str = DEFAULT_LETTERS
 ) -> DataFrame:
     """One row that shows how far the letter filter and each scope of tallying shrink the data."""
-    by_word = (
+    return summarize_counts(measured_counts(lines, line_col, shard_cols, letters))
+
+
+def measured_counts(
+    lines: DataFrame, line_col: str, shard_cols: Sequence[str], letters: str = DEFAULT_LETTERS
+) -> DataFrame:
+    """:func:`measured_tally` summed over the shards, with the ``n_shards`` that have each word."""
+    return (
         measured_tally(lines, line_col, shard_cols, letters)
         .groupBy("word")
         .agg(
@@ -122,6 +129,10 @@ def count_stats(
             *(F.sum(name).alias(name) for name in ("cnt", "n_tokens", "n_line_words")),
         )
     )
+
+
+def summarize_counts(by_word: DataFrame) -> DataFrame:
+    """:func:`count_stats` from :func:`measured_counts`."""
     is_word = F.col("word").isNotNull()
     return by_word.agg(
         or_zero(F.sum(F.when(~is_word, F.col("cnt")))).alias("input_lines"),

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from lexitally.sources.workspace import materialize, pinned
 _PIECES_PER_PARTITION = 4
 # Up to this many stored bytes per partition, a lookup is hashed and neither side is sorted.
 _MAX_HASHED_BYTES = 8 * 2**20
+_N_RANGES = 16
+# Words of 64 bits. Ten million keys leave the filter passing one other key in twelve.
+_BLOOM_WORDS = 2**20
 
 
 def join_lookup(
@@ -53,6 +58,25 @@ def join_lookup(
     return _split(rows, on, hot).join(copies, same_piece, how).drop("_key", "_piece", "_copy")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The ``rows`` whose integer key is in the stored table ``wanted``, and a few others.
+
+    Nothing is shuffled, however many keys there are. Their ranges reach the scan, which skips the
+    files and row groups outside them, and a Bloom filter of fixed size drops most of the rest.
+    """
+    sorted_keys = wanted.select(on).repartitionByRange(_N_RANGES, on)
+    ranges = sorted_keys.groupBy(F.spark_partition_id()).agg(F.min(on), F.max(on)).collect()
+    in_range = reduce(or_, (F.col(on).between(low, high) for _, low, high in ranges), F.lit(False))
+
+    slot = F.pmod(F.xxhash64(on), F.lit(_BLOOM_WORDS))
+    places = (F.shiftright(F.xxhash64(on), shift).bitwiseAND(63).cast("int") for shift in (40, 48))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    bloom = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.where(in_range).join(F.broadcast(bloom), passes, "semi")
+
+
 @contextmanager
 def edge_lookup(
     edges: DataFrame, nodes: DataFrame, on: str, other_end: str

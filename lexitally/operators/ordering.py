@@ -38,12 +38,16 @@ def number_rows(
 
 
 def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort in parallel, noting each row's ``SLICE`` and a ``ROW`` id that counts up within it.
+    """Sort in parallel, and :func:`store_slices`."""
+    return store_slices(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
-    The result is written out, because the bounds of the slices come from a sample and all later
-    readers must see the same ones.
+
+def store_slices(ordered: DataFrame) -> DataFrame:
+    """Note each row's partition as its ``SLICE``, and a ``ROW`` id that counts up within it.
+
+    The result is written out, because the bounds of a sort come from a sample and all later readers
+    must see the same ones.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {SLICE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(marks))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.sources.listing import is_skipped
 from lexitally.sources.tables import read_table
-from lexitally.sources.text_files import is_skipped
 from lexitally.tasks.archives import inspect_files
 
 _FINDINGS = (
@@ -21,9 +21,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     A damaged archive is a finding, never an error. Its measurements are null.
     """
     name = F.col("file_name")
-    codec = F.when(name.endswith(".gz"), "gzip").when(name.endswith(".bz2"), "bzip2")
-    contents = files.select(name, codec.otherwise("none").alias("codec"), "content")
-    findings = contents.mapInArrow(inspect_files, _FINDINGS)
+    findings = files.select(name, "content").mapInArrow(inspect_files, _FINDINGS)
     return findings.select(name, is_skipped(name).alias("skipped"), *findings.columns[1:])
 
 

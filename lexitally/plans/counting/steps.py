@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexitally.functions import text
 from lexitally.functions.numbers import overall
 from lexitally.operators import counts, layout, tokens
-from lexitally.operators.ordering import number_rows
+from lexitally.operators.ordering import number_slices, store_slices
 from lexitally.plans.corpus import corpus_lines, corpus_token_counts, corpus_word_counts
 from lexitally.sources.tables import read_documents
 
@@ -40,15 +40,16 @@ def bucket_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(bucket, word, cnt) over the corpus, laid out letter after letter across the partitions."""
+    """(partition, bucket, word, cnt): where each word lands as the letters are laid out in turn."""
     arranged = layout.partition_by_initial(corpus_word_counts(spark, data_dir))
-    return arranged.select("bucket", "word", "cnt")
+    return arranged.select(F.spark_partition_id().alias("partition"), "bucket", "word", "cnt")
 
 
 def sort_within_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(bucket, word, cnt, pos): each word's place in the byte order of its letter, from 1."""
-    bucketed = counts.letter_counts(corpus_lines(spark, data_dir), "line")
-    return number_rows(bucketed, ["bucket"], ["word"], "pos").withColumn("pos", F.col("pos") + 1)
+    """(bucket, word, cnt, pos): each word's place, from 1, as its letter lies once sorted."""
+    arranged = layout.partition_by_initial(corpus_word_counts(spark, data_dir))
+    numbered = number_slices(store_slices(layout.sort_within_buckets(arranged)), ["bucket"], "pos")
+    return numbered.select("bucket", "word", "cnt", (F.col("pos") + 1).alias("pos"))
 
 
 def positioned_tokens(lines: DataFrame) -> DataFrame:

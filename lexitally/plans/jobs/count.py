@@ -55,12 +55,14 @@ def run(
     output_path: str,
     letters: str = DEFAULT_LETTERS,
     tally: str = "task",
+    recursive: bool = False,
 ) -> None:
     """Count the words in a file, folder or glob and publish them in a new folder.
 
     ``tally`` is one of :data:`TALLY_SCOPES`. It changes the work done, never the files written.
+    A subfolder fails the job unless ``recursive`` is set.
     """
-    counts = TALLY_SCOPES[tally](read_lines(spark, input_path), letters)
+    counts = TALLY_SCOPES[tally](read_lines(spark, input_path, recursive), letters)
     write_counts(counts, output_path, letters)
 
 

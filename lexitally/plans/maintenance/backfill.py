@@ -9,29 +9,34 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.times import utc_day
 from lexitally.operators.tokens import extract_words
-from lexitally.plans.maintenance.ledger import pending_days, record_days
+from lexitally.plans.maintenance.ledger import pending
 from lexitally.sources.store import Store, Table
 from lexitally.sources.tables import SCHEMAS, read_table
 from lexitally.sources.workspace import materialize, scratch_path
 
-DAILY_COUNTS = Table("daily_counts", "day date, word string, cnt bigint, late_cnt bigint")
+DAILY_COUNTS = Table(
+    "daily_counts", "day date, word string, cnt bigint, late_cnt bigint", partition="day"
+)
 UNTIMED = Table("untimed_messages", SCHEMAS["line_feed"])
 
 
 def backfill(store: Store, feed: DataFrame, max_dates: int | None = None) -> list[date]:
-    """Count the messages of the arrival dates not yet processed, and return those dates.
+    """Count the messages not yet processed, and return the dates on which they arrived.
 
-    Only the days on which those messages were written are rewritten. A redelivery keeps its first
-    arrival time, so it always falls into the same run as the original. Offer a date only once it
-    is complete; ``max_dates`` leaves the later ones to the next run.
+    Only the days on which those messages were written are rewritten. A date may be offered before
+    it is over: the next run counts the rest. ``max_dates`` leaves the later dates to the next run.
     """
     arrival = utc_day("arrived_at")
-    dates = pending_days(store, feed.select(arrival.alias("day")))[:max_dates]
-    if not dates:
+    offered = feed.select(arrival.alias("day"), F.col("message_id").alias("id"))
+    if not (new := pending(store, offered, max_dates)):
         return []
     # The plain bound reaches the scan, which then skips what earlier runs have read.
-    since = datetime.combine(dates[0], time.min, UTC)
-    messages = feed.where((F.col("arrived_at") >= since) & arrival.isin(dates))
+    since = datetime.combine(new.days[0], time.min, UTC)
+    messages = (
+        feed.where((F.col("arrived_at") >= since) & arrival.isin(new.days))
+        .dropDuplicates(["message_id"])
+        .join(new.ids.select(F.col("id").alias("message_id")), "message_id")
+    )
     untimed = F.col("written_at").isNull()
 
     day = utc_day("written_at")
@@ -39,21 +44,20 @@ def backfill(store: Store, feed: DataFrame, max_dates: int | None = None) -> lis
         "message_id", day.alias("day"), (arrival > day).alias("late"), "line"
     )
     added = materialize(
-        extract_words(dated.distinct(), "line")
+        extract_words(dated, "line")
         .groupBy("day", "word")
         .agg(F.count("*").alias("cnt"), F.count_if("late").alias("late_cnt"))
     )
-    touched = [row.day for row in added.select("day").distinct().collect()]
     totals = (
-        added.unionByName(store.read_partitions(DAILY_COUNTS, only=touched))
+        added.unionByName(store.read(DAILY_COUNTS, only=DAILY_COUNTS.partitions_of(added)))
         .groupBy("day", "word")
         .agg(F.sum("cnt").alias("cnt"), F.sum("late_cnt").alias("late_cnt"))
     )
     with store.commit() as commit:
-        commit.replace_partitions(DAILY_COUNTS, totals, by="day")
-        commit.append(UNTIMED, messages.where(untimed).distinct())
-        record_days(commit, dates)
-    return dates
+        commit.replace_partitions(DAILY_COUNTS, totals)
+        commit.append(UNTIMED, messages.where(untimed))
+        new.record(commit)
+    return new.days
 
 
 def daily_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +66,4 @@ def daily_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "line_feed")
     backfill(store, feed, max_dates=7)
     backfill(store, feed)
-    return store.read_partitions(DAILY_COUNTS)
+    return store.read(DAILY_COUNTS)

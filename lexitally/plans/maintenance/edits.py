@@ -9,48 +9,70 @@ from lexitally.operators.counts import add_counts, word_counts
 from lexitally.operators.ordering import top_per_group
 from lexitally.operators.tokens import extract_words
 from lexitally.plans.corpus import corpus_lines
+from lexitally.sources.sizes import shuffle_partitions_for
 from lexitally.sources.store import Store, Table
-from lexitally.sources.tables import SCHEMAS, read_table
+from lexitally.sources.tables import SCHEMAS, literal_table, read_table
 from lexitally.sources.workspace import materialize, scratch_path
 
 _LINE_KEY = ["file_id", "byte_offset"]
 
-# A line remembers its last edit, even a delete, so that an older edit arriving later loses.
-LINES = Table(
-    "lines",
-    "file_id bigint, byte_offset bigint, line string, "
-    "removed boolean, edited_at timestamp, edit_id bigint",
-    key=tuple(_LINE_KEY),
-)
+LAYOUT = Table("layout", "n_partitions int")
 COUNTS = Table("counts", "word string, cnt bigint", key=("word",))
 QUARANTINE = Table("quarantined_edits", SCHEMAS["line_edits"], key=("edit_id",))
 
 
-def load_corpus(store: Store, lines: DataFrame) -> None:
-    """Start an empty store with one copy of each line, and the counts of their words."""
+def lines_table(n_partitions: int) -> Table:
+    """The stored lines, dealt to the partitions in ranges of 16 MiB of a file.
+
+    A line remembers its last edit, even a delete, so that an older edit arriving later loses.
+    """
+    return Table(
+        "lines",
+        "file_id bigint, byte_offset bigint, line string, "
+        "removed boolean, edited_at timestamp, edit_id bigint",
+        key=tuple(_LINE_KEY),
+        partition=f"pmod(xxhash64(file_id, byte_offset >> 24), {n_partitions})",
+    )
+
+
+def load_corpus(store: Store, lines: DataFrame, n_partitions: int | None = None) -> None:
+    """Start an empty store with one copy of each line, and the counts of their words.
+
+    An edit will cost the reading of one partition. By default, their number follows the size.
+    """
+    n_partitions = n_partitions or shuffle_partitions_for(lines)
     unedited = {
         "removed": F.lit(False),
         "edited_at": F.lit(None).cast("timestamp"),
         "edit_id": F.lit(None).cast("long"),
     }
     with store.commit(0) as commit:
-        stored = commit.upsert(LINES, lines.distinct().withColumns(unedited))
+        commit.append(LAYOUT, literal_table(store.spark, [(n_partitions,)], LAYOUT.schema))
+        stored = commit.upsert(lines_table(n_partitions), lines.distinct().withColumns(unedited))
         commit.upsert(COUNTS, word_counts(stored, "line"))
 
 
+def _stored_lines(store: Store) -> Table:
+    if (layout := store.read(LAYOUT).first()) is None:
+        raise RuntimeError(f"No corpus has been loaded into {store.root.uri}")
+    return lines_table(layout.n_partitions)
+
+
 def stored_corpus(store: Store) -> DataFrame:
     """(file_id, byte_offset, line) with all edits so far applied."""
-    return store.read(LINES).where(~F.col("removed")).select(*_LINE_KEY, "line")
+    return store.read(_stored_lines(store)).where(~F.col("removed")).select(*_LINE_KEY, "line")
 
 
 def apply_edits(store: Store, edits: DataFrame) -> None:
     """Merge puts and deletes into the stored lines and correct the counts by the difference.
 
     The latest edit of a line wins, across runs too, so edits may come in any order and any number
-    of times. Only edited lines are tokenized and written. Other kinds of edit are quarantined.
+    of times. Only the partitions of edited lines are read, and only those lines are tokenized and
+    written. Other kinds of edit are quarantined.
     """
+    table = _stored_lines(store)
     known_kind = F.coalesce(F.col("kind").isin("put", "delete"), F.lit(False))
-    changes = materialize(_changes(store, edits.where(known_kind)))
+    changes = materialize(_changes(store, table, edits.where(known_kind)))
     signed = changes.select(F.stack(F.lit(2), F.lit(1), "line", F.lit(-1), "old_line"))
     differences = (
         extract_words(signed.toDF("sign", "line"), "line")
@@ -60,15 +82,16 @@ def apply_edits(store: Store, edits: DataFrame) -> None:
     )
     corrected = add_counts(store.read(COUNTS), differences)
     with store.commit() as commit:
-        commit.upsert(LINES, changes)
+        commit.upsert(table, changes)
         commit.upsert(COUNTS, corrected, delete_if=F.col("cnt") == 0)
         commit.upsert(QUARANTINE, edits.where(~known_kind).distinct())
 
 
-def _changes(store: Store, edits: DataFrame) -> DataFrame:
+def _changes(store: Store, table: Table, edits: DataFrame) -> DataFrame:
     """Each line's last edit, if it is newer than the stored line, with the text it replaces."""
     latest = top_per_group(edits, _LINE_KEY, [F.desc("edited_at"), F.desc("edit_id")], 1)
-    stored = store.read(LINES, matching=edits.select(*_LINE_KEY).distinct()).select(
+    edited = edits.select(*_LINE_KEY).distinct()
+    stored = store.read(table, matching=edited, only=table.partitions_of(edits)).select(
         *_LINE_KEY,
         F.col("line").alias("old_line"),
         F.when(F.col("edit_id").isNotNull(), F.struct("edited_at", "edit_id")).alias("old_edit"),
@@ -79,7 +102,7 @@ def _changes(store: Store, edits: DataFrame) -> DataFrame:
         latest.join(stored, _LINE_KEY, "left")
         .where(newer)
         .withColumns({"line": F.when(~removed, F.col("line")), "removed": removed})
-        .select(*LINES.columns, "old_line")
+        .select(*table.columns, "old_line")
     )
 
 

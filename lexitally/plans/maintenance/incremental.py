@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import or_zero
+from lexitally.operators.joins import prefilter
 from lexitally.operators.tokens import with_bucket
 from lexitally.plans.corpus import corpus_lines, load_days, words_with
-from lexitally.plans.maintenance.ledger import pending_days, record_days
+from lexitally.plans.maintenance.ledger import pending
 from lexitally.sources.store import Store, Table
 from lexitally.sources.tables import read_table
 from lexitally.sources.workspace import scratch_path
@@ -23,18 +24,16 @@ COUNTS = Table(
 def apply_loads(
     store: Store, lines: DataFrame, files: DataFrame, max_loads: int | None = None
 ) -> list[date]:
-    """Add the loads that the store has not seen, oldest first, and return their days.
+    """Add the files that the store has not seen, oldest load first, and return the loads' days.
 
-    A load is all the files loaded on one UTC day, so offer a day only once it is complete. With
-    ``max_loads`` the run stops early and leaves the rest to the next. ``lines`` need only hold the
-    new loads; others are not counted again, and only the words of the new ones are written.
+    A load is all the files loaded on one UTC day; one that has grown since the last run is taken up
+    again. With ``max_loads`` the run stops early and leaves the rest to the next. The lines of old
+    files are dropped before they are tokenized or shuffled, and only changed words are written.
     """
-    files = load_days(files)
-    days = pending_days(store, files.select("day"))[:max_loads]
-    if not days:
+    if not (new := pending(store, load_days(files).withColumnRenamed("file_id", "id"), max_loads)):
         return []
     added = (
-        words_with(lines, files.where(F.col("day").isin(days)))
+        words_of_files(lines, new.ids.withColumnRenamed("id", "file_id"))
         .groupBy("word")
         .agg(F.count("*").alias("added"), F.min("day").alias("first"), F.max("day").alias("last"))
     )
@@ -46,8 +45,13 @@ def apply_loads(
     )
     with store.commit() as commit:
         commit.upsert(COUNTS, with_bucket(updated))
-        record_days(commit, days)
-    return days
+        new.record(commit)
+    return new.days
+
+
+def words_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The words in the lines of a few stored ``files``, beside the other columns of those."""
+    return words_with(prefilter(lines, files, "file_id"), files)
 
 
 def incremental_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

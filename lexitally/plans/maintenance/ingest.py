@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.plans.jobs.count import input_folder
+from lexitally.sources.listing import files_to_read, list_input
 from lexitally.sources.store import Store, Table
-from lexitally.sources.text_files import file_name, list_files, paths_to_read, read_numbered_lines
-from lexitally.sources.workspace import scratch_path
+from lexitally.sources.text_files import file_name, read_files
+from lexitally.sources.workspace import materialize, scratch_path
 
 LINES = Table("lines", "file_name string, line_no bigint, line string")
 LOADED = Table("loaded_files", "file_name string")
@@ -19,18 +20,14 @@ def ingest(store: Store, folder: str) -> int:
     Files are known by name. The lines and the names are committed together, so a run that is
     repeated, or stopped halfway, never loads a file twice.
     """
-    spark = store.spark
-    first_run = store.last_commit() < 0
-    new_files = list_files(spark, folder).join(store.read(LOADED), "file_name", "anti")
-    paths = paths_to_read(new_files)
-    if paths:
-        lines = read_numbered_lines(spark, folder if first_run else paths)
+    offered = files_to_read(list_input(store.spark, folder)).where("length > 0")
+    new_files = materialize(offered.join(store.read(LOADED), "file_name", "anti"))
+    if n_files := new_files.count():
+        lines = read_files(new_files, numbered=True)
         with store.commit() as commit:
-            written = commit.append(LINES, lines.withColumn("file_name", file_name("file")))
-            # A file may hold no line, and one may have landed since the listing.
-            names = new_files.select("file_name").union(written.select("file_name"))
-            commit.append(LOADED, names.distinct())
-    return len(paths)
+            commit.append(LINES, lines.withColumn("file_name", file_name("file")))
+            commit.append(LOADED, new_files)
+    return n_files
 
 
 def ingest_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,50 @@
-"""The record of which days' input a store already holds."""
+"""The record of which files or messages a store already holds, kept by day.
+
+Only the days whose offered ids differ from last time are looked into. So a day may be offered while
+it is still growing, and yet a run does not compare its input with all of history.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lexitally.functions.numbers import wide
 from lexitally.sources.store import Commit, Store, Table
 from lexitally.sources.tables import literal_table
+from lexitally.sources.workspace import materialize
+
+APPLIED_DAYS = Table("applied_days", "day date, digest string")
+APPLIED_IDS = Table("applied_ids", "day date, id bigint", partition="day")
+
+
+class Pending(NamedTuple):
+    """The days to apply, in order, with a digest of each, and their (day, id) that are new."""
 
-APPLIED_DAYS = Table("applied_days", "day date")
+    digests: dict[date, str]
+    ids: DataFrame
 
+    @property
+    def days(self) -> list[date]:
+        return list(self.digests)
 
-def pending_days(store: Store, offered: DataFrame) -> list[date]:
-    """The offered values of ``day`` that are not applied yet, in order; one per calendar day."""
-    pending = offered.distinct().join(store.read(APPLIED_DAYS), "day", "anti")
-    return sorted(row.day for row in pending.collect())
+    def record(self, commit: Commit) -> None:
+        """Mark all this as applied, in the same commit as its counts."""
+        days = literal_table(commit.store.spark, list(self.digests.items()), APPLIED_DAYS.schema)
+        commit.append(APPLIED_DAYS, days.coalesce(1))
+        commit.append(APPLIED_IDS, self.ids)
 
 
-def record_days(commit: Commit, days: Sequence[date]) -> None:
-    """Mark ``days`` as applied, in the same commit as their counts."""
-    rows = literal_table(commit.store.spark, [(day,) for day in days], APPLIED_DAYS.schema)
-    commit.append(APPLIED_DAYS, rows.coalesce(1))
+def pending(store: Store, offered: DataFrame, max_days: int | None) -> Pending | None:
+    """What the store lacks of the oldest ``max_days`` changed days of (day, id) rows, if any."""
+    digest = F.sum(wide(F.xxhash64("id"))).cast("string")
+    digests = offered.groupBy("day").agg(digest.alias("digest"))
+    changed = digests.join(store.read(APPLIED_DAYS), ["day", "digest"], "anti")
+    if not (days := dict(sorted(changed.collect())[:max_days])):
+        return None
+    candidates = offered.where(F.col("day").isin(*days)).distinct()
+    new = candidates.join(store.read(APPLIED_IDS, only=days), ["day", "id"], "anti")
+    return Pending(days, materialize(new))

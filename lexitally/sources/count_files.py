@@ -19,7 +19,7 @@ from lexitally.letters import DEFAULT_LETTERS
 from lexitally.operators.layout import partition_by_initial, sort_within_buckets
 from lexitally.sources.filesystem import Location, TemporaryFolder
 from lexitally.sources.tables import literal_table
-from lexitally.sources.text_files import read_lines, read_numbered_lines, unescape
+from lexitally.sources.text_files import scan_lines, unescape
 from lexitally.tasks.files import join_pieces
 
 # The name of output file N, and of the empty file that marks a result as complete.
@@ -106,7 +106,7 @@ def read_counts(spark: SparkSession, path: str, numbered: bool = False) -> DataF
     # A first word that starts with U+FEFF looks like a byte-order mark, which the scan drops.
     files = (Location(spark, unquote(uri)) for uri in spark.read.text(path).inputFiles())
     marked = [file.uri for file in files if file.head(3) == codecs.BOM_UTF8]
-    lines = read_numbered_lines(spark, path) if numbered or marked else read_lines(spark, path)
+    lines = scan_lines(spark, path, numbered or bool(marked))
     word = F.substring_index("line", "\t", 1)
     if marked:
         lost = (F.col("line_no") == 0) & unescape(F.col("file")).isin(marked)

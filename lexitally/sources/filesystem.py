@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +31,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self._spark, self._path.getParent().toString())
 
+    @property
+    def path(self) -> str:
+        """The path without its scheme and host."""
+        return self._path.toUri().getPath()
+
     @property
     def pattern(self) -> str:
         return escape_glob(self.uri)
@@ -42,11 +47,22 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        # Fetched as one string, "{uri,uri}", because each name would take JVM calls of its own.
-        statuses = self._fs.listStatus(self._path)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return sorted(path.rpartition("/")[2] for path in re.split(r",\w+:/", joined) if path)
+        return [uri.rpartition("/")[2] for uri in self._uris(self._fs.listStatus(self._path))]
+
+    def matches(self) -> list[str]:
+        """What this path matches as a glob. It is an error if that is nothing."""
+        if not (uris := self._uris(self._fs.globStatus(self._path))):
+            raise FileNotFoundError(f"The input {self.uri} does not exist")
+        return uris
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that a glob matches below this folder."""
+        glob = self._java("org.apache.hadoop.fs.Path")(f"{self.pattern}/{pattern}")
+        return [uri[len(self.uri) + 1 :] for uri in self._uris(self._fs.globStatus(glob))]
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def head(self, n_bytes: int) -> bytes:
         """Up to ``n_bytes`` from the start of this file."""
@@ -79,6 +95,12 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
 
+    def _uris(self, statuses: JavaObject | None) -> list[str]:
+        # Fetched as one string, "{uri,uri}", because each name would take JVM calls of its own.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(filter(None, re.split(r",(?=\w+:/)", joined)))
+
     def _java(self, class_name: str) -> JavaClass:
         return JavaClass(class_name, self._spark._jvm._gateway_client)
 

@@ -1,17 +1,19 @@
 """Parquet tables that a job updates run after run, all together or not at all.
 
-A run writes what changed into new folders and then creates one empty marker file::
+A run writes what changed into new folders, its *change sets*, and then creates one empty marker::
 
-    <store>/counts/0000000007-<id>/part-...parquet
-    <store>/loads/0000000007-<id>/part-...parquet
+    <store>/counts/run=0000000007-<id>/part-...parquet
+    <store>/daily_counts/part=2025-03-01/run=0000000007-<id>/part-...parquet
     <store>/_commits/0000000007-<id>
 
-Readers ignore folders without a marker, so a run may be stopped at any point and repeated.
-Nothing is overwritten or deleted. A store has one writer at a time.
+Readers ignore folders without a marker, so a run may be stopped at any point and repeated. A folder
+whose name ends in ``.since-N`` takes the place of those beside it from run N on. Nothing is
+overwritten or deleted. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,31 +24,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexitally.sources.filesystem import Location
+from lexitally.sources.tables import literal_table
 
 _COMMIT = "_commit"
 _DELETED = "_deleted"
 _PARTITION = "part"
-_SNAPSHOT = ".snapshot"
+_RUN = "run"
+_CHANGE_SET = re.compile(rf"{_RUN}=(?P<run>(?P<number>\d+)-\w+)(\.since-(?P<since>\d+))?")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key``, the row written last for each key is the current one."""
+    """A stored table. With a ``key``, the row written last for each key is the current one.
+
+    ``partition`` is an SQL expression, a date or an integer, that divides the table so that a run
+    reads and compacts only the parts it touches. In a keyed table it must depend on the key alone.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    partition: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def partitions_of(self, rows: DataFrame) -> list[object]:
+        """The partitions that these rows belong to."""
+        return [row[0] for row in rows.selectExpr(self.partition).distinct().collect()]
+
 
 class Store:
     """The tables under one path.
 
-    Once a keyed table has gathered ``max_change_sets`` sets of changes, the next run also writes
-    a snapshot of it, which keeps the cost of reading in check.
+    Once a table or a partition has more than ``max_change_sets``, the newest are merged. An older
+    one joins in only when the newer have grown as large, so a row is rewritten rarely.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_change_sets: int = 24) -> None:
@@ -68,56 +81,55 @@ class Store:
         self._require_newest(commit)
         (self.root / "_commits" / commit.name).touch()
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: Table, matching: DataFrame | None = None, only: Collection | None = None
+    ) -> DataFrame:
         """The rows that a table has now. Later commits do not change the DataFrame.
 
-        ``matching`` holds values of some key columns. Only rows with those values are returned,
-        and the others are dropped before versions are compared.
+        ``only`` names the partitions to read. ``matching`` holds values of some key columns: only
+        rows with those are returned, and the others are dropped before versions are compared.
         """
-        return self.current_rows(table, self.change_sets(table), matching)
-
-    def read_partitions(self, table: Table, only: Collection[object] | None = None) -> DataFrame:
-        """The current rows of a table kept by :meth:`Commit.replace_partitions`."""
-        wanted = None if only is None else {f"{_PARTITION}={value}" for value in only}
-        latest = {
-            name: folder
-            for folder in self.change_sets(table)
-            for name in folder.names()
-            if name.startswith(f"{_PARTITION}=") and (wanted is None or name in wanted)
-        }
-        return self._load(table.schema, [folder / name for name, folder in latest.items()])
-
-    def change_sets(self, table: Table) -> list[Location]:
-        """The folders that make up a table, oldest first. All its other folders are obsolete."""
+        return self.current_rows(table, self.change_sets(table, only), matching)
+
+    def change_sets(self, table: Table, only: Collection | None = None) -> list[str]:
+        """The folders below a table's own that make it up, oldest first. Others are obsolete."""
+        home = self.root / table.name
+        if table.partition is None:
+            prefixes = [""]
+        elif only is None:
+            prefixes = [f"{name}/" for name in home.names() if name.startswith(f"{_PARTITION}=")]
+        else:
+            prefixes = [f"{_PARTITION}={value}/" for value in sorted(set(only))]
         committed = set((self.root / "_commits").names())
-        live: list[str] = []
-        for name in (self.root / table.name).names():
-            if name.removesuffix(_SNAPSHOT) in committed:
-                live = [name] if name.endswith(_SNAPSHOT) else [*live, name]
-        return [self.root / f"{table.name}/{name}" for name in live]
+        return [p + name for p in prefixes for name in _live((home / p).names(), committed)]
 
     def current_rows(
-        self, table: Table, folders: list[Location], matching: DataFrame | None = None
+        self, table: Table, change_sets: list[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """What is left of a table after applying these change sets."""
+        rows = self.latest_versions(table, change_sets, matching)
+        return rows.where(~F.col(_DELETED)).select(*table.columns) if table.key else rows
+
+    def latest_versions(
+        self, table: Table, change_sets: list[str], matching: DataFrame | None = None
     ) -> DataFrame:
-        """What is left of a table after applying the change sets in ``folders``."""
-        if not table.key:
-            return self._load(table.schema, folders)
-        rows = self._load(f"{table.schema}, {_DELETED} boolean, {_COMMIT} bigint", folders)
+        """:meth:`current_rows`, and also the marks that deletions have left."""
+        schema = table.schema + (f", {_DELETED} boolean, {_COMMIT} bigint" if table.key else "")
+        home = (self.root / table.name).pattern
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{home}/{name}" for name in change_sets))
         if matching is not None:
             same = [rows[name].eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
             rows = rows.join(matching.alias("wanted"), same, "semi")
-        if len(folders) > 1:
-            values = [name for name in rows.columns if name not in (*table.key, _COMMIT)]
+        if table.key and len(change_sets) > len(set(map(_partition_of, change_sets))):
+            values = [name for name in rows.columns if name not in table.key]
             rows = rows.groupBy(*table.key).agg(*(F.max_by(v, _COMMIT).alias(v) for v in values))
-        return rows.where(~F.col(_DELETED)).select(*table.columns)
+        return rows
 
     def _require_newest(self, commit: Commit) -> None:
         if commit.number <= self.last_commit():
             raise RuntimeError(f"Another run has already updated {self.root.uri}")
 
-    def _load(self, schema: str, folders: list[Location]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
-
 
 class Commit:
     """The writes of one run, at most one for each table."""
@@ -129,38 +141,79 @@ class Commit:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return the rows as written."""
-        folder = self._folder(table)
-        rows.select(*table.columns).write.parquet(folder.uri)
-        return self.store.current_rows(table, [folder])
+        return self._add(table, rows.select(*table.columns))
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, or remove the key where ``delete_if`` holds.
 
         Returns the inserted and replaced rows as written.
         """
-        folder = self._folder(table)
-        self._write_versions(table, rows, folder, delete_if)
-        earlier = self.store.change_sets(table)
-        if len(earlier) >= self.store.max_change_sets:
-            current = self.store.current_rows(table, [*earlier, folder])
-            self._write_versions(table, current, self._folder(table, _SNAPSHOT))
-        return self.store.current_rows(table, [folder])
-
-    def replace_partitions(self, table: Table, rows: DataFrame, by: str) -> None:
-        """Replace the partitions that have rows here. ``by`` is a date or an integer column."""
-        labelled = rows.select(*table.columns, F.col(by).alias(_PARTITION))
-        # Rebalancing merges small partitions into one file each and splits large ones.
-        writer = labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        writer.parquet(self._folder(table).uri)
-
-    def _write_versions(
-        self, table: Table, rows: DataFrame, folder: Location, delete_if: Column | None = None
-    ) -> None:
-        rows.select(
-            *table.columns,
-            (F.lit(False) if delete_if is None else delete_if).alias(_DELETED),
-            F.lit(self.number).cast("long").alias(_COMMIT),
-        ).write.parquet(folder.uri)
-
-    def _folder(self, table: Table, suffix: str = "") -> Location:
-        return self.store.root / f"{table.name}/{self.name}{suffix}"
+        deleted = (F.lit(False) if delete_if is None else delete_if).alias(_DELETED)
+        version = F.lit(self.number).cast("long").alias(_COMMIT)
+        return self._add(table, rows.select(*table.columns, deleted, version))
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """In a table without a key, replace the partitions that have rows here."""
+        self._write(table, rows.select(*table.columns, F.lit(f"{self.name}.since-0").alias(_RUN)))
+
+    def _add(self, table: Table, rows: DataFrame) -> DataFrame:
+        self._write(table, rows.withColumn(_RUN, F.lit(self.name)))
+        pattern = f"{_PARTITION}=*/" * bool(table.partition) + f"{_RUN}={self.name}"
+        written = (self.store.root / table.name).find(pattern)
+        self._compact(table, written)
+        return self.store.current_rows(table, written)
+
+    def _compact(self, table: Table, written: list[str]) -> None:
+        home = self.store.root / table.name
+        by_partition: dict[str, list[str]] = {_partition_of(name): [] for name in written}
+        for name in [*self.store.change_sets(table, by_partition), *written] if written else []:
+            by_partition[_partition_of(name)].append(name)
+        merges = {
+            partition: names[-_worth_merging([(home / name).size() for name in names]) :]
+            for partition, names in by_partition.items()
+            if len(names) > self.store.max_change_sets
+        }
+        if not merges:
+            return
+        rows = self.store.latest_versions(table, [n for names in merges.values() for n in names])
+        runs = [(p, f"{self.name}.since-{_first_run(names[0])}") for p, names in merges.items()]
+        named = literal_table(self.store.spark, runs, f"_merged string, {_RUN} string")
+        partition = F.expr(table.partition or "''").cast("string")
+        merged = rows.join(F.broadcast(named), partition == F.col("_merged"))
+        self._write(table, merged.drop("_merged"))
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        folders = [_RUN]
+        if table.partition:
+            # Rebalancing merges small partitions into one file each and splits large ones.
+            rows = rows.withColumn(_PARTITION, F.expr(table.partition))
+            rows, folders = rows.hint("rebalance", _PARTITION), [_PARTITION, _RUN]
+        rows.write.partitionBy(*folders).mode("append").parquet((self.store.root / table.name).uri)
+
+
+def _live(names: list[str], committed: set[str]) -> list[str]:
+    """Of the sorted folders in one place, those that are committed and not merged into another."""
+    live: list[str] = []
+    for match in filter(None, map(_CHANGE_SET.fullmatch, names)):
+        if match["run"] in committed:
+            while live and _first_run(live[-1]) >= _first_run(match[0]):
+                live.pop()
+            live.append(match[0])
+    return live
+
+
+def _first_run(change_set: str) -> int:
+    match = _CHANGE_SET.search(change_set)
+    return int(match["since"] or match["number"])
+
+
+def _partition_of(change_set: str) -> str:
+    return change_set.rpartition("/")[0].removeprefix(f"{_PARTITION}=")
+
+
+def _worth_merging(sizes: list[int]) -> int:
+    """How many of the newest change sets to merge: half, and any older that they outweigh."""
+    count = max(2, len(sizes) // 2)
+    while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+        count += 1
+    return count

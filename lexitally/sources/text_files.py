@@ -1,26 +1,31 @@
-"""Folders of plain and compressed text files.
+"""The lines of plain and compressed text files.
 
-Names that start with ``_`` or ``.`` are skipped and archives are unpacked by their extension.
-Text is UTF-8: a leading byte-order mark is dropped and invalid bytes become U+FFFD. Lines end at
-CRLF, CR or LF. A missing input or a damaged archive fails the job.
+Exactly the names that end in ``.gz`` or ``.bz2`` are unpacked. Text is UTF-8: a leading byte-order
+mark is dropped and invalid bytes become U+FFFD. Lines end at CRLF, CR or LF. A missing input or a
+damaged archive fails the job.
+
+Spark's scan reads ordinary plain files, and splits large ones. Archives, and names to which Hadoop
+gives a meaning of its own, are read in Arrow tasks by the same code that audits an input.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import re
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitally.operators.ordering import ROW, SLICE, number_slices
+from lexitally.functions.numbers import or_zero
+from lexitally.operators.ordering import ROW, SLICE, number_slices, rows_above
 from lexitally.sources.filesystem import Location, escape_glob
-from lexitally.sources.sizes import estimated_bytes, shuffle_partitions
+from lexitally.sources.listing import UPLOAD_SUFFIX, files_to_read, is_skipped, list_input
+from lexitally.sources.sizes import shuffle_partitions, split_bytes
 from lexitally.sources.workspace import materialize
-from lexitally.tasks.archives import find_damaged_bzip2
+from lexitally.tasks.archives import bzip2_checksums, read_whole_files
 from lexitally.tasks.files import write_files
 
-# Up to these sizes, a bzip2 file is checked by unpacking it and a gzip file is left to one task.
-BZIP2_UNPACK_LIMIT = 64 * 2**20
+# Up to this size, the lines of a file that cannot be split stay in the task that reads it.
 GZIP_SPREAD_LIMIT = 4 * 2**20
 _TEXT_BYTES_PER_GZIP_BYTE = 3
 _DEALT_LINES_BITS = 10
@@ -28,14 +33,10 @@ _SLICE_LINES_BITS = 20
 
 # A count over part of the input is a wrong count, whatever the session would tolerate.
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
-# A file stream would otherwise pass over files dated a week before the newest one.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def is_skipped(file_name: Column) -> Column:
-    """Whether a file's name marks it as bookkeeping or as an upload in progress."""
-    return file_name.startswith("_") | file_name.startswith(".")
+# The endings, in either case, for which Spark or Hadoop may choose a codec.
+_CODEC_ENDINGS = "br|bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|xz|zst|zstd"
+# Names that they cannot open, or do not list.
+_OUT_OF_REACH = rf":|{re.escape(UPLOAD_SUFFIX)}\z"
 
 
 def unescape(uri: Column) -> Column:
@@ -48,56 +49,87 @@ def file_name(uri: Column | str) -> Column:
     return unescape(F.substring_index(uri, "/", -1))
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One (file, line) row for each line of the given files, folders or globs."""
-    scan = _scan(spark, paths)
-    lines = _lines(scan) if estimated_bytes(scan) <= GZIP_SPREAD_LIMIT else _balanced_lines(scan)
-    return _with_bzip2_check(lines, paths)
-
+def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
+    """One (file, line) row for each line of the given files, folders or globs.
 
-def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """(file, line_no, line), numbered from 0 in each file; large files are read in parallel."""
-    split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    scanned = _lines(_scan(spark, paths), split.alias(SLICE), row.alias(ROW))
-    lines = materialize(_with_bzip2_check(scanned, paths))
-    # A gzip file is a single split however long it is, so splits are cut up further.
-    sliced = lines.withColumn(SLICE, F.struct(SLICE, F.shiftright(ROW, _SLICE_LINES_BITS)))
-    return number_slices(sliced, ["file"], "line_no").select("file", "line_no", "line")
+    A subfolder is an error unless ``recursive`` asks for the files at any depth.
+    """
+    return read_listed(list_input(spark, paths, recursive), paths)
 
 
-def list_files(spark: SparkSession, paths: str | list[str], names: str = "*") -> DataFrame:
-    """(file_name, path, length) of the non-empty files that a scan would read, unopened."""
-    return _describe(spark.read.load(paths, "binaryFile", _FILE_SCHEMA, pathGlobFilter=names))
+def read_listed(listing: DataFrame, paths: str | list[str]) -> DataFrame:
+    """:func:`read_lines`, given the listing of ``paths``."""
+    files, name = files_to_read(listing), F.col("file_name")
+    if not listing.where(F.col("is_folder") & ~_is_ordinary(name)).isEmpty():
+        # A scan of the whole tree might enter a skipped folder, or skip another.
+        return read_files(files)
+    scan = _scan(listing.sparkSession, paths).where(_is_ordinary(F.col("_metadata.file_name")))
+    return _lines(scan).union(read_files(files.where(~_is_ordinary(name))))
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`list_files` as a stream of the files that land in ``folder``.
+def read_files(files: DataFrame, numbered: bool = False) -> DataFrame:
+    """(file, line) for a stored table of (file_name, path, length); ``line_no`` on request.
 
-    Names are streamed rather than lines because Spark 4.1 repeats all files of a micro-batch if one
-    has a glob character in its name. A repeated name is easily dropped; a repeated line is not.
+    Tasks read and number whole files, so the paths stay on the executors and no line is shuffled.
+    Only the files that are split over several tasks, and so are fewer than these, are named here.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**ANY_FILE_AGE)
-    return _describe(reader.load(folder))
-
-
-def paths_to_read(files: DataFrame) -> list[str]:
-    """Listed files as the argument of a scan, which keeps its list of files in this process."""
-    return sorted({escape_glob(row.path) for row in files.select("path").collect()})
+    spark, name, length = files.sparkSession, F.col("file_name"), F.col("length")
+    to_split = (length > split_bytes(spark)) & _is_ordinary(F.regexp_replace(name, r"\.bz2\z", "."))
+    whole = files.where(~to_split & (length > 0))
+    whole_length = F.when(~to_split, length)
+    large, n_bytes, longest = files.agg(
+        F.collect_list(F.when(to_split, F.col("path"))),
+        or_zero(F.sum(whole_length)),
+        or_zero(F.max(whole_length)),
+    ).first()
+
+    n_tasks = shuffle_partitions(spark)
+    fair_share = max(n_bytes // (n_tasks * _TEXT_BYTES_PER_GZIP_BYTE), GZIP_SPREAD_LIMIT)
+    if numbered or longest <= fair_share:
+        parts = [_read_whole(whole, n_bytes)]
+    else:
+        # Only one task can unpack such a file, but the far costlier work on its lines is shared.
+        oversized = _read_whole(whole.where(length > fair_share), n_bytes)
+        dealt = oversized.repartition(n_tasks, "file", F.shiftright("line_no", _DEALT_LINES_BITS))
+        parts = [_read_whole(whole.where(length <= fair_share), n_bytes), dealt]
+    if large:
+        parts.append(scan_lines(spark, [escape_glob(path) for path in large], numbered))
+    if any(path.endswith(".bz2") for path in large):
+        parts.append(_fail_if_damaged(files.where(to_split & name.endswith(".bz2"))))
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return lines if numbered else lines.drop("line_no")
+
+
+def scan_lines(spark: SparkSession, paths: str | list[str], numbered: bool = False) -> DataFrame:
+    """(file, line) by Spark's scan alone, for files with ordinary names; ``line_no`` on request."""
+    if not numbered:
+        return _lines(_scan(spark, paths))
+    split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    lines = materialize(_lines(_scan(spark, paths), split.alias(SLICE), row.alias(ROW)))
+    sliced = lines.withColumn(SLICE, F.struct(SLICE, F.shiftright(ROW, _SLICE_LINES_BITS)))
+    return number_slices(sliced, ["file"], "line_no").select("file", "line_no", "line")
 
 
 def write_folder(files: DataFrame, folder: str) -> str:
-    """Have the executors write (file_name, content) rows into ``folder``, bytes unchanged."""
+    """Have the executors write (file_name, content) rows into ``folder``, bytes unchanged.
+
+    If the rows have a column ``subfolder``, each file is put there.
+    """
     target = Location(files.sparkSession, folder)
     target.make_folder()
-    written = files.select("file_name", "content").mapInArrow(
-        partial(write_files, target.uri), "file_name string"
-    )
+    written = files.mapInArrow(partial(write_files, target.uri), "file_name string")
     written.write.format("noop").mode("append").save()
     return folder
 
 
+def _is_ordinary(name: Column) -> Column:
+    """Whether Spark's scan would read a file of this name, and read it as plain text."""
+    return ~is_skipped(name) & ~name.rlike(rf"{_OUT_OF_REACH}|(?i:\.({_CODEC_ENDINGS}))\z")
+
+
 def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return _not_skipped(spark.read.options(**_STRICT).text(paths))
+    # Looking up files recursively is what turns partition discovery off.
+    return spark.read.options(**_STRICT).text(paths, recursiveFileLookup=True)
 
 
 def _lines(scan: DataFrame, *extra: Column) -> DataFrame:
@@ -105,39 +137,37 @@ def _lines(scan: DataFrame, *extra: Column) -> DataFrame:
     return scan.select(file.alias("file"), line.alias("line"), *extra)
 
 
-def _balanced_lines(scan: DataFrame) -> DataFrame:
-    """The lines of a scan, with those of any gzip file that would hold up the job dealt out.
-
-    Only one task can unpack such a file, but the far costlier work on its lines can be shared.
-    """
-    n_tasks = shuffle_partitions(scan.sparkSession)
-    fair_share = estimated_bytes(scan) // (n_tasks * _TEXT_BYTES_PER_GZIP_BYTE)
-    oversized = F.col("_metadata.file_name").endswith(".gz") & (
-        F.col("_metadata.file_size") > max(fair_share, GZIP_SPREAD_LIMIT)
-    )
-    numbered = _lines(scan.where(oversized), F.monotonically_increasing_id().alias(ROW))
-    dealt_out = numbered.repartition(n_tasks, F.shiftright(ROW, _DEALT_LINES_BITS)).drop(ROW)
-    return _lines(scan.where(~oversized)).union(dealt_out)
+def _read_whole(files: DataFrame, n_bytes: int) -> DataFrame:
+    spark = files.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // split_bytes(spark))
+    paths = files.select("path").repartition(n_tasks, "path")
+    return paths.mapInArrow(read_whole_files, "file string, line_no bigint, line string")
 
 
-def _with_bzip2_check(lines: DataFrame, paths: str | list[str]) -> DataFrame:
-    """Add a branch that has no rows if all bzip2 archives are whole, and otherwise fails.
+def _fail_if_damaged(archives: DataFrame) -> DataFrame:
+    """No rows if these bzip2 archives are whole, and otherwise an error.
 
-    Spark's own reader passes over anything that is not a block, so an archive that was cut off
-    between two blocks would go unnoticed.
+    Spark's reader verifies each block that it finds, but passes over one whose marker is damaged or
+    missing. So tasks gather the checksums of their byte ranges. Those of a stream's blocks, each
+    rotated by the number of blocks after it, must cancel the checksum at its end.
     """
-    archives = list_files(lines.sparkSession, paths, "*.bz2")
-    if not archives.inputFiles():
-        return lines
-    damaged = archives.mapInArrow(partial(find_damaged_bzip2, BZIP2_UNPACK_LIMIT), "path string")
-    failure = F.raise_error(F.concat(F.lit("Damaged archive: "), "path")).isNotNull()
-    return lines.unionByName(damaged.where(failure).toDF("file"), allowMissingColumns=True)
-
-
-def _describe(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1).alias("file_name")
-    return _not_skipped(files).where(F.col("length") > 0).select(name, "path", "length")
-
-
-def _not_skipped(files: DataFrame) -> DataFrame:
-    return files.where(~is_skipped(F.col("_metadata.file_name")))
+    spark, path = archives.sparkSession, F.col("path")
+    step = split_bytes(spark)
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))).alias("start")
+    ranges = archives.select(path, starts).repartition(shuffle_partitions(spark), path, "start")
+    markers = ranges.mapInArrow(
+        partial(bzip2_checksums, step), "path string, bit bigint, is_end boolean, checksum bigint"
+    )
+    stream = F.count_if("is_end").over(rows_above(["path"], ["bit"]))
+    from_end = F.row_number().over(Window.partitionBy(path, "stream").orderBy(F.desc("bit")))
+    turns = F.greatest(from_end - 2, F.lit(0)) % 32
+    rotated = F.expr("(checksum << turns | checksum >> (32 - turns)) & 4294967295")
+    failure = F.raise_error(F.concat(F.lit("Damaged archive: "), path))
+    return (
+        markers.withColumn("stream", stream)
+        .withColumn("turns", turns)
+        .groupBy(path, "stream")
+        .agg((F.bool_or("is_end") & (F.bit_xor(rotated) == 0)).alias("sound"))
+        .where(F.when(F.col("sound"), False).otherwise(failure))
+        .select(path.alias("file"))
+    )

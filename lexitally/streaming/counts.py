@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lexitally.functions.times import HOUR, utc_hour
+from lexitally.functions.times import HOUR, day_number_sql, utc_hour
 from lexitally.letters import DEFAULT_LETTERS
-from lexitally.operators.counts import add_counts, tally_per_shard, word_counts
+from lexitally.operators.counts import add_counts, merge_counts, tally_per_shard, word_counts
 from lexitally.operators.tokens import extract_words, with_bucket
 from lexitally.sources.count_files import read_counts, write_counts
+from lexitally.sources.filesystem import escape_glob
+from lexitally.sources.listing import UPLOAD_SUFFIX, files_to_read, list_input
 from lexitally.sources.store import Commit, Store, Table
 from lexitally.sources.tables import SCHEMAS
-from lexitally.sources.text_files import paths_to_read, read_lines
+from lexitally.sources.text_files import read_files
 from lexitally.sources.workspace import materialize, scratch_path
-from lexitally.streaming.feed import first_deliveries, since_earliest
+from lexitally.streaming.feed import first_deliveries
 from lexitally.streaming.replay import replay_feed, replay_folder
 from lexitally.streaming.runner import upsert_batches, write_batches
 
@@ -29,6 +33,7 @@ HOURLY_COUNTS = Table(
     "hourly_counts",
     "window_start timestamp, word string, bucket int, cnt bigint",
     key=("window_start", "word"),
+    partition=day_number_sql("window_start"),
 )
 SET_ASIDE = Table("set_aside", f"{SCHEMAS['line_feed']}, reason string")
 
@@ -39,19 +44,32 @@ def keep_folder_counts(
     """Keep ``counts`` equal to a count of all the files that have landed so far."""
 
     def add_files(batch: DataFrame, commit: Commit) -> None:
-        if paths := paths_to_read(batch):
-            added = materialize(word_counts(read_lines(batch.sparkSession, paths), "line", letters))
-            stored = store.read(FOLDER_COUNTS, matching=added.select("word"))
-            commit.upsert(FOLDER_COUNTS, add_counts(stored, added))
+        lines = read_files(materialize(batch.distinct()))
+        added = materialize(word_counts(lines, "line", letters))
+        stored = store.read(FOLDER_COUNTS, matching=added.select("word"))
+        commit.upsert(FOLDER_COUNTS, add_counts(stored, added))
 
     return write_batches(files, store, add_files)
 
 
+def folder_totals(
+    store: Store, folder: str, letters: str = DEFAULT_LETTERS, recursive: bool = False
+) -> DataFrame:
+    """What a batch count of a watched folder would give, once its stream has caught up.
+
+    Files that still have the name of an upload are counted on the spot but not stored, as the
+    stream will meet them again when they are renamed.
+    """
+    files = files_to_read(list_input(store.spark, escape_glob(folder), recursive))
+    uploads = read_files(files.where(F.col("path").rlike(rf"{re.escape(UPLOAD_SUFFIX)}(/|\z)")))
+    return merge_counts(store.read(FOLDER_COUNTS), word_counts(uploads, "line", letters))
+
+
 def stream_folder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the input files as they land, publish the per-letter files, and return their lines."""
-    store = replay_folder(spark, data_dir, keep_folder_counts)
+    store, folder = replay_folder(spark, data_dir, keep_folder_counts)
     output = scratch_path(spark, "counts")
-    write_counts(store.read(FOLDER_COUNTS), output)
+    write_counts(folder_totals(store, folder), output)
     return read_counts(spark, output).select("word", F.col("file_no").alias("bucket"), "cnt")
 
 
@@ -93,7 +111,7 @@ def _add_hours(batch: DataFrame, commit: Commit) -> None:
     commit.append(SET_ASIDE, batch.where(F.col("reason").isNotNull()))
     on_time = batch.where(F.col("reason").isNull())
     added = tally_per_shard(on_time, "line", ["window_start"])
-    stored = commit.store.read(HOURLY_COUNTS).where(since_earliest(on_time, "window_start"))
+    stored = commit.store.read(HOURLY_COUNTS, only=HOURLY_COUNTS.partitions_of(on_time))
     commit.upsert(HOURLY_COUNTS, with_bucket(add_counts(stored, added)))
 
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.sources.listing import ANY_FILE_AGE
 from lexitally.sources.tables import SCHEMAS
-from lexitally.sources.text_files import ANY_FILE_AGE
 from lexitally.tasks.rows import drop_nearby_copies
 
 
@@ -31,9 +30,3 @@ def first_deliveries(feed: DataFrame, max_disorder: str | None = None) -> DataFr
         return thinned.dropDuplicates(["message_id"])
     bounded = thinned.withWatermark("arrived_at", max_disorder)
     return bounded.dropDuplicates(["message_id", "arrived_at"])
-
-
-def since_earliest(batch: DataFrame, column: str) -> Column:
-    """A filter that lets a scan skip the stored rows older than anything in ``batch``."""
-    earliest = batch.agg(F.unix_micros(F.min(column))).first()[0]
-    return F.col(column) >= F.timestamp_micros(F.lit(earliest).cast("long"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lexitally.functions.times import HOUR, day_number_sql, period_number
+from lexitally.operators.counts import add_counts, tally_per_shard
 from lexitally.operators.ordering import by_frequency, top_per_group
-from lexitally.operators.tokens import extract_words, with_bucket
+from lexitally.operators.tokens import with_bucket
 from lexitally.sources.store import Commit, Store, Table
 from lexitally.sources.workspace import materialize
 from lexitally.streaming.feed import first_deliveries
@@ -20,39 +22,59 @@ LEADERBOARD = Table(
     "leaderboard",
     "window_start timestamp, bucket int, word string, rank int, cnt bigint",
     key=(*_BOARD, "rank"),
+    partition=day_number_sql("window_start"),
+)
+# Hours are numbered from the epoch.
+HOUR_COUNTS = Table(
+    "hour_counts",
+    "hour bigint, word string, cnt bigint",
+    key=("hour", "word"),
+    partition="floor(hour / 24)",
 )
 
 
 def keep_leaderboard(
-    feed: DataFrame,
-    store: Store,
-    places: int = 3,
-    length: str = "6 hours",
-    slide: str = "1 hour",
-    max_disorder: str | None = None,
+    feed: DataFrame, store: Store, places: int = 3, hours: int = 6, max_disorder: str | None = None
 ) -> DataStreamWriter:
-    """Keep ``leaderboard`` for every window of writing time, revising it for messages however late.
+    """Keep ``leaderboard`` for the ``hours`` from each clock hour, revised for any late message.
 
-    Counts only grow, so a board's new leaders are among its old ones and the words that just
-    changed. The rest of a window's vocabulary is never ranked again.
+    Words are counted once, by hour, and a batch reads only the days around its own. Counts only
+    grow, so a board's new leaders are among its old ones and the words that just changed. The rest
+    of a window's vocabulary is neither summed nor ranked again.
     """
-    words = extract_words(first_deliveries(feed, max_disorder).select("written_at", "line"), "line")
-    counts = (
-        words.select(F.window("written_at", length, slide)["start"].alias("window_start"), "word")
-        .groupBy("window_start", "word")
-        .agg(F.count("*").alias("cnt"))
-    )
 
     def leaders(entrants: DataFrame) -> DataFrame:
         return top_per_group(entrants, _BOARD, by_frequency(), places)
 
-    def revise(changed: DataFrame, commit: Commit) -> None:
-        challengers = materialize(leaders(with_bucket(changed)))
-        holders = store.read(LEADERBOARD, matching=challengers.select(*_BOARD))
+    def revise(batch: DataFrame, commit: Commit) -> None:
+        added = materialize(tally_per_shard(batch, "line", ["hour"]))
+        around = F.explode(F.sequence(F.col("hour") - (hours - 1), F.col("hour") + (hours - 1)))
+        days = HOUR_COUNTS.partitions_of(added.select(around.alias("hour")))
+        stored = store.read(HOUR_COUNTS, matching=added.select("word").distinct(), only=days)
+        commit.upsert(HOUR_COUNTS, add_counts(stored, added))
+
+        challengers = materialize(leaders(with_bucket(_changed_windows(stored, added, hours))))
+        holders = store.read(LEADERBOARD, matching=challengers.select(*_BOARD), only=days)
         entrants = challengers.unionByName(holders).groupBy(*_BOARD, "word")
         commit.upsert(LEADERBOARD, leaders(entrants.agg(F.max("cnt").alias("cnt"))))
 
-    return write_batches(counts, store, revise)
+    timed = first_deliveries(feed.where(F.col("written_at").isNotNull()), max_disorder)
+    hour = period_number("written_at", HOUR).alias("hour")
+    return write_batches(timed.select(hour, "line"), store, revise)
+
+
+def _changed_windows(stored: DataFrame, added: DataFrame, hours: int) -> DataFrame:
+    """(window_start, word, cnt) wherever a window has ``added`` counts of the word."""
+    first_hour = F.explode(F.sequence(F.col("hour") - (hours - 1), "hour"))
+    return (
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(added.withColumn("is_new", F.lit(True)))
+        .withColumn("first_hour", first_hour)
+        .groupBy(F.timestamp_micros(F.col("first_hour") * HOUR).alias("window_start"), "word")
+        .agg(F.sum("cnt").alias("cnt"), F.bool_or("is_new").alias("changed"))
+        .where("changed")
+        .drop("changed")
+    )
 
 
 def stream_sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lexitally.sources.sizes import estimated_bytes, shuffle_partitions_for
+from lexitally.sources.listing import stream_files
+from lexitally.sources.sizes import shuffle_partitions_for
 from lexitally.sources.store import Store
 from lexitally.sources.tables import read_table
-from lexitally.sources.text_files import stream_files, write_folder
+from lexitally.sources.text_files import write_folder
 from lexitally.sources.workspace import scratch_path
 from lexitally.streaming.feed import read_feed
 from lexitally.streaming.runner import catch_up, stream_session
 
 StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
 
-# The state of a recording up to this size is kept in memory.
-_FITS_MEMORY_BYTES = 4 * 2**20
-
 
 def replay_feed(spark: SparkSession, data_dir: str, job: StreamJob, n_batches: int = 3) -> Store:
     """Deliver the feed in batches, stopping and resuming ``job`` between them.
@@ -37,13 +35,18 @@ def replay_feed(spark: SparkSession, data_dir: str, job: StreamJob, n_batches: i
     return store
 
 
-def replay_folder(spark: SparkSession, data_dir: str, job: StreamJob, n_batches: int = 3) -> Store:
-    """Let the files land in batches, oldest first, stopping and resuming ``job`` between them."""
+def replay_folder(
+    spark: SparkSession, data_dir: str, job: StreamJob, n_batches: int = 3
+) -> tuple[Store, str]:
+    """Let the files land in batches, oldest first, stopping and resuming ``job`` between them.
+
+    Returns the job's store and the folder in which they landed.
+    """
     recorded = read_table(spark, data_dir, "raw_files")
     session, inbox, store = _prepare(recorded)
     for batch in _batches(recorded, F.unix_seconds("modified_at"), n_batches):
         catch_up(job(stream_files(session, write_folder(batch, inbox)), store))
-    return store
+    return store, inbox
 
 
 def _batches(rows: DataFrame, position: Column, n_batches: int) -> list[DataFrame]:
@@ -56,7 +59,7 @@ def _batches(rows: DataFrame, position: Column, n_batches: int) -> list[DataFram
 
 def _prepare(recorded: DataFrame) -> tuple[SparkSession, str, Store]:
     spark = recorded.sparkSession
-    session = stream_session(spark, state_on_disk=estimated_bytes(recorded) > _FITS_MEMORY_BYTES)
+    session = stream_session(spark)
     # Each state partition commits files for every batch, which a short recording does not repay.
     session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions_for(recorded))
     return session, scratch_path(spark, "inbox"), Store(spark, scratch_path(spark, "stream"))

@@ -20,12 +20,10 @@ _STATE_ON_DISK = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def stream_session(spark: SparkSession, state_on_disk: bool = True) -> SparkSession:
+def stream_session(spark: SparkSession) -> SparkSession:
     """A copy of the session with defaults for streams. Its own settings take precedence."""
     # Left alone, Spark starts one task for each new file just to look up its size.
-    defaults = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    if state_on_disk:
-        defaults |= _STATE_ON_DISK
+    defaults = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism), **_STATE_ON_DISK}
     session = spark.newSession()
     for key, value in (defaults | spark.conf.getAll).items() - session.conf.getAll.items():
         session.conf.set(key, value)

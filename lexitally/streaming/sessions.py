@@ -3,17 +3,18 @@
 Spark's session windows close for good at a watermark and would hold a session's vocabulary in a
 single state row. Here time is cut into *slots* as long as the allowed gap. The messages of one slot
 always share a session, so they are summed up first, and a writer has at most one row per slot
-however much they write.
+however much they write. Tables are divided by day, and a batch reads only the days of the sessions
+that it touches, however old its messages are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lexitally.functions import arrays, text
-from lexitally.functions.times import MINUTE, period_number
+from lexitally.functions.times import DAY, MINUTE, day_number_sql, period_number
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import rows_above, running_total
 from lexitally.operators.tokens import extract_words
@@ -28,8 +29,13 @@ SESSIONS = Table(
     "writer_id bigint, first_at timestamp, last_at timestamp, "
     "n_lines bigint, n_tokens bigint, cnt bigint, n_words bigint",
     key=("writer_id", "first_at"),
+    partition=day_number_sql("first_at"),
+)
+# The days, numbered from the epoch, between which any session has run.
+SPANS = Table("spans", "first_day bigint, last_day bigint", key=("first_day", "last_day"))
+SLOT_WORDS = Table(
+    "slot_words", "writer_id bigint, slot timestamp, word string", partition=day_number_sql("slot")
 )
-SLOT_WORDS = Table("slot_words", "writer_id bigint, slot bigint, word string")
 
 _TOTALS = ["n_lines", "n_tokens", "cnt"]
 
@@ -43,22 +49,37 @@ def keep_sessions(
     def extend(batch: DataFrame, commit: Commit) -> None:
         batch = materialize(batch)
         words = extract_words(batch.select("writer_id", "slot", "line"), "line").distinct()
-        slot_words = store.read(SLOT_WORDS).union(commit.append(SLOT_WORDS, words))
-        stored = store.read(SESSIONS, matching=batch.select("writer_id").distinct())
+        words = commit.append(SLOT_WORDS, words)
+        writers = batch.select("writer_id").distinct()
+        stored = store.read(SESSIONS, matching=writers, only=_starting_days(store, batch, gap))
         sessions = materialize(_merge_spells(stored, _sum_up_slots(batch), gap))
         # A stored session that now starts earlier must give up its old key.
         absorbed = sessions.select("writer_id", F.explode("absorbed").alias("first_at"))
-        complete = _with_vocabulary(sessions, slot_words, gap)
+        complete = _with_vocabulary(sessions, store, words, gap)
         rows = complete.unionByName(absorbed, allowMissingColumns=True)
         commit.upsert(SESSIONS, rows, delete_if=F.col("last_at").isNull())
+        spans = sessions.selectExpr(day_number_sql("first_at"), day_number_sql("last_at"))
+        commit.upsert(SPANS, spans.toDF(*SPANS.key).distinct())
 
     attributable = feed.where(F.col("writer_id").isNotNull() & F.col("written_at").isNotNull())
     messages = first_deliveries(attributable, max_disorder).select(
-        "writer_id", period_number("written_at", gap).alias("slot"), "written_at", "line"
+        "writer_id", _slot("written_at", gap).alias("slot"), "written_at", "line"
     )
     return write_batches(messages, store, extend)
 
 
+def _slot(timestamp: str, gap: int) -> Column:
+    return F.timestamp_micros(period_number(timestamp, gap) * gap)
+
+
+def _starting_days(store: Store, messages: DataFrame, gap: int) -> set[int]:
+    """The days on which a stored session may start if it comes within ``gap`` of a message."""
+    moments = (F.timestamp_micros(F.unix_micros("written_at") + shift) for shift in (-gap, gap))
+    reaches = messages.select(*(period_number(m, DAY) for m in moments)).distinct().collect()
+    spans = store.read(SPANS).groupBy("first_day").agg(F.max("last_day")).collect()
+    return {start for start, end in spans for low, high in reaches if start <= high and low <= end}
+
+
 def _sum_up_slots(messages: DataFrame) -> DataFrame:
     return messages.groupBy("writer_id", "slot").agg(
         F.min("written_at").alias("first_at"),
@@ -92,16 +113,17 @@ def _merge_spells(stored: DataFrame, slots: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _with_vocabulary(sessions: DataFrame, slot_words: DataFrame, gap: int) -> DataFrame:
-    """Add ``n_words``: the distinct words in the slots that each session spans."""
+def _with_vocabulary(sessions: DataFrame, store: Store, added: DataFrame, gap: int) -> DataFrame:
+    """Add ``n_words``: the distinct stored or ``added`` words in the slots of each session."""
     key = list(SESSIONS.key)
-    spanned = F.sequence(period_number("first_at", gap), period_number("last_at", gap))
+    numbers = F.sequence(period_number("first_at", gap), period_number("last_at", gap))
+    spanned = sessions.withColumn("number", F.explode(numbers))
+    spanned = spanned.withColumn("slot", F.timestamp_micros(F.col("number") * gap))
+    stored = store.read(SLOT_WORDS, only=SLOT_WORDS.partitions_of(spanned))
     writer_slot = F.struct("writer_id", "slot").alias("writer_slot")
-    slots = sessions.withColumn("slot", F.explode(spanned)).select(writer_slot, *key)
-    first_slot = sessions.agg(period_number(F.min("first_at"), gap)).first()[0]
-    recent = slot_words.where(F.col("slot") >= F.lit(first_slot)).select(writer_slot, "word")
+    words = stored.union(added).select(writer_slot, "word")
     sizes = (
-        join_lookup(recent, slots, "writer_slot")
+        join_lookup(words, spanned.select(writer_slot, *key), "writer_slot")
         .groupBy(*key)
         .agg(F.count_distinct("word").alias("n_words"))
     )

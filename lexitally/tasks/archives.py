@@ -1,22 +1,28 @@
-"""Inspecting plain and compressed text a chunk at a time, in constant memory."""
+"""Reading and inspecting plain and compressed text a chunk at a time."""
 
 from __future__ import annotations
 
 import bz2
 import codecs
 import gzip
+import io
+import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain, product
 from typing import BinaryIO
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 
 from lexitally.tasks.files import CHUNK_BYTES, locate
 
-_BZIP2_SIGNATURE = b"BZh"
-# A bzip2 stream ends with this 48-bit marker, a 32-bit checksum and up to 7 bits of padding.
-_BZIP2_END_MARKER = 0x177245385090
-_BZIP2_TRAILER_BYTES = 11
+# The 48-bit markers that start a block of bzip2 and end a stream. A 32-bit checksum follows each.
+_BLOCK_MARKER, _END_MARKER = 0x314159265359, 0x177245385090
+# A stream starts with a signature, its block size and one of these markers.
+_STREAM_START = re.compile(rb"BZh[1-9](1AY&SY|\x17rE8P\x90)")
+_LOOK_AHEAD_BYTES = 32
 
 _DAMAGE = (OSError, EOFError, zlib.error)
 _FINDINGS = pa.schema(
@@ -32,12 +38,60 @@ _FINDINGS = pa.schema(
 )
 
 
+def codec_of(name: str) -> str:
+    return "gzip" if name.endswith(".gz") else "bzip2" if name.endswith(".bz2") else "none"
+
+
 def text_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
-    """The decompressed bytes of all members of ``stream``."""
-    if codec != "none":
-        stream = (gzip if codec == "gzip" else bz2).open(stream)
-    while chunk := stream.read(CHUNK_BYTES):
-        yield chunk
+    """The decompressed bytes of all members of ``stream``. Zeros may pad those of gzip."""
+    if codec == "bzip2":
+        return filter(None, _unpack_bzip2(stream))
+    text = gzip.open(stream) if codec == "gzip" else stream
+    return iter(lambda: text.read(CHUNK_BYTES), b"")
+
+
+def _unpack_bzip2(stream: BinaryIO) -> Iterator[bytes]:
+    """Unlike ``bz2.open``, this does not take a damaged later member for the end of the file."""
+    data = stream.read(CHUNK_BYTES)
+    while data:
+        member = bz2.BZ2Decompressor()
+        yield member.decompress(data, CHUNK_BYTES)
+        while not member.eof:
+            data = stream.read(CHUNK_BYTES) if member.needs_input else b""
+            if member.needs_input and not data:
+                raise EOFError("The archive ends within a member")
+            yield member.decompress(data, CHUNK_BYTES)
+        data = member.unused_data or stream.read(CHUNK_BYTES)
+
+
+def split_lines(chunks: Iterable[bytes]) -> Iterator[list[str]]:
+    """The lines of a text given in non-empty chunks, as many at a time as a chunk ends."""
+    decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), True)
+    texts = filter(None, (decoder.decode(chunk, not chunk) for chunk in chain(chunks, [b""])))
+    unfinished = []
+    for text in chain([next(texts, "").removeprefix("\ufeff")], texts):
+        first, *others = text.split("\n")
+        unfinished.append(first)
+        if others:
+            yield ["".join(unfinished), *others[:-1]]
+            unfinished = others[-1:]
+    if last := "".join(unfinished):
+        yield [last]
+
+
+def read_whole_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(file, line_no, line) for each ``path``. ``file`` is percent-encoded, as in Spark's scans."""
+    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+        (filesystem, path), n_before = locate(uri), 0
+        with filesystem.open_input_stream(path, compression=None) as stream:
+            try:
+                for lines in split_lines(text_chunks(stream, codec_of(uri))):
+                    file = pa.repeat(quote(uri, safe="/:"), len(lines))
+                    numbers = np.arange(n_before, n_before + len(lines))
+                    yield pa.record_batch({"file": file, "line_no": numbers, "line": lines})
+                    n_before += len(lines)
+            except _DAMAGE as error:
+                raise OSError(f"Damaged archive: {uri}") from error
 
 
 def describe_text(chunks: Iterable[bytes]) -> dict[str, int | bool]:
@@ -71,12 +125,11 @@ def describe_text(chunks: Iterable[bytes]) -> dict[str, int | bool]:
 
 
 def inspect_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Describe each (file_name, codec, content) row, or mark it as damaged."""
+    """Describe each (file_name, content) row, or mark it as damaged."""
     for batch in batches:
-        findings = batch.select(["file_name", "codec"]).to_pylist()
+        findings = [{"file_name": n, "codec": codec_of(n)} for n in batch["file_name"].to_pylist()]
         for finding, content in zip(findings, batch["content"], strict=True):
-            data = content.as_buffer()
-            chunks = text_chunks(pa.BufferReader(data), finding["codec"]) if data.size else ()
+            chunks = text_chunks(pa.BufferReader(content.as_buffer()), finding["codec"])
             try:
                 finding.update(describe_text(chunks), damaged=False)
             except _DAMAGE:
@@ -84,35 +137,31 @@ def inspect_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
 
 
-def find_damaged_bzip2(
-    unpack_limit: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The path of each (path, length) row whose bzip2 archive is not whole.
+def bzip2_checksums(n_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, bit, is_end, checksum) for the markers in ``n_bytes`` from each (path, start).
 
-    Archives of up to ``unpack_limit`` bytes are decompressed. A larger one would hold up the job
-    in a single task, so only its two ends are read: the scan verifies the checksum of each block.
+    Fails unless a stream starts at the start of the file, and wherever anything follows an end.
     """
-    for batch in batches:
-        for row in batch.to_pylist():
-            filesystem, path = locate(row["path"])
-            with filesystem.open_input_file(path) as archive:
-                check = _unpacks if row["length"] <= unpack_limit else _has_both_ends
-                if not check(archive):
-                    yield pa.record_batch({"path": [row["path"]]})
-
-
-def _unpacks(archive: pa.NativeFile) -> bool:
-    try:
-        for _ in text_chunks(archive, "bzip2"):
-            pass
-    except _DAMAGE:
-        return False
-    return True
-
-
-def _has_both_ends(archive: pa.NativeFile) -> bool:
-    if archive.read(len(_BZIP2_SIGNATURE)) != _BZIP2_SIGNATURE:
-        return False
-    archive.seek(max(0, archive.size() - _BZIP2_TRAILER_BYTES))
-    trailer = int.from_bytes(archive.read(), "big")
-    return any((trailer >> (32 + padding)) % 2**48 == _BZIP2_END_MARKER for padding in range(8))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        filesystem, path = locate(row["path"])
+        with filesystem.open_input_file(path) as archive:
+            data = archive.read_at(n_bytes + _LOOK_AHEAD_BYTES, row["start"])
+        markers = [marker for marker in _markers(data) if marker[0] < 8 * n_bytes]
+        starts = [(bit + 48 + 32 + 7) // 8 for bit, is_end, _ in markers if is_end]
+        for start in starts + [0] * (row["start"] == 0):
+            if start < len(data) and not _STREAM_START.match(data, start):
+                raise OSError(f"Damaged archive: {row['path']}")
+        if markers:
+            bits, ends, checksums = map(np.array, zip(*markers, strict=True))
+            columns = [[row["path"]] * len(bits), bits + 8 * row["start"], ends, checksums]
+            yield pa.record_batch(columns, ["path", "bit", "is_end", "checksum"])
+
+
+def _markers(data: bytes) -> Iterator[tuple[int, bool, int]]:
+    """Markers lie at any bit, so each is looked for by the five whole bytes of its eight shifts."""
+    for marker, shift in product((_BLOCK_MARKER, _END_MARKER), range(8)):
+        inner_bytes = (marker << (8 - shift)).to_bytes(7)[1:6]
+        for start in (match.start() - 1 for match in re.finditer(re.escape(inner_bytes), data)):
+            bits = int.from_bytes(data[start : start + 11].ljust(11, b"\0")) >> (8 - shift)
+            if (bits >> 32) % 2**48 == marker and 8 * start + shift + 80 <= 8 * len(data):
+                yield 8 * start + shift, marker == _END_MARKER, bits % 2**32

@@ -1,4 +1,4 @@
-"""Writing whole files from tasks. Each attempt has its own name, so retries are harmless."""
+"""Listing and writing files from tasks. Each attempt has its own name, so retries are harmless."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyarrow import fs
 
 CHUNK_BYTES = 2**20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "is_folder": pa.bool_()})
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -25,17 +26,35 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     )
 
 
+def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, length, is_folder) for what lies directly in each ``path``, or for it if a file."""
+    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+        filesystem, path = locate(uri)
+        found = {uri: filesystem.get_file_info(path)}
+        if not found[uri].is_file:
+            children = filesystem.get_file_info(fs.FileSelector(path))
+            found = {f"{uri.rstrip('/')}/{child.base_name}": child for child in children}
+        lengths = [entry.size for entry in found.values()]
+        yield pa.record_batch([[*found], lengths, [n is None for n in lengths]], schema=_ENTRIES)
+
+
 def write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each (file_name, content) row into ``folder``; a file appears only once complete."""
+    """Write each (file_name, content) row into ``folder``, or into its ``subfolder`` there.
+
+    A file appears only once it is complete.
+    """
     filesystem, root = locate(folder)
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-            if name in ("", ".", "..") or "/" in name:
-                raise ValueError(f"Not a plain file name: {name!r}")
+        for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+            names = [*filter(None, (row.get("subfolder") or "").split("/")), row["file_name"]]
+            if "/" in names[-1] or {"", ".", ".."}.intersection(names):
+                raise ValueError(f"Not a plain file name: {'/'.join(names)!r}")
+            if len(names) > 1:
+                filesystem.create_dir("/".join([root, *names[:-1]]))
             attempt = f"{root}/.attempt-{uuid4().hex}"
             with filesystem.open_output_stream(attempt, compression=None) as target:
                 target.write(content.as_buffer())
-            filesystem.move(attempt, f"{root}/{name}")
+            filesystem.move(attempt, "/".join([root, *names]))
         yield batch.select(["file_name"])
 
 

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lexitally import build_session
 from lexitally.sources import sizes
+from lexitally.sources.store import Store, Table
 from tests.support import made_up
 
 Configure = Callable[[dict[str, object]], None]
@@ -68,6 +70,19 @@ def as_if_large(configure: Configure, monkeypatch: pytest.MonkeyPatch) -> None:
     )
 
 
+@pytest.fixture
+def folders_read(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[str]]:
+    """For each stored table, the folders directly below it that are read during the test."""
+    seen, latest_versions = defaultdict(set), Store.latest_versions
+
+    def watched(store: Store, table: Table, change_sets: list[str], *others: object) -> DataFrame:
+        seen[table.name].update(name.partition("/")[0] for name in change_sets)
+        return latest_versions(store, table, change_sets, *others)
+
+    monkeypatch.setattr(Store, "latest_versions", watched)
+    return seen
+
+
 def _stored_tables(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

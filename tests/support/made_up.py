@@ -166,6 +166,11 @@ def _raw_files(random: Random) -> list[tuple]:
         "latin-é.txt": b"m\xff m\xfe \xffm caf\xe9 m\xe2\x82\nm\xe2",
         "two.txt.gz": gzip.compress(b"\xef\xbb\xbfmap no") + gzip.compress(b"te\r" + text("\r\n")),
         "two.log.bz2": bz2.compress(text("\n")) + bz2.compress(text("\n")),
+        "app 12:30.log": b"mcolon",
+        "app 12:31.log.gz": gzip.compress(b"mcolon"),
+        "b.txt._COPYING_": b"mcopying",
+        **{f"plain.{ending}": b"mplain" for ending in ("GZ", "BZ2", "gzip", "deflate", "zst")},
+        "padded.txt.gz": gzip.compress(b"mpadded") + bytes(9),
         "empty.txt": b"",
         "empty.txt.gz": b"",
         "empty.txt.bz2": b"",
@@ -174,7 +179,7 @@ def _raw_files(random: Random) -> list[tuple]:
         ".upload.txt.gz": gzip.compress(copied)[:40],
         ".upload.txt.bz2": bz2.compress(copied)[:-3],
     }
-    return [(name, at(hours=n % 5), content) for n, (name, content) in enumerate(contents.items())]
+    return [(name, at(days=n % 5 * 5), data) for n, (name, data) in enumerate(contents.items())]
 
 
 def _line_edits(random: Random, lines: list[tuple]) -> list[tuple]:

@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import re
 import subprocess
 import sys
 from collections import Counter
@@ -13,8 +14,10 @@ from pyspark import TaskContext
 
 import lexitally
 from lexitally.cli import main
+from lexitally.plans.audits.inputs import audit_files
 from lexitally.plans.jobs.count import TALLY_SCOPES
 from lexitally.sources import text_files
+from lexitally.sources.listing import files_to_read, list_input
 from tests.support import plain
 from tests.support.compare import assert_rows, table_of
 
@@ -32,12 +35,25 @@ SAMPLE_FILES = {
 }
 
 MANY_LINES = "\n".join(f"m{n * 7919 % 10**5} of" for n in range(30_000)).encode()
+BLOCKS = bz2.compress(MANY_LINES, 1)
+
+
+def with_flipped_marker(archive, nth):
+    """A bzip2 archive with one bit changed in the 48 that start its ``nth`` block."""
+    bits = f"{int.from_bytes(archive):0{8 * len(archive)}b}"
+    marker = [match.start() for match in re.finditer(f"{0x314159265359:048b}", bits)][nth]
+    return (int(bits, 2) ^ 1 << (len(bits) - marker - 9)).to_bytes(len(archive))
+
+
 DAMAGED = {
     "cut.txt.gz": gzip.compress(MANY_LINES)[:-5],
     "text.txt.gz": b"map, but no archive",
-    "cut in a block.txt.bz2": bz2.compress(MANY_LINES, 1)[:9000],
-    "cut after a block.txt.bz2": bz2.compress(MANY_LINES, 1)[:-9],
-    "text.txt.bz2": b"map, but no archive",
+    "cut in a block.txt.bz2": BLOCKS[:9000],
+    "cut after a block.txt.bz2": BLOCKS[:-9],
+    "text.txt.bz2": b"map, but no archive" * 500,
+    "flipped marker.txt.bz2": with_flipped_marker(BLOCKS, 1),
+    "second member flipped.txt.bz2": BLOCKS + with_flipped_marker(BLOCKS, 0),
+    "second member cut.txt.bz2": BLOCKS + BLOCKS[:6],
 }
 
 
@@ -107,15 +123,68 @@ def test_a_damaged_archive_fails_the_job_and_leaves_nothing(configure, folder, o
     assert list(output.parent.iterdir()) == []
 
 
-def test_a_large_bzip2_archive_is_checked_by_its_ends(spark, folder, monkeypatch):
-    monkeypatch.setattr(text_files, "BZIP2_UNPACK_LIMIT", 0)
-    (folder / "sound.txt.bz2").write_bytes(bz2.compress(MANY_LINES, 1))
-    assert lexitally.read_lines(spark, str(folder)).count() == 30_000
-    (folder / "cut.txt.bz2").write_bytes(DAMAGED["cut after a block.txt.bz2"])
-    with pytest.raises(Exception, match="Damaged archive: .*cut.txt.bz2"):
+@pytest.mark.parametrize("name", [name for name in DAMAGED if name.endswith(".bz2")])
+def test_damage_is_also_found_in_an_archive_that_tasks_share(spark, configure, folder, name):
+    configure({"spark.sql.files.maxPartitionBytes": 5000})
+    (folder / name).write_bytes(DAMAGED[name])
+    with pytest.raises(Exception, match="Damaged archive|FAILED_READ_FILE"):
         lexitally.read_lines(spark, str(folder)).count()
 
 
+def test_a_sound_archive_of_several_members_is_read_by_several_tasks(spark, configure, folder):
+    configure({"spark.sql.files.maxPartitionBytes": 5000})
+    members = [BLOCKS, bz2.compress(b""), bz2.compress(b"\n"), BLOCKS]
+    (folder / "sound.gz.bz2").write_bytes(b"".join(members))
+    lines = lexitally.read_lines(spark, str(folder))
+    assert_rows(lines.select("line"), zip(plain.lines(MANY_LINES) * 2))
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_the_audit_finds_the_damage_that_fails_the_job(spark):
+    files = table_of(spark, "file_name string, content binary", *DAMAGED.items())
+    assert_rows(audit_files(files).select("file_name", "damaged"), [(n, True) for n in DAMAGED])
+
+
+@pytest.mark.parametrize("subfolder", ["day=1", "sub", "sub/deeper", "up._COPYING_", "a [1].gz"])
+def test_a_subfolder_is_refused_or_read_on_request(spark, folder, output, subfolder):
+    (folder / subfolder).mkdir(parents=True)
+    (folder / "a.txt").write_text("map")
+    (folder / subfolder / "b.txt").write_text("mop")
+    command = ["count", str(folder), str(output), "--letters", "m", "--quiet"]
+    assert main(command) == 1 and not output.exists()
+    assert main([*command, "--recursive"]) == 0
+    assert plain.visible_files(output) == {"part-r-00000": "map\t1\nmop\t1\n"}
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_skipped_subfolders_are_neither_refused_nor_read(spark, folder, recursive):
+    (folder / "a.txt").write_text("map")
+    for name in ("_day=1", ".hidden", "_metadata"):
+        (folder / name).mkdir()
+        (folder / name / "b.txt").write_text("mop")
+    assert_rows(lexitally.read_lines(spark, str(folder), recursive).select("line"), [("map",)])
+
+
+def test_record_counts_are_printed_with_or_without_writing(spark, folder, output, capsys):
+    (folder / "sample.txt").write_text(SAMPLE + "\n")
+    (folder / "empty.txt").touch()
+    assert main(["stats", str(folder)]) == 0
+    printed = capsys.readouterr().out
+    assert dict(map(str.split, printed.splitlines())) == {
+        "input_files": "2",
+        "input_bytes": str(len(SAMPLE) + 1),
+        "input_lines": "1",
+        "tokens": "31",
+        "kept_tokens": "17",
+        "line_tally_rows": "13",
+        "shard_tally_rows": "13",
+        "distinct_words": "13",
+        "output_bytes": "96",
+    }
+    assert main(["count", str(folder), str(output)]) == 0
+    assert capsys.readouterr().out == printed and plain.visible_files(output) == SAMPLE_FILES
+
+
 def test_the_lines_of_an_oversized_gzip_file_are_shared_out(spark, folder, monkeypatch):
     monkeypatch.setattr(text_files, "GZIP_SPREAD_LIMIT", 0)
     (folder / "dump.txt.gz").write_bytes(gzip.compress(MANY_LINES))
@@ -157,7 +226,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, folder
     contents = {"a.txt": MANY_LINES.replace(b"\n", b"\r\n"), "b.bz2": bz2.compress(MANY_LINES, 1)}
     for name, content in contents.items():
         (folder / name).write_bytes(content)
-    numbered = text_files.read_numbered_lines(spark, str(folder))
+    numbered = text_files.read_files(files_to_read(list_input(spark, str(folder))), numbered=True)
     assert_rows(
         numbered.withColumn("file", text_files.file_name("file")),
         [(name, *line) for name in contents for line in enumerate(plain.lines(MANY_LINES))],

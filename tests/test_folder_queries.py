@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from lexitally.catalog import QUERIES
-from lexitally.tasks.archives import describe_text
+from lexitally.tasks.archives import describe_text, split_lines
 from tests.support import plain
 from tests.support.compare import assert_rows
 
@@ -59,6 +59,31 @@ def test_stream_folder_counts(spark, data_dir, files):
     assert_rows(QUERIES["stream_folder_counts"](spark, data_dir), expected)
 
 
+def test_count_run_report_job(spark, data_dir, files):
+    sizes = [len(data) for name, _, data in plain.read_rows(data_dir, "raw_files") if name in files]
+    lines = [line for file in files.values() for line in file]
+    counts = plain.count(lines)
+    expected = (
+        *(len(sizes), sum(sizes), len(lines), sum(len(plain.tokens(line)) for line in lines)),
+        counts.total(),
+        sum(len(set(plain.words(line))) for line in lines),
+        sum(len(plain.count(file)) for file in files.values()),
+        len(counts),
+        sum(len(f"{word}\t{cnt}\n".encode()) for word, cnt in counts.items()),
+    )
+    assert_rows(QUERIES["count_run_report_job"](spark, data_dir), [expected])
+
+
+def test_folder_tree_count_job(spark, data_dir, files):
+    by_folder, totals = Counter(), plain.count(map(" ".join, files.values()))
+    for name, modified, _ in plain.read_rows(data_dir, "raw_files"):
+        shelf = "archive/" if modified.day <= 10 else "day=" if modified.day <= 20 else ""
+        folder = shelf and f"{shelf}{modified.date()}"
+        by_folder.update((folder, word) for word in plain.words(" ".join(files.get(name, []))))
+    expected = [(folder, word, cnt, totals[word]) for (folder, word), cnt in by_folder.items()]
+    assert_rows(QUERIES["folder_tree_count_job"](spark, data_dir), expected)
+
+
 def measurements(data):
     is_valid = data.decode(errors="replace").encode() == data
     return len(data), data.startswith(codecs.BOM_UTF8), is_valid, len(plain.lines(data))
@@ -81,3 +106,4 @@ def test_input_folder_audit(spark, data_dir):
 def test_chunk_boundaries_do_not_change_the_measurements(data):
     single_bytes = [data[n : n + 1] for n in range(len(data))]
     assert tuple(describe_text(single_bytes).values()) == measurements(data)
+    assert [line for lines in split_lines(single_bytes) for line in lines] == plain.lines(data)

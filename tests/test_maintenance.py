@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from lexitally.cli import main
-from lexitally.plans.maintenance import backfill, edits, incremental, ingest
+from lexitally.plans.maintenance import backfill, edits, history, incremental, ingest
 from lexitally.sources.filesystem import Location
 from lexitally.sources.store import Store
+from tests.support import plain
 from tests.support.compare import assert_rows, table_of
 from tests.support.made_up import at
 
@@ -74,15 +75,38 @@ def test_a_backfill_rewrites_only_the_days_of_its_messages(spark, store):
     assert backfill.backfill(store, feed) == [DAY_3]
     assert backfill.backfill(store, feed) == []
 
-    rewritten = store.change_sets(backfill.DAILY_COUNTS)[-1].names()
-    assert [name for name in rewritten if "=" in name] == ["part=2025-03-01"]
+    rewritten = [name for name in store.change_sets(backfill.DAILY_COUNTS) if "=0000000001" in name]
+    assert [name.partition("/")[0] for name in rewritten] == ["part=2025-03-01"]
     assert_rows(
-        store.read_partitions(backfill.DAILY_COUNTS),
+        store.read(backfill.DAILY_COUNTS),
         [(DAY_1, "map", 2, 1), (DAY_1, "note", 1, 1), (DAY_2, "map", 1, 0)],
     )
     assert_rows(store.read(backfill.UNTIMED).select("message_id"), [(4,)])
 
 
+def test_a_second_run_on_the_same_day_counts_what_came_since(spark, store, tmp_path):
+    early, tied, later = ((n, 1, None, at(), at(hours=h), "map") for n, h in enumerate([1, 1, 20]))
+    for deliveries in ([early], [early, early, later], [tied]):
+        assert backfill.backfill(store, table_of(spark, "line_feed", *deliveries)) == [DAY_1]
+    assert_rows(store.read(backfill.DAILY_COUNTS), [(DAY_1, "map", 3, 0)])
+
+    loads = Store(spark, str(tmp_path / "loads"))
+    files = table_of(spark, "text_files", *((n, "", None, at(hours=n), None) for n in (1, 20)))
+    lines = table_of(spark, "text_lines", (1, 0, "map"), (20, 0, "map map"))
+    for offered in (files.where("file_id = 1"), files):
+        assert incremental.apply_loads(loads, lines, offered) == [DAY_1]
+    assert_rows(loads.read(incremental.COUNTS).select("word", "cnt"), [("map", 3)])
+
+
+def test_one_edit_reads_a_small_part_of_the_stored_lines(spark, store, folders_read):
+    lines = table_of(spark, "text_lines", *((n, 0, "map") for n in range(200)))
+    edits.load_corpus(store, lines, n_partitions=20)
+    folders_read.clear()
+    edits.apply_edits(store, table_of(spark, "line_edits", (1, 7, 0, at(), "put", "mop")))
+    assert len(folders_read["lines"]) == 1 and len(store.change_sets(edits.lines_table(20))) == 21
+    assert_rows(store.read(edits.COUNTS), [("map", 199), ("mop", 1)])
+
+
 def test_edits_may_come_late_or_again(spark, store):
     lines = table_of(spark, "text_lines", (1, 0, "map mop"), (1, 0, "map mop"), (1, 8, "map note"))
     newer = table_of(
@@ -109,7 +133,26 @@ def test_edits_may_come_late_or_again(spark, store):
         edits.load_corpus(store, lines)
 
 
-@pytest.mark.parametrize(("job", "n_commits"), [("loads", 1), ("arrivals", 1), ("edits", 2)])
+def test_every_version_is_restored_from_a_history_loaded_bit_by_bit(spark, store, tmp_path):
+    results = {7: ["map\t1", "mop\t2"], 8: ["map\t1"], 3: ["map\t1", "mop\t2"], 4: []}
+    hours = {7: 0, 8: 0, 3: 1, 4: 2}
+    runs = table_of(spark, "stored_runs", *((n, "a", at(hours=h), 0) for n, h in hours.items()))
+    rows = [(n, 0, *line) for n, result in results.items() for line in enumerate(result)]
+    lines = table_of(spark, "stored_lines", *rows)
+    loads = [runs.where("run_id = 7"), runs.where("run_id > 4"), runs, runs]
+    assert [history.load_runs(store, offered, lines) for offered in loads] == [1, 1, 2, 0]
+    periods = history.read_history(store).select("word", "from_run_id", "to_run_id")
+    assert_rows(periods, [("map", 7, 4), ("mop", 7, 8), ("mop", 3, 4)])
+    for run_id, result in results.items():
+        assert main(["restore", store.root.uri, str(run_id), str(tmp_path / str(run_id))]) == 0
+        assert "".join(plain.visible_files(tmp_path / str(run_id)).values()).splitlines() == result
+    with pytest.raises(ValueError, match="older than a stored version"):
+        history.load_runs(store, table_of(spark, "stored_runs", (9, "a", at(), 0)), lines)
+
+
+@pytest.mark.parametrize(
+    ("job", "n_commits"), [("loads", 1), ("arrivals", 1), ("edits", 2), ("history", 1)]
+)
 def test_each_job_runs_from_the_command_line(store, odd_dir, job, n_commits):
     assert main(["update", job, odd_dir, store.root.uri]) == 0
     assert store.last_commit() == n_commits - 1

@@ -6,6 +6,12 @@ import time
 import pytest
 
 from lexitally.catalog import QUERIES
+from lexitally.operators.joins import prefilter
+from lexitally.plans.maintenance.incremental import words_of_files
+from lexitally.sources.listing import files_to_read, list_input
+from lexitally.sources.tables import read_documents, read_table
+from lexitally.sources.text_files import read_files
+from lexitally.sources.workspace import materialize
 from tests.support import made_up
 
 
@@ -22,15 +28,49 @@ def final_plan(result):
     return "\n".join(kept)
 
 
-def test_counting_is_one_shuffle_of_partial_counts_from_one_column(spark, sample_dir):
-    plan = final_plan(QUERIES["count_words"](spark, sample_dir))
+@pytest.fixture(scope="module")
+def split_dir(spark, sample_dir, tmp_path_factory):
+    """The sample documents in a file for each core, as any large table has."""
+    folder = tmp_path_factory.mktemp("split")
+    documents = read_table(spark, sample_dir, "documents")
+    split = documents.repartition(spark.sparkContext.defaultParallelism)
+    split.write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_a_table_of_one_split_is_dealt_out_to_the_cores(spark, sample_dir):
+    n_partitions = read_documents(spark, sample_dir).rdd.getNumPartitions()
+    assert n_partitions == spark.sparkContext.defaultParallelism
+
+
+def test_old_lines_are_dropped_before_tokenizing_and_shuffling(spark, sample_dir, as_if_large):
+    lines = read_table(spark, sample_dir, "text_lines")
+    new_files = materialize(lines.select("file_id").distinct().where("file_id % 5 = 0"))
+    steps = final_plan(words_of_files(lines, new_files)).splitlines()
+    tokenizing, sifting, scan = (
+        max(n for n, step in enumerate(steps) if re.search(pattern, step))
+        for pattern in ("regexp_extract_all", "BroadcastHashJoin.*LeftSemi", r"FileScan.*\bline#")
+    )
+    assert tokenizing < sifting < scan and "Exchange" not in "".join(steps[sifting:scan])
+    assert re.search(r"PushedFilters: \[.*file_id,\d", steps[scan])
+    assert prefilter(lines, new_files, "file_id").count() == lines.where("file_id % 5 = 0").count()
+
+
+def test_files_that_need_no_splitting_are_numbered_without_shuffling_a_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("map\nnote")
+    plan = final_plan(read_files(files_to_read(list_input(spark, str(tmp_path))), numbered=True))
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["path"] and "Join" not in plan
+
+
+def test_counting_is_one_shuffle_of_partial_counts_from_one_column(spark, split_dir):
+    plan = final_plan(QUERIES["count_words"](spark, split_dir))
     assert plan.count("Exchange") == 1
     assert re.search(r"hashpartitioning\(word.*\n.*\*\(1\) HashAggregate.*partial_count", plan)
     assert "ReadSchema: struct<text:string>" in plan
 
 
-def test_line_tallies_need_no_shuffle(spark, sample_dir):
-    assert "Exchange" not in final_plan(QUERIES["line_tally"](spark, sample_dir))
+def test_line_tallies_need_no_shuffle(spark, split_dir):
+    assert "Exchange" not in final_plan(QUERIES["line_tally"](spark, split_dir))
 
 
 @pytest.mark.parametrize(
@@ -79,3 +119,13 @@ def test_a_huge_line_takes_linear_time(spark, tmp_path, name):
     started = time.monotonic()
     assert len(QUERIES[name](spark, data_dir).toArrow()) > 0
     assert time.monotonic() - started < 60
+
+
+def test_a_token_of_a_million_characters_takes_linear_time(spark, tmp_path):
+    word = "m" + "abcdéfg" * 143_000
+    line = f"{word} {word[:500_000]}{word[500_001:]} {word}xy"
+    data_dir = made_up.write_tables(tmp_path, text_lines=[(1, 0, line)])
+    started = time.monotonic()
+    families = QUERIES["spelling_families"](spark, data_dir).select("n_members").collect()
+    assert sorted(row.n_members for row in families) == [1, 2, 2]
+    assert time.monotonic() - started < 60

@@ -28,6 +28,7 @@ def test_on_odd_rows_by_the_paths_for_large_data(spark, odd_dir, as_if_large, na
 def test_on_empty_tables(spark, empty_dir, name):
     always_present = {
         "volume_report": [(0, 0, 0, 0, 0, 0)],
+        "count_run_report_job": [(0,) * 9],
         "sampled_counts": [(bucket, 0, 0) for bucket in range(5)],
     }
     assert rows_of(QUERIES[name](spark, empty_dir)) == always_present.get(name, [])

@@ -39,6 +39,26 @@ def test_the_last_write_of_a_key_wins_also_across_a_snapshot(store):
     assert_rows(first, [("a", 1), ("b", 1), ("c", 1), (None, 1)])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(store):
+    upsert(store, *((f"word {n}", n + 1) for n in range(5000)))
+    (base,) = store.change_sets(COUNTS)
+    for n in range(4):
+        upsert(store, (f"word {n}", 0))
+    assert store.change_sets(COUNTS)[0] == base and len(store.change_sets(COUNTS)) == 2
+    assert_rows(store.read(COUNTS), [(f"word {n}", n + 1) for n in range(4, 5000)])
+
+
+def test_appended_rows_are_compacted_partition_by_partition(spark, store):
+    numbers = Table("numbers", "n int", partition="n % 3")
+    batches = [[0, 1, 2], [3, 4], [3, 7], [6]]
+    for batch in batches:
+        with store.commit() as commit:
+            assert_rows(commit.append(numbers, table_of(spark, "n int", *zip(batch))), zip(batch))
+    assert [len(store.change_sets(numbers, only=[n])) for n in range(4)] == [2, 1, 1, 0]
+    assert_rows(store.read(numbers), [(n,) for batch in batches for n in batch])
+    assert_rows(store.read(numbers, only=[1, 2]), zip([1, 4, 7, 2]))
+
+
 def test_a_stopped_commit_leaves_every_table_as_it_was(spark, store):
     upsert(store, ("a", 1))
     with pytest.raises(KeyboardInterrupt), store.commit() as commit:

@@ -12,6 +12,7 @@ from lexitally.catalog import QUERIES, equivalent_sql
 from lexitally.cli import main
 from lexitally.plans.corpus import corpus_word_counts, word_list
 from lexitally.sources.filesystem import Location
+from lexitally.sources.listing import stream_files
 from lexitally.sources.store import Store
 from lexitally.streaming import counts, leaderboard, sessions, sightings
 from lexitally.streaming.feed import read_feed
@@ -124,6 +125,45 @@ def test_late_messages_join_two_sessions_and_move_their_start(queue):
     assert_rows(queue.store.read(sessions.SESSIONS).select(totals), [(4, 5, 4, 2)])
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("stream_writer_sessions", ["sessions", "slot_words"]),
+        ("stream_sliding_top_words", ["leaderboard", "hour_counts"]),
+        ("stream_hourly_counts", ["hourly_counts"]),
+    ],
+)
+def test_one_old_message_reads_only_the_day_it_touches(queue, jobs, folders_read, name, tables):
+    job, table = jobs[name]
+    queue.deliver(job, *(message(day, "map", days=day, hours=12) for day in range(6)))
+    folders_read.clear()
+    queue.deliver(job, message(9, "map", days=1, hours=12, minutes=5))
+    assert [len(folders_read[name]) for name in tables] == [1] * len(tables)
+    assert_rows(queue.store.read(table).select("cnt").distinct(), [(1,), (2,)])
+
+
+def test_a_session_is_found_days_after_it_started(queue):
+    job = partial(sessions.keep_sessions, gap_minutes=600)
+    queue.deliver(job, *(message(n, f"m{n}", hours=10 * n) for n in range(8)))
+    queue.deliver(job, message(8, "m0 note", hours=80))
+    assert_rows(queue.store.read(sessions.SESSIONS).select("n_lines", "n_words"), [(9, 9)])
+
+
+def test_a_backlog_of_files_is_read_in_bounded_batches(queue):
+    def watch(recursive):
+        files = stream_files(queue.session, str(queue.inbox), recursive, batch_files=2)
+        catch_up(counts.keep_folder_counts(files, queue.store))
+
+    for name in ("a.txt", "b.txt", "day=1/c.txt", "_day=2/skipped.txt", "e.txt"):
+        (queue.inbox / name).parent.mkdir(exist_ok=True)
+        (queue.inbox / name).write_text("map")
+    with pytest.raises(StreamingQueryException, match="subfolder"):
+        watch(recursive=False)
+    watch(recursive=True)
+    assert queue.store.last_commit() == 2
+    assert_rows(queue.store.read(counts.FOLDER_COUNTS), [("map", 4)])
+
+
 def test_a_watched_folder_resumes_and_fails_on_a_damaged_archive(configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": 2})
     folder = tmp_path / "input"
