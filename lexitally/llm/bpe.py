@@ -35,7 +35,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(PieceEncoder(vocabulary.encode).encode, batches)
 
-    return encode_texts(text)
+    return encode_texts(F.make_valid_utf8(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -60,7 +60,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             columns = {"doc_id": rows["doc_id"], "ids": ids, "decoded": vocabulary.decode(ids)}
             yield pa.record_batch(columns)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(round_trip, "doc_id bigint, ids array<int>, decoded binary")
 
 

@@ -110,9 +110,9 @@ class Vocabulary:
         token_of = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.large_binary())
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, every match of the split pattern on its own."""
-        matches = list(map(self._split, texts))
+        matches = list(map(self._split, texts.to_numpy(zero_copy_only=False)))
         words = list(map(str.encode, chain.from_iterable(matches)))
         guesses = self._id_in_slot[self._hash.slots(words)]
         hits = pc.equal(self._tokens.take(guesses), pa.array(words, pa.large_binary()))

@@ -22,12 +22,12 @@ _N_SLOTS = 2**22
 
 
 class PieceEncoder:
-    """Encodes texts, calling ``encode_new`` only for the pieces that it does not remember.
+    """Encodes valid UTF-8, calling ``encode_new`` only for the pieces that it does not remember.
 
     A piece is found again through the slot of its hash, until another piece takes that slot.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], pa.ListArray]) -> None:
+    def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode_new = encode_new
         # Unused slots point to the empty piece.
         self._pieces, self._ids = pa.array([b""], pa.binary()), pa.array([[]], IDS)
@@ -45,10 +45,14 @@ class PieceEncoder:
         for batch in batches:
             for part in text_portions(batch["text"], _BYTES_AT_ONCE):
                 yield batch[part], self._encode(batch["text"][part])
+        # The worker outlives the task, and would keep all that it ever allocated.
+        pa.default_memory_pool().release_unused()
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        cuts = _cuts(data, offsets)
+        is_cut = word_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         numbered = cut_bytes(data, cuts).dictionary_encode()
         places = self._remember(numbered.dictionary.cast(pa.binary()))
         ids_of_pieces = self._ids.take(places).take(numbered.indices)
@@ -61,14 +65,13 @@ class PieceEncoder:
             half = len(self._pieces) // 2 + 1
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
             self._slots[self._slots >= half] = 0
-        values = pieces.to_numpy(zero_copy_only=False)
-        slots = hash_bytes(values) % _N_SLOTS
+        slots = hash_bytes(pieces.to_numpy(zero_copy_only=False)) % _N_SLOTS
         places = self._slots[slots]
         new = np.flatnonzero(pc.not_equal(self._pieces.take(places), pieces))
         self._slots[slots[new]] = places[new] = len(self._pieces) + np.arange(len(new))
-        new_ids = self._encode_new([piece.decode(errors="replace") for piece in values[new]])
-        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
+        added = pieces.take(new)
+        self._pieces = pa.concat_arrays([self._pieces, added])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(added.view(pa.string()))])
         return places
 
 
@@ -77,12 +80,12 @@ def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The text offsets, and each space or line feed that surely follows no other white space."""
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space or line feed is there that surely follows no white space."""
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, white space beyond ASCII has two bytes from C2, or three from E1 to E3.
     after_word = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    is_cut[spaces[after_word]] = True
+    return is_cut

@@ -53,7 +53,7 @@ def pack_file(start: int, index: np.ndarray, ranks: np.ndarray) -> bytes:
     return b"".join([header, index.tobytes(), *encode_ranks(ranks)])
 
 
-def unpack_file(content: memoryview) -> tuple[int, np.ndarray, np.ndarray]:
+def unpack_file(content: bytes) -> tuple[int, np.ndarray, np.ndarray]:
     """The arguments that :func:`pack_file` made ``content`` from."""
     magic, start, n_documents, n_tokens = struct.unpack_from(_HEADER, content)
     if magic != _MAGIC:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -12,23 +13,28 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from lexitally.llm.tasks.arrays import cut_bytes, flat_bytes, offsets_of, portions, run_offsets
-from lexitally.llm.tasks.pieces import PieceEncoder
+from lexitally.llm.tasks.pieces import PieceEncoder, word_ends
 from lexitally.llm.tasks.token_codec import INDEX, pack_file, unpack_file
+from lexitally.tasks.files import locate
 
-_PIECES_PER_CALL = 256
+_PIECES_PER_TEXT = 64
 _IDS_AT_ONCE = 2**20
 
 
 def tokenize(
-    definition: str, end_id: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
+    definition: str,
+    token_bytes: np.ndarray,
+    end_id: int,
+    id_type: np.dtype,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """(doc_id, offset, n_tokens, ids) for (doc_id, text) rows; offsets count within the task."""
     # Spark has a task on every core already.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    n_before = 0
-    for rows, ids in PieceEncoder(partial(_encode_pieces, tokenizer)).encode_batches(batches):
+    encoder, n_before = PieceEncoder(partial(_encode_pieces, tokenizer, token_bytes)), 0
+    for rows, ids in encoder.encode_batches(batches):
         lengths = ids.value_lengths().to_numpy().astype(np.int64)
         closed = np.insert(ids.flatten().to_numpy().astype(id_type), np.cumsum(lengths), end_id)
         offsets = offsets_of(lengths + 1)
@@ -43,15 +49,17 @@ def tokenize(
         n_before += offsets[-1]
 
 
-def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
-    ids, owners = [], []
-    for first in range(0, len(pieces), _PIECES_PER_CALL):
-        words = pieces[first : first + _PIECES_PER_CALL]
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        owners.append(np.array(encoding.word_ids, np.int64) + first)
-    offsets = np.searchsorted(np.concatenate(owners or [[]]), np.arange(len(pieces) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids, pa.int32()))
+def _encode_pieces(tokenizer: Tokenizer, token_bytes: np.ndarray, pieces: pa.Array) -> pa.ListArray:
+    """Pieces that cannot run into each other are encoded as one text, and told apart by length."""
+    data, offsets = flat_bytes(pieces)
+    apart = ~word_ends(data)[offsets]
+    apart[::_PIECES_PER_TEXT] = True
+    texts, ids = cut_bytes(data, offsets[apart]).view(pa.large_string()).tolist(), array("i")
+    for text in texts:
+        ids.extend(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+    ids = np.asarray(ids)
+    starts = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+    return pa.ListArray.from_arrays(starts.astype(np.int32), ids)
 
 
 def count_ids(
@@ -96,9 +104,10 @@ def _consecutive_runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[
 
 
 def unpack_files(id_of: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, ids) from the ``content`` of token files."""
-    for content in (content for batch in batches for content in batch["content"]):
-        start, index, ranks = unpack_file(memoryview(content.as_buffer()))
+    """(doc_id, start, ids) from the token file at each ``path``."""
+    for filesystem, path in (locate(uri) for batch in batches for uri in batch["path"].tolist()):
+        with filesystem.open_input_file(path) as file:
+            start, index, ranks = unpack_file(file.read())
         offsets = offsets_of(index["n_tokens"])
         for portion in portions(offsets, _IDS_AT_ONCE):
             bounds, entries = offsets[portion.start : portion.stop + 1], index[portion]

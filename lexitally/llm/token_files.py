@@ -8,7 +8,6 @@ files named for the position of their first token (:mod:`lexitally.llm.tasks.tok
 from __future__ import annotations
 
 from functools import partial
-from math import ceil
 from pathlib import Path
 
 import numpy as np
@@ -22,15 +21,14 @@ from lexitally.llm.tasks.token_shards import count_ids, pack_files, tokenize, un
 from lexitally.operators.ordering import total_before
 from lexitally.session import setting
 from lexitally.sources.filesystem import Location, TemporaryFolder
-from lexitally.sources.sizes import estimated_bytes, shuffle_partitions_for
+from lexitally.sources.listing import files_to_read, list_input
+from lexitally.sources.sizes import estimated_bytes, shuffle_partitions, split_bytes
 from lexitally.sources.workspace import materialize, scratch_path, scratch_scope
 from lexitally.tasks.files import write_files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _RANKS_FILE = "ranks.bin"
-# A task tokenizes each different word once, so few large tasks do less work than many small ones.
-_BYTES_PER_TASK = 64 * 2**20
 # Rows are whole documents, so batches and row groups of the usual size would crowd an executor.
 _BYTES_AT_ONCE = 4 * 2**20
 
@@ -56,6 +54,8 @@ def write_token_files(
         raise FileExistsError(f"{target.uri} already exists")
     tokenizer = _load_tokenizer(tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER))
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
+    # A byte-level token is spelled with one character for each of its bytes.
+    token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(n_ids)])
     id_type = np.min_scalar_type(n_ids - 1)
 
     with (
@@ -64,7 +64,7 @@ def write_token_files(
         setting(spark, "parquet.block.size", str(_BYTES_AT_ONCE)),
         TemporaryFolder(target.parent, "_staging") as staging,
     ):
-        encode = partial(tokenize, tokenizer.to_str(), end_id, id_type)
+        encode = partial(tokenize, tokenizer.to_str(), token_bytes, end_id, id_type)
         encoded = _in_order(docs).mapInArrow(
             encode, "doc_id bigint, offset bigint, n_tokens bigint, ids binary"
         )
@@ -88,10 +88,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     location = Location(spark, folder)
     id_of = np.frombuffer((location / _RANKS_FILE).head(2**31 - 1), "<u4")
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "tokens-*.bin")
-    contents = reader.load(location.pattern).select("content")
-    schema = "doc_id bigint, start bigint, ids binary"
-    return contents.mapInArrow(partial(unpack_files, id_of), schema)
+    paths = files_to_read(list_input(spark, location.pattern)).where("file_name LIKE 'tokens-%'")
+    dealt = paths.select("path").repartition(shuffle_partitions(spark), "path")
+    return dealt.mapInArrow(partial(unpack_files, id_of), "doc_id bigint, start bigint, ids binary")
 
 
 def _load_tokenizer(path: str | Path) -> Tokenizer:
@@ -101,22 +100,25 @@ def _load_tokenizer(path: str | Path) -> Tokenizer:
     tokenizer.no_padding()
     splitter = tokenizer.pre_tokenizer
     by_words = isinstance(splitter, ByteLevel) and splitter.use_regex
+    as_it_is = by_words and not splitter.add_prefix_space and not tokenizer.normalizer
     only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    if not by_words or splitter.add_prefix_space or tokenizer.normalizer or not only_special:
+    if not (as_it_is and only_special and set(ByteLevel.alphabet()) <= set(tokenizer.get_vocab())):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
     return tokenizer
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    waves = ceil((1 + estimated_bytes(docs)) / (cores * _BYTES_PER_TASK))
+    spark = docs.sparkSession
+    # A task tokenizes each different word once, so tasks smaller than a scan's would add work.
+    n_splits = estimated_bytes(docs) // split_bytes(spark)
+    n_tasks = min(max(spark.sparkContext.defaultParallelism, n_splits), shuffle_partitions(spark))
     order = ["doc_id", F.xxhash64("text")]
     # The partition that a row comes from lets a range end among copies of that row.
     return (
         docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
-        .repartitionByRange(min(waves * cores, shuffle_partitions_for(docs)), *order, "origin")
+        .repartitionByRange(n_tasks, *order, "origin")
         .sortWithinPartitions(*order)
-        .drop("origin")
+        .select("doc_id", F.make_valid_utf8("text").alias("text"))
     )
 
 
