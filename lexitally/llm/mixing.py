@@ -121,7 +121,7 @@ def _with_targets(sources: DataFrame, budget: int, max_repeats: int) -> DataFram
 
 
 def _in_finish_order(entries: DataFrame, recipe: Recipe) -> DataFrame:
-    """(key, words, end) for every repeat of every entry; ``end`` counts the words up to it."""
+    """(key, words, end) for every repeat that is queued; ``end`` counts the words up to it."""
     repeats = F.explode(F.sequence(F.lit(1), F.lit(recipe.max_repeats))).alias("repeat")
     queued = (
         entries.where((F.col("words") > 0) & (F.col("target") > 0))
@@ -130,7 +130,9 @@ def _in_finish_order(entries: DataFrame, recipe: Recipe) -> DataFrame:
     )
     served = accumulate(queued, ["queue"], ["repeat", "lot", "key"], "words", "served")
     finish = (F.col("served") / F.col("target")).alias("finish")
-    timed = served.select("key", "words", "queue", finish)
+    # A queue closes at its target, so no source makes up for another's long last document.
+    timed = served.where(F.col("served") - F.col("words") < F.col("target"))
+    timed = timed.select("key", "words", "queue", finish)
     return accumulate(timed, [], ["finish", "queue"], "words", "end")
 
 
