@@ -118,13 +118,15 @@ def _pieces_with_data(places: DataFrame, texts: DataFrame, max_pieces: int) -> D
         .groupBy("key")
         .agg(F.collect_list(request).alias("requests"))
     )
-    data = F.substring("data", F.col("offset") + 1, F.col("length")).alias("data")
+    starts, lengths = F.col("requests.offset"), F.col("requests.length")
+    cut = F.arrays_zip("requests", _stretches(F.col("data"), starts, lengths).alias("data"))
     return (
         texts.select("key", "data")
         .dropDuplicates(["key"])
         .join(requests, "key")
-        .select("data", F.inline("requests"))
-        .select("piece.anchor", "piece", "weight", "crowded", data)
+        .select(F.inline(cut))
+        .select("requests.*", "data")
+        .select("piece.anchor", "piece", "weight", "crowded", "data")
     )
 
 
@@ -146,11 +148,19 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 def _outside(data: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(data))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+    gaps = _stretches(data, starts, F.zip_with(starts, ends, lambda start, end: end - start))
     # Only strings can be joined. The casts leave the bytes as they are.
     return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
 
+def _stretches(data: Column, starts: Column, lengths: Column) -> Column:
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, lengths, lambda start, size: F.substring(whole, start + 1, size))
+
+    # A binary column is copied each time it is read. As the argument of a lambda, it is read once.
+    return F.transform(F.array(data), cut)[0]
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, those removed, the runs they form, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_texts(spark, data_dir))
