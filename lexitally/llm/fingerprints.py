@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.linking import into_tiles, label_groups
+from lexitally.llm.linking import label_groups
 from lexitally.llm.rows import document_key, text_or_empty
 from lexitally.llm.tasks.walks import N_SAMPLES, sample_walks, verify_within_tiles
 from lexitally.operators.joins import join_lookup
+from lexitally.operators.tiles import into_tiles
 from lexitally.sources.workspace import materialize
 
 MAX_EDITS = 16

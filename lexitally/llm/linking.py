@@ -1,4 +1,4 @@
-"""What the near-duplicate searches share: bounded tiles to compare in, and groups from links."""
+"""From the links that a near-duplicate search finds to a group for every document."""
 
 from __future__ import annotations
 
@@ -10,29 +10,6 @@ from lexitally.operators.joins import join_lookup
 from lexitally.sources.workspace import materialize
 
 
-def into_tiles(members: DataFrame, identity: str, part_size: int) -> DataFrame:
-    """Sort rows into tiles so that any two with the same ``bucket`` share a ``tile``.
-
-    An ordinary bucket is one tile. A crowded one is dealt by ``identity`` into parts of about
-    ``part_size`` rows, and each two parts make a tile, so many tasks share its work.
-    """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
-    crowded = sizes.where(F.col("n_members") > 2 * part_size)
-    sized = join_lookup(members, crowded, "bucket", "left", rows_per_key="n_members")
-
-    n_parts = F.coalesce(F.ceil(F.col("n_members") / part_size), F.lit(1))
-    part = F.pmod(F.xxhash64(identity), n_parts)
-    others = F.array_remove(F.sequence(F.lit(0), F.greatest(n_parts - 1, F.lit(1))), part)
-    tile = F.xxhash64("bucket", F.least(part, "other"), F.greatest(part, "other"))
-    return (
-        sized.withColumn("other", F.explode(others))
-        .withColumn("tile", tile)
-        .drop("bucket", "n_members", "other")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-    )
-
-
 def label_groups(members: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``first`` to stored ``members``: the smallest ``key`` among those connected to each.
 

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.linking import into_tiles, label_groups
+from lexitally.llm.linking import label_groups
 from lexitally.llm.rows import document_key, pack, text_or_empty, unpack
 from lexitally.llm.tables import read_texts
 from lexitally.llm.tasks.simhash import Ring, fingerprint, link_within_tiles
+from lexitally.operators.tiles import into_tiles
 from lexitally.sources.workspace import materialize
 
 SHINGLE_WORDS = 4

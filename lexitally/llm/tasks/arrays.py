@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
+from lexitally.tasks.rows import run_offsets
+
 # 2**64 divided by the golden ratio: an odd multiplier that spreads numbers evenly.
 GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,13 +52,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def run_offsets(keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys starts, and where the last one ends."""
-    starts = np.ones(len(keys) + 1, bool)
-    starts[1:-1] = keys[1:] != keys[:-1]
-    return np.flatnonzero(starts)
-
-
 def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Runs of the items between ``offsets``, each of at most ``size`` plus its last item."""
     return (slice(*ends) for ends in pairwise(run_offsets(offsets[:-1] // size).tolist()))
@@ -65,15 +60,3 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
 def text_portions(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Runs of whole texts of about ``n_bytes`` each."""
     return portions(flat_bytes(texts)[1], n_bytes)
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by the integer ``key``, cut anew so that no group spans two of them."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*unfinished, batch])
-        last_group = run_offsets(batch[key].to_numpy())[-2]
-        unfinished = [batch.slice(last_group)]
-        if last_group:
-            yield batch.slice(0, last_group)
-    yield from unfinished

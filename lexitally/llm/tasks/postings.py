@@ -8,18 +8,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from lexitally.llm.tasks.arrays import run_offsets
 from lexitally.llm.tasks.centroids import CentroidGraph, blocks, squared_distances
+from lexitally.tasks.matrices import as_matrix
+from lexitally.tasks.rows import run_offsets
 
 _INDEXING_WIDTH = 16
 _CANDIDATES_AT_ONCE = 2**18
 _RELATIVE_ROUNDING = 1e-12
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
-
 def post_vectors(
     graph: CentroidGraph, max_replicas: int, ratio: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -14,9 +14,9 @@ from lexitally.llm.tasks.arrays import (
     cut_bytes,
     eight_bytes_at,
     flat_bytes,
-    run_offsets,
     text_portions,
 )
+from lexitally.tasks.rows import run_offsets
 
 _BYTES_AT_ONCE = 2**20
 # Beside whole words, their first bytes are features, so that all forms of a stem are learnt as one.

@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lexitally.llm.tasks.arrays import cut_bytes, flat_bytes, offsets_of, portions, run_offsets
+from lexitally.llm.tasks.arrays import cut_bytes, flat_bytes, offsets_of, portions
 from lexitally.llm.tasks.pieces import PieceEncoder, word_ends
 from lexitally.llm.tasks.token_codec import INDEX, pack_file, unpack_file
 from lexitally.tasks.files import locate
+from lexitally.tasks.rows import run_offsets
 
 _PIECES_PER_TEXT = 64
 _IDS_AT_ONCE = 2**20

@@ -14,14 +14,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from lexitally.llm.tasks.arrays import (
-    eight_bytes_at,
-    flat_bytes,
-    offsets_of,
-    portions,
-    run_offsets,
-    whole_groups,
-)
+from lexitally.llm.tasks.arrays import eight_bytes_at, flat_bytes, offsets_of, portions
+from lexitally.tasks.rows import run_offsets, whole_groups
 
 # Symbols are bytes plus one, which fits because UTF-8 has no byte 255. Zero ends a piece.
 _END = 0

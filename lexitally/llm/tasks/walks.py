@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lexitally.llm.tasks.alignment import within_edits
-from lexitally.llm.tasks.arrays import cut_bytes, offsets_of, run_offsets, whole_groups
+from lexitally.llm.tasks.arrays import cut_bytes, offsets_of
+from lexitally.tasks.rows import run_offsets, whole_groups
 
 N_WALKS = 4
 SAMPLES_PER_WALK = 32

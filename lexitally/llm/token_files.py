@@ -20,7 +20,8 @@ from lexitally.llm.tables import read_texts, tokenizer_file
 from lexitally.llm.tasks.token_shards import count_ids, pack_files, tokenize, unpack_files
 from lexitally.operators.ordering import total_before
 from lexitally.session import setting
-from lexitally.sources.filesystem import Location, TemporaryFolder
+from lexitally.sources.count_files import new_output
+from lexitally.sources.filesystem import Location
 from lexitally.sources.listing import files_to_read, list_input
 from lexitally.sources.sizes import estimated_bytes, shuffle_partitions, split_bytes
 from lexitally.sources.workspace import materialize, scratch_path, scratch_scope
@@ -49,9 +50,6 @@ def write_token_files(
     ``folder`` must not exist, and appears only once it is complete.
     """
     spark = docs.sparkSession
-    target = Location(spark, folder)
-    if target.exists():
-        raise FileExistsError(f"{target.uri} already exists")
     tokenizer = _load_tokenizer(tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER))
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
     # A byte-level token is spelled with one character for each of its bytes.
@@ -59,10 +57,10 @@ def write_token_files(
     id_type = np.min_scalar_type(n_ids - 1)
 
     with (
+        new_output(spark, folder) as files,
         scratch_scope(spark),
         setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_AT_ONCE)),
         setting(spark, "parquet.block.size", str(_BYTES_AT_ONCE)),
-        TemporaryFolder(target.parent, "_staging") as staging,
     ):
         encode = partial(tokenize, tokenizer.to_str(), token_bytes, end_id, id_type)
         encoded = _in_order(docs).mapInArrow(
@@ -71,14 +69,11 @@ def write_token_files(
         encoded = materialize(encoded.withColumn("slice", F.spark_partition_id()))
         id_of = _by_frequency(encoded, n_ids, id_type)
 
-        files = staging / "files"
-        files.make_folder()
         pack = partial(pack_files, np.argsort(id_of).astype(id_type), file_tokens)
         write = partial(write_files, files.uri)
         written = _with_starts(encoded).mapInArrow(lambda b: write(pack(b)), "file_name string")
         written.write.format("noop").mode("append").save()
         (files / _RANKS_FILE).write(id_of.astype("<u4").tobytes())
-        files.move_to(target)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

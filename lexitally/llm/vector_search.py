@@ -24,16 +24,11 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.tables import read_table
 from lexitally.llm.tasks.centroids import CentroidGraph, balanced_centroids
-from lexitally.llm.tasks.postings import (
-    as_matrix,
-    post_vectors,
-    route_queries,
-    scan_all,
-    scan_lists,
-)
+from lexitally.llm.tasks.postings import post_vectors, route_queries, scan_all, scan_lists
 from lexitally.operators.ordering import top_per_group
 from lexitally.sources.tables import literal_table
 from lexitally.sources.workspace import materialize
+from lexitally.tasks.matrices import as_matrix
 
 _CANDIDATES = "query_id bigint, vec_id bigint, score double"
 _SAMPLE_ROWS_PER_LIST = 16
