@@ -12,6 +12,7 @@ from lexitally.operators.components import connected_components
 from lexitally.operators.edits import one_edit_links, one_edit_matches
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import number_rows
+from lexitally.operators.tiles import into_tiles
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of, table_of
 
@@ -39,6 +40,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, configure, skewe
         assert loads.agg(F.max("count")).first()[0] < 8000 / 4
 
 
+def test_tiles_of_a_crowded_bucket_are_small_and_cover_every_pair(spark):
+    members = spark.range(400).withColumn("bucket", F.lit(1).cast("long"))
+    tiles = into_tiles(members, "id", 25).groupBy("tile").agg(F.collect_list("id")).collect()
+    assert max(len(ids) for _, ids in tiles) < 80
+    assert len({pair for _, ids in tiles for pair in combinations(sorted(ids), 2)}) == 400 * 399 / 2
+
+
 def test_rows_of_a_hot_group_are_numbered_across_tasks(spark, as_if_large):
     rows = [("hot", n * n) for n in range(500)] + [(f"cold {n // 2}", -n) for n in range(100)]
     table = table_of(spark, "name string, value int", *Random(0).sample(rows, len(rows)))
