@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.linking import label_groups
 from lexitally.llm.rows import document_key, text_or_empty
-from lexitally.llm.tasks.walks import N_SAMPLES, sample_walks, verify_within_tiles
+from lexitally.llm.tasks.walks import BAND_SAMPLES, N_SAMPLES, sample_walks, verify_within_tiles
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.tiles import into_tiles
 from lexitally.sources.workspace import materialize
 
 MAX_EDITS = 16
-BAND_SAMPLES = 8
 
 
 def fingerprints(*texts: str, seed: int = 0) -> Column:
@@ -80,10 +79,10 @@ def edit_distance_groups(
 
     starts = range(1, N_SAMPLES, BAND_SAMPLES)
     bands = F.array(*(F.xxhash64(F.lit(s), F.substring("print", s, BAND_SAMPLES)) for s in starts))
-    members = texts.select("node", F.explode(bands).alias("bucket"))
+    members = texts.select("node", F.posexplode(bands).alias("band", "bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     candidates = join_lookup(members, shared, "bucket", rows_per_key="count").drop("count")
-    tiles = into_tiles(materialize(candidates.join(texts.drop("print"), "node")), "node", part_size)
+    tiles = into_tiles(materialize(candidates.join(texts, "node")), "node", part_size)
     links = tiles.mapInArrow(partial(verify_within_tiles, max_edits), "a bigint, b bigint")
 
     groups = label_groups(materialize(rows.drop("text")), "node", links)

@@ -22,11 +22,12 @@ _BLOCKS = (_PROSE | _FURNITURE) - {"button"} | set(
 _CLOSED_BY_SIBLING = set("li dt dd td th tr".split())
 # Words in a class, id or ARIA role that name a part of a page other than its article.
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
-    "newsletter notice pagination popup promo related share sidebar social sponsor sponsored "
-    "subscribe".split()
+    "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog footer login masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "search share sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
+_SITE_HEADER = re.compile(r"(?<!\S)(site[-_])?header(?!\S)")
 # Class names such as "has-sidebar" describe a wrapper, not the part that they mention.
 _WRAPPER_NAME = re.compile(r"(?<![a-z])(has|with|no)[-_]\S*")
 
@@ -43,31 +44,30 @@ class _Element(NamedTuple):
     link: bool = False
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        furniture = (
-            self.furniture
-            or tag in _FURNITURE
-            # An article's own header holds its headline, and articles within it are comments.
-            or (tag == "header" and not (self.article or self.main))
-            or (tag == "article" and self.article)
-            or (tag not in ("html", "body") and _names_furniture(attributes))
-        )
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).lower()
+        words = set(re.findall("[a-z]+", _WRAPPER_NAME.sub("", names))) if names else set()
+        kinds = (tag, attributes.get("role"))
+        is_main, is_article = "main" in kinds, "article" in kinds
+        if is_article:
+            # Its classes may name any subject. Articles within an article are comments.
+            furniture = self.article or "comment" in words
+        elif tag == "header" or (names and _SITE_HEADER.search(names)):
+            # An article's own header holds its headline.
+            furniture = not (self.article or self.main)
+        else:
+            named = tag not in ("html", "body") and not _FURNITURE_WORDS.isdisjoint(words)
+            furniture = named or tag in _FURNITURE
         return _Element(
             tag,
             self.unshown or tag in _UNSHOWN or "hidden" in attributes,
-            furniture and tag != "main",
-            self.main or tag == "main",
-            self.article or tag == "article",
+            (self.furniture or furniture) and not is_main,
+            self.main or is_main,
+            self.article or is_article,
             tag in _PROSE or (self.prose and tag not in _BLOCKS),
             self.link or tag == "a",
         )
 
 
-def _names_furniture(attributes: dict[str, str | None]) -> bool:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).lower()
-    words = re.findall("[a-z]+", _WRAPPER_NAME.sub("", names)) if names else ()
-    return not _FURNITURE_WORDS.isdisjoint(words)
-
-
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

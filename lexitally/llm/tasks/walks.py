@@ -16,12 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lexitally.llm.tasks.alignment import within_edits
-from lexitally.llm.tasks.arrays import cut_bytes, offsets_of
+from lexitally.llm.tasks.arrays import cut_bytes, flat_bytes, offsets_of
 from lexitally.tasks.rows import run_offsets, whole_groups
 
 N_WALKS = 4
 SAMPLES_PER_WALK = 32
 N_SAMPLES = N_WALKS * SAMPLES_PER_WALK
+BAND_SAMPLES = 8
 
 # Characters are folded into the symbols 1 to 255. A walk that reaches the end stays there.
 _END = 0
@@ -86,19 +87,34 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def verify_within_tiles(
     max_edits: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """(a, b) links from sorted (tile, node, text) rows. Connected texts are not compared again."""
+    """(a, b) links from sorted (tile, band, node, print, text) rows: a forest, not all pairs."""
     for batch in whole_groups(batches, "tile"):
-        links = []
-        for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-            nodes, texts = batch["node"][start:end].tolist(), batch["text"][start:end].tolist()
-            groups: list[list[int]] = []
-            for new, text in enumerate(texts):
-                joined, apart = [], []
-                for group in groups:
-                    if any(within_edits(text, texts[old], max_edits) for old in group):
-                        links.append((nodes[new], nodes[group[0]]))
-                        joined += group
-                    else:
-                        apart.append(group)
-                groups = [[*joined, new], *apart]
-        yield pa.record_batch([*np.array(links, np.int64).reshape(-1, 2).T], ["a", "b"])
+        tiles = pairwise(run_offsets(batch["tile"].to_numpy()))
+        roots = np.concatenate([at + _verify(batch[at:end], max_edits) for at, end in tiles])
+        nodes = batch["node"].to_numpy()
+        linked = nodes != nodes[roots]
+        yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
+
+
+def _verify(tile: pa.RecordBatch, max_edits: int) -> np.ndarray:
+    """For each row, one row of those that it is connected to.
+
+    A pair is left to the first band that it shares, and is not aligned if it is connected already
+    or if its lengths and counts of characters are too far apart. An edit changes two by one.
+    """
+    texts, roots = tile["text"].tolist(), np.arange(len(tile))
+    bands = flat_bytes(tile["print"])[0].reshape(len(tile), -1, BAND_SAMPLES)
+    earlier = bands[:, : tile["band"][0].as_py()]
+    symbols, starts = _symbols(tile["text"])
+    counts = np.array([np.bincount(text, minlength=256) for text in np.split(symbols, starts[1:])])
+    counts[:, _END] = counts.sum(axis=1)
+    for new in range(1, len(tile)):
+        others = np.flatnonzero(~(earlier[:new] == earlier[new]).all(axis=2).any(axis=1))
+        gaps = np.abs(counts[others] - counts[new]).sum(axis=1)
+        others = others[np.argsort(gaps)[: np.count_nonzero(gaps <= 2 * max_edits)]]
+        while len(others):
+            old, others = others[0], others[1:]
+            if within_edits(texts[new], texts[old], max_edits):
+                roots[roots == roots[old]] = new
+                others = others[roots[others] != new]
+    return roots

@@ -90,6 +90,19 @@ def test_markup_removes_what_differs_from_page_to_page(spark):
     assert_rows(extracted(spark, [(1, "https://a.example/", page)]), [(1, text)])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div id="header">Site</div><div class="entry-header">Title</div><div>Text</div>',
+        '<form><div>Site</div><div role="main"><header>Title</header>Text</div></form>',
+        '<article class="topic-social"><h2>Title</h2>Text</article><article class="comment">Hi',
+        "<table><tr><td><a>Home</a> <a>News</a><td><b>Title</b><br>Text<p hidden>Old</table>",
+    ],
+)
+def test_layouts_of_a_page_without_neighbours(spark, page):
+    assert_rows(extracted(spark, [(1, "https://a.example/", page)]), [(1, "Title\nText")])
+
+
 def test_odd_rows(spark):
     lines = [f"line {n}" for n in range(20_000)]
     rows = [

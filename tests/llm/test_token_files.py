@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from lexitally.llm import token_files
 from lexitally.llm.tables import tokenizer_file
 from lexitally.llm.tasks.token_codec import decode_ranks, encode_ranks, unpack_file
 from lexitally.llm.token_files import read_token_files, token_file_report, write_token_files
+from lexitally.tasks.files import write_files
 from tests.llm.support import documents, odd_documents, prose, stored_rows
 from tests.support.compare import assert_rows
 
@@ -57,6 +60,19 @@ def test_odd_rows_come_back_in_order_from_several_files(spark, tmp_path, ids_of)
         unpack_file(files[0].read_bytes()[:-1])
 
 
+def test_tasks_that_fail_after_writing_leave_each_document_once(spark, tmp_path, monkeypatch):
+    def write_and_fail_at_first(folder, batches):
+        yield from write_files(folder, batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    monkeypatch.setattr(token_files, "write_files", write_and_fail_at_first)
+    folder = str(tmp_path / "tokens")
+    write_token_files(documents(spark, [(n, "a") for n in range(50)]), folder, file_tokens=10)
+    stored = read_token_files(spark, folder).select("doc_id", "start")
+    assert_rows(stored, [(n, 2 * n) for n in range(50)])
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_overwritten(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     write_token_files(documents(spark, []), folder)
