@@ -11,7 +11,7 @@ from lexitally.functions.numbers import or_zero, overall
 from lexitally.letters import DEFAULT_LETTERS
 from lexitally.operators.tokens import extract_words, tokenize, with_bucket
 from lexitally.plans.corpus import corpus_lines, word_list
-from lexitally.sources.workspace import scratch_path, write_table
+from lexitally.sources.workspace import materialize, scratch_path, write_table
 
 # A count-min sketch of 3 rows of 2**17 cells overcounts by more than a ten-thousandth of all
 # tokens with a probability below 0.05% (Cormode and Muthukrishnan, 2005).
@@ -24,23 +24,25 @@ _MERGING_TASKS = 1024
 def heavy_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """(word, est_cnt, total) for the words that make up at least ``share`` of all occurrences.
 
-    Each task keeps a frequent-items sketch of fixed size. An estimate is never too low, and too
-    high by less than half of ``share``, so no word is missed and none far below it is reported.
-    Sketches are merged in two levels, so that no task has to merge those of all others.
+    Each task keeps a frequent-items sketch of fixed size. These are merged in two levels, so that
+    no task has to merge all: groups of sketches first, and then the leaders of each group by word.
+    An estimate is off by less than a quarter of ``share``, so no word is missed and none below half
+    of it is reported.
     """
-    tracked, listed = (F.lit(math.ceil(factor / share)) for factor in (10, 2))
-    sketch = F.call_function("approx_top_k_accumulate", "word", tracked).alias("sketch")
-    merged = F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
-    summary = (
+    listed, tracked = (F.lit(math.ceil(factor / share)) for factor in (8, 40))
+    leaders = F.call_function("approx_top_k", "word", listed, tracked)
+    groups = materialize(
         extract_words(lines.select("line"), "line")
-        .groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
-        .agg(sketch, F.count("*").alias("total"))
-        .agg(merged, F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
-        .withColumn("leaders", F.call_function("approx_top_k_estimate", "sketch", listed))
+        .groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("group"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+    )
+    return (
+        groups.select(F.inline("leaders").alias("word", "est_cnt"))
+        .groupBy("word")
+        .agg(F.sum("est_cnt").alias("est_cnt"))
+        .withColumn("total", overall(groups, F.sum("total")))
+        .where(F.col("est_cnt") / F.col("total") >= 0.75 * share)
     )
-    estimates = summary.select(F.inline("leaders").alias("word", "est_cnt"), "total")
-    return estimates.where(F.col("est_cnt") / F.col("total") >= share)
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
