@@ -25,7 +25,7 @@ from lexitally.plans.models import (
 )
 from lexitally.plans.phrases import itemsets, neighbours
 from lexitally.plans.profiles import files, sources
-from lexitally.plans.search import index, phrases, relevance, watch
+from lexitally.plans.search import index, phrases, related, relevance, watch
 from lexitally.plans.spelling import terms, variants
 from lexitally.streaming import counts, leaderboard, sessions, sightings
 
@@ -84,6 +84,7 @@ QUERIES: dict[str, Query] = {
         index.inverted_index,
         relevance.file_keywords,
         relevance.ranked_search,
+        related.related_files,
         phrases.phrase_search,
         watch.concordance,
         neighbours.ngram_counts,

@@ -75,16 +75,32 @@ def test_pagerank_with_a_split_hub_and_no_dead_ends(spark, as_if_large):
     assert_rows(pagerank(table, iterations=5), plain_pagerank(range(50), links, 5))
 
 
-def plain_tf_idf(data_dir):
+def plain_tf_idf(data_dir, min_files=5):
     tallies = defaultdict(Counter)
     for file_id, _, line in plain.read_rows(data_dir, "text_lines"):
         tallies[file_id].update(plain.words(line))
     spread = Counter(word for tally in tallies.values() for word in tally)
-    rarity = {word: math.log(len(tallies) / n) for word, n in spread.items() if n >= 5}
+    rarity = {word: math.log(len(tallies) / n) for word, n in spread.items() if n >= min_files}
     vectors = {n: np.array([tally[w] * rarity[w] for w in rarity]) for n, tally in tallies.items()}
     return {n: vector / np.linalg.norm(vector) for n, vector in vectors.items() if vector.any()}
 
 
+@pytest.mark.parametrize("tables", ["larger_dir", "odd_dir"])
+def test_related_files_come_close_to_the_nearest(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    vectors, listed = plain_tf_idf(data_dir, min_files=1), defaultdict(list)
+    for file_id, other, rank, cosine in rows_of(QUERIES["related_files"](spark, data_dir)):
+        assert file_id != other and cosine == pytest.approx(vectors[file_id] @ vectors[other])
+        listed[file_id].append((-round(cosine, 6), other, rank))
+    for rows in listed.values():
+        assert [rank for *_, rank in sorted(rows)] == [1, 2, 3, 4, 5][: len(rows)]
+
+    points = np.array(list(vectors.values()))
+    nearest = np.sort(points @ points.T * (1 - np.eye(len(points))))[:, -5:]
+    assert set(listed) == {n for n, row in zip(vectors, nearest, strict=True) if row.any()}
+    assert -sum(row[0] for rows in listed.values() for row in rows) >= 0.93 * nearest.sum()
+
+
 def checked_clusters(spark, data_dir):
     vectors = plain_tf_idf(data_dir)
     file_ids, clusters, distances = zip(*rows_of(QUERIES["file_clusters"](spark, data_dir)))
