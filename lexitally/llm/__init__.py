@@ -3,6 +3,6 @@
 Each module holds one operator, which takes your own DataFrames, and a query that applies it to the
 tables of a data folder. Nothing else in the library depends on this package.
 
-Operators on documents need the columns ``doc_id`` and ``text``. Those that return the documents
+Operators on documents need an integer ``doc_id`` and a ``text``. Those that return the documents
 pass any other column through, whatever its name, unless a result column of that name replaces it.
 """

@@ -15,7 +15,9 @@ def text_or_empty(name: str = "text") -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Sorts by id, nulls last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # The type that a stored key has. Any other would be cast in a join, and shuffled once more.
+    return key.cast("struct<no_id: boolean, doc_id: bigint, hash: bigint>")
 
 
 def pack(rows: DataFrame, /, **working: Column) -> DataFrame:
