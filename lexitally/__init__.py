@@ -19,6 +19,8 @@ from lexitally.operators.counts import (
 from lexitally.operators.layout import partition_by_initial, sort_within_buckets
 from lexitally.operators.tokens import extract_words, filter_by_initial, tokenize, with_bucket
 from lexitally.plans.jobs.count import run
+from lexitally.plans.jobs.report import run_with_report
+from lexitally.plans.jobs.tree import count_tree
 from lexitally.session import build_session
 from lexitally.sources.count_files import read_counts, write_counts
 from lexitally.sources.text_files import read_lines
@@ -27,6 +29,7 @@ __all__ = [
     "DEFAULT_LETTERS",
     "build_session",
     "count_stats",
+    "count_tree",
     "count_words",
     "extract_words",
     "filter_by_initial",
@@ -37,6 +40,7 @@ __all__ = [
     "read_counts",
     "read_lines",
     "run",
+    "run_with_report",
     "sort_within_buckets",
     "split_lines",
     "tally_per_line",

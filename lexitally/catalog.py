@@ -12,7 +12,7 @@ from lexitally.plans.audits import inputs, results
 from lexitally.plans.counting import steps, tallies
 from lexitally.plans.estimates import frequencies, line_lengths, vocabulary
 from lexitally.plans.frequency import rankings, trends
-from lexitally.plans.jobs import count, export, letter_sets, merge, report, tree
+from lexitally.plans.jobs import count, export, letter_sets, merge, report
 from lexitally.plans.maintenance import backfill, edits, history, incremental, ingest
 from lexitally.plans.models import (
     classifier,
@@ -40,7 +40,6 @@ QUERIES: dict[str, Query] = {
         count.file_tally_count_job,
         count.table_count_job,
         report.count_run_report_job,
-        tree.folder_tree_count_job,
         letter_sets.letter_set_count_job,
         merge.merge_stored_results_job,
         export.balanced_vocabulary_export,

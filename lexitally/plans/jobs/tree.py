@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.times import utc_day
 from lexitally.letters import DEFAULT_LETTERS
 from lexitally.operators.counts import merge_counts, tally_per_shard
 from lexitally.operators.joins import join_lookup
 from lexitally.sources.count_files import new_output, read_counts, write_letter_files
 from lexitally.sources.filesystem import Location, escape_glob
-from lexitally.sources.tables import read_table
-from lexitally.sources.text_files import read_lines, unescape, write_folder
-from lexitally.sources.workspace import materialize, scratch_path
+from lexitally.sources.text_files import read_lines, unescape
+from lexitally.sources.workspace import materialize
 
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 
@@ -39,12 +37,3 @@ def count_tree(
     totals = read_counts(spark, escape_glob(output_path))
     joined = join_lookup(by_folder, totals.select("word", F.col("cnt").alias("total_cnt")), "word")
     return joined.select("folder", "word", "cnt", "total_cnt")
-
-
-def folder_tree_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the input files as they lie once filed by date: archived, partitioned or at the top."""
-    day = utc_day("modified_at")
-    shelf = F.when(F.day(day) <= 10, "archive/").when(F.day(day) <= 20, "day=")
-    files = read_table(spark, data_dir, "raw_files").withColumn("subfolder", F.concat(shelf, day))
-    top = write_folder(files, scratch_path(spark, "input"))
-    return count_tree(spark, top, scratch_path(spark, "counts"))

@@ -22,13 +22,14 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # Hadoop's shell gives a file this ending while it uploads it, and Spark never lists such a name.
 UPLOAD_SUFFIX = "._COPYING_"
 
+_SKIPPED_INITIALS = ("_", ".")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _REFUSAL = "The input has a subfolder, and subfolders were not asked for: "
 
 
 def is_skipped(name: Column) -> Column:
     """Whether a name marks a file or folder as bookkeeping or as an upload in progress."""
-    return name.startswith("_") | name.startswith(".")
+    return F.substring(name, 1, 1).isin(*_SKIPPED_INITIALS)
 
 
 def list_input(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
@@ -36,9 +37,14 @@ def list_input(spark: SparkSession, paths: str | list[str], recursive: bool = Fa
 
     Skipped names are listed too, but nothing below them is.
     """
-    patterns = [paths] if isinstance(paths, str) else paths
-    roots = [(root,) for pattern in patterns for root in Location(spark, pattern).matches()]
-    folders, levels = literal_table(spark, roots, "path string"), []
+    patterns = [Location(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+    # A folder with a skipped name is entered if it is named outright, but not if a glob meets it.
+    roots = [
+        (root, root == pattern.uri or not root.rpartition("/")[2].startswith(_SKIPPED_INITIALS))
+        for pattern in patterns
+        for root in pattern.matches()
+    ]
+    folders, levels = literal_table(spark, roots, "path string, enter boolean"), []
     while True:
         entries = folders.mapInArrow(list_entries, "path string, length bigint, is_folder boolean")
         levels.append(materialize(entries).withColumn("file_name", _last_name()))
@@ -47,7 +53,8 @@ def list_input(spark: SparkSession, paths: str | list[str], recursive: bool = Fa
             return reduce(DataFrame.union, levels)
         if not recursive:
             raise IsADirectoryError(_REFUSAL + example.path)
-        folders = folders.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        folders = folders.select("path", F.lit(True).alias("enter"))
 
 
 def files_to_read(listing: DataFrame) -> DataFrame:

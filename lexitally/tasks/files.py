@@ -27,11 +27,11 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(path, length, is_folder) for what lies directly in each ``path``, or for it if a file."""
-    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+    """(path, length, is_folder) for each ``path``, or for what is in a folder to ``enter``."""
+    for uri, enter in (row.values() for batch in batches for row in batch.to_pylist()):
         filesystem, path = locate(uri)
         found = {uri: filesystem.get_file_info(path)}
-        if not found[uri].is_file:
+        if enter and not found[uri].is_file:
             children = filesystem.get_file_info(fs.FileSelector(path))
             found = {f"{uri.rstrip('/')}/{child.base_name}": child for child in children}
         lengths = [entry.size for entry in found.values()]

@@ -156,13 +156,26 @@ def test_a_subfolder_is_refused_or_read_on_request(spark, folder, output, subfol
     assert plain.visible_files(output) == {"part-r-00000": "map\t1\nmop\t1\n"}
 
 
-@pytest.mark.parametrize("recursive", [False, True])
-def test_skipped_subfolders_are_neither_refused_nor_read(spark, folder, recursive):
+def test_a_tree_is_counted_by_folder_and_in_total(spark, folder, output):
+    texts = {"a.txt": "map", "x y/b.txt": "map mop", "x y/c 1:2": "map", "x y/é=%2+/d.txt": "mop"}
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(text)
+    assert_rows(
+        lexitally.count_tree(spark, str(folder), str(output), "m"),
+        [("", "map", 1, 3), ("x y", "map", 2, 3), ("x y", "mop", 1, 2), ("x y/é=%2+", "mop", 1, 2)],
+    )
+    assert plain.visible_files(output) == {"part-r-00000": "map\t3\nmop\t2\n"}
+
+
+@pytest.mark.parametrize(("pattern", "recursive"), [("", False), ("", True), ("*", False)])
+def test_skipped_subfolders_are_neither_refused_nor_read(spark, folder, pattern, recursive):
     (folder / "a.txt").write_text("map")
     for name in ("_day=1", ".hidden", "_metadata"):
         (folder / name).mkdir()
         (folder / name / "b.txt").write_text("mop")
-    assert_rows(lexitally.read_lines(spark, str(folder), recursive).select("line"), [("map",)])
+    lines = lexitally.read_lines(spark, str(folder / pattern), recursive)
+    assert_rows(lines.select("line"), [("map",)])
 
 
 def test_record_counts_are_printed_with_or_without_writing(spark, folder, output, capsys):

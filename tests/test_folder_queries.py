@@ -74,16 +74,6 @@ def test_count_run_report_job(spark, data_dir, files):
     assert_rows(QUERIES["count_run_report_job"](spark, data_dir), [expected])
 
 
-def test_folder_tree_count_job(spark, data_dir, files):
-    by_folder, totals = Counter(), plain.count(map(" ".join, files.values()))
-    for name, modified, _ in plain.read_rows(data_dir, "raw_files"):
-        shelf = "archive/" if modified.day <= 10 else "day=" if modified.day <= 20 else ""
-        folder = shelf and f"{shelf}{modified.date()}"
-        by_folder.update((folder, word) for word in plain.words(" ".join(files.get(name, []))))
-    expected = [(folder, word, cnt, totals[word]) for (folder, word), cnt in by_folder.items()]
-    assert_rows(QUERIES["folder_tree_count_job"](spark, data_dir), expected)
-
-
 def measurements(data):
     is_valid = data.decode(errors="replace").encode() == data
     return len(data), data.startswith(codecs.BOM_UTF8), is_valid, len(plain.lines(data))
