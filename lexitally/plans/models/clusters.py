@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import or_zero, overall
-from lexitally.operators.joins import join_lookup
+from lexitally.operators.joins import edge_lookup, join_lookup
 from lexitally.operators.vectors import feature_vectors, merge_closest
 from lexitally.plans.corpus import corpus_lines, file_frequencies, file_tally, number_of_files
 from lexitally.sources.workspace import materialize
@@ -29,18 +29,24 @@ def cluster_files(lines: DataFrame, k: int = 8, tolerance: float = 0.015) -> Dat
     if cells.isEmpty():
         return cells.select("file_id", F.lit(0).alias("cluster"), F.col("value").alias("distance"))
     members = _first_grouping(cells, k)
-    while True:
-        measured = materialize(_measure(cells, members, k))
-        moves = F.col("nearest") != F.col("cluster")
-        used, restless = measured.agg(F.collect_set("cluster"), F.avg(moves.cast("int"))).first()
-        if founders := _founders(measured, sorted(set(range(k)) - set(used))):
-            cluster = F.coalesce(*founders, "cluster")
-        elif restless > tolerance:
-            cluster = F.col("nearest")
-        else:
-            return measured.select("file_id", "cluster", "distance")
-        # Either change lowers the total distance, so the loop ends.
-        members = measured.select("file_id", cluster.alias("cluster"))
+    with edge_lookup(cells, members, "file_id", "word") as by_file:
+        means = materialize(_means(by_file(members), members, k))
+        with edge_lookup(cells, means, "word", "file_id") as by_word:
+            while True:
+                measured = materialize(_measure(by_word(means), means, members, k))
+                if (cluster := _better_cluster(measured, k, tolerance)) is None:
+                    return measured.select("file_id", "cluster", "distance")
+                members = measured.select("file_id", cluster.alias("cluster"))
+                means = materialize(_means(by_file(members), members, k))
+
+
+def _better_cluster(measured: DataFrame, k: int, tolerance: float) -> Column | None:
+    """Each file's next cluster, if a change is due. Either change lowers the total distance."""
+    moves = F.col("nearest") != F.col("cluster")
+    used, restless = measured.agg(F.collect_set("cluster"), F.avg(moves.cast("int"))).first()
+    if founders := _founders(measured, sorted(set(range(k)) - set(used))):
+        return F.coalesce(*founders, "cluster")
+    return F.col("nearest") if restless > tolerance else None
 
 
 def unit_tf_idf(lines: DataFrame, min_files: int = 5) -> DataFrame:
@@ -79,21 +85,19 @@ def _first_grouping(cells: DataFrame, k: int) -> DataFrame:
 
 
 def _means(cells: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """(word, n_files, means): the word's entry in the mean vector of each cluster."""
+    """(word, means): the word's entry in each cluster's mean, from cells with their ``cluster``."""
     within = [F.col("cluster") == cluster for cluster in range(k)]
     sizes = overall(members, F.array(*map(F.count_if, within)))
     means = F.array(*(or_zero(F.sum(F.when(member, F.col("part")))) for member in within))
     return (
-        join_lookup(cells, members, "file_id")
-        .withColumn("part", F.col("value") / F.get(sizes, "cluster"))
+        cells.withColumn("part", F.col("value") / F.get(sizes, "cluster"))
         .groupBy("word")
-        .agg(F.count("*").alias("n_files"), means.alias("means"))
+        .agg(means.alias("means"))
     )
 
 
-def _measure(cells: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _measure(cells: DataFrame, means: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each file's ``distance`` to the mean of its ``cluster``, and the ``nearest`` cluster."""
-    means = materialize(_means(cells, members, k))
     entries = [F.col("means")[cluster] for cluster in range(k)]
     squares = overall(means, F.array(*(F.sum(entry * entry) for entry in entries)))
     products = F.array(*(F.sum(F.col("value") * entry) for entry in entries))
@@ -102,8 +106,7 @@ def _measure(cells: DataFrame, members: DataFrame, k: int) -> DataFrame:
     own, least = F.get("distances", "cluster"), F.array_min("distances")
     nearer = F.when(least < own - _EPSILON, F.array_position("distances", least).cast("int") - 1)
     return (
-        join_lookup(cells, means, "word", rows_per_key="n_files")
-        .groupBy("file_id")
+        cells.groupBy("file_id")
         .agg(products.alias("products"))
         .join(members, "file_id")
         .withColumn("squares", squares)

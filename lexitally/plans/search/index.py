@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import number_rows
 from lexitally.operators.tokens import with_bucket
-from lexitally.plans.corpus import corpus_lines, file_tally
-from lexitally.sources.workspace import scratch_path
+from lexitally.plans.corpus import corpus_lines, file_frequencies, file_tally
+from lexitally.sources.workspace import materialize, scratch_path
 
 INDEX_SCHEMA = "word string, block_no int, bucket int, file_ids array<bigint>, counts array<bigint>"
 
+_MAX_FILES_IN_ONE_TASK = 2**20
+
 
 def posting_blocks(tally: DataFrame, block_size: int = 128) -> DataFrame:
     """Each word's files in ascending order, with their counts, in blocks of ``block_size``.
 
-    The files of a common word are numbered across many tasks, and no row holds more than a block.
+    Most words take one shuffle. The files of a common word are numbered across many tasks instead,
+    and no row holds more than a block.
     """
-    numbered = number_rows(tally, ["word"], ["file_id"], "position")
+    tally = materialize(tally)
+    common = materialize(file_frequencies(tally).where(F.col("n_files") > _MAX_FILES_IN_ONE_TASK))
+    many, few = (join_lookup(tally, common, "word", how) for how in ("semi", "anti"))
+    position = F.row_number().over(Window.partitionBy("word").orderBy("file_id")) - 1
+    return _in_blocks(few.withColumn("position", position), block_size).union(
+        _in_blocks(number_rows(many, ["word"], ["file_id"], "position"), block_size)
+    )
+
+
+def _in_blocks(numbered: DataFrame, block_size: int) -> DataFrame:
     block_no = F.call_function("div", "position", F.lit(block_size)).cast("int")
     blocks = numbered.groupBy("word", block_no.alias("block_no")).agg(
         F.sort_array(F.collect_list(F.struct("file_id", "cnt"))).alias("postings")

@@ -19,7 +19,8 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert_rows(QUERIES[name](spark, odd_dir), expected)
 
 
-def test_the_index_has_a_folder_per_letter_and_long_postings_in_blocks(spark, tmp_path):
+def test_the_index_has_a_folder_per_letter_and_postings_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lexitally.plans.search.index._MAX_FILES_IN_ONE_TASK", 200)
     lines = [(file, 0, "map map quiz" if file % 2 else "map") for file in range(257)]
     data_dir, index = made_up.write_tables(tmp_path, text_lines=lines), tmp_path / "index"
     write_index(file_tally(corpus_lines(spark, data_dir)), str(index))
