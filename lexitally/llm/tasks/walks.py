@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, pairwise
+from itertools import count, cycle, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ _END = 0
 _COIN_PERIOD = 4093
 _STEPS_BETWEEN_SWEEPS = 128
 _MAX_REPLACEMENTS = 96
+# With no more walks than this, a step of all together costs more than a step of each alone.
+_FEW_LANES = 96
 
 
 def sample_walks(texts: pa.Array, seed: int) -> pa.Array:
@@ -50,20 +52,58 @@ def sample_walks(texts: pa.Array, seed: int) -> pa.Array:
     for step in count():
         if step % _STEPS_BETWEEN_SWEEPS == 0:
             walking = symbols[positions] != _END
-            if not walking.any():
-                break
             lanes, positions = lanes[walking], positions[walking]
             walks, rows = np.divmod(lanes, len(texts))
+            if len(lanes) <= _FEW_LANES:
+                break
             first_coin = 256 * walks
         seen = symbols.take(positions)
         for sample in replacements.get(step, ()):
             taken = (walks == sample // SAMPLES_PER_WALK) & (seen != _END)
-            # Mixed with the step, so that samples of different steps rarely agree.
-            samples[rows[taken], sample] = (seen[taken] + np.int64(step)) % 255 + 1
+            samples[rows[taken], sample] = _sample_value(seen[taken], step)
         positions += coins[step % _COIN_PERIOD].take(first_coin + seen)
+
+    # The longest texts are left. Each of their walks goes on alone.
+    for walk in np.unique(walks):
+        tosses = list(map(bytes, np.roll(coins[:, walk], -step, axis=0)))
+        stops = _stops(replacements, walk, step)
+        for row, position in zip(rows[walks == walk], positions[walks == walk], strict=True):
+            for sample, value in _walk_on(symbols.data, int(position), step, tosses, stops):
+                samples[row, sample] = value
     return cut_bytes(samples.ravel(), N_SAMPLES * np.arange(len(texts) + 1)).cast(pa.binary())
 
 
+def _walk_on(
+    symbols: memoryview, position: int, step: int, tosses: list[bytes], stops: list[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """(sample, value) at each stop of one walk until its end; ``tosses`` start with ``step``."""
+    coins = cycle(tosses)
+    for stop, sample in stops:
+        for moves in islice(coins, stop - step):
+            if not (symbol := symbols[position]):
+                return
+            position += moves[symbol]
+        if symbols[position] == _END:
+            return
+        step = stop
+        yield sample, _sample_value(symbols[position], step)
+
+
+def _sample_value(symbols: np.ndarray | int, step: int) -> np.ndarray:
+    # Mixed with the step, so that samples of different steps rarely agree.
+    return (symbols + np.int64(step)) % 255 + 1
+
+
+def _stops(replacements: dict[int, list[int]], walk: int, first_step: int) -> list[tuple[int, int]]:
+    """(step, sample) for the replacements of one walk from ``first_step`` on, in order."""
+    return sorted(
+        (step, sample)
+        for step, samples in replacements.items()
+        for sample in samples
+        if step >= first_step and sample // SAMPLES_PER_WALK == walk
+    )
+
+
 def _replacements(random: np.random.Generator) -> dict[int, list[int]]:
     """The samples replaced at each step; step t replaces each with a chance of 1 / (t + 1)."""
     replacements = defaultdict(list)

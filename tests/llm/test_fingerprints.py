@@ -48,6 +48,12 @@ def test_a_fingerprint_does_not_depend_on_the_other_texts():
     assert list(sample_walks(pa.array(texts), 0)) == alone and len(set(alone)) == 4
 
 
+def test_walks_taken_together_and_alone_give_the_same_samples():
+    texts = [prose(n, 10 * n) for n in range(60)]
+    alone = [sample_walks(pa.array([text]), 0)[0] for text in texts]
+    assert list(sample_walks(pa.array(texts), 0)) == alone
+
+
 def test_agreement_falls_as_edits_grow():
     def samples(texts):
         return np.array([list(value.as_py()) for value in sample_walks(pa.array(texts), 0)])
