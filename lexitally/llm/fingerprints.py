@@ -13,14 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.linking import label_groups
+from lexitally.llm.linking import label_groups, link_buckets
 from lexitally.llm.rows import document_key, text_or_empty
+from lexitally.llm.tables import read_texts
 from lexitally.llm.tasks.walks import BAND_SAMPLES, N_SAMPLES, sample_walks, verify_within_tiles
 from lexitally.operators.joins import join_lookup
-from lexitally.operators.tiles import into_tiles
 from lexitally.sources.workspace import materialize
 
 MAX_EDITS = 16
@@ -82,8 +82,15 @@ def edit_distance_groups(
     members = texts.select("node", F.posexplode(bands).alias("band", "bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     candidates = join_lookup(members, shared, "bucket", rows_per_key="count").drop("count")
-    tiles = into_tiles(materialize(candidates.join(texts, "node")), "node", part_size)
-    links = tiles.mapInArrow(partial(verify_within_tiles, max_edits), "a bigint, b bigint")
+    places = candidates.groupBy("node").agg(F.collect_list(F.struct("band", "bucket")).alias("at"))
+    suspects = materialize(texts.join(places.hint("shuffle_hash"), "node"))
+    in_buckets = suspects.select(*texts.columns, F.inline("at"))
+    links = link_buckets(in_buckets, "node", partial(verify_within_tiles, max_edits), part_size)
 
     groups = label_groups(materialize(rows.drop("text")), "node", links)
     return groups.select("doc_id", F.col("first.doc_id").alias("component_id"))
+
+
+def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest id among the copies that a few edits at a time lead to."""
+    return edit_distance_groups(read_texts(spark, data_dir))

@@ -1,26 +1,96 @@
-"""From the links that a near-duplicate search finds to a group for every document."""
+"""From the buckets of a near-duplicate search to its links, and to a group for every document."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.components import connected_components
 from lexitally.operators.joins import join_lookup
 from lexitally.sources.workspace import materialize
 
+# Reads rows sorted by ``tile``, and gives (a, b) links that connect the near ones of each tile.
+TileLinker = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def link_buckets(members: DataFrame, node: str, linker: TileLinker, part_size: int) -> DataFrame:
+    """(a, b) links that connect every two near values of ``node`` that share a ``bucket``.
+
+    An ordinary bucket is one tile. A crowded one is dealt into a ring of parts of about
+    ``part_size`` rows, and each part makes a tile with the next. That takes linear work, and
+    connects most of a group of near copies. What it leaves apart is then compared with the whole
+    bucket, so the result does not depend on ``part_size``.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
+    crowded = materialize(sizes.where(F.col("n_members") > 2 * part_size))
+    if crowded.isEmpty():
+        return _link_tiles(members, F.array(F.lit(0)), linker)
+
+    sized = join_lookup(members, crowded, "bucket", "left", rows_per_key="n_members")
+    n_parts = F.coalesce(F.ceil(F.col("n_members") / part_size), F.lit(1))
+    part = F.pmod(F.xxhash64("bucket", node), n_parts)
+    ring = F.array_distinct(F.array(part, (part + 1) % n_parts))
+    components = materialize(connected_components(_link_tiles(sized, ring, linker)))
+
+    in_crowds = sized.where(F.isnotnull("n_members")).drop("n_members")
+    rest = _link_strays(_with_component(in_crowds, node, components), node, linker, part_size)
+    return components.toDF("a", "b").unionByName(rest)
+
+
+def _link_strays(members: DataFrame, node: str, linker: TileLinker, part_size: int) -> DataFrame:
+    """Compare all rows of each bucket, but for those within its largest component, the *core*.
+
+    The parts of the other rows are numbered first and meet every part. Those of the core follow,
+    and need not meet one another. A bucket that is all core has no tiles.
+    """
+    shares = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    cores = shares.groupBy("bucket").agg(
+        F.max(F.struct("size", "component")).alias("core"), F.sum("size").alias("n_members")
+    )
+    n_strays = F.col("n_members") - F.col("core.size")
+    unsettled = join_lookup(members, cores.where(n_strays > 0), "bucket", rows_per_key="n_members")
+
+    stray_parts, core_parts = (F.ceil(n / part_size) for n in (n_strays, F.col("core.size")))
+    in_core, lot = F.col("component") == F.col("core.component"), F.xxhash64(node)
+    part = F.when(in_core, stray_parts + F.pmod(lot, core_parts))
+    part = part.otherwise(F.pmod(lot, stray_parts))
+    n_partners = F.when(in_core, stray_parts).otherwise(stray_parts + core_parts)
+    tiles = F.transform(
+        F.array_remove(F.sequence(F.lit(0), n_partners - 1), F.col("part")),
+        lambda other: F.array(F.least("part", other), F.greatest("part", other)),
+    )
+    return _link_tiles(unsettled.withColumn("part", part), tiles, linker)
+
+
+def _link_tiles(members: DataFrame, tiles: Column, linker: TileLinker) -> DataFrame:
+    """Send each row to the ``tiles`` of its bucket, and link the rows within each of them."""
+    return (
+        members.withColumn("tile", F.explode(tiles))
+        .withColumn("tile", F.xxhash64("bucket", "tile"))
+        .drop("bucket", "n_members", "component", "core", "part")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(linker, "a bigint, b bigint")
+    )
+
 
 def label_groups(members: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``first`` to stored ``members``: the smallest ``key`` among those connected to each.
 
     Members are connected if they have the same integer ``node``, or (a, b) links join theirs.
     """
-    components = connected_components(links).withColumnRenamed("id", node)
-    joined = join_lookup(members, components, node, "left")
-    placed = materialize(joined.withColumn("component", F.coalesce("component", node)))
+    placed = materialize(_with_component(members, node, connected_components(links)))
     groups = placed.groupBy("component").agg(
         F.min("key").alias("first"), F.count("*").alias("n_members")
     )
     shared = groups.where(F.col("n_members") > 1)
     labelled = join_lookup(placed, shared, "component", "left", rows_per_key="n_members")
     return labelled.select(*members.columns, F.coalesce("first", "key").alias("first"))
+
+
+def _with_component(members: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    joined = join_lookup(members, components.withColumnRenamed("id", node), node, "left")
+    return joined.withColumn("component", F.coalesce("component", node))

@@ -13,11 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.linking import label_groups
+from lexitally.llm.linking import label_groups, link_buckets
 from lexitally.llm.rows import document_key, pack, text_or_empty, unpack
 from lexitally.llm.tables import read_texts
 from lexitally.llm.tasks.simhash import Ring, fingerprint, link_within_tiles
-from lexitally.operators.tiles import into_tiles
 from lexitally.sources.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -52,8 +51,7 @@ def hamming_links(prints: DataFrame, max_distance: int, part_size: int = 1024) -
     ]
     distinct = materialize(prints.select("fingerprint").distinct())
     members = distinct.select("fingerprint", F.inline(F.array(*buckets)))
-    tiles = into_tiles(members, "fingerprint", part_size)
-    return tiles.mapInArrow(partial(link_within_tiles, ring), "a bigint, b bigint")
+    return link_buckets(members, "fingerprint", partial(link_within_tiles, ring), part_size)
 
 
 def near_duplicate_groups(
