@@ -14,6 +14,7 @@ from lexitally.llm.tasks.arrays import (
     cut_bytes,
     eight_bytes_at,
     flat_bytes,
+    offsets_of,
     text_portions,
 )
 from lexitally.tasks.rows import run_offsets
@@ -77,15 +78,36 @@ def cues_in(sentences: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(feature, n_documents, n_toxic): partial counts over (toxic, text) rows."""
+    """(feature, n_sentences, n_toxic, n_toxic_documents): partial counts over (toxic, text) rows.
+
+    ``n_toxic`` counts the sentences of toxic documents. One that a document repeats counts once.
+    """
     for rows in _portions(batches):
-        owners, features = features_of(rows["text"])
+        sentences, documents = _distinct_sentences(rows["text"])
+        numbers, features = features_of(sentences)
         order = np.argsort(features, kind="stable")
-        order = order[np.union1d(run_offsets(features[order]), run_offsets(owners[order]))[:-1]]
-        runs = run_offsets(features[order])
-        n_toxic = np.r_[0, np.cumsum(rows["toxic"].to_numpy(False)[owners[order]])]
-        columns = [features[order[runs[:-1]]], np.diff(runs), np.diff(n_toxic[runs])]
-        yield pa.record_batch(columns, ["feature", "n_documents", "n_toxic"])
+        order = order[_starts_run(features[order], numbers[order])]
+        features, documents = features[order], documents[numbers[order]]
+        toxic = rows["toxic"].to_numpy(False)[documents]
+        runs = run_offsets(features)
+        marks = {"n_toxic": toxic, "n_toxic_documents": toxic & _starts_run(features, documents)}
+        counts = {name: np.diff(offsets_of(marked)[runs]) for name, marked in marks.items()}
+        columns = {"feature": features[runs[:-1]], "n_sentences": np.diff(runs), **counts}
+        yield pa.record_batch(columns)
+
+
+def _distinct_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different sentences of each text, and the number of the text that each is from."""
+    sentences, firsts = split_sentences(texts)
+    owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    _, distinct = np.unique(owners << 32 | sentences.dictionary_encode().indices.to_numpy(), True)
+    return sentences.take(distinct), owners[distinct]
+
+
+def _starts_run(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(a), bool)
+    starts[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return starts
 
 
 def list_cues(cues: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +137,13 @@ class NoisyOrModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, cues: np.ndarray, occurrences: pa.Table, penalty: float) -> NoisyOrModel:
-        """Maximize the likelihood of the document labels, less ``penalty`` for each unit of weight.
+    def fit(
+        cls, cues: np.ndarray, priors: np.ndarray, occurrences: pa.Table, penalty: float
+    ) -> NoisyOrModel:
+        """Maximize the likelihood of the document labels, with weights drawn to their ``priors``.
+
+        One cue is enough to explain a label, so the likelihood alone would leave the others of a
+        document without weight. ``penalty`` is the precision of the Gaussian prior against that.
 
         ``occurrences`` has the sorted rows of :func:`list_cues`. The ascent is by Adagrad, and ends
         when a step no longer changes the objective. Cues left without weight are dropped.
@@ -133,12 +160,13 @@ class NoisyOrModel:
             hazards = np.logaddexp(0, logits)
             total = _LEAK + np.bincount(document, hazards)
             surprise = np.where(toxic, -np.log(-np.expm1(-total)), total)
-            before, loss = loss, surprise.sum() + penalty * weights.sum()
+            before, loss = loss, surprise.sum() + penalty / 2 * np.square(weights - priors).sum()
             if abs(before - loss) <= _TOLERANCE * loss:
                 return cls(cues[weights > 0], weights[weights > 0])
             slopes = np.where(toxic, np.exp(-total) / np.expm1(-total), 1)[document]
             by_sentence = slopes * -np.expm1(-hazards)
-            gradient = np.bincount(cue, by_sentence[sentence], len(cues)) + penalty
+            gradient = np.bincount(cue, by_sentence[sentence], len(cues))
+            gradient = gradient + penalty * (weights - priors)
             squares += gradient**2
             weights = np.maximum(weights - gradient / np.sqrt(squares), 0)
 

@@ -1,9 +1,9 @@
 """Finding toxic documents, and the sentences that make them so, from document labels alone.
 
 This is multiple-instance learning with a noisy-or (Maron and Lozano-Pérez, 1998): a document is
-clean only if each of its sentences is. Spark counts words and stems in the labelled sample and
-picks those that go with toxic documents as *cues*. The model then learns how much each cue says
-about the sentence that holds it.
+clean only if each of its sentences is. Spark counts the sentences that hold each word and stem in
+the labelled sample, and picks those that go with toxic documents as *cues*. The model then learns
+how much each cue says about the sentence that holds it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.numbers import or_zero
 from lexitally.llm.rows import text_or_empty
 from lexitally.llm.tables import read_table, read_texts
 from lexitally.llm.tasks.sentences import NoisyOrModel, count_features, list_cues
@@ -21,9 +22,14 @@ from lexitally.sources.workspace import materialize, scratch_scope
 
 THRESHOLD = 0.5
 
-# A cue must pass a likelihood-ratio test at the 0.1% level, and multiply the odds by this much.
-_MIN_EVIDENCE = 10.83
-_MIN_ODDS_RATIO = 4
+# A cue must reach this likelihood-ratio statistic, multiply the odds by this much, and be more than
+# the habit of one document.
+_MIN_EVIDENCE = 20
+_MIN_ODDS_RATIO = 10
+_MIN_TOXIC_DOCUMENTS = 2
+# The weight expected of a cue is zero at this evidence, and grows with the logarithm of more.
+_NEUTRAL_EVIDENCE = 33
+_PRIOR_SLOPE = 2
 _VERDICT = "score double, sentences array<struct<position:bigint, score:double, text:string>>"
 
 
@@ -53,7 +59,8 @@ def fit_toxicity_model(
             .groupBy("doc_id", "toxic")
             .agg(F.max(_valid_text()).alias("text"))
         )
-        cues = _strongest_features(sample, max_cues).toArrow()["feature"].to_numpy()
+        strongest = _strongest_features(sample, max_cues).toArrow()
+        cues, priors = strongest["feature"].to_numpy(), strongest["prior"].to_numpy()
         schema = "doc_id bigint, toxic boolean, sentence bigint, cue bigint"
         occurrences = (
             sample.withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -61,17 +68,23 @@ def fit_toxicity_model(
             .toArrow()
         )
     order = [(name, "ascending") for name in ("doc_id", "sentence", "cue")]
-    return NoisyOrModel.fit(cues, occurrences.sort_by(order), penalty)
+    return NoisyOrModel.fit(cues, priors, occurrences.sort_by(order), penalty)
 
 
 def _strongest_features(sample: DataFrame, max_cues: int) -> DataFrame:
-    n_toxic, n_all = sample.agg(F.count_if("toxic"), F.count("*")).first()
-    rate = (n_toxic + 0.5) / (n_all + 1)
-    counts = (
-        sample.mapInArrow(count_features, "feature bigint, n_documents bigint, n_toxic bigint")
+    """(feature, prior) for the features that are most clearly commoner in toxic documents."""
+    schema = "feature bigint, n_sentences bigint, n_toxic bigint, n_toxic_documents bigint"
+    counts = materialize(
+        sample.mapInArrow(count_features, schema)
         .groupBy("feature")
-        .agg(F.sum("n_documents").alias("n"), F.sum("n_toxic").alias("toxic"))
+        .agg(
+            F.sum("n_sentences").alias("n"),
+            F.sum("n_toxic").alias("toxic"),
+            F.sum("n_toxic_documents").alias("documents"),
+        )
     )
+    n_toxic, n_all = counts.agg(or_zero(F.sum("toxic")), or_zero(F.sum("n"))).first()
+    rate = (n_toxic + 0.5) / (n_all + 1)
     toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
 
     def term(observed: Column, share: float) -> Column:
@@ -79,8 +92,13 @@ def _strongest_features(sample: DataFrame, max_cues: int) -> DataFrame:
 
     evidence = term(toxic, rate) + term(clean, 1 - rate)
     raises_odds = toxic * (1 - rate) >= _MIN_ODDS_RATIO * clean * rate
-    telling = counts.where(raises_odds & (evidence >= _MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "feature").limit(max_cues)
+    widespread = F.col("documents") >= _MIN_TOXIC_DOCUMENTS
+    return (
+        counts.where(raises_odds & widespread & (evidence >= _MIN_EVIDENCE))
+        .select("feature", (_PRIOR_SLOPE * F.log(evidence / _NEUTRAL_EVIDENCE)).alias("prior"))
+        .orderBy(F.desc("prior"), "feature")
+        .limit(max_cues)
+    )
 
 
 def toxicity(model: NoisyOrModel, text: str = "text") -> Column:

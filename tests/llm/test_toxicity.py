@@ -62,19 +62,34 @@ def test_only_toxic_rows_are_dropped(spark, model):
     assert drop_toxic(documents(spark, []), model).isEmpty()
 
 
+def test_insults_that_were_only_seen_together_are_each_learnt_from_two_documents(spark):
+    def document(n, added):
+        return n, ". ".join(f"{prose(100 * n + i, 8)} {added[i % len(added)]}" for i in range(40))
+
+    rows = [document(n, ["zork", "blarg"] if n < 2 else [""]) for n in range(40)]
+    # Neither a sentence said again and again nor the word of a single document is evidence.
+    rows += [(40, "Echo. " * 50), (41, "Echo. " * 60), document(42, ["quirk"])]
+    labels = labels_of(spark, [(n, int(not 2 <= n < 40)) for n, _ in rows])
+    learnt = fit_toxicity_model(documents(spark, rows), labels)
+    judged = verdicts(spark, learnt, ["zork", "blarg", "Echo.", "quirk"])
+    assert [verdict.score >= 0.5 for verdict in judged] == [True, True, False, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 0)], [(4, 1), (5, 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
     blind = fit_toxicity_model(documents(spark, odd_documents()[:6]), labels_of(spark, labels))
     assert all(0 < verdict.score < 0.5 for verdict in verdicts(spark, blind, ["one", "", None]))
 
 
-def test_accuracy_on_held_out_documents(spark, largest_dir):
-    report = {row.doc_id: row for row in toxicity_report(spark, largest_dir).collect()}
-    assert len(report) == len(stored_rows(largest_dir, "documents", "doc_id"))
+@pytest.mark.parametrize("tables", ["larger_dir", "largest_dir"])
+def test_accuracy_on_held_out_documents(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    report = {row.doc_id: row for row in toxicity_report(spark, data_dir).collect()}
+    assert len(report) == len(stored_rows(data_dir, "documents", "doc_id"))
     for doc_id, row in report.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    labels = stored_rows(largest_dir, "labels", "doc_id", "toxic")
+    labels = stored_rows(data_dir, "labels", "doc_id", "toxic")
     # Some texts labelled toxic share no cue with the others, so recall cannot reach 1.
     for label, least_share in ((0, 0.99), (1, 0.85)):
         rows = [report[n] for n, toxic in labels if toxic == label and report[n].held_out]
