@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from lexitally.llm.linking import label_groups, link_buckets
 from lexitally.llm.rows import document_key, text_or_empty
 from lexitally.llm.tables import read_texts
-from lexitally.llm.tasks.walks import BAND_SAMPLES, N_SAMPLES, sample_walks, verify_within_tiles
+from lexitally.llm.tasks.edit_search import EditBudget, verify_within_tiles
+from lexitally.llm.tasks.walks import BAND_SAMPLES, N_SAMPLES, sample_walks
 from lexitally.operators.joins import join_lookup
 from lexitally.sources.workspace import materialize
 
 MAX_EDITS = 16
+EDIT_SHARE = 0.07
 
 
 def fingerprints(*texts: str, seed: int = 0) -> Column:
@@ -64,14 +66,20 @@ def _n_equal_parts(a: Column, b: Column, width: int) -> Column:
 
 
 def edit_distance_groups(
-    docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0, part_size: int = 256
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    seed: int = 0,
+    part_size: int = 256,
+    edit_share: float = EDIT_SHARE,
 ) -> DataFrame:
     """(doc_id, component_id) for every row: the smallest id that verified links lead to.
 
     Equal texts are always linked, and are searched as one. Other texts are linked if they share a
-    band and are within ``max_edits``. The larger the share of a text that is edited, the likelier
-    it is that no band survives. Other columns are ignored.
+    band and are within ``max_edits``, or within ``edit_share`` of the longer one's length if that
+    is more. The larger the share of a text that is edited, the likelier it is that no band
+    survives. Other columns are ignored.
     """
+    budget = EditBudget(max_edits, edit_share)
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     rows = docs.select("doc_id", document_key().alias("key"), F.xxhash64(text).alias("node"), text)
     distinct = rows.select("node", "text").dropDuplicates(["node"])
@@ -85,7 +93,7 @@ def edit_distance_groups(
     places = candidates.groupBy("node").agg(F.collect_list(F.struct("band", "bucket")).alias("at"))
     suspects = materialize(texts.join(places.hint("shuffle_hash"), "node"))
     in_buckets = suspects.select(*texts.columns, F.inline("at"))
-    links = link_buckets(in_buckets, "node", partial(verify_within_tiles, max_edits), part_size)
+    links = link_buckets(in_buckets, "node", partial(verify_within_tiles, budget), part_size)
 
     groups = label_groups(materialize(rows.drop("text")), "node", links)
     return groups.select("doc_id", F.col("first.doc_id").alias("component_id"))

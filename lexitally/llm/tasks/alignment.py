@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 import numpy as np
 
@@ -37,7 +38,35 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
 
 
 def within_edits(a: str, b: str, max_edits: int) -> bool:
-    """Whether the edit distance is at most ``max_edits``, by Ukkonen's diagonals (1985)."""
+    """Whether the edit distance is at most ``max_edits``."""
+    if abs(len(a) - len(b)) > max_edits:
+        return False
+    # Diagonals cost the square of the edits. Beyond this many, the whole table is cheaper.
+    few = min(max_edits, isqrt(len(a)) + len(a) // 200)
+    if _within_diagonals(a, b, few):
+        return True
+    return few < max_edits and _edit_distance(a, b) <= max_edits
+
+
+def _edit_distance(a: str, b: str) -> int:
+    """Myers' algorithm (1999): the steps up and down a column of the table are two integers."""
+    points = np.frombuffer(a.encode("utf-32-le"), "<u4")
+    places = {
+        char: int.from_bytes(np.packbits(points == ord(char), bitorder="little"), "little")
+        for char in set(a).intersection(b)
+    }
+    ones = (1 << len(a)) - 1
+    up, down = ones, 0
+    for char in b:
+        matches = places.get(char, 0) | down
+        level = (((matches & up) + up) ^ up) | matches
+        rises = (down | ((level | up) ^ ones)) << 1 | 1
+        up, down = ((up & level) << 1 | ((level | rises) ^ ones)) & ones, rises & level & ones
+    return len(b) + up.bit_count() - down.bit_count()
+
+
+def _within_diagonals(a: str, b: str, max_edits: int) -> bool:
+    """Ukkonen's algorithm (1985)."""
     goal = len(b) - len(a)
     # For each shift of b against a, how much of a can be matched with the edits spent so far.
     reached = {0: -1}

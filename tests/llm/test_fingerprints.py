@@ -42,6 +42,14 @@ def test_verification_agrees_with_the_full_table(a, b, max_edits):
     assert within_edits(a, b, max_edits) == (edit_distance(a, b) <= max_edits)
 
 
+@pytest.mark.parametrize("n_edits", [5, 30, 90, 400])
+def test_verification_is_exact_for_many_edits(n_edits):
+    text = prose(n_edits, 70)
+    edited = with_edits(text, n_edits, 0)
+    distance = edit_distance(text, edited)
+    assert within_edits(text, edited, distance) and not within_edits(text, edited, distance - 1)
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_texts():
     texts = ["", "a", prose(1, 30), prose(2, 900)]
     alone = [sample_walks(pa.array([text]), 0)[0] for text in texts]
@@ -99,6 +107,19 @@ def test_edited_copies_are_grouped_and_texts_that_only_start_alike_are_not(spark
     assert_rows(groups, [(doc_id, doc_id // 100 * 100) for doc_id, _ in rows])
 
 
+def test_the_budget_of_edits_grows_with_the_longer_text(spark):
+    long, other = prose(1, 1500), prose(2, 400)[:1860]
+    rows = [
+        (1, long),
+        (2, long[:-2000] + with_edits(long[-2000:], 170, 0)),
+        (3, other),
+        (4, other + "#" * 140),
+        (5, other + "%" * 141),
+    ]
+    groups = edit_distance_groups(documents(spark, rows))
+    assert_rows(groups, [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5)])
+
+
 def test_odd_rows(spark):
     groups = edit_distance_groups(documents(spark, odd_documents()), max_edits=2)
     assert_rows(groups, [(n, n if text else 1) for n, text in odd_documents()])
