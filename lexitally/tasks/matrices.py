@@ -99,6 +99,31 @@ def bucket_by_pivots(
         yield copies.append_column("bucket", pa.array(buckets.ravel()))
 
 
+def nearest_to_probes(
+    names: list[str], probes: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """(probe, cosine, vector): the task's ``k`` best (name, vector) rows for each named probe."""
+    numbers = np.arange(len(probes))[:, None]
+    best, nearest = np.full((len(probes), k), -np.inf), np.zeros((len(probes), k, probes.shape[1]))
+    for batch in _in_blocks(batches):
+        vectors = as_matrix(batch["vector"])
+        itself = pc.index_in(batch["name"], pa.array(names)).fill_null(-1).to_numpy() == numbers
+        cosines = np.hstack([best, np.where(itself, -np.inf, probes @ vectors.T)])
+        kept = np.argpartition(-cosines, k, axis=1)[:, :k]
+        old, new = nearest[numbers, kept.clip(max=k - 1)], vectors[(kept - k).clip(min=0)]
+        best, nearest = cosines[numbers, kept], np.where((kept < k)[..., None], old, new)
+    found = np.nonzero(best > -np.inf)
+    columns = [found[0].copy(), best[found], as_lists(nearest[found])]
+    yield pa.record_batch(columns, ["probe", "cosine", "vector"])
+
+
+def pivots_to_meet(pivots: np.ndarray, one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of ``others``, how many nearest pivots it and ``one`` need to have one in common."""
+    order = np.argsort(-np.vstack([one, others]).astype(pivots.dtype) @ pivots.T, axis=1)
+    places = np.arange(len(pivots))
+    return 1 + np.maximum(np.argsort(order[0])[order[1:]], places).min(axis=1)
+
+
 def nearest_in_tiles(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(name, other, cosine): the ``k`` best of its tile for each (tile, name, vector) row."""
     for batch in whole_groups(batches, "tile"):

@@ -6,6 +6,7 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,6 +197,17 @@ def test_neighbours_are_found_among_a_fraction_of_the_vectors(spark, monkeypatch
     assert len(found) == 5 * 6000 and len(found & truth) >= 0.95 * len(truth)
 
 
+@pytest.mark.parametrize(("n_points", "least_recall"), [(2000, 1), (30_000, 0.95)])
+def test_recall_holds_for_many_wide_vectors(spark, n_points, least_recall):
+    points = np.random.default_rng(0).normal(size=(n_points, 48))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    columns = {"word": list(map(str, range(n_points))), "vector": list(points.astype("f4"))}
+    nearest = vector_tables.most_similar(spark.createDataFrame(pa.table(columns)), "word", 5)
+    found = {(int(a), int(b)) for a, b, *_ in rows_of(nearest.where("int(word) % 20 = 0"))}
+    truth = {(a, b) for a in range(0, n_points, 20) for b in np.argsort(points @ -points[a])[1:6]}
+    assert len(found) == len(truth) and len(found & truth) >= least_recall * len(truth)
+
+
 def test_a_long_row_is_cut_into_parts(spark):
     cells = spark.range(30_000).withColumn("row", F.greatest(F.col("id") - 29_990, F.lit(0)))
     sizes = rows_of(vector_tables.in_parts(cells, "row", "id").groupBy("part", "row").count())
