@@ -2,7 +2,8 @@
 
 Shared random walks embed edit distance into Hamming distance (:mod:`lexitally.llm.tasks.walks`). A
 fingerprint is a fixed sample of that embedding. Texts that agree in a whole band of samples are
-candidates, and their true edit distance decides, as in EmbedJoin (Zhang and Zhang, 2017).
+candidates, and their true edit distance decides, as in EmbedJoin (Zhang and Zhang, 2017). The
+search of a table adds bands that survive more edits (:mod:`lexitally.llm.tasks.edit_search`).
 
 A null text is empty throughout. Edits are insertions, deletions and replacements of code points.
 """
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from lexitally.llm.linking import label_groups, link_buckets
 from lexitally.llm.rows import document_key, text_or_empty
 from lexitally.llm.tables import read_texts
-from lexitally.llm.tasks.edit_search import EditBudget, verify_within_tiles
+from lexitally.llm.tasks.edit_search import MAX_BANDS, EditBudget, band_keys, verify_within_tiles
 from lexitally.llm.tasks.walks import BAND_SAMPLES, N_SAMPLES, sample_walks
+from lexitally.operators.components import connected_components
 from lexitally.operators.joins import join_lookup
 from lexitally.sources.workspace import materialize
 
 MAX_EDITS = 16
 EDIT_SHARE = 0.07
+_FIRST_BANDS = 8
 
 
 def fingerprints(*texts: str, seed: int = 0) -> Column:
@@ -76,29 +79,66 @@ def edit_distance_groups(
 
     Equal texts are always linked, and are searched as one. Other texts are linked if they share a
     band and are within ``max_edits``, or within ``edit_share`` of the longer one's length if that
-    is more. The larger the share of a text that is edited, the likelier it is that no band
-    survives. Other columns are ignored.
+    is more. Over nine in ten pairs that use up ``edit_share`` have a band in common; fewer do among
+    texts so short that ``max_edits`` is well over twice that share. Other columns are ignored.
     """
     budget = EditBudget(max_edits, edit_share)
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     rows = docs.select("doc_id", document_key().alias("key"), F.xxhash64(text).alias("node"), text)
     distinct = rows.select("node", "text").dropDuplicates(["node"])
-    texts = materialize(distinct.withColumn("print", fingerprints("text", seed=seed)[0]))
-
-    starts = range(1, N_SAMPLES, BAND_SAMPLES)
-    bands = F.array(*(F.xxhash64(F.lit(s), F.substring("print", s, BAND_SAMPLES)) for s in starts))
-    members = texts.select("node", F.posexplode(bands).alias("band", "bucket"))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    candidates = join_lookup(members, shared, "bucket", rows_per_key="count").drop("count")
-    places = candidates.groupBy("node").agg(F.collect_list(F.struct("band", "bucket")).alias("at"))
-    suspects = materialize(texts.join(places.hint("shuffle_hash"), "node"))
-    in_buckets = suspects.select(*texts.columns, F.inline("at"))
-    links = link_buckets(in_buckets, "node", partial(verify_within_tiles, budget), part_size)
+
+    @F.arrow_udf("array<bigint>")
+    def bands_of(values: pa.Array) -> pa.Array:
+        return band_keys(values, budget, seed)
+
+    texts = materialize(distinct.withColumn("bands", bands_of("text")))
+    link = partial(_link_bands, texts, budget, part_size)
+    # A few bands connect most copies, whose texts then need not travel for all the others.
+    known = materialize(connected_components(link(range(_FIRST_BANDS))))
+    links = known.toDF("a", "b").unionByName(link(range(_FIRST_BANDS, MAX_BANDS), known))
 
     groups = label_groups(materialize(rows.drop("text")), "node", links)
     return groups.select("doc_id", F.col("first.doc_id").alias("component_id"))
 
 
+def _link_bands(
+    texts: DataFrame,
+    budget: EditBudget,
+    part_size: int,
+    bands: range,
+    known: DataFrame | None = None,
+) -> DataFrame:
+    """(a, b) links of texts that share one of ``bands``, given the ``known`` (id, component)."""
+    grouped = texts.select("node", "bands", F.col("node").alias("group"))
+    if known is not None:
+        grouped = join_lookup(grouped, known.toDF("node", "component"), "node", "left")
+        grouped = grouped.withColumn("group", F.coalesce("component", "node"))
+    members = (
+        grouped.select("node", "group", F.posexplode("bands").alias("band", "bucket"))
+        .where(F.col("band").between(bands[0], bands[-1]))
+        .withColumn("bucket", F.xxhash64("band", "bucket"))
+    )
+    buckets = members.groupBy("bucket", "band").agg(
+        F.count("*").alias("size"),
+        F.bit_xor("node").alias("nodes"),
+        (F.min("group") < F.max("group")).alias("unsettled"),
+    )
+    # Of the buckets that hold the same texts, that of the first band does the work.
+    needed = (
+        buckets.where("unsettled")
+        .groupBy("nodes", "size")
+        .agg(F.min_by("bucket", "band").alias("bucket"))
+        .drop("nodes")
+    )
+    candidates = join_lookup(members, materialize(needed), "bucket", rows_per_key="size")
+    at = F.collect_list(F.struct("band", "bucket")).alias("at")
+    places = materialize(candidates.groupBy("node", "group").agg(at))
+    suspects = materialize(join_lookup(texts, places, "node"))
+    in_buckets = suspects.select(*texts.columns, "group", F.inline("at"))
+    in_buckets = in_buckets.withColumn("bands", F.slice("bands", 1, F.col("band")))
+    return link_buckets(in_buckets, "node", partial(verify_within_tiles, budget), part_size)
+
+
 def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the smallest id among the copies that a few edits at a time lead to."""
     return edit_distance_groups(read_texts(spark, data_dir))

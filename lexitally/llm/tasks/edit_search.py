@@ -1,22 +1,33 @@
-"""Deciding which of the texts in a bucket are within their budget of edits."""
+"""The bands that bring edited copies together, and deciding which are within their budget.
+
+Walks that many edits have put out of step seldom meet again, so their bands only find close copies.
+An edit spoils just the few *grams*, characters in a row, that overlap it. Bands of the least hashes
+of grams (Broder, 1997) thus survive a given share of edits equally well at any length.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
 from lexitally.llm.tasks.alignment import within_edits
 from lexitally.llm.tasks.arrays import GOLDEN_MULTIPLIER, flat_bytes, scramble
-from lexitally.llm.tasks.walks import BAND_SAMPLES
+from lexitally.llm.tasks.walks import BAND_SAMPLES, N_SAMPLES, sample_walks
 from lexitally.tasks.rows import run_offsets, whole_groups
 
 _MAX_GRAM = 16
+# If 56% of the grams survive, a band does so 6 times in 100, and one of all bands 98 times.
+_GRAM_BANDS = 64
+_BAND_GRAMS = 3
+_GRAMS_AT_ONCE = 1024
+MAX_BANDS = 2 * _GRAM_BANDS + N_SAMPLES // BAND_SAMPLES
 
 
 @dataclass(frozen=True)
@@ -35,6 +46,31 @@ class EditBudget:
         return int(np.clip(round(0.55 / self.share), 1, _MAX_GRAM)) if self.share else _MAX_GRAM
 
 
+def band_keys(texts: pa.Array, budget: EditBudget, seed: int) -> pa.Array:
+    """For each non-null text, a list of its bands as integers: of grams, then of its walks.
+
+    Texts that may have a larger share of edits than long ones also get bands of narrower grams.
+    """
+    shape = (_GRAM_BANDS * _BAND_GRAMS, 1)
+    multipliers = np.random.default_rng(seed).integers(0, 2**32, shape, np.uint32) | 1
+    samples = flat_bytes(sample_walks(texts, seed))[0].reshape(len(texts), N_SAMPLES)
+    keys = []
+    for value, walk_bands in zip(texts, samples.view(f"u{BAND_SAMPLES}"), strict=True):
+        text = value.as_py()
+        bands = [_gram_bands(text, budget.gram, multipliers), walk_bands]
+        if budget.share * len(text) < budget.least:
+            bands.append(_gram_bands(text, (budget.gram + 1) // 2, multipliers))
+        keys.append(np.concatenate(bands).view(np.int64))
+    return pa.array(keys, pa.list_(pa.int64()))
+
+
+def _gram_bands(text: str, width: int, multipliers: np.ndarray) -> np.ndarray:
+    grams = _gram_hashes(text, width)
+    blocks = (grams[at : at + _GRAMS_AT_ONCE] for at in range(0, len(grams), _GRAMS_AT_ONCE))
+    least = reduce(np.minimum, ((multipliers * block).min(axis=1) for block in blocks))
+    return scramble(least.astype(np.uint64)).reshape(-1, _BAND_GRAMS).sum(axis=1)
+
+
 def _gram_hashes(text: str, width: int) -> np.ndarray:
     """A 32-bit hash of every ``width`` characters in a row; a shorter text is padded to one."""
     points = np.frombuffer(text.ljust(width).encode("utf-32-le"), "<u4").astype(np.uint64)
@@ -48,7 +84,10 @@ def _gram_hashes(text: str, width: int) -> np.ndarray:
 def verify_within_tiles(
     budget: EditBudget, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """(a, b) links from sorted (tile, band, node, print, text) rows: a forest, not all pairs."""
+    """(a, b) links from sorted (tile, band, node, group, bands, text) rows: not all pairs.
+
+    Rows of the same ``group`` are known to be connected.
+    """
     for batch in whole_groups(batches, "tile"):
         tiles = pairwise(run_offsets(batch["tile"].to_numpy()))
         roots = np.concatenate([at + _verify(batch[at:end], budget) for at, end in tiles])
@@ -63,9 +102,9 @@ def _verify(tile: pa.RecordBatch, budget: EditBudget) -> np.ndarray:
     A pair is left to the first band that it shares, and is not aligned if it is connected already
     or if its lengths or counts of grams are too far apart for its own budget.
     """
-    texts, roots = tile["text"].tolist(), np.arange(len(tile))
-    bands = flat_bytes(tile["print"])[0].view(f"u{BAND_SAMPLES}").reshape(len(tile), -1)
-    earlier = bands[:, : tile["band"][0].as_py()]
+    texts, roots = tile["text"].tolist(), np.array(pc.index_in(tile["group"], tile["group"]))
+    places = tile["bands"].offsets.to_numpy()[:-1, None] + np.arange(tile["band"][0].as_py())
+    earlier = tile["bands"].values.to_numpy()[places]
     lengths, width = np.array([len(text) for text in texts]), budget.gram
     allowed = budget.of(lengths)
     grams = cache(lambda row: _gram_hashes(texts[row], width))

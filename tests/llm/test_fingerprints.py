@@ -1,6 +1,7 @@
 """Edit-distance fingerprints, their bands and the verification of candidates."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +121,18 @@ def test_the_budget_of_edits_grows_with_the_longer_text(spark):
     assert_rows(groups, [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5)])
 
 
+def test_copies_that_use_up_their_budget_are_found_at_every_length(spark):
+    budgets, rows = {120: 16, 200: 16, 600: 42, 3000: 210}, []
+    for length, n_edits in budgets.items():
+        for n in range(1000 * length, 1000 * length + 200, 2):
+            text = prose(n, length)[:length]
+            rows += [(n, text), (n + 1, with_edits(text, n_edits, n))]
+    groups = rows_of(edit_distance_groups(documents(spark, rows)))
+    assert all(first in (n, n - n % 2) for n, first in groups)
+    found = Counter(n // 1000 for n, first in groups if first != n)
+    assert all(found[length] >= 90 for length in budgets), found
+
+
 def test_odd_rows(spark):
     groups = edit_distance_groups(documents(spark, odd_documents()), max_edits=2)
     assert_rows(groups, [(n, n if text else 1) for n, text in odd_documents()])
