@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from lexitally.llm.adjacency import look_around
 from lexitally.llm.rows import text_or_empty
 from lexitally.llm.tables import read_table
-from lexitally.llm.tasks.markup import PROSE, UNMARKED, read_page
+from lexitally.llm.tasks.markup import FURNITURE, PROSE, UNMARKED, read_page
 from lexitally.llm.tasks.templates import template_lines
+from lexitally.operators.joins import join_lookup
 from lexitally.sources.sizes import shuffle_partitions_for
+from lexitally.sources.workspace import materialize
 
 # Two pages on either side, so that the first and last page of a host have two partners as well.
 _DISTANCES = (-1, 1, -2, 2)
@@ -34,32 +36,38 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     collapsed. Null html is empty, and broken html is read as far as it goes. A page without a URL,
     or alone on its host, is judged by its markup only. Other columns are ignored.
 
-    Pages are sorted in equal slices whatever their hosts, and only their text is shuffled.
+    Copies of a page take one place among the pages of their host, however many there are. Pages are
+    parsed twice, so that only the hashes of their lines need be sorted and stored.
     """
     host, path, query = (F.regexp_extract(text_or_empty("url"), _URL, part) for part in (1, 2, 3))
     host = F.lower(host)
     key = F.concat_ws("\t", host, path, query, "page_id").alias("key")
-    parsed = pages.select("page_id", "url", key, _read(text_or_empty("html")).alias("page"))
     outline = F.struct(
         host.alias("host"),
         path.alias("path"),
         F.xxhash64("page.title").alias("title"),
         F.transform("page.lines", lambda line: F.xxhash64(line)).alias("lines"),
     ).alias("outline")
-    looks = {f"nearby_{n}": ("outline", distance) for n, distance in enumerate(_DISTANCES)}
-    paired = look_around(
-        parsed.select("page_id", "url", "key", "page.lines", "page.roles", outline),
-        pages.select(key),
-        looks,
-        shuffle_partitions_for(pages),
-        ties=["outline"],
+    parsed = (
+        pages.select("page_id", "url", key, _read(text_or_empty("html")).alias("page"))
+        .select("page_id", "url", "key", "page.lines", "page.roles", outline)
+        .withColumn("version", F.xxhash64("outline", "roles"))
+    )
+    versions = parsed.groupBy("version").agg(
+        F.min("key").alias("key"),
+        F.first("outline").alias("outline"),
+        F.first("roles").alias("roles"),
+        F.count("*").alias("n_rows"),
     )
+    masks = _template_masks(materialize(versions), shuffle_partitions_for(pages))
+    masked = join_lookup(parsed, masks, "version", "left", rows_per_key="n_rows")
+    shared = F.coalesce("shared", F.array_repeat(F.lit(False), F.size("roles")))
 
     def stays(_: Column, position: Column) -> Column:
         role = F.get("roles", position)
         return (role == PROSE) | ((role == UNMARKED) & ~F.get("shared", position))
 
-    return paired.withColumn("shared", _shared(F.array(*looks))).select(
+    return masked.withColumn("shared", shared).select(
         "page_id",
         "url",
         F.array_join(F.filter("lines", stays), "\n").alias("text"),
@@ -67,6 +75,62 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
+def _template_masks(versions: DataFrame, n_slices: int) -> DataFrame:
+    """Stored (version, n_rows, shared) for the versions of pages that have template lines.
+
+    Only the first of some copies looks for partners. The others may differ from it in some lines,
+    so each is aligned with those partners itself.
+    """
+    copies = materialize(_later_copies(versions))
+    n_copies = copies.groupBy(F.col("first").alias("version")).agg(F.count("*").alias("n_copies"))
+    firsts = join_lookup(versions, copies.select("version"), "version", "anti")
+    counted = join_lookup(firsts, n_copies, "version", "left")
+    looks = {f"nearby_{n}": ("outline", distance) for n, distance in enumerate(_DISTANCES)}
+    paired = materialize(
+        look_around(counted, firsts.select("key"), looks, n_slices, ties=["version"]).select(
+            "version",
+            "n_rows",
+            _shared(F.array(*looks)).alias("shared"),
+            "n_copies",
+            F.when(F.isnotnull("n_copies"), F.array(*looks)).alias("nearby"),
+        )
+    )
+    partners = paired.where(F.isnotnull("n_copies")).select(
+        F.col("version").alias("first"), "n_copies", "nearby"
+    )
+    later = join_lookup(versions, copies, "version")
+    later = join_lookup(later, partners, "first", rows_per_key="n_copies")
+    masks = later.select("version", "n_rows", _shared(F.col("nearby")).alias("shared"))
+    masks = masks.unionByName(paired.select(*masks.columns))
+    return materialize(masks.where(F.array_contains("shared", True)))
+
+
+def _later_copies(versions: DataFrame) -> DataFrame:
+    """(version, first) for each version that is a copy of an earlier one.
+
+    Copies have the same host, path and title. Such groups are one if the first of each have the
+    same host and the same lines but for marked furniture.
+    """
+    content = F.filter("outline.lines", lambda _, position: F.get("roles", position) != FURNITURE)
+    pages = versions.select(
+        "key",
+        "version",
+        F.xxhash64("outline.host", "outline.path", "outline.title").alias("address"),
+        F.xxhash64("outline.host", content).alias("content"),
+    )
+    addresses = pages.groupBy("address").agg(
+        F.min(F.struct("key", "version", "content")).alias("page"), F.count("*").alias("size")
+    )
+    addresses = materialize(addresses.select("address", "size", "page.*"))
+    contents = addresses.groupBy("content").agg(
+        F.min(F.struct("key", "version"))["version"].alias("first"), F.sum("size").alias("total")
+    )
+    copied = join_lookup(addresses, contents.where("total > 1"), "content", rows_per_key="total")
+    lookup = copied.select("address", "size", "first")
+    placed = join_lookup(pages.select("version", "address"), lookup, "address", rows_per_key="size")
+    return placed.where(F.col("version") != F.col("first")).select("version", "first")
+
+
 def _read(html: Column) -> Column:
     page_type = pa.struct(
         {"title": pa.string(), "lines": pa.list_(pa.string()), "roles": pa.list_(pa.int8())}

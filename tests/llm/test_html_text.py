@@ -75,6 +75,23 @@ def test_copies_of_a_page_do_not_erase_each_other(spark):
     assert_rows(extracted(spark, rows), enumerate(["The story.", "The story.", "Another."]))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_pages_in_a_long_run_of_copies_find_partners(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "shuffle_partitions_for", lambda pages: 3)
+    pages = [
+        *[("1", "Repeated.", "")] * 7,
+        *[(f"2?utm={n}", f"Seen {n} times.", "") for n in range(7)],
+        *[(f"3/{n}", "Mirrored.", "<nav>More</nav>" * n) for n in range(7)],
+        ("4", "Alone.", ""),
+    ]
+    rows = [
+        (n, f"https://a.example/{path}", menu + unmarked_page("a", story))
+        for n, (path, story, menu) in enumerate(pages)
+    ]
+    expected = [(n, story) for n, (_, story, _) in enumerate(pages)]
+    assert_rows(extracted(spark, rows + rows[:1]), expected + expected[:1])
+
+
 def test_markup_removes_what_differs_from_page_to_page(spark):
     page = """<!DOCTYPE html><html><head><title>Title</title><style>p {}</style>
         <script>var s = "</p>";</script></head><body class="sidebar-left">
