@@ -3,17 +3,22 @@
 Most words of any file are common to all, so a fixed share of the text is put down to the overall
 word frequencies and the topics explain only the rest (Zhai, Velivelli and Yu, 2004).
 
-The model is a table with a row for each word, which every pass joins to the tally. Only totals per
-topic come back to this process, so the vocabulary may be of any size.
+The tally is dealt into blocks once. The model is a table with a row for each word, and every pass
+sends each block the rows of its own words. Only totals per topic come back to this process, so the
+vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import overall
+from lexitally.operators.blocks import block_of, count_blocks, kept_in_place
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ordering import top_per_group
 from lexitally.operators.vectors import (
@@ -35,6 +40,7 @@ SCHEMA = "file_id bigint, topic int, share double, leading_words array<string>"
 _BACKGROUND = 0.8
 _PRIOR_OCCURRENCES = 0.01
 _CANDIDATES_PER_TOPIC = 3
+_BLOCK_CELLS = 2**23
 _ROWS = "id bigint, row array<double>"
 
 
@@ -52,14 +58,17 @@ def model_topics(
     if vocabulary.isEmpty():
         return literal_table(tally.sparkSession, [], SCHEMA)
     cells = join_lookup(tally, vocabulary, "word", rows_per_key="n_files")
-    cells = materialize(in_parts(cells.select("file_id", "id", "cnt"), "file_id", "id"))
-
-    # Starting from too many topics and merging the closest keeps two themes from sharing one.
-    candidates = _Topics.at_random(vocabulary, k * _CANDIDATES_PER_TOPIC).fitted(cells, tolerance)
-    topics = candidates.merged(k).fitted(cells, tolerance)
-
-    mixtures = topics.beside(cells).mapInArrow(topic_shares, _ROWS)
-    mixtures = mixtures.groupBy(F.col("id").alias("file_id")).agg(sum_arrays("row", k))
+    cells = materialize(cells.select("file_id", "id", "cnt"))
+    parts = materialize(_parts(cells))
+    needs = materialize(parts.select("block", F.explode("ids").alias("id")).distinct())
+
+    with kept_in_place(parts) as blocks:
+        # Starting from too many topics and merging the closest keeps two themes from sharing one.
+        candidates = _Topics.at_random(vocabulary, k * _CANDIDATES_PER_TOPIC)
+        candidates = candidates.fitted(blocks, needs, tolerance)
+        topics = candidates.merged(k).fitted(blocks, needs, tolerance)
+        mixtures = topics.applied(topic_shares, blocks, needs).withColumnRenamed("id", "file_id")
+        mixtures = materialize(mixtures.groupBy("file_id").agg(sum_arrays("row", k)))
     return (
         tally.select("file_id")
         .distinct()
@@ -80,6 +89,22 @@ def _vocabulary(tally: DataFrame, min_files: int) -> DataFrame:
     return words.select(F.monotonically_increasing_id().alias("id"), "word", "n_files", frequency)
 
 
+def _parts(cells: DataFrame) -> DataFrame:
+    """(block, file_id, ids, counts): a row for the cells of each file, or a few for a long one."""
+    return (
+        in_parts(cells, "file_id", "id")
+        .repartition(shuffle_partitions_for(cells), "part")
+        .groupBy("part", "file_id")
+        .agg(F.collect_list(F.struct("id", "cnt")).alias("cells"))
+        .select(
+            block_of("part", count_blocks(cells, _BLOCK_CELLS)),
+            "file_id",
+            F.col("cells.id").alias("ids"),
+            F.col("cells.cnt").alias("counts"),
+        )
+    )
+
+
 class _Topics:
     """A stored (id, row) table of each word's occurrences under ``k`` topics, and their totals."""
 
@@ -99,11 +124,11 @@ class _Topics:
         row = F.transform(F.sequence(F.lit(1), F.lit(k)), draw)
         return cls(vocabulary, vocabulary.select("id", row.alias("row")), k)
 
-    def fitted(self, cells: DataFrame, tolerance: float) -> _Topics:
+    def fitted(self, blocks: DataFrame, needs: DataFrame, tolerance: float) -> _Topics:
         """These topics after expectation maximization, which is slow at first and at last."""
         topics, gains = self, []
         while True:
-            partial_sums = topics.beside(cells).mapInArrow(topic_counts, _ROWS)
+            partial_sums = topics.applied(topic_counts, blocks, needs)
             counts = partial_sums.groupBy("id").agg(sum_arrays("row", self._k + 1))
             topics = _Topics(self._vocabulary, counts, self._k)
             gains.append(topics._gain)
@@ -118,16 +143,17 @@ class _Topics:
         groups = merge_closest(axes * np.sqrt(values.clip(min=0)), self.totals, k)
         return _Topics(self._vocabulary, times(self._counts, np.eye(k)[groups]), k)
 
-    def beside(self, cells: DataFrame) -> DataFrame:
-        """The cells part by part, each with the ``probabilities`` of its word."""
+    def applied(
+        self, task: Callable[[pa.Table, pa.Table], pa.Table], blocks: DataFrame, needs: DataFrame
+    ) -> DataFrame:
+        """(id, row): what ``task`` makes of each block and the model of the words that it needs."""
         background = _BACKGROUND * F.col("frequency")
         probabilities = F.array_append(self._distributions(1 - _BACKGROUND), background)
         model = self._counts.join(self._vocabulary, "id").select(
-            "id", "n_files", probabilities.cast("array<float>").alias("probabilities")
+            "id", probabilities.cast("array<float>").alias("probabilities")
         )
-        joined = join_lookup(cells, model, "id", rows_per_key="n_files").drop("n_files")
-        n_tasks = shuffle_partitions_for(cells, growth=self._k)
-        return joined.repartition(n_tasks, "part").sortWithinPartitions("part")
+        sent = needs.join(model, "id").select(F.col("block").alias("to"), "id", "probabilities")
+        return blocks.groupBy("block").cogroup(sent.groupBy("to")).applyInArrow(task, _ROWS)
 
     def leading_words(self, n_leading: int) -> Column:
         """The likeliest words of each topic, as an array of arrays."""

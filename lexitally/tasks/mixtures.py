@@ -1,48 +1,63 @@
-"""Explaining word counts as mixtures of topics, a whole batch of file parts at a time.
+"""Explaining word counts as mixtures of topics, a block of file parts at a time.
 
-Rows are (part, file_id, id, cnt, probabilities), sorted by part. The probabilities are those of the
-word ``id`` under each topic and, last, under the background, already scaled by their fixed weights.
+Parts are (file_id, ids, counts) rows. The model has an (id, probabilities) row for each of their
+words: under each topic and, last, under the background, already scaled by their fixed weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from lexitally.tasks.matrices import as_lists, as_matrix, sum_by_id
-from lexitally.tasks.rows import run_offsets, whole_groups
+from lexitally.tasks.matrices import as_lists, as_matrix
+from lexitally.tasks.rows import loads
 
 _PRIOR_OCCURRENCES = 0.01
 # A part is settled once a refinement moves none of its shares by more than this.
 _TOLERANCE = 0.01
+_CELLS_AT_ONCE = 4096
 
 
-def topic_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def topic_shares(parts: pa.Table, model: pa.Table) -> pa.Table:
     """(id, row) for each part: its file, and its occurrences divided among the topics."""
-    for batch in whole_groups(batches, "part"):
-        shares, starts = _fit_shares(batch), run_offsets(batch["part"].to_numpy())[:-1]
-        sizes = np.add.reduceat(batch["cnt"].to_numpy(), starts)
-        rows = as_lists(shares * sizes[:, None])
-        yield pa.record_batch({"id": batch["file_id"].take(starts), "row": rows})
+    probabilities, rows = as_matrix(model["probabilities"].combine_chunks()), []
+    for words, counts, sizes in _portions(parts, model):
+        totals = np.add.reduceat(counts, np.cumsum(sizes) - sizes)
+        rows.append(_fit_shares(probabilities[words], counts, sizes) * totals[:, None])
+    return pa.table({"id": parts["file_id"], "row": as_lists(np.vstack(rows))})
 
 
-def topic_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def topic_counts(parts: pa.Table, model: pa.Table) -> pa.Table:
     """(id, row): a word's occurrences under each topic, then its gain over the background alone."""
-    for batch in whole_groups(batches, "part"):
-        model, counts = as_matrix(batch["probabilities"]), batch["cnt"].to_numpy()
-        sizes = np.diff(run_offsets(batch["part"].to_numpy()))
-        by_topic = model[:, :-1] * np.repeat(_fit_shares(batch), sizes, axis=0)
-        likelihood = by_topic.sum(axis=1) + model[:, -1]
-        gain = counts * np.log(likelihood / model[:, -1])
-        yield sum_by_id(batch["id"], [*(by_topic.T * (counts / likelihood)), gain])
+    probabilities = as_matrix(model["probabilities"].combine_chunks())
+    sums, width = np.zeros_like(probabilities), probabilities.shape[1]
+    for words, counts, sizes in _portions(parts, model):
+        rows = probabilities[words]
+        rows[:, :-1] *= np.repeat(_fit_shares(rows, counts, sizes), sizes, axis=0)
+        likelihood = rows[:, :-1].sum(axis=1) + rows[:, -1]
+        rows[:, :-1] *= (counts / likelihood)[:, None]
+        rows[:, -1] = counts * np.log(likelihood / rows[:, -1])
+        places = words.astype(np.intp)[:, None] * width + np.arange(width)
+        np.add.at(sums.ravel(), places.ravel(), rows.ravel())
+    return pa.table({"id": model["id"], "row": as_lists(sums)})
 
 
-def _fit_shares(batch: pa.RecordBatch) -> np.ndarray:
+def _portions(parts: pa.Table, model: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few parts at a time: the model's row and the count of each cell, and their sizes."""
+    words = pc.index_in(pc.list_flatten(parts["ids"]), model["id"]).to_numpy()
+    sizes = pc.list_value_length(parts["ids"]).to_numpy()
+    offsets = np.append(0, np.cumsum(sizes))
+    for some in loads(sizes, _CELLS_AT_ONCE):
+        counts = pc.list_flatten(parts["counts"][some]).to_numpy()
+        yield words[offsets[some.start] : offsets[some.stop]], counts, sizes[some]
+
+
+def _fit_shares(model: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The likeliest shares for each part. Settled parts drop out of the refinements."""
-    model, counts = as_matrix(batch["probabilities"]), batch["cnt"].to_numpy()
-    sizes, n_topics = np.diff(run_offsets(batch["part"].to_numpy())), model.shape[1] - 1
+    n_topics = model.shape[1] - 1
     shares, unsettled = np.full((len(sizes), n_topics), 1 / n_topics), np.arange(len(sizes))
     while len(unsettled):
         by_topic = model[:, :-1] * np.repeat(shares[unsettled], sizes, axis=0)

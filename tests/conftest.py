@@ -83,6 +83,19 @@ def folders_read(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[str]]:
     return seen
 
 
+@pytest.fixture
+def rows_moved(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[..., int]:
+    """The most rows with the given columns that were grouped or dealt out at once in the test."""
+    frame, moved = type(spark.range(0)), []
+
+    def watched(method: Callable) -> Callable:
+        return lambda rows, *keys: moved.append(rows) or method(rows, *keys)
+
+    for name in ("groupBy", "repartition"):
+        monkeypatch.setattr(frame, name, watched(getattr(frame, name)))
+    return lambda *names: max(rows.count() for rows in moved if set(names) <= set(rows.columns))
+
+
 def _stored_tables(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
