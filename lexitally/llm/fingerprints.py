@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.linking import label_groups, link_buckets
@@ -29,6 +29,9 @@ from lexitally.sources.workspace import materialize
 MAX_EDITS = 16
 EDIT_SHARE = 0.07
 _FIRST_BANDS = 8
+# Buckets are divided by length, into ranges that are each this many times as wide as the last.
+_RANGE_GROWTH = 1.5
+_SHORT_LENGTH = 64
 
 
 def fingerprints(*texts: str, seed: int = 0) -> Column:
@@ -91,7 +94,8 @@ def edit_distance_groups(
     def bands_of(values: pa.Array) -> pa.Array:
         return band_keys(values, budget, seed)
 
-    texts = materialize(distinct.withColumn("bands", bands_of("text")))
+    described = distinct.withColumns({"bands": bands_of("text"), "length": F.length("text")})
+    texts = materialize(described)
     link = partial(_link_bands, texts, budget, part_size)
     # A few bands connect most copies, whose texts then need not travel for all the others.
     known = materialize(connected_components(link(range(_FIRST_BANDS))))
@@ -109,15 +113,16 @@ def _link_bands(
     known: DataFrame | None = None,
 ) -> DataFrame:
     """(a, b) links of texts that share one of ``bands``, given the ``known`` (id, component)."""
-    grouped = texts.select("node", "bands", F.col("node").alias("group"))
+    grouped = texts.select("node", "length", "bands", F.col("node").alias("group"))
     if known is not None:
         grouped = join_lookup(grouped, known.toDF("node", "component"), "node", "left")
         grouped = grouped.withColumn("group", F.coalesce("component", "node"))
     members = (
-        grouped.select("node", "group", F.posexplode("bands").alias("band", "bucket"))
+        grouped.select("node", "group", "length", F.posexplode("bands").alias("band", "bucket"))
         .where(F.col("band").between(bands[0], bands[-1]))
         .withColumn("bucket", F.xxhash64("band", "bucket"))
     )
+    members = materialize(_divide_by_length(members, budget))
     buckets = members.groupBy("bucket", "band").agg(
         F.count("*").alias("size"),
         F.bit_xor("node").alias("nodes"),
@@ -134,11 +139,35 @@ def _link_bands(
     at = F.collect_list(F.struct("band", "bucket")).alias("at")
     places = materialize(candidates.groupBy("node", "group").agg(at))
     suspects = materialize(join_lookup(texts, places, "node"))
-    in_buckets = suspects.select(*texts.columns, "group", F.inline("at"))
+    in_buckets = suspects.select("node", "text", "bands", "group", F.inline("at"))
     in_buckets = in_buckets.withColumn("bands", F.slice("bands", 1, F.col("band")))
     return link_buckets(in_buckets, "node", partial(verify_within_tiles, budget), part_size)
 
 
+def _divide_by_length(members: DataFrame, budget: EditBudget) -> DataFrame:
+    """(node, group, band, bucket): smaller buckets that keep every pair near enough in length.
+
+    Most texts that share a band by chance differ too much in length to be copies. Each joins the
+    ranges of length that its shorter partners may lie in, and a range is cut at each gap that no
+    budget spans. A text that is then alone is left out.
+    """
+    length = F.col("length")
+    shortest = length - F.greatest(F.lit(budget.least), F.ceil(budget.share * length))
+    ends = (F.greatest(shortest, F.lit(0)), length)
+    ranges = F.sequence(*(F.floor(F.log(_RANGE_GROWTH, end + _SHORT_LENGTH)) for end in ends))
+    by_length = Window.partitionBy("bucket").orderBy("length")
+    continues = F.coalesce(F.lag(length).over(by_length) >= shortest, F.lit(False))
+    is_continued = F.lead(shortest).over(by_length) <= length
+    start = F.max(F.when(~F.col("continues"), length)).over(by_length)
+    return (
+        members.withColumn("range", F.explode(ranges))
+        .withColumn("bucket", F.xxhash64("bucket", "range"))
+        .withColumns({"continues": continues, "is_continued": is_continued})
+        .where(F.col("continues") | F.col("is_continued"))
+        .select("node", "group", "band", F.xxhash64("bucket", start).alias("bucket"))
+    )
+
+
 def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the smallest id among the copies that a few edits at a time lead to."""
     return edit_distance_groups(read_texts(spark, data_dir))

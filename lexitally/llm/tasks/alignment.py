@@ -6,6 +6,15 @@ from collections.abc import Sequence
 from math import isqrt
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from lexitally.tasks.rows import loads
+
+_DIAGONALS_AT_ONCE = 2**15
+# With fewer characters than this, a step of all pairs together costs more than one of each alone.
+_FEW_CHARACTERS = 4096
+_MAX_STRIDE = 256
+_NO_CHARACTER = 0x110000
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
@@ -37,6 +46,74 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
     return lengths
 
 
+def pairs_within_edits(
+    texts: Sequence[str], ones: np.ndarray, others: np.ndarray, max_edits: np.ndarray
+) -> np.ndarray:
+    """For each pair of positions in ``texts``, whether they are within its own ``max_edits``."""
+    within, order = np.zeros(len(ones), bool), np.argsort(max_edits, kind="stable")
+    magnitudes = np.frexp(max_edits[order])[1]
+    for alike in np.split(order, np.flatnonzero(np.diff(magnitudes)) + 1):
+        for pairs in (alike[some] for some in loads(max_edits[alike] + 1, _DIAGONALS_AT_ONCE)):
+            used, ends = np.unique(np.append(ones[pairs], others[pairs]), return_inverse=True)
+            chosen, ends = [texts[n] for n in used.tolist()], ends.reshape(2, -1)
+            if np.array(list(map(len, chosen)))[ends[0]].sum() < _FEW_CHARACTERS:
+                alone = zip(*ends, max_edits[pairs].tolist(), strict=True)
+                within[pairs] = [within_edits(chosen[a], chosen[b], limit) for a, b, limit in alone]
+            else:
+                within[pairs] = _all_within_diagonals(chosen, *ends, max_edits[pairs])
+    return within
+
+
+def _all_within_diagonals(
+    texts: list[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """:func:`_within_diagonals`, spending each edit on all diagonals of all pairs at once."""
+    lengths = np.array(list(map(len, texts)))
+    ends = np.cumsum(lengths + 1) - 1
+    ours = np.frombuffer(" ".join([*texts, " " * _MAX_STRIDE]).encode("utf-32-le"), "<u4").copy()
+    theirs = ours.copy()
+    ours[ends], theirs[ends] = _NO_CHARACTER, _NO_CHARACTER + 1
+    windows = [sliding_window_view(side, _MAX_STRIDE) for side in (ours, theirs)]
+    a, b = np.where(lengths[a] <= lengths[b], [a, b], [b, a])
+    starts, goals = ends - lengths, lengths[b] - lengths[a]
+
+    within, pairs = np.zeros(len(a), bool), np.flatnonzero(goals <= limits)
+    reached, low, edits = starts[a[pairs], None] - 1, 0, 0
+    while len(pairs):
+        goal, spare, one, other = goals[pairs], limits[pairs] - edits, a[pairs], b[pairs]
+        before = np.full((len(pairs), reached.shape[1] + 4), -2)
+        before[:, 2:-2] = reached
+        shifts = np.arange(max(-edits, (goal - spare).min()), min(edits, (goal + spare).max()) + 1)
+        before, low = before[:, shifts[0] - low + 1 : shifts[-1] - low + 4], shifts[0]
+        reached = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
+        apart = (starts[other] - starts[one])[:, None] + shifts
+        np.minimum(reached, ends[one, None], out=reached)
+        np.minimum(reached, ends[other, None] - apart, out=reached)
+
+        at, apart = reached.ravel(), apart.ravel()
+        moving = np.flatnonzero(ours.take(at, mode="clip") == theirs.take(at + apart, mode="clip"))
+        # Matches by chance end within a few characters. The others are followed in strides.
+        for _ in range(3):
+            at[moving] = here = at[moving] + 1
+            moving = moving[ours.take(here) == theirs.take(here + apart[moving])]
+        stride = _MAX_STRIDE // 8
+        while len(moving):
+            here = at[moving]
+            differ = windows[0][here, :stride] != windows[1][here + apart[moving], :stride]
+            steps = differ.argmax(axis=1)
+            all_equal = (steps == 0) & ~differ[:, 0]
+            at[moving] = here + steps + stride * all_equal
+            moving, stride = moving[all_equal], _MAX_STRIDE
+
+        column = np.minimum(goal, edits) - low
+        arrived = (goal <= edits) & (reached[np.arange(len(pairs)), column] == ends[one])
+        within[pairs[arrived]] = True
+        if not (going_on := ~arrived & (spare > 0)).all():
+            pairs, reached = pairs[going_on], reached[going_on]
+        edits += 1
+    return within
+
+
 def within_edits(a: str, b: str, max_edits: int) -> bool:
     """Whether the edit distance is at most ``max_edits``."""
     if abs(len(a) - len(b)) > max_edits:

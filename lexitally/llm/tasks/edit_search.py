@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -17,16 +17,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
-from lexitally.llm.tasks.alignment import within_edits
-from lexitally.llm.tasks.arrays import GOLDEN_MULTIPLIER, flat_bytes, scramble
+from lexitally.llm.tasks.alignment import pairs_within_edits
+from lexitally.llm.tasks.arrays import (
+    GOLDEN_MULTIPLIER,
+    flat_bytes,
+    offsets_of,
+    portions,
+    scramble,
+    text_portions,
+)
 from lexitally.llm.tasks.walks import BAND_SAMPLES, N_SAMPLES, sample_walks
-from lexitally.tasks.rows import run_offsets, whole_groups
+from lexitally.tasks.rows import run_offsets, stretches, whole_groups
 
 _MAX_GRAM = 16
 # If 56% of the grams survive, a band does so 6 times in 100, and one of all bands 98 times.
 _GRAM_BANDS = 64
 _BAND_GRAMS = 3
-_GRAMS_AT_ONCE = 1024
+_GRAMS_AT_ONCE = 2**15
+_BYTES_AT_ONCE = 2**23
+_PAIRS_AT_ONCE = 1024
+# Up to this many edits, aligning a pair costs no more than counting its grams.
+_FEW_EDITS = 24
 MAX_BANDS = 2 * _GRAM_BANDS + N_SAMPLES // BAND_SAMPLES
 
 
@@ -55,20 +66,25 @@ def band_keys(texts: pa.Array, budget: EditBudget, seed: int) -> pa.Array:
     multipliers = np.random.default_rng(seed).integers(0, 2**32, shape, np.uint32) | 1
     samples = flat_bytes(sample_walks(texts, seed))[0].reshape(len(texts), N_SAMPLES)
     keys = []
-    for value, walk_bands in zip(texts, samples.view(f"u{BAND_SAMPLES}"), strict=True):
-        text = value.as_py()
-        bands = [_gram_bands(text, budget.gram, multipliers), walk_bands]
-        if budget.share * len(text) < budget.least:
-            bands.append(_gram_bands(text, (budget.gram + 1) // 2, multipliers))
-        keys.append(np.concatenate(bands).view(np.int64))
+    for some in text_portions(texts, _GRAMS_AT_ONCE):
+        strings = texts[some].tolist()
+        short = [n for n, text in enumerate(strings) if budget.share * len(text) < budget.least]
+        grams = [_gram_hashes(text, budget.gram) for text in strings]
+        grams += [_gram_hashes(strings[n], (budget.gram + 1) // 2) for n in short]
+        wide, narrow = np.split(_gram_bands(grams, multipliers), [len(strings)])
+        bands = list(np.hstack([wide, samples[some].view(f"i{BAND_SAMPLES}")]))
+        for n, more in zip(short, narrow, strict=True):
+            bands[n] = np.append(bands[n], more)
+        keys += bands
     return pa.array(keys, pa.list_(pa.int64()))
 
 
-def _gram_bands(text: str, width: int, multipliers: np.ndarray) -> np.ndarray:
-    grams = _gram_hashes(text, width)
-    blocks = (grams[at : at + _GRAMS_AT_ONCE] for at in range(0, len(grams), _GRAMS_AT_ONCE))
-    least = reduce(np.minimum, ((multipliers * block).min(axis=1) for block in blocks))
-    return scramble(least.astype(np.uint64)).reshape(-1, _BAND_GRAMS).sum(axis=1)
+def _gram_bands(grams: list[np.ndarray], multipliers: np.ndarray) -> np.ndarray:
+    """A row of bands for each array of hashes."""
+    hashes, starts = np.concatenate(grams), offsets_of(list(map(len, grams)))[:-1]
+    least = np.array([np.minimum.reduceat(hashes * factor, starts) for factor in multipliers])
+    bands = scramble(least.astype(np.uint64)).reshape(_GRAM_BANDS, _BAND_GRAMS, -1).sum(axis=1)
+    return bands.view(np.int64).T
 
 
 def _gram_hashes(text: str, width: int) -> np.ndarray:
@@ -89,41 +105,73 @@ def verify_within_tiles(
     Rows of the same ``group`` are known to be connected.
     """
     for batch in whole_groups(batches, "tile"):
-        tiles = pairwise(run_offsets(batch["tile"].to_numpy()))
-        roots = np.concatenate([at + _verify(batch[at:end], budget) for at, end in tiles])
-        nodes = batch["node"].to_numpy()
-        linked = nodes != nodes[roots]
-        yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
+        tiles = run_offsets(batch["tile"].to_numpy())
+        for some in portions(flat_bytes(batch["text"])[1][tiles], _BYTES_AT_ONCE):
+            rows = batch[tiles[some.start] : tiles[some.stop]]
+            nodes, roots = rows["node"].to_numpy(), _verify(rows, budget)
+            linked = nodes != nodes[roots]
+            yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
 
 
-def _verify(tile: pa.RecordBatch, budget: EditBudget) -> np.ndarray:
+def _verify(tiles: pa.RecordBatch, budget: EditBudget) -> np.ndarray:
     """For each row, one row of those that it is connected to.
 
-    A pair is left to the first band that it shares, and is not aligned if it is connected already
-    or if its lengths or counts of grams are too far apart for its own budget.
+    All rows try one of their candidates together, then more and more. A pair is not aligned if it
+    is connected by then, or if its counts of grams are too far apart for its own budget.
     """
-    texts, roots = tile["text"].tolist(), np.array(pc.index_in(tile["group"], tile["group"]))
-    places = tile["bands"].offsets.to_numpy()[:-1, None] + np.arange(tile["band"][0].as_py())
-    earlier = tile["bands"].values.to_numpy()[places]
+    texts, roots = tiles["text"].tolist(), np.array(pc.index_in(tiles["group"], tiles["group"]))
     lengths, width = np.array([len(text) for text in texts]), budget.gram
     allowed = budget.of(lengths)
     grams = cache(lambda row: _gram_hashes(texts[row], width))
-    for new in range(1, len(tile)):
-        limits = np.maximum(allowed[:new], allowed[new])
-        in_reach = np.abs(lengths[:new] - lengths[new]) <= limits
-        others = np.flatnonzero(in_reach & (roots[:new] != roots[new]))
-        others = others[~(earlier[others] == earlier[new]).any(axis=1)]
-        if not len(others):
-            continue
+    waiting, n_tries = _candidates(tiles, roots, lengths, allowed), 1
+    while waiting.size:
+        offsets = run_offsets(waiting[0])
+        tried = stretches(offsets[:-1], np.diff(offsets).clip(max=n_tries))
+        new, old = waiting[:, tried]
+        limits, gaps = np.maximum(allowed[new], allowed[old]), np.zeros(len(new), np.int64)
+        for start, end in pairwise(run_offsets(new).tolist()):
+            if limits[start] > _FEW_EDITS:
+                others = map(grams, old[start:end].tolist())
+                gaps[start:end] = _count_missing(grams(int(new[start])), others)
         # An edit spoils at most the grams that overlap it.
-        gaps = _count_missing(grams(new), map(grams, others.tolist()))
-        possible = gaps <= width * limits[others]
-        others = others[possible][np.argsort(gaps[possible])]
-        while len(others):
-            old, others = others[0], others[1:]
-            if within_edits(texts[new], texts[old], int(limits[old])):
-                roots[roots == roots[old]] = roots[new]
-                others = others[roots[others] != roots[new]]
+        possible = gaps <= width * limits
+        new, old = new[possible], old[possible]
+        near = pairs_within_edits(texts, new, old, limits[possible])
+        roots = _united(roots, new[near], old[near])
+        undecided = roots[waiting[0]] != roots[waiting[1]]
+        undecided[tried] = False
+        waiting, n_tries = waiting[:, undecided], 3 * n_tries
+    return roots
+
+
+def _candidates(
+    tiles: pa.RecordBatch, roots: np.ndarray, lengths: np.ndarray, allowed: np.ndarray
+) -> np.ndarray:
+    """Rows, and earlier rows of their tile that are near in length and not yet connected to them.
+
+    A pair is left to the first band that it shares.
+    """
+    firsts, keys = tiles["bands"].offsets.to_numpy(), tiles["bands"].values.to_numpy()
+    bands, found = tiles["band"].to_numpy(), []
+    for start, end in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
+        length, limit, root = lengths[start:end], allowed[start:end], roots[start:end]
+        in_reach = np.abs(length[:, None] - length) <= np.maximum(limit[:, None], limit)
+        new, old = np.nonzero(in_reach & (root[:, None] != root))
+        pairs = np.array([new, old], np.int32)[:, old < new]
+        earlier = keys[firsts[start:end, None] + np.arange(bands[start])]
+        for at in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
+            some = pairs[:, at : at + _PAIRS_AT_ONCE]
+            found.append(start + some[:, ~(earlier[some[0]] == earlier[some[1]]).any(axis=1)])
+    return np.hstack([np.zeros((2, 0), np.int32), *found])
+
+
+def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The first row of each row's group, once these pairs of rows are connected too."""
+    while (roots[ones] != roots[others]).any():
+        a, b = roots[ones], roots[others]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
     return roots
 
 

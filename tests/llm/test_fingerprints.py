@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lexitally.llm.fingerprints import edit_distance_groups, fingerprints, likeness, verified_edits
-from lexitally.llm.tasks.alignment import within_edits
+from lexitally.llm.tasks.alignment import pairs_within_edits, within_edits
 from lexitally.llm.tasks.walks import sample_walks
 from tests.llm.support import documents, odd_documents, prose
 from tests.support.compare import assert_rows, rows_of, table_of
@@ -51,6 +51,17 @@ def test_verification_is_exact_for_many_edits(n_edits):
     assert within_edits(text, edited, distance) and not within_edits(text, edited, distance - 1)
 
 
+def test_pairs_aligned_together_agree_with_the_full_table():
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("ab é", k=n)) for n in range(40)]
+    texts += [with_edits(prose(1, 60), n, n) for n in (0, 1, 20)] + ["a" * 300, "a" * 310]
+    ones, others = np.indices((len(texts), len(texts))).reshape(2, -1)
+    distances = np.array([edit_distance(a, b) for a in texts for b in texts])
+    assert pairs_within_edits(texts, ones, others, distances).all()
+    one_short = pairs_within_edits(texts, ones, others, (distances - 1).clip(min=0))
+    assert np.array_equal(one_short, distances == 0)
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_texts():
     texts = ["", "a", prose(1, 30), prose(2, 900)]
     alone = [sample_walks(pa.array([text]), 0)[0] for text in texts]
@@ -133,6 +144,20 @@ def test_copies_that_use_up_their_budget_are_found_at_every_length(spark):
     assert all(found[length] >= 90 for length in budgets), found
 
 
+def test_texts_stay_where_they_are_if_none_in_their_buckets_is_near_in_length(spark, rows_moved):
+    rows = [(n, prose(1, 60) * n) for n in range(2, 10)]
+    assert_rows(edit_distance_groups(documents(spark, rows)), [(n, n) for n, _ in rows])
+    assert rows_moved("tile", "text") == 0
+
+
+def test_a_chain_of_ever_longer_copies_is_one_group(spark):
+    text, lengths = prose(1, 1000), [4000]
+    while lengths[-1] > 100:
+        lengths.append(lengths[-1] - max(16, lengths[-1] * 7 // 100))
+    groups = edit_distance_groups(documents(spark, [(n, text[:n]) for n in lengths]))
+    assert_rows(groups, [(n, lengths[-1]) for n in lengths])
+
+
 def test_odd_rows(spark):
     groups = edit_distance_groups(documents(spark, odd_documents()), max_edits=2)
     assert_rows(groups, [(n, n if text else 1) for n, text in odd_documents()])
